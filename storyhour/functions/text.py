@@ -21,7 +21,7 @@ def trimmed(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether text is empty or only white space; null for null."""
-    return trimmed(text) == ""
+    return ~F.rlike(text, F.lit(f"[^{WHITE_SPACE}]"))
 
 
 def normal_title(title: Column | str) -> Column:

@@ -15,6 +15,7 @@ from storyhour.functions.dates import month_start
 from storyhour.operators.insights import branch_regions
 from storyhour.operators.leaderboard import age_brackets
 from storyhour.operators.relational import lookup, number_rows
+from storyhour.operators.scoring import CHILD_MONTH
 from storyhour.sources.scratch import materialize
 
 SESSION_FIELDS = (
@@ -38,7 +39,6 @@ SIGNAL_WEIGHTS = {
     "overclaimed_share": 0.5,
     "away_share": 0.5,
 }
-_CHILD_MONTH = ("child_id", "score_month")
 
 
 def reading_signals(
@@ -63,7 +63,7 @@ def reading_signals(
             "seconds": F.expr("bigint(checked_out_at - checked_in_at)"),
         }
     )
-    days = timed.groupBy(*_CHILD_MONTH, "date_of_birth", "day").agg(
+    days = timed.groupBy(*CHILD_MONTH, "date_of_birth", "day").agg(
         F.expr("count(*) AS visits"),
         F.expr("sum(seconds) AS seconds"),
         F.expr("sum(zeroifnull(books)) AS books"),
@@ -73,7 +73,7 @@ def reading_signals(
         F.expr("count_if(parish != home_parish) AS away"),
     )
     # Each denominator has a little ordinary reading added, so that one odd visit is no pattern.
-    months = days.groupBy(*_CHILD_MONTH, "date_of_birth").agg(
+    months = days.groupBy(*CHILD_MONTH, "date_of_birth").agg(
         F.expr("sum(visits) AS sessions"),
         F.expr("max(visits) AS busiest_day_sessions"),
         F.expr("sum(visits - 1) / (sum(visits) + 2) AS repeat_visit_share"),
@@ -83,7 +83,7 @@ def reading_signals(
         F.expr("sum(overclaimed) / (sum(visits) + 2) AS overclaimed_share"),
         F.expr("sum(away) / (sum(visits) + 2) AS away_share"),
     )
-    return age_brackets(months).select(*_CHILD_MONTH, "age_bracket", "sessions", *SIGNAL_WEIGHTS)
+    return age_brackets(months).select(*CHILD_MONTH, "age_bracket", "sessions", *SIGNAL_WEIGHTS)
 
 
 def manipulation_risk(signals: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def manipulation_risk(signals: DataFrame) -> DataFrame:
         f"'{name}', {weight!r}D, int(50 * log1p({name}))" for name, weight in SIGNAL_WEIGHTS.items()
     )
     readings = signals.selectExpr(
-        *_CHILD_MONTH, "age_bracket", f"stack({len(SIGNAL_WEIGHTS)}, {steps}) (signal, weight, step)"
+        *CHILD_MONTH, "age_bracket", f"stack({len(SIGNAL_WEIGHTS)}, {steps}) (signal, weight, step)"
     )
     key = ["age_bracket", "signal", "step"]
     peers = "PARTITION BY age_bracket, signal"
@@ -103,14 +103,14 @@ def manipulation_risk(signals: DataFrame) -> DataFrame:
     risks = (
         lookup(readings, surprises, key, nulls_match=True)
         .withColumn("points", F.expr("bigint(round(100 * weight * surprise))"))
-        .groupBy(*_CHILD_MONTH)
+        .groupBy(*CHILD_MONTH)
         .agg(
             F.expr("sum(points) / 100 AS risk_score"),
             F.expr("max(if(points > 0, struct(points, signal), NULL)).signal AS main_signal"),
         )
     )
     return number_rows(
-        materialize(signals.join(risks, list(_CHILD_MONTH)), "risks"),
+        materialize(signals.join(risks, list(CHILD_MONTH)), "risks"),
         ["score_month"],
         [F.expr("-bigint(round(risk_score * 100))"), F.expr("left(child_id, 2)")],
         [F.asc("child_id")],

@@ -30,7 +30,7 @@ def book_recommendations(
     # A child has read at most books_read of a shelf, so its first books_read + size places hold
     # the best unread ones. The candidates are thus complete, and linear in the history.
     places = expand_ranges(tastes, "1", f"books_read + {size:d}", "place")
-    offered = lookup(places, shelves, ["shelf", "place"], "inner")
+    offered = lookup(places, shelves, ["shelf", "place"], "inner", nulls_match=True)
     chance = f"if(shelf IS NULL, 0, books_read * genre_share) + {prior_books:d} * overall_share"
     rated = offered.selectExpr("child_id", "book_key", f"{chance} AS chance", "false AS is_read")
     unread = (

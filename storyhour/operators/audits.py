@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyhour.operators.relational import best_per_group, lookup
-from storyhour.operators.scoring import PROFILE_FIELDS
+from storyhour.operators.scoring import CHILD_MONTH, PROFILE_FIELDS
 from storyhour.operators.staging import (
     IS_CHECKIN,
     IS_CHECKOUT,
@@ -111,14 +111,13 @@ def profile_conflicts(checkouts: DataFrame, children: DataFrame) -> DataFrame:
 
 def score_inflation_audit(published: DataFrame, deduped: DataFrame) -> DataFrame:
     """The months of children on which the published and the deduplicated scores disagree."""
-    key = ["child_id", "score_month"]
-    figures = [*key, "total_books", "total_score"]
+    figures = [*CHILD_MONTH, "total_books", "total_score"]
     both = published.selectExpr(*figures, "true AS is_published").union(
         deduped.selectExpr(*figures, "false")
     )
     compared = (
         both.where("child_id IS NOT NULL")
-        .groupBy(*key)
+        .groupBy(*CHILD_MONTH)
         .agg(
             F.expr("count_if(is_published) AS published_rows"),
             F.expr("sum(total_books) FILTER (WHERE is_published) AS published_books"),

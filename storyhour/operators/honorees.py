@@ -17,7 +17,7 @@ from storyhour.operators.leaderboard import (
     with_monthly_eligibility,
 )
 from storyhour.operators.relational import lookup, union_all
-from storyhour.operators.scoring import DEFAULT_RULES, ScoringRules
+from storyhour.operators.scoring import CHILD_MONTH, DEFAULT_RULES, ScoringRules
 from storyhour.sources.scratch import materialize
 from storyhour.sources.tables import partition_values
 
@@ -43,22 +43,21 @@ def approval_review(
     proposals: DataFrame, sessions: DataFrame, spikes: DataFrame, concentrations: DataFrame
 ) -> DataFrame:
     """Each proposed honoree beside how many of that month's sessions fall under a flag."""
-    child_month = ["child_id", "score_month"]
     visits = sessions.withColumn("score_month", month_start("checked_in_at"))
-    theirs = lookup(visits, proposals.select(*child_month), child_month, "left_semi")
+    theirs = lookup(visits, proposals.select(*CHILD_MONTH), CHILD_MONTH, "left_semi")
     spiked = spikes.selectExpr(*BRANCH_DAY, "true AS in_spike").distinct()
     dominated = concentrations.selectExpr(
         *BRANCH_DAY, "top_child_id AS child_id", "true AS dominates"
     ).distinct()
     flagged = lookup(lookup(theirs, spiked, BRANCH_DAY), dominated, [*BRANCH_DAY, "child_id"])
-    evidence = flagged.groupBy(*child_month).agg(
+    evidence = flagged.groupBy(*CHILD_MONTH).agg(
         F.expr("count(*) AS sessions"),
         F.expr("count_if(is_auto_checkout) AS auto_sessions"),
         F.expr("count(in_spike) AS spike_sessions"),
         F.expr("count(dominates) AS concentration_sessions"),
     )
     return (
-        lookup(proposals.select(*CONTEST, "child_id", "total_score"), evidence, child_month)
+        lookup(proposals.select(*CONTEST, "child_id", "total_score"), evidence, CHILD_MONTH)
         .fillna(0)
         .withColumn("needs_review", F.expr("spike_sessions + concentration_sessions > 0"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storyhour.functions.parsing import read_day
 from storyhour.operators.relational import expand_ranges, lookup, number_rows, top_per_group
-from storyhour.operators.scoring import COMPONENTS, COUNTS, PROFILE_FIELDS, SCORE_KEY
+from storyhour.operators.scoring import CHILD_MONTH, COMPONENTS, COUNTS, PROFILE_FIELDS, SCORE_KEY
 
 AGE_BRACKETS = ("Primary", "Secondary", "Unknown")
 COOLDOWN_MONTHS = 3
@@ -76,9 +76,7 @@ def _with_standing(rows: DataFrame, field: DataFrame, awards: DataFrame, months:
     As published, a child takes one place per award, and one blocked month anywhere in the
     ``field`` makes all of their months ineligible.
     """
-    child_month = ["child_id", "score_month"]
-    scored = field.select(*child_month).distinct()
-    hits = lookup(blocked_months(awards, months), scored, child_month, "left_semi")
+    hits = lookup(field, blocked_months(awards, months), CHILD_MONTH, "left_semi")
     standing = (
         awards.selectExpr("child_id", "true AS is_award")
         .union(hits.selectExpr("child_id", "false"))
@@ -127,7 +125,7 @@ def with_monthly_eligibility(
 ) -> DataFrame:
     """Add ``repeat_eligible``: whether no award blocks the row's child in the row's own month."""
     blocked = blocked_months(awards, months).withColumn("repeat_eligible", F.lit(False))
-    return lookup(rows, blocked, ["child_id", "score_month"]).fillna({"repeat_eligible": True})
+    return lookup(rows, blocked, CHILD_MONTH).fillna({"repeat_eligible": True})
 
 
 def leaderboard_top(

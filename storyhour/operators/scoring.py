@@ -15,6 +15,7 @@ from storyhour.operators.relational import lookup
 PROFILE_FIELDS = ("parish", "date_of_birth")
 # What identifies a score row. A child whose profile changes within a month has several.
 SCORE_KEY = ("child_id", *PROFILE_FIELDS, "score_month")
+CHILD_MONTH = ("child_id", "score_month")
 COUNTS = ("visit_days", "total_sessions", "total_books", "genre_count")
 COMPONENTS = ("consistency_score", "volume_score", "diversity_score", "completeness_score")
 
@@ -111,7 +112,7 @@ def monthly_metrics_deduped(
         for field in PROFILE_FIELDS
     ]
     logged = _books_per_session(session_books.select("session_id", "book_key").distinct(), books)
-    metrics = _total_visits(visits, logged, ["child_id", "score_month"], *last_known)
+    metrics = _total_visits(visits, logged, CHILD_MONTH, *last_known)
     registry = children.groupBy("child_id").agg(
         *[F.expr(f"max({field}) AS listed_{field}") for field in PROFILE_FIELDS]
     )

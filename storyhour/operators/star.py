@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyhour.functions.text import book_key, is_blank
-from storyhour.operators.relational import best_per_group, lookup, union_all
+from storyhour.operators.relational import best_per_group, lookup, union_all, with_columns_once
 
 SESSION_COLUMNS = (
     "session_id",
@@ -91,13 +91,16 @@ def dim_books(checkout_events: DataFrame) -> DataFrame:
     """One row per book, with the greatest title and the greatest genre it was logged under."""
     # Zipping two fields keeps the long notes out of the scan, and taking distinct spellings
     # first means that a title read everywhere is hashed once.
-    spellings = (
-        checkout_events.selectExpr("inline(arrays_zip(books.book_title, books.book_genre))")
-        .toDF("book_title", "book_genre")
-        .distinct()
-        .where(~is_blank("book_title"))
-    )
-    return combine_books(spellings.withColumn("book_key", book_key("book_title")))
+    spellings = checkout_events.selectExpr(
+        "inline(arrays_zip(books.book_title, books.book_genre)) AS (book_title, book_genre)"
+    ).distinct()
+    return combine_books(_keyed(spellings))
+
+
+def _keyed(entries: DataFrame) -> DataFrame:
+    """The entries that have a title, with their ``book_key``."""
+    titled = entries.where(~is_blank("book_title"))
+    return with_columns_once(titled, book_key=book_key("book_title"))
 
 
 def combine_books(books: DataFrame) -> DataFrame:
@@ -109,21 +112,17 @@ def combine_books(books: DataFrame) -> DataFrame:
 
 def fact_session_books(checkout_events: DataFrame) -> DataFrame:
     """One row per titled book of each checkout event. Nothing is deduplicated."""
-    # The outer form adds no filter on the whole list, so notes are read only if they are used.
-    entries = checkout_events.withColumn("book", F.explode_outer("books"))
-    return (
-        entries.where(~is_blank("book.book_title"))
-        .withColumn("book_key", book_key("book.book_title"))
-        .selectExpr(
-            "session_id",
-            "child_id",
-            "branch_id",
-            "book_key",
-            "book.notes",
-            "checked_out_at",
-            "is_auto_checkout",
-            "partition_dt",
-        )
+    # Notes are fetched by their place in the list, so they are read only if they are used.
+    entries = checkout_events.selectExpr("*", "posexplode(books.book_title) AS (place, book_title)")
+    return _keyed(entries).selectExpr(
+        "session_id",
+        "child_id",
+        "branch_id",
+        "book_key",
+        "books[place].notes AS notes",
+        "checked_out_at",
+        "is_auto_checkout",
+        "partition_dt",
     )
 
 

@@ -37,7 +37,7 @@ class DailyBuild:
         """Build both layers, make every table and view queryable by name, and return them."""
         self.build_silver()
         self.build_gold()
-        publish_views({name: self.relations[name] for name in (*LAYOUTS, *VIEWS)})
+        publish_names(self.relations)
         return self.relations
 
     def build_silver(self) -> None:
@@ -68,6 +68,16 @@ def run_daily_build(
     return inventory(spark)
 
 
+def as_published(relations: Relations, warehouse: Warehouse) -> Relations:
+    """The relations over the tables that an earlier run published, without building anything."""
+    return relations.using(**{name: warehouse.read(name) for name in LAYOUTS})
+
+
+def publish_names(relations: Relations) -> None:
+    """Make the six tables and seven views queryable by name in this session."""
+    publish_views({name: relations[name] for name in (*LAYOUTS, *VIEWS)})
+
+
 def inventory(spark: SparkSession) -> DataFrame:
     """The rows and partitions of each published table and view, counted through its name."""
     tables = [(name, layer, "table", by) for name, (layer, _, by) in LAYOUTS.items()]

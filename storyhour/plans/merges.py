@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyhour.functions.dates import day_text, days_from
+from storyhour.functions.dates import day_text
 from storyhour.operators import star
 from storyhour.operators.relational import lookup, replace_by_key
 from storyhour.operators.staging import stage_checkout_events, stage_checkouts
@@ -88,11 +88,15 @@ def book_changes(table: PublishedTable) -> DataFrame:
     return compared.selectExpr("* EXCEPT (earlier_title)", outcome)
 
 
-def reload_session_books(table: Table, events: DataFrame, first_day: date, last_day: date) -> None:
+def reload_session_books(
+    table: Table, events: DataFrame, first_day: date, last_day: date = date.max
+) -> None:
     """Replace a range of days of a bridge table with what the raw events hold for them.
 
     A day in the range without books ends up empty, and days outside it keep their rows.
     """
-    in_range = events.where(F.col("dt").between(day_text(first_day), day_text(last_day)))
-    rows = star.fact_session_books(stage_checkout_events(in_range))
-    table.replace_partitions(days_from(first_day, last_day), rows)
+    first, last = day_text(first_day), day_text(last_day)
+    in_range = events.where(F.col("dt").between(first, last))
+    stored_days = [day for day in table.partitions() if first <= day <= last]
+    days = {*stored_days, *partition_values(in_range, "dt")}
+    table.replace_partitions(days, star.fact_session_books(stage_checkout_events(in_range)))

@@ -17,7 +17,6 @@ from storyhour.sources.tables import LoadLog, Table, partition_values
 _CHECKOUTS = """
     session_id string, child_id string, parish string, date_of_birth string,
     checked_in_at timestamp_ntz, score_month timestamp_ntz"""
-_CHILD_MONTH = ["child_id", "score_month"]
 
 
 class ScoreKeeper:
@@ -45,9 +44,9 @@ class ScoreKeeper:
         self._record(events, load_id)
         self.scores.finish_edits()
         checkouts, entries = self.checkouts.read(), self.entries.read()
-        if not self.scores.exists():
+        if not self.scores.partitions():
             self.scores.replace(self._score(checkouts, entries))
-            return partition_values(checkouts, "score_month")
+            return self.scores.partitions()
         with cached(self._affected_checkouts(checkouts, entries, load_id)) as affected:
             sessions = affected.select("session_id").distinct()
             theirs = lookup(entries, sessions, ["session_id"], "left_semi")
@@ -75,8 +74,8 @@ class ScoreKeeper:
         restated = lookup(entries, reclassified, ["book_key"], "left_semi")
         sessions = entries.where(is_new).union(restated).select("session_id").distinct()
         earlier = lookup(checkouts.where(~is_new), sessions, ["session_id"], "left_semi")
-        months = checkouts.where(is_new).union(earlier).select(*_CHILD_MONTH).distinct()
-        return lookup(checkouts, months, _CHILD_MONTH, "left_semi", nulls_match=True)
+        months = checkouts.where(is_new).union(earlier).select(*scoring.CHILD_MONTH).distinct()
+        return lookup(checkouts, months, scoring.CHILD_MONTH, "left_semi", nulls_match=True)
 
     def _score(self, checkouts: DataFrame, entries: DataFrame) -> DataFrame:
         metrics = scoring.monthly_metrics(checkouts, self.children, entries, self.books.read())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -77,11 +77,12 @@ def _required(*columns: str) -> list[quality.Check]:
     return [quality.not_null(column) for column in columns]
 
 
-def quality_suite(relations: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the failures of every check of the given relations, whether or not others fail."""
+def quality_suite(relations: Relations) -> DataFrame:
+    """Count the failures of every check of every relation, whether or not others fail."""
     counts = union_all(
-        tagged(quality.count_failures(rows, expectations(name)), relation=name)
-        for name, rows in relations.items()
+        tagged(quality.count_failures(relations[name], expectations(name)), relation=name)
+        for stage in STAGES
+        for name in stage
     )
     return counts.withColumn("passed", F.expr("failures = 0"))
 

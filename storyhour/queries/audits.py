@@ -8,7 +8,7 @@ from storyhour.operators import audits, overlaps, titles
 from storyhour.queries.season import relations_in
 from storyhour.sources import schemas
 from storyhour.sources.inputs import SourceLocations, read_deliveries
-from storyhour.sources.scratch import scratch_folder
+from storyhour.sources.scratch import materialize, scratch_folder
 from storyhour.sources.tables import Table
 
 
@@ -55,7 +55,7 @@ def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     sessions = relations_in(spark, data_dir).sessions(
         "session_id", "child_id", "branch_id", "checked_in_at", "checked_out_at"
     )
-    return overlaps.overlapping_sessions(sessions)
+    return overlaps.overlapping_sessions(materialize(sessions, "sessions"))
 
 
 def title_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storyhour.operators import quality, staging
 from storyhour.operators.leaderboard import CONTEST
@@ -34,8 +33,7 @@ def quality_suite(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     relations = relations_in(spark, data_dir, as_of)
     for stage in validation.STAGES:
         relations = relations.computing_once(*stage)
-    checked = {name: relations[name] for stage in validation.STAGES for name in stage}
-    return validation.quality_suite(checked)
+    return validation.quality_suite(relations)
 
 
 def source_freshness(
@@ -104,9 +102,10 @@ def check_not_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_single_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups with several first places: per contest, where none may, and per parish."""
     rankings = relations_in(spark, data_dir).computing_once("monthly_scores").monthly_rankings
+    winners = materialize(rankings.where("parish_rank = 1").select(*CONTEST, "parish_rank"), "firsts")
     groupings = {"parish_bracket_month": CONTEST, "parish_month": ("parish", "score_month")}
     return union_all(
-        tagged(quality.check_single_winner(rankings, group, "parish_rank"), grouped_by=name)
+        tagged(quality.check_single_winner(winners, group, "parish_rank"), grouped_by=name)
         for name, group in groupings.items()
     )
 

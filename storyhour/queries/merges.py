@@ -19,7 +19,6 @@ from storyhour.queries.season import (
     relations_in,
 )
 from storyhour.sources.scratch import materialize, scratch_folder
-from storyhour.sources.tables import partition_values
 
 
 def sessions_incremental_merge(
@@ -57,10 +56,8 @@ def session_books_backfill(
     events = relations.events
     table = merges.bridge_table(spark, f"{scratch_folder(spark, 'merge')}/fact_session_books")
     table.replace(relations.using(events=arrived_before(events, built_before)).fact_session_books)
-    first_day = built_before - timedelta(days=overlap_days)
-    last_day = max([built_before, *map(date.fromisoformat, partition_values(events, "dt"))])
     for _attempt in range(2):
-        merges.reload_session_books(table, events, first_day, last_day)
+        merges.reload_session_books(table, events, built_before - timedelta(days=overlap_days))
     return table.read()
 
 

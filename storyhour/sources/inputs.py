@@ -110,7 +110,7 @@ def number_deliveries(events: DataFrame) -> DataFrame:
 def read_children(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
     """The child registry, from one JSON file per child or from a table."""
     if format == "json":
-        files = json_files.read_record_folder(spark, path)
+        files = json_files.read_record_folder(spark, path, with_empty=False)
         return json_files.accepted_children(json_files.parse_child_files(files))
     return spark.read.schema(schemas.CHILDREN).format(format).load(path)
 
@@ -118,7 +118,7 @@ def read_children(spark: SparkSession, path: str, format: str = "json") -> DataF
 def read_honorees(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
     """The award history, from one JSON file per honoree and month or from a table."""
     if format == "json":
-        files = json_files.read_record_folder(spark, path)
+        files = json_files.read_record_folder(spark, path, with_empty=False)
         return json_files.accepted_honorees(json_files.parse_honoree_files(files))
     return spark.read.schema(schemas.HONOREES).format(format).load(path)
 

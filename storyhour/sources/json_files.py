@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from storyhour.functions.parsing import read_day
 from storyhour.functions.text import is_blank
 from storyhour.operators.relational import with_columns_once
-from storyhour.sources import schemas
+from storyhour.sources import paths, schemas
 
 REJECTED_FILES = f"{schemas.RECORD_FILES}, reason string"
 REJECTED_LINES = "file_path string, line string, reason string, dt string"
@@ -25,8 +25,12 @@ _STRICT_JSON = {
 }
 
 
-def read_record_folder(spark: SparkSession, path: str) -> DataFrame:
-    """A folder tree of one-record files, as one row per file. ``written_at`` is in UTC."""
+def read_record_folder(spark: SparkSession, path: str, with_empty: bool = True) -> DataFrame:
+    """A folder tree of one-record files, as one row per file. ``written_at`` is in UTC.
+
+    Spark never opens a file of length zero. ``with_empty`` adds those from the listing, without
+    a time, so that they are rejected rather than overlooked.
+    """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     files = scan.selectExpr(
         "_metadata.file_path",
@@ -34,12 +38,9 @@ def read_record_folder(spark: SparkSession, path: str) -> DataFrame:
         " + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS written_at",
         "string(content) AS body",
     )
-    # A scan skips files of length zero, which have to be rejected rather than overlooked. They
-    # are in its listing, where local paths are spelled with two more slashes.
-    listed = spark.createDataFrame(
-        [(file.replace(":///", ":/", 1),) for file in scan.inputFiles()], "file_path string"
-    )
-    return listed.join(files, "file_path", "full").fillna({"body": ""})
+    if not with_empty:
+        return files
+    return paths.listed_files(scan).join(files, "file_path", "full").fillna({"body": ""})
 
 
 def read_event_folder(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:

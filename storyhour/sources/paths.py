@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -24,6 +24,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The listing that Spark holds for a file scan, spelled as ``_metadata.file_path`` is.
+
+    The names stay in the JVM; fetching them into Python would cost a call for each file.
+    """
+    spark = scan.sparkSession
+    names = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+    return listing.selectExpr("replace(value, ':///', ':/') AS file_path")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file. Having no content, it can never be half-written."""
     file_system, location = _locate(spark, path)

@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,9 +67,10 @@ class Table:
             return _no_rows(self.spark, self.schema)
         return _scan(self.spark, self.schema, self.path, pattern)
 
-    def exists(self) -> bool:
-        """Whether the table has been written."""
-        return paths.exists(self.spark, self.path)
+    def partitions(self) -> list[str]:
+        """The days or months that have a folder."""
+        folders = paths.matching(self.spark, f"{self.path}/{self.partition_by}=*")
+        return sorted(unquote(folder.rpartition("=")[2]) for folder in folders)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are not read from it."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from storyhour.session import cached, session_settings
 from storyhour.sources import json_files, schemas
@@ -23,13 +23,22 @@ def read_event_stream(
     spark: SparkSession, path: str, format: str = "parquet", max_batch_bytes: int | None = None
 ) -> DataFrame:
     """Raw events as a stream of the files that land in a folder, with the declared schema."""
-    reader = spark.readStream
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
     if format == "json":
-        lines = json_files.read_event_folder(reader, path)
+        lines = read_line_stream(spark, path, max_batch_bytes)
         return json_files.accepted_events(json_files.parse_event_lines(lines))
-    return reader.schema(schemas.EVENTS).format(format).load(path)
+    return _reader(spark, max_batch_bytes).schema(schemas.EVENTS).format(format).load(path)
+
+
+def read_line_stream(
+    spark: SparkSession, path: str, max_batch_bytes: int | None = None
+) -> DataFrame:
+    """The unparsed lines of the JSON Lines files that land in ``dt=`` folders."""
+    return json_files.read_event_folder(_reader(spark, max_batch_bytes), path)
+
+
+def _reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+    limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
+    return spark.readStream.options(**limit)
 
 
 class StreamJob(ABC):
