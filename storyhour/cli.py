@@ -46,14 +46,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of ``storyhour.queries`` that return a DataFrame, by name."""
-    found = {}
-    for package in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        for name, function in inspect.getmembers(import_module(package.name), inspect.isfunction):
-            is_public = function.__module__ == package.name and not name.startswith("_")
-            if is_public and function.__annotations__.get("return") == "DataFrame":
-                found[name] = function
-    return found
+    """The public functions of ``storyhour.queries`` from a data folder to a DataFrame."""
+    return {
+        name: function
+        for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if not name.startswith("_")
+        and "data_dir" in function.__annotations__
+        and function.__annotations__["return"] == "DataFrame"
+    }
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:

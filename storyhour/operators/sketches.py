@@ -15,7 +15,7 @@ READER_SUMMARIES = "branch_id string, partition_dt string, sessions bigint, read
 def reader_summaries(sessions: DataFrame, precision: int = 13) -> DataFrame:
     """A HyperLogLog sketch of the readers of each branch and day.
 
-    It has 2 ** precision registers: by default at most about 4 kB, with a standard error of 1.2%.
+    It has at most 2 ** precision one-byte registers. The default has a standard error of 1.2%.
     """
     return (
         sessions.where("child_id IS NOT NULL")

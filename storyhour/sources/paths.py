@@ -30,7 +30,7 @@ def listed_files(scan: DataFrame) -> DataFrame:
     The names stay in the JVM; fetching them into Python would cost a call for each file.
     """
     spark = scan.sparkSession
-    names = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     listing = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
     return listing.selectExpr("replace(value, ':///', ':/') AS file_path")
