@@ -188,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     build = command("build", _build, layers)
     build.add_argument("--run-id", help="give a stopped run's id again to resume it")
     gated = command("gated-build", _gated_build, layers)
-    gated.add_argument("--allowed-pct", type=float, default=0, help="failures allowed, per 100 rows")
+    gated.add_argument("--allowed-pct", type=float, default=0, help="failures allowed per 100 rows")
     command("check", _check, layers)
     command("freshness", _freshness, sources)
     command("sql", _sql, layers, output).add_argument("statement")

@@ -24,7 +24,7 @@ FEATURES = (
 
 def reader_months(sessions: DataFrame) -> DataFrame:
     """Each child's active months, with their activity up to then and whether they ``lapsed``."""
-    visits = sessions.where("child_id IS NOT NULL").selectExpr("child_id", "date(checked_in_at) day")
+    visits = sessions.selectExpr("child_id", "date(checked_in_at) AS day").dropna()
     months = visits.groupBy("child_id", F.expr(f"{_month_number('day')} AS month")).agg(
         F.expr("count(*) AS sessions"),
         F.expr("bit_count(bit_or(shiftleft(1L, dayofmonth(day)))) AS visit_days"),
@@ -69,7 +69,8 @@ def _fit(examples: DataFrame) -> Column:
         F.expr("double(lapsed) AS label"),
     )
     model = LogisticRegression(regParam=0.01, tol=1e-5).fit(training)
-    terms = [F.expr(feature) * float(weight) for feature, weight in zip(FEATURES, model.coefficients)]
+    weights = model.coefficients.toArray().tolist()
+    terms = [F.expr(feature) * weight for feature, weight in zip(FEATURES, weights)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
 
 

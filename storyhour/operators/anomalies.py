@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storyhour.functions.dates import day_text, days_from
@@ -99,7 +99,11 @@ def _spikes(baseline: DataFrame, ratio: float, min_sessions: int, min_history: i
         f"sessions_on_day >= {min_sessions:d} AND days_in_window >= {min_history:d}"
         f" AND mean > 0 AND sessions_on_day >= {ratio:f} * mean"
     )
-    return high.withColumn("spike_ratio", rounded_quotient("sessions_on_day * 100", "mean * 100", 2))
+    return high.withColumn("spike_ratio", _spike_ratio(places=2))
+
+
+def _spike_ratio(places: int) -> Column:
+    return rounded_quotient("sessions_on_day * 100", "mean * 100", places)
 
 
 def detect_spikes(
@@ -113,7 +117,7 @@ def detect_spikes(
         SPIKE_NOTE,
         "sessions_on_day",
         F.expr("regexp_replace(string(mean), '0$', '')"),
-        rounded_quotient("sessions_on_day * 100", "mean * 100", 1).cast("decimal(18, 1)"),
+        _spike_ratio(places=1).cast("decimal(18, 1)"),
     )
     return (
         _spikes(baseline, ratio, min_sessions, min_history)

@@ -67,11 +67,10 @@ def staging_disagreement(events: DataFrame) -> DataFrame:
 
 def open_sessions(events: DataFrame) -> DataFrame:
     """Visits that were checked in but never validly checked out, and so earn no score."""
-    visits = flat_events(events).where(f"session_id IS NOT NULL AND ({IS_CHECKIN} OR {IS_CHECKOUT})")
-    # Only check-ins carry their ids into the shuffle.
+    either_end = flat_events(events).where(f"{IS_CHECKIN} OR {IS_CHECKOUT}")
     of_checkins = f"FILTER (WHERE {IS_CHECKIN})"
     totals = (
-        with_read_times(visits)
+        with_read_times(either_end.where("session_id IS NOT NULL"))
         .groupBy("session_id")
         .agg(
             F.expr(f"max(child_id) {of_checkins} AS child_id"),
@@ -127,6 +126,5 @@ def score_inflation_audit(published: DataFrame, deduped: DataFrame) -> DataFrame
         )
     )
     agree = "published_books <=> deduped_books AND published_score <=> deduped_score"
-    return compared.where(f"published_rows > 1 OR (published_rows = 1 AND NOT ({agree}))").withColumn(
-        "score_difference", F.expr("round(published_score - deduped_score, 2)")
-    )
+    differing = compared.where(f"published_rows > 1 OR (published_rows = 1 AND NOT ({agree}))")
+    return differing.selectExpr("*", "round(published_score - deduped_score, 2) score_difference")

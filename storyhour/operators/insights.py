@@ -19,7 +19,8 @@ def branch_regions(branches: DataFrame) -> DataFrame:
 def region_monthly_rollup(sessions: DataFrame, branches: DataFrame) -> DataFrame:
     """Each month's sessions, minutes and exact readers by branch, parish, county and overall."""
     # The rollup copies its input once per level, so it gets one row per reader, not per session.
-    readers = sessions.groupBy(month_text("partition_dt").alias("month"), "branch_id", "child_id").agg(
+    month = month_text("partition_dt").alias("month")
+    readers = sessions.groupBy(month, "branch_id", "child_id").agg(
         F.expr("count(*) AS sessions"), F.expr("sum(minutes_read) AS minutes")
     )
     finest = ["month", "county", "parish", "branch_id"]

@@ -70,7 +70,7 @@ def book_summaries(session_books: DataFrame, tracked: int = 3000) -> DataFrame:
     """A frequent-items sketch of the books logged in each month.
 
     However many titles there are, it tracks about ``tracked`` of them, and a count is off by at
-    most 2.7 / ``tracked`` of the month's entries. ``approx_top_k_combine`` merges such sketches.
+    most 2.7 / ``tracked`` of the month's entries.
     """
     return session_books.groupBy(month_text("partition_dt").alias("month")).agg(
         F.expr("count(*) AS month_entries"),
@@ -78,6 +78,13 @@ def book_summaries(session_books: DataFrame, tracked: int = 3000) -> DataFrame:
     )
 
 
+def merge_book_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine the ``book_summaries`` of separate loads into one for each month."""
+    return summaries.groupBy("month").agg(
+        F.expr("sum(month_entries) AS month_entries"), F.expr("approx_top_k_combine(books) books")
+    )
+
+
 def approx_popular_books(summaries: DataFrame, min_share: float = 0.004) -> DataFrame:
     """The books estimated to make up ``min_share`` or more of a month, from ``book_summaries``."""
     # Estimates run high, so leave room for twice as many books as can truly have that share.

@@ -16,7 +16,8 @@ def title_variant_clusters(books: DataFrame) -> DataFrame:
 
     ``cluster_key`` is the least key in the cluster. A book without variants is its own cluster.
     """
-    titles = materialize(books.select("book_key", normal_title("book_title").alias("title")), "titles")
+    title = normal_title("book_title").alias("title")
+    titles = materialize(books.select("book_key", title), "titles")
     roots = connected_components(slip_links(titles)).toDF("book_key", "cluster_key")
     sizes = roots.groupBy("cluster_key").agg(F.expr("count(*) + 1 AS cluster_size"))
     members = titles.join(roots, "book_key", "left").selectExpr(

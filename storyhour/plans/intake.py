@@ -64,9 +64,8 @@ class Intake:
     def upsert_children(self, files: DataFrame) -> None:
         """Let each child's newest registration file replace all of their registry rows."""
         with cached(json_files.require_child(json_files.parse_child_files(files))) as parsed:
-            newest = best_per_group(
-                json_files.accepted(parsed), ["child_id"], [F.desc("written_at"), F.desc("file_path")]
-            )
+            newest_first = [F.desc("written_at"), F.desc("file_path")]
+            newest = best_per_group(json_files.accepted(parsed), ["child_id"], newest_first)
             merged = replace_by_key(self.children.read(), newest, ["child_id"])
             run_together(
                 self.spark,

@@ -45,10 +45,15 @@ def merge_sessions(table: Table, events: DataFrame) -> list[str]:
     with cached(star.fact_sessions(checkouts, checkouts.columns)) as incoming:
         with cached(_winning_versions(table, incoming)) as winners:
             days = partition_values(winners, F.expr("explode(array(partition_dt, earlier_day))"))
-            table.edit_partitions(days, lambda stored: replace_by_key(stored, winners, ["session_id"]))
+            upsert_sessions(table, winners, days)
     return days
 
 
+def upsert_sessions(table: Table, sessions: DataFrame, days: list[str]) -> None:
+    """Replace the rows of some sessions, whose stored and new rows all lie in ``days``."""
+    table.edit_partitions(days, lambda stored: replace_by_key(stored, sessions, ["session_id"]))
+
+
 def _winning_versions(table: Table, incoming: DataFrame) -> DataFrame:
     """The incoming sessions that are new or beat the stored version, with its ``earlier_day``."""
     key, ids = ["session_id"], incoming.select("session_id")
@@ -77,7 +82,7 @@ def merge_books(table: PublishedTable, events: DataFrame, load_id: str | int | N
 
 
 def book_changes(table: PublishedTable) -> DataFrame:
-    """Every stored book with its ``earlier_genre``, and the ``outcome`` of the last merge for it."""
+    """Every stored book with its ``earlier_genre`` and its ``outcome`` in the last merge."""
     earlier = table.read(versions_back=1).toDF("book_key", "earlier_title", "earlier_genre")
     outcome = """
         CASE WHEN earlier_title IS NULL THEN 'inserted'

@@ -17,6 +17,7 @@ from storyhour.sources.tables import LoadLog, Table, partition_values
 _CHECKOUTS = """
     session_id string, child_id string, parish string, date_of_birth string,
     checked_in_at timestamp_ntz, score_month timestamp_ntz"""
+_ENTRIES = "session_id string, book_key string"
 
 
 class ScoreKeeper:
@@ -30,9 +31,9 @@ class ScoreKeeper:
     def __init__(self, spark: SparkSession, folder: str, children: DataFrame) -> None:
         self.spark = spark
         self.children = children
-        self.scores = Table(spark, f"{folder}/monthly_scores", schemas.MONTHLY_SCORES, "score_month")
+        self.scores = Table(spark, f"{folder}/scores", schemas.MONTHLY_SCORES, "score_month")
         self.checkouts = LoadLog(spark, f"{folder}/checkouts", _CHECKOUTS, "score_month")
-        self.entries = LoadLog(spark, f"{folder}/book_entries", "session_id string, book_key string")
+        self.entries = LoadLog(spark, f"{folder}/book_entries", _ENTRIES)
         self.books = merges.book_table(spark, f"{folder}/dim_books")
 
     def take_in(self, events: DataFrame, load_id: str | int) -> list[str]:

@@ -101,7 +101,9 @@ def check_results(warehouse: Warehouse) -> PublishedTable:
     return PublishedTable(warehouse.spark, f"{warehouse.silver}/check_results", CHECK_RESULTS)
 
 
-def run_gated_build(relations: Relations, warehouse: Warehouse, allowed_pct: float = 0) -> DataFrame:
+def run_gated_build(
+    relations: Relations, warehouse: Warehouse, allowed_pct: float = 0
+) -> DataFrame:
     """Build and check stage by stage, and skip whatever depends on a relation that did not pass.
 
     A check fails when its failures exceed ``allowed_pct`` percent of the relation's rows. Nothing
@@ -139,6 +141,9 @@ def _build_and_check(
     counts = quality.count_failures(rows, [every_row, *expectations(name)]).collect()
     failures = {(check, column): count for check, column, count in counts}
     row_count = failures.pop((every_row.name, every_row.column))
-    checks = [(*key, count, count * 100 > allowed_pct * row_count) for key, count in failures.items()]
+    checks = [
+        (check, column, count, count * 100 > allowed_pct * row_count)
+        for (check, column), count in failures.items()
+    ]
     status = "failed" if any(failed for *_, failed in checks) else "passed"
     return rows, _Outcome(name, status, row_count, checks)

@@ -47,7 +47,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session once for every required value that it lacks."""
     sessions = relations_in(spark, data_dir).sessions(*REQUIRED_IN_SESSIONS, "partition_dt")
     checks = [(quality.not_null(name), {"column_name": name}) for name in REQUIRED_IN_SESSIONS]
-    return quality.failing_rows(sessions, checks).select("column_name", "session_id", "partition_dt")
+    lacking = quality.failing_rows(sessions, checks)
+    return lacking.select("column_name", "session_id", "partition_dt")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +103,7 @@ def check_not_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_single_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups with several first places: per contest, where none may, and per parish."""
     rankings = relations_in(spark, data_dir).computing_once("monthly_scores").monthly_rankings
-    winners = materialize(rankings.where("parish_rank = 1").select(*CONTEST, "parish_rank"), "firsts")
+    winners = materialize(rankings.where("parish_rank = 1"), "first-places")
     groupings = {"parish_bracket_month": CONTEST, "parish_month": ("parish", "score_month")}
     return union_all(
         tagged(quality.check_single_winner(winners, group, "parish_rank"), grouped_by=name)

@@ -45,9 +45,9 @@ def approx_minutes_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_popular_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's most logged books, from a frequent-items sketch per month."""
+    """Store a frequent-items sketch per month, and find the most logged books from them."""
     summaries = sketches.book_summaries(relations_in(spark, data_dir).fact_session_books)
-    return sketches.approx_popular_books(summaries)
+    return sketches.approx_popular_books(materialize(summaries, "book-summaries"))
 
 
 def genre_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,9 +36,8 @@ class BookTables(StreamJob):
 
     def book_usage(self) -> DataFrame:
         """Each stored book with the bridge rows and distinct sessions that point at it."""
-        usage = (
-            self.bridge.read()
-            .groupBy("book_key")
-            .agg(F.expr("count(*) AS bridge_rows"), F.expr("count(DISTINCT session_id) AS sessions"))
+        entries = self.bridge.read()
+        usage = entries.groupBy("book_key").agg(
+            F.expr("count(*) AS bridge_rows"), F.expr("count(DISTINCT session_id) AS sessions")
         )
         return self.books.read().join(usage, "book_key", "left").fillna(0)

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyhour.operators import anomalies, reports, staging, star
-from storyhour.operators.relational import replace_by_key
-from storyhour.plans.merges import session_table
+from storyhour.plans.merges import session_table, upsert_sessions
 from storyhour.sources.tables import PublishedTable, Table, partition_values
 from storyhour.streaming.job import STATE_ON_DISK, StreamJob
 
@@ -36,11 +35,8 @@ FLAGS = """
 _DAYS_SEEN = "collect_set(partition_dt) AS days_seen"
 
 
-def _upsert_sessions(table: Table, updated: DataFrame) -> list[str]:
-    """Replace the stored rows of some sessions, and return the days that were written."""
-    days = partition_values(updated, F.explode("days_seen"))
-    table.edit_partitions(days, lambda stored: replace_by_key(stored, updated, ["session_id"]))
-    return days
+def _days_seen(updated: DataFrame) -> list[str]:
+    return partition_values(updated, F.explode("days_seen"))
 
 
 class FactSessions(StreamJob):
@@ -59,7 +55,9 @@ class FactSessions(StreamJob):
         return star.version_columns(winners, "winner")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days_changed(_upsert_sessions(self.sessions, batch), batch_id)
+        days = _days_seen(batch)
+        upsert_sessions(self.sessions, batch, days)
+        self.days_changed(days, batch_id)
 
     def days_changed(self, days: list[str], batch_id: int) -> None:
         """Called once the sessions of ``days`` are stored, for jobs that build on them."""
@@ -130,4 +128,4 @@ class VisitPairing(StreamJob):
         return visits.selectExpr("*", status, "array_min(days_seen) AS first_dt")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        _upsert_sessions(self.visits, batch)
+        upsert_sessions(self.visits, batch, _days_seen(batch))

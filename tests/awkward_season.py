@@ -17,16 +17,17 @@ DAYS = [
     *(f"2024-05-{day:02}" for day in (1, 2, 3, 9, 15, 23, 24, 25, 31)),
     "2024-06-02",
 ]
-CHILDREN = [None, "", " ", "c", "c1", "c10", "c2", "C2", "d1", "é1", "～", "\U0001f4d6"]
+CHILDREN = [None, "", " ", "c", "c1", "c10", "c2", "C2", "d1", "é1", "\uff5e", "\U0001f4d6"]
 BRANCHES = [None, "", "central", "central", "central", "twice", "renamed", "unlisted", "nameless"]
 PARISHES = [None, None, "North", "North", "North", "NORTH", "North ", "South", ""]
 BIRTHS = [None, None, "2015-06-01", "2015-06-01", "2018-05-01", "2018-05-02", "2012-02-29"]
 BIRTHS += ["2012-05-01", "2030-01-01", "2015-02-30", "2015-6-1", " 2015-06-01", "", "0000-01-01"]
 MINUTES = [None, "30", "30", "0", "7", "-5", "+12", "007", "2147483647", "2147483648", "12.5"]
-MINUTES += [" 30", "30\n", "NaN", "", "1e2", "٣"]
+MINUTES += [" 30", "30\n", "NaN", "", "1e2", "\u0663"]
 FLAGS = [None, "false", "false", "F", "0", "true", "T", "TRUE", "1", "yes", " true", ""]
-TITLES = [None, "", " \t", "　", " ", "Matilda", " matilda\n", "MATILDA", "Matilda "]
-TITLES += ["Matlda", "Mat ilda", "Émile", "ÉMILE", "Émile", "Owl", "Owls", "Awl", "\U0001f989"]
+TITLES = [None, "", " \t", "\u3000", "\u00a0", "Matilda", " matilda\n", "MATILDA", "Matilda\u00a0"]
+TITLES += ["Matlda", "Mat ilda", "Émile", "ÉMILE", "E\u0301mile"]
+TITLES += ["Owl", "Owls", "Awl", "\U0001f989"]
 GENRES = [None, None, "Humour", "humour", "Fiction", "Science", "Sport", "Poetry", "Comics", ""]
 NOTES = [None, "", 'said "again",\nplease', "long " * 4000]
 SUFFIXES = ["Z", "Z", "", ".5Z", ".123456", "-05:00", ".250+14:00"]
@@ -80,7 +81,7 @@ def _events(chance: random.Random) -> list[dict]:
     for day in DAYS:
         events += [checkout(f"{name}-{day}", day, branch_id=name) for name in ("quiet", "central")]
     events += [checkout(f"class{n}", "2024-05-25", branch_id="quiet") for n in range(9)]
-    events += [checkout(f"pair{n}", "2024-05-03", branch_id="p", child_id=f"c{n % 2}") for n in range(4)]
+    events += [checkout(f"pair{n}", branch_id="shared", child_id=f"c{n % 2}") for n in range(4)]
     events.append(checkout("reset", "2024-05-02", checked_in_at="2001-01-01T00:00:05Z"))
     events += [checkout("odd", event_type=kind) for kind in (None, "CHECKOUT", "checkout ", "")]
     events += [checkout("bare", envelope=None), checkout("void", payload=None)]
@@ -137,8 +138,8 @@ def _event_files(chance: random.Random, events: list[dict]) -> list[tuple]:
     typed = checkout("typed", "2024-06-03", minutes_read=25, auto_checkout=True)
     files = [("empty.json", "2024-06-09", "")]
     for number in range(12):
-        records = [*chance.sample(events, 5), _checkout(chance, f"june{number}", "2024-06-03"), typed]
-        lines = [json.dumps(record) for record in records]
+        new = _checkout(chance, f"june{number}", "2024-06-03")
+        lines = [json.dumps(record) for record in (*chance.sample(events, 5), new, typed)]
         lines += [chance.choice(BROKEN_JSON + misshapen), " \t"]
         chance.shuffle(lines)
         body = chance.choice(["\n", "\r\n"]).join(lines)

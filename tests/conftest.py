@@ -15,7 +15,7 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session with Spark's own defaults, in a zone with daylight saving to expose reliance on it."""
+    """A session in a zone with daylight saving, to expose any reliance on the time zone."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

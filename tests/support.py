@@ -145,17 +145,17 @@ def values(rows: DataFrame, *columns: str) -> list:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns and exactly the same rows, repeats included, in any order."""
-    tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
+    tables = [rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected)]
     assert tables[0].column_names == tables[1].column_names
     got, wanted = (Counter(map(repr, table.to_pylist())) for table in tables)
     surplus, missing = list((got - wanted).items()), list((wanted - got).items())
     assert (surplus[:3], missing[:3]) == ([], [])
 
 
-def data_files(folder: Path | str) -> dict[str, frozenset[str]]:
+def data_files(folder: Path | str) -> dict[str, set[str]]:
     """The Parquet files in each partition folder. Every write gives its files new names."""
     return {
-        partition.name.partition("=")[2]: frozenset(file.name for file in partition.glob("*.parquet"))
+        partition.name.partition("=")[2]: {file.name for file in partition.glob("*.parquet")}
         for partition in Path(folder).glob("*=*")
     }
 

@@ -86,7 +86,7 @@ def test_overlaps_of_every_length_from_a_microsecond_to_decades(spark):
     chance, origin = random.Random(5), datetime(1970, 1, 1)
     sessions = []
     for number in range(300):
-        start = origin + timedelta(microseconds=chance.choice([-1, 0, 1]) * 2 ** chance.randrange(48))
+        start = origin + chance.randint(-1, 1) * timedelta(microseconds=2 ** chance.randrange(48))
         length = timedelta(microseconds=2 ** chance.randrange(50) - chance.randrange(2))
         sessions.append((f"s{number:03}", "c", "b", start, start + length))
     expected = [
@@ -108,4 +108,5 @@ def test_a_child_with_very_many_sessions_is_not_paired_with_itself(spark):
         "TIMESTAMP_NTZ '2024-01-01 00:00:00' + id * INTERVAL 1 MINUTE AS checked_in_at",
         "checked_in_at + INTERVAL 61 SECOND AS checked_out_at",
     )
-    assert values(overlapping_sessions(sessions).groupBy("overlap_seconds").count()) == [(1, 199_999)]
+    by_length = overlapping_sessions(sessions).groupBy("overlap_seconds").count()
+    assert values(by_length) == [(1, 199_999)]

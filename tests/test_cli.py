@@ -26,7 +26,8 @@ def sources(tmp_path) -> list[str]:
     put(tmp_path / "honorees/2023-01/c1.json", {"child_id": "c1", "score_month": "2023-01-01"})
     (tmp_path / "branches").write_text("branch_id,branch_name,parish,county\nb1,Hill,North,East\n")
     formats = {"events": "json", "children": "json", "honorees": "json", "branches": "csv"}
-    return [word for name, kind in formats.items() for word in (f"--{name}", f"{tmp_path}/{name}", kind)]
+    options = [(f"--{name}", f"{tmp_path}/{name}", kind) for name, kind in formats.items()]
+    return [word for option in options for word in option]
 
 
 @pytest.fixture
@@ -55,7 +56,11 @@ def test_intake_adds_waiting_files_to_the_history(spark, tmp_path, layers):
     waiting = [f"--{kind}-files={tmp_path}/new/{kind}" for kind in ("event", "child", "honoree")]
     assert main(["intake", *layers, *waiting, "--store", f"{tmp_path}/store"], spark) == 0
     rankings = Warehouse.in_folder(spark, str(tmp_path)).read("monthly_rankings")
-    assert values(rankings, "parish", "total_sessions", "repeat_eligible") == [("West", 2, False)]
+    # The child now has two awards, and so takes two ranks.
+    assert values(rankings, "parish", "total_sessions", "repeat_eligible", "parish_rank") == [
+        ("West", 2, False, 1),
+        ("West", 2, False, 2),
+    ]
 
 
 def test_streams_read_a_landing_folder_of_json_lines(spark, tmp_path, sources):

@@ -44,7 +44,7 @@ def test_day_must_be_real_and_spelled_in_full(spark):
 
 
 def test_integer_is_a_sign_and_ascii_digits_within_32_bits(spark):
-    unreadable = ["2147483648", "12.5", "12.0", " 7", "7\n", "1e2", "NaN", "", "-", "٣", None]
+    unreadable = ["2147483648", "12.5", "12.0", " 7", "7\n", "1e2", "NaN", "", "-", "\u0663", None]
     expected = {"+12": 12, "007": 7, "-2147483648": -(2**31), **dict.fromkeys(unreadable)}
     assert applied(spark, read_integer, expected) == expected
 
@@ -61,20 +61,20 @@ def test_flag_has_three_spellings_each_way(spark):
 def test_white_space_is_the_separators_without_the_no_break_spaces():
     separators = {chr(code) for code in range(0x10000) if unicodedata.category(chr(code))[0] == "Z"}
     controls = set("\t\n\v\f\r\x1c\x1d\x1e\x1f")
-    assert list(WHITE_SPACE) == sorted(controls | separators - set("   "))
+    assert list(WHITE_SPACE) == sorted(controls | separators - set("\u00a0\u2007\u202f"))
 
 
 def test_trimming_leaves_inner_and_no_break_spaces(spark):
-    expected = {f"{WHITE_SPACE}a  b{WHITE_SPACE}": "a  b", "  ": " ", WHITE_SPACE: ""}
+    expected = {f"{WHITE_SPACE}a  b{WHITE_SPACE}": "a  b", " \u00a0": "\u00a0", WHITE_SPACE: ""}
     assert applied(spark, trimmed, expected) == expected
-    blanks = {"": True, WHITE_SPACE: True, " ": False, " a ": False, None: None}
+    blanks = {"": True, WHITE_SPACE: True, "\u00a0": False, " a ": False, None: None}
     assert applied(spark, is_blank, blanks) == blanks
 
 
 def test_book_key_ignores_case_and_padding_but_not_unicode_form(spark):
-    keys = applied(spark, book_key, ["Matilda", "\tMATILDA　", "Émile", "émile", "Émile"])
-    assert keys["Matilda"] == keys["\tMATILDA　"] == "91F2B7DFD8FC3D900133C356F92C4E20"
-    assert keys["Émile"] == keys["émile"] != keys["Émile"]
+    keys = applied(spark, book_key, ["Matilda", "\tMATILDA\u3000", "Émile", "émile", "E\u0301mile"])
+    assert keys["Matilda"] == keys["\tMATILDA\u3000"] == "91F2B7DFD8FC3D900133C356F92C4E20"
+    assert keys["Émile"] == keys["émile"] != keys["E\u0301mile"]
 
 
 def test_ties_go_away_from_zero(spark):

@@ -82,7 +82,8 @@ def test_a_new_genre_restates_an_old_month_even_if_the_refresh_dies(spark, tmp_p
     first = [checkout("jan", JAN, books=[book("Owl")]), checkout("feb", FEB)]
     keeper.take_in(raw(spark, first), "first")
     # February's checkout comes again too, which changes nothing because it has no books.
-    second = raw(spark, [first[1], checkout("mar", MAR, child_id="c2", books=[book("owl", "Birds")])])
+    with_genre = checkout("mar", MAR, child_id="c2", books=[book("owl", "Birds")])
+    second = raw(spark, [first[1], with_genre])
     interrupt(monkeypatch, Table, "edit_partitions")
     with pytest.raises(Interruption):
         keeper.take_in(second, "second")

@@ -55,7 +55,7 @@ def test_minutes_beat_the_median_without_seeing_the_estimated_sessions(spark, sa
     error = (held_out.minutes_read - held_out.estimated_minutes).abs().mean()
     assert error <= 0.9 * (held_out.minutes_read - median).abs().mean()
 
-    hidden = F.expr(f"if({learned} OR (minutes_read BETWEEN 0 AND 1440) IS NOT TRUE, minutes_read, 1)")
+    hidden = F.expr(f"if(NOT ({learned}) AND minutes_read BETWEEN 0 AND 1440, 1, minutes_read)")
     blind = minutes.auto_checkout_minutes(sessions.withColumn("minutes_read", hidden), MAY)
     assert_same_rows(blind.drop("minutes_read"), estimated.drop("minutes_read"))
 
@@ -78,8 +78,8 @@ def test_lapse_risk_ranks_readers_without_seeing_may(spark, sample_dir, sessions
     assert (rows.lapsed != rows.child_id.isin(visits.child_id[months == "2024-05"])).all()
 
     before_may = sessions.where("checked_in_at < '2024-05-01'")
-    blind = as_pandas(lapses.reader_lapse_risk(before_may, date(2024, 4, 1))).sort_values("child_id")
-    assert list(blind.lapse_risk) == list(rows.lapse_risk)
+    blind = as_pandas(lapses.reader_lapse_risk(before_may, date(2024, 4, 1)))
+    assert list(blind.sort_values("child_id").lapse_risk) == list(rows.lapse_risk)
 
 
 def test_forecast_beats_the_flat_mean_without_seeing_the_week(spark, sample_dir, sessions):
@@ -140,7 +140,10 @@ def test_recommendations_beat_the_most_popular_books(spark, sample_dir):
     history, later = reading_before_and_after_may(sample_dir)
     readers = Counter(key for read in history.values() for key in read)
     by_popularity = sorted(readers, key=lambda key: (-readers[key], key))
-    popular = {c: [key for key in by_popularity if key not in read][:10] for c, read in history.items()}
+    popular = {
+        child: [key for key in by_popularity if key not in read][:10]
+        for child, read in history.items()
+    }
 
     def hits(suggested: dict) -> int:
         return sum(not later.get(child, set()).isdisjoint(suggested[child]) for child in history)
@@ -164,12 +167,15 @@ def test_planted_cheats_are_the_riskiest_and_a_keen_reader_is_not(spark, tmp_pat
         fields = {"child_id": child, "checked_in_at": f"{day}T{start}:00Z", "minutes_read": "5"}
         return checkout(f"{child}-{day}-{start}", day, end, books=logged, **fields)
 
-    events = [visit(f"c{n}", day, books=1 + n % 2) for n in range(60) for day in range(1, 2 + n % 5)]
+    events = [
+        visit(f"c{n}", day, books=1 + n % 2) for n in range(60) for day in range(1, 2 + n % 5)
+    ]
     events += [visit("keen", day, end="11:30") for day in range(1, 29)]
     events += [visit("bursts", 1, f"1{hour}:00", f"1{hour}:05") for hour in range(6)]
     events += [visit("doubled", day, start) for day in (1, 2) for start in ("10:00", "10:01")]
     events += [visit("padded", 1, books=40)]
-    risks = estimates.manipulation_risk(spark, write_tables(tmp_path, {"bronze_checkouts_raw": events}))
+    data_dir = write_tables(tmp_path, {"bronze_checkouts_raw": events})
+    risks = estimates.manipulation_risk(spark, data_dir)
     ranked = sorted(risks.collect(), key=lambda row: row.risk_rank)
     assert [row.risk_rank for row in ranked] == list(range(1, 65))
     assert [row.child_id for row in ranked[:3]] == ["bursts", "doubled", "padded"]
@@ -189,5 +195,5 @@ def test_planted_cheats_are_the_riskiest_and_a_keen_reader_is_not(spark, tmp_pat
     ],
 )
 def test_models_cope_with_awkward_and_empty_input(spark, awkward_dir, empty_dir, query, is_sound):
-    assert set(values(query(spark, awkward_dir).selectExpr(f"{is_sound} AS sound"), "sound")) == {True}
+    assert values(query(spark, awkward_dir).selectExpr(is_sound).distinct()) == [(True,)]
     assert query(spark, empty_dir).isEmpty()

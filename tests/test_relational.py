@@ -78,4 +78,5 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *[(2000, spoke) for spoke in range(1000, 1100)], (7000, 7000)]
     roots = dict(connected_components(spark.createDataFrame(links, "a int, b int")).collect())
-    assert roots == {**dict.fromkeys(range(1, 300), 0), **dict.fromkeys([*range(1001, 1100), 2000], 1000)}
+    around_hub = dict.fromkeys([*range(1001, 1100), 2000], 1000)
+    assert roots == dict.fromkeys(range(1, 300), 0) | around_hub

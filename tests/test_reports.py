@@ -72,7 +72,7 @@ def test_a_spike_needs_volume_history_and_three_times_the_rounded_mean(spark):
         *activity("below-ratio", [2] * 7 + [5]),
         *activity("short-history", [2] * 6 + [6]),
         *activity("quiet", [1] * 7 + [4]),
-        *activity("mean-rounds-up", [2] * 6 + [1] * 3 + [5]),
+        *activity("mean-rounded-up", [2] * 6 + [1] * 3 + [5]),
     ]
     baseline = anomalies.rolling_baseline(relations_of(spark, events).labelled_days)
     assert values(anomalies.detect_spikes(baseline), "branch_id", "spike_ratio", "notes") == [

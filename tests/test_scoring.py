@@ -89,7 +89,8 @@ def test_brackets_follow_the_age_on_the_first_of_the_month(spark):
         None: "Unknown",
     }
     scores = scored(spark, *[metrics_row("c", month=3, born=born) for born in expected])
-    assert dict(values(leaderboard.age_brackets(scores), "date_of_birth", "age_bracket")) == expected
+    bracketed = leaderboard.age_brackets(scores)
+    assert dict(values(bracketed, "date_of_birth", "age_bracket")) == expected
 
 
 def test_an_award_blocks_from_three_months_to_one_month_before(spark):
@@ -123,8 +124,9 @@ def test_one_blocked_month_blocks_all_published_months(spark):
     scores = scored(spark, *[metrics_row("a", month) for month in (1, 2, 6)])
     history = awards(spark, ("a", "2024-01-01"))
 
-    def eligibility(rankings):
-        return [eligible for _, eligible in values(rankings, "score_month", "repeat_eligible")]
+    def eligibility(rank):
+        by_month = values(rank(scores, history), "score_month", "repeat_eligible")
+        return [eligible for _, eligible in by_month]
 
-    assert eligibility(leaderboard.monthly_rankings(scores, history)) == [False, False, False]
-    assert eligibility(leaderboard.monthly_rankings_per_month(scores, history)) == [True, False, True]
+    assert eligibility(leaderboard.monthly_rankings) == [False, False, False]
+    assert eligibility(leaderboard.monthly_rankings_per_month) == [True, False, True]

@@ -8,7 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from storyhour.operators import sketches
+from storyhour.operators.relational import union_all
 from storyhour.queries import estimates
+from storyhour.sources.scratch import materialize
 from tests.support import run_sql, values
 
 SEASONS = ["awkward_dir", "large_sample_dir", "empty_dir"]
@@ -85,4 +87,7 @@ def test_popular_books_among_far_more_titles_than_are_tracked(spark):
         "string(if(id % 2 = 0, id, -int(sqrt(pmod(hash(id), 10000))))) AS book_key",
     )
     entries = Counter(("2024-03", key) for key in bridge.toArrow()["book_key"].to_pylist())
-    assert_popular_books(sketches.approx_popular_books(sketches.book_summaries(bridge)), entries)
+    loads = [sketches.book_summaries(load) for load in bridge.randomSplit([1.0, 2.0], seed=1)]
+    merged = sketches.merge_book_summaries(materialize(union_all(loads), "book-summaries"))
+    for summaries in (sketches.book_summaries(bridge), merged):
+        assert_popular_books(sketches.approx_popular_books(summaries), entries)

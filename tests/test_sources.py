@@ -53,7 +53,7 @@ def test_every_file_of_a_folder_is_accepted_or_rejected(spark, tmp_path):
 
 
 def test_event_lines_read_the_same_from_a_folder_and_from_a_table(spark, tmp_path):
-    event = checkout("s", books=[book("Owl", notes="one line"), None])
+    event = checkout("s", books=[book("Owl", notes="one\u2028line"), None])
     typed = {**event, "payload": {**event["payload"], "minutes_read": 30, "auto_checkout": False}}
     misshapen = ['{"payload": "text"}', '{"payload": {"books": "none"}}']
     body = "\r\n".join([json.dumps(typed, ensure_ascii=False), "", " ", *misshapen, ""])
@@ -80,12 +80,16 @@ def test_events_in_day_folders_come_back_unchanged(spark, tmp_path, awkward_dir,
 def test_a_hand_kept_csv_is_read_with_its_spaces_and_quotes(spark, tmp_path):
     text = 'branch_id,branch_name,parish,county\r\n007," Hill, ""Old"" ",,""\r\n'
     (tmp_path / "branches.csv").write_bytes(text.encode("utf-8-sig"))
-    assert values(inputs.read_branches(spark, str(tmp_path))) == [("007", ' Hill, "Old" ', None, None)]
+    branches = inputs.read_branches(spark, str(tmp_path))
+    assert values(branches) == [("007", ' Hill, "Old" ', None, None)]
 
 
 @pytest.mark.parametrize(
     "text",
-    ["branch_id,parish,branch_name,county\n1,2,3,4\n", "branch_id,branch_name,parish,county\n1,2\n"],
+    [
+        "branch_id,parish,branch_name,county\n1,2,3,4\n",
+        "branch_id,branch_name,parish,county\n1,2\n",
+    ],
 )
 def test_a_csv_with_shifted_columns_is_an_error(spark, tmp_path, text):
     (tmp_path / "branches.csv").write_text(text)

@@ -74,9 +74,8 @@ def test_redelivery_and_row_order_change_no_session(spark, awkward_dir):
 @pytest.mark.parametrize("column", ["partition_dt", "branch_id", "minutes_read", "client_id"])
 def test_asking_for_fewer_columns_picks_the_same_winners(spark, awkward_dir, column):
     relations = relations_in(spark, awkward_dir)
-    assert_same_rows(
-        relations.sessions("session_id", column), relations.fact_sessions.select("session_id", column)
-    )
+    wanted = ("session_id", column)
+    assert_same_rows(relations.sessions(*wanted), relations.fact_sessions.select(*wanted))
 
 
 def test_title_and_genre_are_each_the_greatest_logged(spark):

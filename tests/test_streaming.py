@@ -105,17 +105,18 @@ def test_a_moved_session_leaves_its_report_even_if_the_batch_dies(
 
 
 def test_visits_close_in_either_order(spark, store, deliver):
-    job = VisitPairing(spark, store)
+    job, status = VisitPairing(spark, store), ("session_id", "status")
     deliver(job, checkin("a"), checkout("b", dt=LATE), checkout("a", end="09:00"))
-    assert values(job.visits.read(), "session_id", "status") == [("a", "open"), ("b", "checkout_only")]
+    assert values(job.visits.read(), *status) == [("a", "open"), ("b", "checkout_only")]
     deliver(job, checkout("a", dt=LATE), checkin("b"))
-    assert values(job.visits.read(), "session_id", "status") == [("a", "closed"), ("b", "closed")]
+    assert values(job.visits.read(), *status) == [("a", "closed"), ("b", "closed")]
 
 
 def test_later_sessions_withdraw_flags(spark, store, deliver, branches):
     job = AnomalyFlags(spark, store, branches, date(2024, 3, 2))
     elsewhere = [checkout(day, day, branch_id="b2") for day in (FIRST, SECOND)]
-    deliver(job, *[checkout(f"s{child}", child_id=child[0]) for child in ("a1", "a2", "b", "c")], *elsewhere)
+    dominated = [checkout(f"s{number}", child_id=child) for number, child in enumerate("aabc")]
+    deliver(job, *dominated, *elsewhere)
     assert values(job.flags.read(), "flag_type") == ["CHILD_CONCENTRATION", "SILENCE"]
     deliver(job, checkout("dilutes", child_id="d"), checkout("ends-silence", SECOND))
     assert job.flags.read().isEmpty()
