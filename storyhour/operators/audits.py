@@ -16,16 +16,14 @@ from storyhour.operators.staging import (
     with_read_times,
 )
 from storyhour.operators.star import winner_first
+from storyhour.sources.scratch import materialize
 
+_RAW_PARTS = ("envelope", "payload", "dt")
 
-def checkout_quarantine(deliveries: DataFrame) -> DataFrame:
-    """Every raw checkout that did not become a session, whole, with the first ``reason`` why.
 
-    ``deliveries`` are raw events with a ``delivery`` column, as ``read_deliveries`` gives them.
-    It lets exactly one of several identical copies be the one that was kept.
-    """
-    checkouts = flat_events(deliveries.where(IS_CHECKOUT), "envelope", "payload", "dt", "delivery")
-    timed = with_read_times(checkouts)
+def checkout_quarantine(events: DataFrame) -> DataFrame:
+    """Every raw checkout that did not become a session, whole, with the first ``reason`` why."""
+    timed = with_read_times(flat_events(_doubtful_checkouts(events), *_RAW_PARTS, "delivery"))
     valid = typed_checkouts(timed.where(IS_VALID_CHECKOUT), "delivery")
     winners = best_per_group(valid, ["session_id"], [*winner_first(), F.asc("delivery")])
     kept = winners.selectExpr("session_id", "event_id AS kept_event", "delivery AS kept_delivery")
@@ -44,6 +42,20 @@ def checkout_quarantine(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _doubtful_checkouts(events: DataFrame) -> DataFrame:
+    """The few raw checkouts that are invalid or not alone in their session.
+
+    Each is stored with a ``delivery`` number, so that one of several identical copies can be
+    the one that was kept.
+    """
+    checkouts = flat_events(events.where(IS_CHECKOUT), *_RAW_PARTS)
+    contested = materialize(checkouts.groupBy("session_id").count().where("count > 1"), "contested")
+    counted = lookup(checkouts, contested, ["session_id"], nulls_match=True)
+    doubtful = with_read_times(counted).where(f"count > 1 OR ({IS_VALID_CHECKOUT}) IS NOT TRUE")
+    number = F.monotonically_increasing_id().alias("delivery")
+    return materialize(doubtful.select("event_type", *_RAW_PARTS, number), "doubtful-checkouts")
+
+
 def staging_disagreement(events: DataFrame) -> DataFrame:
     """Checkouts that only one of the two staging filters keeps.
 

@@ -70,11 +70,13 @@ def rescore_with_weights(
 
     All schemes are decided in one aggregation, and no contest is ranked.
     """
+    totals = {f"total_{number}": rules.total() for number, rules in enumerate(schemes.values())}
     leaders = [
-        F.struct(F.lit(name).alias("scheme"), _leader(rules.total()).alias("leader"))
-        for name, rules in schemes.items()
+        F.struct(F.lit(name).alias("scheme"), _leader(total).alias("leader"))
+        for name, total in zip(schemes, totals)
     ]
-    decided = contestants(metrics).groupBy(*CONTEST).agg(F.array(*leaders).alias("leaders"))
+    rescored = contestants(metrics).withColumns(totals)
+    decided = rescored.groupBy(*CONTEST).agg(F.array(*leaders).alias("leaders"))
     return decided.selectExpr("*", "inline(leaders)").selectExpr(
         "scheme",
         *CONTEST,
@@ -84,9 +86,9 @@ def rescore_with_weights(
     )
 
 
-def _leader(score: Column) -> Column:
+def _leader(score: str) -> Column:
     """Aggregate to the child with the highest score, then the least id, with null last."""
-    return F.min(F.struct(-score, F.isnull("child_id"), "child_id", score.alias("total_score")))
+    return F.expr(f"min(struct(-{score}, child_id IS NULL, child_id, {score} AS total_score))")
 
 
 def honoree_backfill(

@@ -21,6 +21,8 @@ COMPONENTS = ("consistency_score", "volume_score", "diversity_score", "completen
 
 # The days of a month as bits of a number, so that distinct days are counted without a shuffle.
 _DAY_BIT = "shiftleft(1L, dayofmonth(date(checked_in_at)))"
+# How many genres fit into the bits of a number in the same way.
+GENRE_BITS = 63
 
 
 @dataclass(frozen=True)
@@ -102,53 +104,79 @@ def monthly_metrics_deduped(
     ``sessions`` are winning versions with their ``parish`` and ``date_of_birth``. Each of those
     comes from the month's last session that has it, and otherwise from the registry.
     """
+    # The greatest of these values belongs to the last session that has the field.
+    dated_fields = {
+        field: F.expr(f"if({field} IS NULL, NULL, struct(checked_in_at, session_id, {field}))")
+        for field in PROFILE_FIELDS
+    }
     visits = sessions.dropna(subset=["session_id", "child_id"]).withColumns(
-        {"score_month": month_start("checked_in_at"), "days": F.expr(_DAY_BIT), "copies": F.lit(1)}
+        {
+            **dated_fields,
+            "score_month": month_start("checked_in_at"),
+            "days": F.expr(_DAY_BIT),
+            "copies": F.lit(1),
+        }
     )
-    last_known = [
-        F.expr(
-            f"max(if({field} IS NULL, NULL, struct(checked_in_at, session_id, {field}))).{field}"
-        ).alias(field)
-        for field in PROFILE_FIELDS
-    ]
     logged = _books_per_session(session_books.select("session_id", "book_key").distinct(), books)
-    metrics = _total_visits(visits, logged, CHILD_MONTH, *last_known)
+    metrics = _total_visits(visits, logged, CHILD_MONTH, greatest=PROFILE_FIELDS)
     registry = children.groupBy("child_id").agg(
         *[F.expr(f"max({field}) AS listed_{field}") for field in PROFILE_FIELDS]
     )
-    return (
-        lookup(metrics, registry, ["child_id"])
-        .withColumns({field: F.coalesce(field, f"listed_{field}") for field in PROFILE_FIELDS})
-        .selectExpr(*metrics.columns)
+    profile = {name: F.coalesce(f"{name}.{name}", f"listed_{name}") for name in PROFILE_FIELDS}
+    return lookup(metrics, registry, ["child_id"]).withColumns(profile).selectExpr(*metrics.columns)
+
+
+def _genre_marks(books: DataFrame) -> DataFrame:
+    """Each book's genre in a form whose distinct values can be counted without collecting them.
+
+    The commonest genres, normally all there are, each get a bit of ``genres``. A book of any
+    other genre has a second row, which names it as ``rare_genre`` and counts for nothing else.
+    """
+    sizes = books.where("book_genre IS NOT NULL").groupBy("book_genre").count()
+    commonest = sizes.orderBy(F.desc("count"), "book_genre").limit(GENRE_BITS)
+    listed = commonest.agg(F.expr("sort_array(collect_list(book_genre))")).scalar()
+    return books.withColumn("bit", F.array_position(listed, F.col("book_genre"))).selectExpr(
+        "book_key",
+        "if(bit > 0, shiftleft(1L, int(bit)), 0) AS genres",
+        "explode(if(bit = 0, array(NULL, book_genre), array(NULL))) AS rare_genre",
     )
 
 
 def _books_per_session(session_books: DataFrame, books: DataFrame) -> DataFrame:
-    """Each session's number of bridge rows, and its genres, which their vocabulary bounds."""
+    """Each session's number of bridge rows and its genre bits, and a row for each rare genre."""
     entries = session_books.where("session_id IS NOT NULL").select("session_id", "book_key")
     return (
-        lookup(entries, books.select("book_key", "book_genre"), ["book_key"])
-        .groupBy("session_id")
-        .agg(F.expr("count(*) AS books"), F.expr("collect_set(book_genre) AS genres"))
+        lookup(entries, _genre_marks(books), ["book_key"], nulls_match=True)
+        .groupBy("session_id", "rare_genre")
+        .agg(F.expr("count(*) AS books"), F.expr("bit_or(genres) AS genres"))
     )
 
 
 def _total_visits(
-    visits: DataFrame, logged: DataFrame, key: Sequence[str], *further: Column
+    visits: DataFrame, logged: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()
 ) -> DataFrame:
-    """Total visits, which have one row per key and session, into metrics."""
-    # A visit becomes one row per genre, and only the first of them carries its counts.
-    by_genre = lookup(visits, logged, ["session_id"]).selectExpr(
-        "*", "posexplode_outer(genres) AS (genre_place, genre)"
+    """Total visits, one row per key and session, into metrics and the ``greatest`` of columns."""
+    carried = [F.expr(f"max({name}) AS {name}") for name in greatest]
+    subtotals = (
+        lookup(visits, logged, ["session_id"])
+        .groupBy(*key, "rare_genre")
+        .agg(
+            *carried,
+            F.expr("bit_or(days) AS days"),
+            F.expr("count(session_id) AS sessions"),
+            F.expr("count(books) AS with_books"),
+            F.expr("sum(zeroifnull(books) * copies) AS books"),
+            F.expr("bit_or(zeroifnull(genres)) AS genres"),
+        )
     )
-    once = "FILTER (WHERE zeroifnull(genre_place) = 0)"
-    totals = by_genre.groupBy(*key).agg(
-        *further,
+    once = "FILTER (WHERE rare_genre IS NULL)"
+    totals = subtotals.groupBy(*key).agg(
+        *carried,
         F.expr("bigint(bit_count(bit_or(days))) AS visit_days"),
-        F.expr(f"count(session_id) {once} AS total_sessions"),
-        F.expr(f"count(books) {once} AS sessions_with_books"),
-        F.expr(f"sum(zeroifnull(books) * copies) {once} AS total_books"),
-        F.expr("bigint(size(collect_set(genre))) AS genre_count"),
+        F.expr(f"sum(sessions) {once} AS total_sessions"),
+        F.expr(f"sum(with_books) {once} AS sessions_with_books"),
+        F.expr(f"sum(books) {once} AS total_books"),
+        F.expr("bit_count(bit_or(genres)) + count(rare_genre) AS genre_count"),
     )
     ratio = F.expr("sessions_with_books / greatest(total_sessions, 1)")
     return totals.withColumn("completeness_ratio", ratio)

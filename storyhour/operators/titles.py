@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storyhour.functions.text import normal_title
 from storyhour.operators.components import connected_components
-from storyhour.operators.relational import expand_ranges, lookup
+from storyhour.operators.relational import expand_ranges, lookup, union_all
 from storyhour.sources.scratch import materialize
 
 
@@ -39,17 +39,13 @@ def slip_links(titles: DataFrame) -> DataFrame:
     places = expand_ranges(titles, "1", "length(title)", "place").withColumn(
         "place", F.expr("int(place)")
     )
-    rests = materialize(
-        places.selectExpr("book_key", "place", f"unhex(md5({rest})) AS rest"), "title-rests"
-    )
-    shorter = titles.selectExpr("unhex(book_key) AS rest", "book_key AS other_key")
-    alike = (
-        rests.groupBy("rest", "place")
-        .agg(F.expr("min(book_key) AS other_key"), F.expr("count(*) AS titles"))
-        .where("titles > 1")
-    )
-    insertions = lookup(rests, shorter, ["rest"], "inner")
-    replacements = lookup(rests, alike, ["rest", "place"], "inner")
-    return insertions.select("book_key", "other_key").union(
-        replacements.select("book_key", "other_key")
-    )
+    rests = places.selectExpr("book_key", "place", f"unhex(md5({rest})) AS rest")
+    wholes = titles.selectExpr("unhex(book_key) AS rest", "book_key AS other_key")
+    # Nearly all hashes occur once. Counting them without their books sheds those cheaply.
+    counts = rests.select("rest").union(wholes.select("rest")).groupBy("rest").count()
+    shared = materialize(counts.where("count > 1"), "shared-rests")
+    matches = materialize(lookup(rests, shared, ["rest"], "left_semi"), "matching-rests")
+    least = matches.groupBy("rest", "place").agg(F.expr("min(book_key) AS other_key"))
+    insertions = lookup(matches, wholes, ["rest"], "inner")
+    replacements = lookup(matches, least, ["rest", "place"], "inner")
+    return union_all([insertions, replacements]).select("book_key", "other_key")

@@ -7,17 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from storyhour.operators import audits, overlaps, titles
 from storyhour.queries.season import relations_in
 from storyhour.sources import schemas
-from storyhour.sources.inputs import SourceLocations, read_deliveries
 from storyhour.sources.scratch import materialize, scratch_folder
 from storyhour.sources.tables import Table
 
 
 def checkout_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store, by day, every raw checkout that did not become a session, and list why."""
-    deliveries = read_deliveries(spark, *SourceLocations.in_folder(data_dir).events)
     path = f"{scratch_folder(spark, 'quarantine')}/checkouts"
     quarantine = Table(spark, path, f"{schemas.EVENT_BODY}, reason string, dt string", "dt")
-    quarantine.replace(audits.checkout_quarantine(deliveries))
+    quarantine.replace(audits.checkout_quarantine(relations_in(spark, data_dir).events))
     return quarantine.read().selectExpr(
         "envelope.event_id",
         "payload.session_id",

@@ -6,10 +6,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storyhour.sources import json_files, schemas
-from storyhour.sources.scratch import materialize
 
 # RFC 4180 quoting, with every space kept, so that a branch name comes back as it was typed.
 _CSV_DIALECT = {
@@ -94,19 +92,6 @@ def read_events(spark: SparkSession, path: str, format: str = "json") -> DataFra
     return spark.read.schema(schemas.EVENTS).format(format).load(path)
 
 
-def read_deliveries(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
-    """Raw events with a ``delivery`` that tells identical rows apart, the same in every scan."""
-    events = read_events(spark, path, format)
-    if format == "parquet":
-        return events.selectExpr("*", "struct(_metadata.file_path, _metadata.row_index) delivery")
-    return number_deliveries(events)
-
-
-def number_deliveries(events: DataFrame) -> DataFrame:
-    """Give any raw events a ``delivery``. The numbers are stored so that they stay the same."""
-    return materialize(events.withColumn("delivery", F.monotonically_increasing_id()), "events")
-
-
 def read_children(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
     """The child registry, from one JSON file per child or from a table."""
     if format == "json":

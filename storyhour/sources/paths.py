@@ -24,6 +24,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def listed_files(scan: DataFrame) -> DataFrame:
     """The listing that Spark holds for a file scan, spelled as ``_metadata.file_path`` is.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared working folder, kept for the length of a block."""
+    folder = OwnFolder(spark, shared_folder(spark), f"storyhour-{purpose}")
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into a scratch table, and return a scan of that table.
 

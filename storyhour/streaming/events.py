@@ -63,14 +63,8 @@ class EventDedup(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         identity = ["event_id", "event_type", "session_id"]
         keyed = source.selectExpr("*", "envelope.event_id", "payload.session_id")
-        # Deduplication has no map-side step. The first pass is salted with the input partition,
-        # so a storm of copies is thinned by many tasks before the second pass sees it.
-        once = (
-            keyed.where("event_id IS NOT NULL")
-            .withColumn("salt", F.spark_partition_id())
-            .dropDuplicates([*identity, "salt"])
-            .dropDuplicates(identity)
-        )
+        identified = keyed.where("event_id IS NOT NULL")
+        once = _thin_copies(identified, identity).dropDuplicates(identity)
         return once.select(*source.columns).union(source.where("envelope.event_id IS NULL"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -81,10 +75,26 @@ class EventDedup(StreamJob):
         )
 
 
+def _thin_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
+    """Drop the copies that lie close together, before any shuffle.
+
+    Deduplication in a stream has no map-side step, so a storm of redeliveries of one event would
+    otherwise all go to the task that holds its state.
+    """
+
+    def first_copies(batches):
+        for batch in batches:
+            yield batch.filter(~batch.select(identity).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(first_copies, rows.schema)
+
+
 class BronzeHealth(StreamJob):
     """Publish the running counts of raw events and missing fields. The state is a row per day."""
 
     output_mode = "complete"
+    # Tasks send on one row per day, so a few state partitions are enough at any volume.
+    settings = {"spark.sql.shuffle.partitions": "4"}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)

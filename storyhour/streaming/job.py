@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
@@ -16,6 +17,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -49,7 +51,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    settings: dict[str, str] = {}
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -63,8 +65,15 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch, which is cached."""
 
-    def start(self, source: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume, with a batch ``every`` interval, or else only for what is there now."""
+    def start(
+        self, source: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume, with a batch ``every`` interval, or else only for what is there now.
+
+        The first start fixes the number of state ``partitions`` for good. By default it is the
+        session's number of shuffle partitions.
+        """
+        sizing = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         writer = (
             self.transform(source)
             .writeStream.outputMode(self.output_mode)
@@ -72,7 +81,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         )
-        with session_settings(self.spark, self.settings):
+        with session_settings(self.spark, {**sizing, **self.settings}):
             return writer.start()
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from storyhour.session import run_together
 from storyhour.sources import paths
-from storyhour.sources.scratch import scratch_folder
+from storyhour.sources.scratch import temporary_folder
 from storyhour.sources.tables import partition_values
 from storyhour.streaming.job import StreamJob
 
+BYTES_PER_STATE_PARTITION = 256 * 2**20
+
 
 def replay(job: StreamJob, history: DataFrame, batches: int = 3) -> None:
     """Stream stored rows through a new job in order of their day of arrival, ``dt``.
@@ -21,17 +23,19 @@ def replay(job: StreamJob, history: DataFrame, batches: int = 3) -> None:
     resumes from its saved progress, as it would under a daily schedule.
     """
     spark = job.spark
-    folder = scratch_folder(spark, "replay")
     spans = _spans(partition_values(history, "dt"), batches)
-    writes = [
-        partial(history.where(F.col("dt").between(*span)).write.parquet, f"{folder}/due-{number}")
-        for number, span in enumerate(spans)
-    ]
-    run_together(spark, *writes)
-    for number in range(len(spans)):
-        paths.rename(spark, f"{folder}/due-{number}", f"{folder}/landed-{number}")
-        landed = spark.readStream.schema(history.schema).parquet(f"{folder}/landed-*")
-        job.start(landed).awaitTermination()
+    with temporary_folder(spark, "replay") as folder:
+        writes = [
+            partial(history.where(F.col("dt").between(*span)).write.parquet, f"{folder}/due-{n}")
+            for n, span in enumerate(spans)
+        ]
+        run_together(spark, *writes)
+        by_size = paths.size(spark, folder) // BYTES_PER_STATE_PARTITION
+        partitions = max(by_size, spark.sparkContext.defaultParallelism)
+        for n in range(len(spans)):
+            paths.rename(spark, f"{folder}/due-{n}", f"{folder}/landed-{n}")
+            landed = spark.readStream.schema(history.schema).parquet(f"{folder}/landed-*")
+            job.start(landed, partitions=partitions).awaitTermination()
 
 
 def _spans(days: list[str], count: int) -> list[tuple[str, str]]:

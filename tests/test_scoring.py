@@ -40,6 +40,16 @@ def test_a_storm_of_redeliveries_is_multiplied_not_paired(spark):
     assert values(relations.monthly_metrics, "total_books") == [10**10]
 
 
+def test_genres_are_counted_exactly_when_there_are_more_than_fit_into_bits(spark):
+    shelf = [book(f"Book {number}", f"Genre {number:03}") for number in range(200)]
+    lists = {"a1": shelf[:150], "a2": shelf[50:], "b1": shelf[-1:], "b2": shelf[-2:], "b3": []}
+    events = [checkout(name, child_id=name[0], books=books) for name, books in lists.items()]
+    relations = relations_of(spark, events)
+    counts = ("child_id", "total_sessions", "total_books", "genre_count", "completeness_ratio")
+    for scores in (relations.monthly_scores, relations.monthly_scores_deduped):
+        assert values(scores, *counts) == [("a", 2, 300, 200, 1.0), ("b", 3, 3, 2, 2 / 3)]
+
+
 def test_the_registry_fills_gaps_and_a_changed_parish_splits_the_month(spark):
     events = [checkout(f"s{n}", parish=parish) for n, parish in enumerate(["A", "B", None])]
     relations = relations_of(spark, events, children=[("c1", "A", None)])

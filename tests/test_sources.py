@@ -72,9 +72,7 @@ def test_events_in_day_folders_come_back_unchanged(spark, tmp_path, awkward_dir,
     events = inputs.read_events(spark, *inputs.SourceLocations.in_folder(awkward_dir).events)
     path = str(tmp_path / "events")
     events.write.partitionBy("dt").format(file_format).save(path)
-    deliveries = inputs.read_deliveries(spark, path, file_format)
-    assert_same_rows(deliveries.drop("delivery"), events)
-    assert deliveries.select("delivery").distinct().count() == events.count()
+    assert_same_rows(inputs.read_events(spark, path, file_format), events)
 
 
 def test_a_hand_kept_csv_is_read_with_its_spaces_and_quotes(spark, tmp_path):

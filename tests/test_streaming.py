@@ -82,6 +82,17 @@ def test_dedup_repeats_a_failed_batch_without_loss_or_copies(spark, store, deliv
     assert_same_rows(job.unidentified.read().drop("load_id"), raw(spark, [nameless] * 2))
 
 
+def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(spark, store, tmp_path):
+    (tmp_path / "storm").mkdir()
+    storm = arrow_table("bronze_checkouts_raw", [checkout("a")] * 30_000)
+    pq.write_table(storm, tmp_path / "storm" / "upload.parquet")
+    job = EventDedup(spark, store)
+    query = job.start(read_event_stream(spark, str(tmp_path / "storm")))
+    query.awaitTermination()
+    assert job.events.read().count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_late_row_counts_towards_its_own_day(spark, store, deliver):
     job = BronzeHealth(spark, store)
     deliver(job, checkout("a"), checkout("b", LATE))
