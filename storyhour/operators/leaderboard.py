@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyhour.functions.parsing import read_day
-from storyhour.operators.relational import expand_ranges, lookup, number_rows, top_per_group
+from storyhour.operators.relational import (
+    expand_ranges,
+    lookup,
+    number_rows,
+    top_per_group,
+    with_columns_once,
+)
 from storyhour.operators.scoring import CHILD_MONTH, COMPONENTS, COUNTS, PROFILE_FIELDS, SCORE_KEY
 
 AGE_BRACKETS = ("Primary", "Secondary", "Unknown")
@@ -39,7 +45,7 @@ def age_brackets(scores: DataFrame, min_age: int = 6, primary_max: int = 11) ->
              WHEN born <= add_months(date(score_month), -12 * {primary_max + 1:d}) THEN 'Secondary'
              WHEN born <= add_months(date(score_month), -12 * {min_age:d}) THEN 'Primary'
         END AS age_bracket"""
-    dated = scores.withColumn("born", read_day("date_of_birth"))
+    dated = with_columns_once(scores, born=read_day("date_of_birth"))
     return dated.selectExpr("* EXCEPT (born)", bracket)
 
 
@@ -70,20 +76,17 @@ def blocked_months(awards: DataFrame, months: int = COOLDOWN_MONTHS) -> DataFram
     )
 
 
-def _with_standing(rows: DataFrame, field: DataFrame, awards: DataFrame, months: int) -> DataFrame:
-    """Add how many ``places`` each row's child takes, and whether they may win again.
+def _with_places(rows: DataFrame, awards: DataFrame) -> DataFrame:
+    """Add how many ``places`` a row takes on the published leaderboard: one for each award."""
+    places = awards.groupBy("child_id").agg(F.expr("count(*) AS places"))
+    return lookup(rows, places, ["child_id"]).fillna({"places": 1})
 
-    As published, a child takes one place per award, and one blocked month anywhere in the
-    ``field`` makes all of their months ineligible.
-    """
-    hits = lookup(field, blocked_months(awards, months), CHILD_MONTH, "left_semi")
-    standing = (
-        awards.selectExpr("child_id", "true AS is_award")
-        .union(hits.selectExpr("child_id", "false"))
-        .groupBy("child_id")
-        .agg(F.expr("count_if(is_award) AS places"), F.expr("every(is_award) AS repeat_eligible"))
-    )
-    return lookup(rows, standing, ["child_id"]).fillna({"places": 1, "repeat_eligible": True})
+
+def _with_eligibility(rows: DataFrame, field: DataFrame, blocked: DataFrame) -> DataFrame:
+    """Add the published ``repeat_eligible``: no month of the child in ``field`` is blocked."""
+    cooling = lookup(field, blocked, CHILD_MONTH, "left_semi")
+    barred = cooling.selectExpr("child_id", "false AS repeat_eligible").distinct()
+    return lookup(rows, barred, ["child_id"]).fillna({"repeat_eligible": True})
 
 
 def repeat_eligibility(
@@ -92,7 +95,8 @@ def repeat_eligibility(
     """Each competing score row once per award of its child, with the published eligibility."""
     field, awards = contestants(scores), award_history(honorees)
     repeats = awards.groupBy("child_id", "honoree_month").agg(F.expr("count(*) AS repeats"))
-    paired = lookup(_with_standing(field, field, awards, months), repeats, ["child_id"])
+    judged = _with_eligibility(field, field, blocked_months(awards, months))
+    paired = lookup(judged, repeats, ["child_id"])
     return expand_ranges(paired, "1", "coalesce(repeats, 1)", "repeat").selectExpr(
         *SCORE_KEY, "age_bracket", "honoree_month", "repeat_eligible"
     )
@@ -106,9 +110,10 @@ def monthly_rankings(
     A child with several awards takes as many consecutive ranks, and eligibility never affects
     rank. ``monthly_rankings_per_month`` ranks every score row once.
     """
-    field = contestants(scores)
-    ranked = _rank(_with_standing(field, field, award_history(honorees), months), "places")
-    places = expand_ranges(ranked, "parish_rank", "places", "parish_rank")
+    field, awards = contestants(scores), award_history(honorees)
+    ranked = _rank(_with_places(field, awards), "places")
+    judged = _with_eligibility(ranked, field, blocked_months(awards, months))
+    places = expand_ranges(judged, "parish_rank", "places", "parish_rank")
     return places.selectExpr(*RANKING_COLUMNS)
 
 
@@ -132,13 +137,12 @@ def leaderboard_top(
     scores: DataFrame, honorees: DataFrame, size: int = 10, months: int = COOLDOWN_MONTHS
 ) -> DataFrame:
     """The first ``size`` ranks of ``monthly_rankings``, without ranking everybody else."""
-    field = contestants(scores)
-    leaders = top_per_group(field, CONTEST, rank_order(), size, "parish_rank")
-    places = _with_standing(leaders, field, award_history(honorees), months).selectExpr(
-        "* EXCEPT (parish_rank)", f"explode(sequence(1L, least(places, {size:d}))) AS place"
-    )
+    field, awards = contestants(scores), award_history(honorees)
+    leaders = _with_places(top_per_group(field, CONTEST, rank_order(), size, "position"), awards)
+    places = leaders.selectExpr("*", f"explode(sequence(1L, least(places, {size:d}))) AS place")
     ranked = top_per_group(places, CONTEST, rank_order(), size, "position")
-    return ranked.withColumn("parish_rank", F.expr("bigint(position)")).selectExpr(*RANKING_COLUMNS)
+    judged = _with_eligibility(ranked, field, blocked_months(awards, months))
+    return judged.withColumn("parish_rank", F.expr("bigint(position)")).selectExpr(*RANKING_COLUMNS)
 
 
 def rank_order() -> list[Column]:
