@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from storyhour.functions.dates import month_start
 from storyhour.operators.insights import branch_regions
 from storyhour.operators.leaderboard import age_brackets
+from storyhour.operators.metrics import CHILD_MONTH
 from storyhour.operators.relational import lookup, number_rows
-from storyhour.operators.scoring import CHILD_MONTH
 from storyhour.sources.scratch import materialize
 
 SESSION_FIELDS = (

@@ -9,7 +9,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyhour.operators.scoring import COMPONENTS, SCORE_KEY
+from storyhour.operators.metrics import SCORE_KEY
+from storyhour.operators.scoring import COMPONENTS
 from storyhour.session import cached, run_together
 
 Centre = list[float]

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyhour.operators.metrics import CHILD_MONTH, PROFILE_FIELDS
 from storyhour.operators.relational import best_per_group, lookup
-from storyhour.operators.scoring import CHILD_MONTH, PROFILE_FIELDS
 from storyhour.operators.staging import (
     IS_CHECKIN,
     IS_CHECKOUT,

@@ -16,8 +16,9 @@ from storyhour.operators.leaderboard import (
     contestants,
     with_monthly_eligibility,
 )
+from storyhour.operators.metrics import CHILD_MONTH
 from storyhour.operators.relational import lookup, union_all
-from storyhour.operators.scoring import CHILD_MONTH, DEFAULT_RULES, ScoringRules
+from storyhour.operators.scoring import DEFAULT_RULES, ScoringRules
 from storyhour.sources.scratch import materialize
 from storyhour.sources.tables import partition_values
 

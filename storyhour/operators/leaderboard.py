@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyhour.functions.parsing import read_day
+from storyhour.operators.metrics import CHILD_MONTH, PROFILE_FIELDS, SCORE_KEY
 from storyhour.operators.relational import (
     expand_ranges,
     lookup,
@@ -16,7 +17,7 @@ from storyhour.operators.relational import (
     top_per_group,
     with_columns_once,
 )
-from storyhour.operators.scoring import CHILD_MONTH, COMPONENTS, COUNTS, PROFILE_FIELDS, SCORE_KEY
+from storyhour.operators.scoring import COMPONENTS, COUNTS
 
 AGE_BRACKETS = ("Primary", "Secondary", "Unknown")
 COOLDOWN_MONTHS = 3

@@ -11,6 +11,7 @@ from storyhour.operators.staging import IS_CHECKIN, IS_CHECKOUT, flat_events
 
 # The session columns that the branch report is computed from.
 BRANCH_REPORT_FIELDS = ("partition_dt", "branch_id", "child_id", "minutes_read", "is_auto_checkout")
+_BRANCH_LABEL = ("branch_name", "parish", "county")
 # The fields whose absence the raw health report counts.
 WATCHED_FIELDS = (
     "event_id",
@@ -28,32 +29,53 @@ def branch_daily(sessions: DataFrame, branches: DataFrame) -> DataFrame:
     A branch is known by its name, parish and county, so unlisted branches share one row of
     nulls. A branch that is listed twice has its sessions counted twice.
     """
-    label = ["branch_name", "parish", "county"]
-    listed = branches.groupBy("branch_id", *label).agg(F.expr("count(*) AS listings"))
+    listings = _listings(branches)
+    # Sessions are counted under a label only if several branches share it. Otherwise they are
+    # counted once under their branch, and the totals are copied to each of its labels.
+    counted_under = listings.selectExpr(
+        "branch_id",
+        "if(is_shared, NULL, branch_id) AS owner",
+        *[f"if(is_shared, {name}, NULL) AS {name}" for name in _BRANCH_LABEL],
+        "if(is_shared, listings, 1) AS weight",
+    ).distinct()
+    own_labels = listings.where("NOT is_shared").selectExpr(
+        "branch_id AS owner", f"struct({', '.join(_BRANCH_LABEL)}) AS own", "listings"
+    )
     totals = (
-        lookup(sessions.select(*BRANCH_REPORT_FIELDS), listed, ["branch_id"])
-        .fillna({"listings": 1})
-        .groupBy("partition_dt", *label)
+        lookup(sessions.select(*BRANCH_REPORT_FIELDS), counted_under, ["branch_id"])
+        .fillna({"weight": 1})
+        .groupBy("partition_dt", "owner", *_BRANCH_LABEL)
         .agg(
-            F.expr("sum(listings) AS total_sessions"),
-            F.expr("sum(listings * minutes_read) AS total_minutes_read"),
-            F.expr("sum(if(minutes_read IS NULL, 0, listings)) AS timed_sessions"),
+            F.expr("sum(weight) AS sessions"),
+            F.expr("sum(weight * minutes_read) AS minutes"),
+            F.expr("sum(if(minutes_read IS NULL, 0, weight)) AS timed_sessions"),
             F.expr("count(DISTINCT child_id) AS unique_readers"),
-            F.expr("sum(if(is_auto_checkout, listings, 0)) AS auto_checkout_sessions"),
+            F.expr("sum(if(is_auto_checkout, weight, 0)) AS by_timer"),
         )
+        .withColumn("avg_minutes_per_session", rounded_quotient("minutes", "timed_sessions", 1))
     )
-    mean = rounded_quotient("total_minutes_read", "timed_sessions", 1)
-    return totals.select(
+    labelled = lookup(totals, own_labels, ["owner"]).fillna({"listings": 1})
+    return labelled.selectExpr(
         "partition_dt",
-        *label,
-        "total_sessions",
-        "total_minutes_read",
-        mean.alias("avg_minutes_per_session"),
+        *[f"coalesce({name}, own.{name}) AS {name}" for name in _BRANCH_LABEL],
+        "sessions * listings AS total_sessions",
+        "minutes * listings AS total_minutes_read",
+        "avg_minutes_per_session",
         "unique_readers",
-        "auto_checkout_sessions",
+        "by_timer * listings AS auto_checkout_sessions",
     ).orderBy(F.desc("partition_dt"), F.desc("total_sessions"))
 
 
+def _listings(branches: DataFrame) -> DataFrame:
+    """How often each branch is listed under each label, and whether other branches have it too."""
+    label = ", ".join(_BRANCH_LABEL)
+    counts = branches.groupBy("branch_id", *_BRANCH_LABEL).agg(F.expr("count(*) AS listings"))
+    like_unlisted = f"coalesce({label}) IS NULL"
+    return counts.selectExpr(
+        "*", f"{like_unlisted} OR count(*) OVER (PARTITION BY {label}) > 1 AS is_shared"
+    )
+
+
 def raw_event_counts(events: DataFrame) -> DataFrame:
     """The unsorted rows of ``bronze_health_daily``. The events may be a stream."""
     return (

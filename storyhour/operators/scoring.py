@@ -1,29 +1,17 @@
-"""Monthly reading metrics, and the score out of 100 that they earn."""
+"""The score out of 100 that a month's metrics earn."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from storyhour.functions.dates import month_start
 from storyhour.functions.rounding import scaled_quotient
-from storyhour.operators.relational import lookup
+from storyhour.operators.metrics import PROFILE_FIELDS
 
-PROFILE_FIELDS = ("parish", "date_of_birth")
-# What identifies a score row. A child whose profile changes within a month has several.
-SCORE_KEY = ("child_id", *PROFILE_FIELDS, "score_month")
-CHILD_MONTH = ("child_id", "score_month")
 COUNTS = ("visit_days", "total_sessions", "total_books", "genre_count")
 COMPONENTS = ("consistency_score", "volume_score", "diversity_score", "completeness_score")
 
-# The days of a month as bits of a number, so that distinct days are counted without a shuffle.
-_DAY_BIT = "shiftleft(1L, dayofmonth(date(checked_in_at)))"
-# How many genres fit into the bits of a number in the same way.
-GENRE_BITS = 63
-
 
 @dataclass(frozen=True)
 class ScoringRules:
@@ -68,120 +56,6 @@ def _progress(count: str, target: int, points: int) -> Column:
 DEFAULT_RULES = ScoringRules()
 
 
-def monthly_metrics(
-    checkouts: DataFrame, children: DataFrame, session_books: DataFrame, books: DataFrame
-) -> DataFrame:
-    """Each child's visit days, sessions, books and genres in the month of their check-ins.
-
-    The registry supplies the parish or birth date that a checkout lacks. ``total_books`` is the
-    published figure, which counts every pairing of a delivery, a registry row and a bridge row:
-    a session with b books that was delivered k times adds k * k * b. The pairings are
-    multiplied from counts, never produced. ``monthly_metrics_deduped`` counts each book once.
-    """
-    registry = (
-        children.groupBy("child_id", *PROFILE_FIELDS)
-        .count()
-        .toDF("child_id", "listed_parish", "listed_birth", "listings")
-    )
-    profiled = lookup(checkouts, registry, ["child_id"]).withColumns(
-        {
-            "parish": F.expr("coalesce(parish, listed_parish)"),
-            "date_of_birth": F.expr("coalesce(date_of_birth, listed_birth)"),
-            "score_month": month_start("checked_in_at"),
-        }
-    )
-    visits = profiled.groupBy(*SCORE_KEY, "session_id").agg(
-        F.expr(f"bit_or({_DAY_BIT}) AS days"), F.expr("sum(coalesce(listings, 1)) AS copies")
-    )
-    return _total_visits(visits, _books_per_session(session_books, books), SCORE_KEY)
-
-
-def monthly_metrics_deduped(
-    sessions: DataFrame, children: DataFrame, session_books: DataFrame, books: DataFrame
-) -> DataFrame:
-    """Metrics with one row per child and month, and each session and book counted once.
-
-    ``sessions`` are winning versions with their ``parish`` and ``date_of_birth``. Each of those
-    comes from the month's last session that has it, and otherwise from the registry.
-    """
-    # The greatest of these values belongs to the last session that has the field.
-    dated_fields = {
-        field: F.expr(f"if({field} IS NULL, NULL, struct(checked_in_at, session_id, {field}))")
-        for field in PROFILE_FIELDS
-    }
-    visits = sessions.dropna(subset=["session_id", "child_id"]).withColumns(
-        {
-            **dated_fields,
-            "score_month": month_start("checked_in_at"),
-            "days": F.expr(_DAY_BIT),
-            "copies": F.lit(1),
-        }
-    )
-    logged = _books_per_session(session_books.select("session_id", "book_key").distinct(), books)
-    metrics = _total_visits(visits, logged, CHILD_MONTH, greatest=PROFILE_FIELDS)
-    registry = children.groupBy("child_id").agg(
-        *[F.expr(f"max({field}) AS listed_{field}") for field in PROFILE_FIELDS]
-    )
-    profile = {name: F.coalesce(f"{name}.{name}", f"listed_{name}") for name in PROFILE_FIELDS}
-    return lookup(metrics, registry, ["child_id"]).withColumns(profile).selectExpr(*metrics.columns)
-
-
-def _genre_marks(books: DataFrame) -> DataFrame:
-    """Each book's genre in a form whose distinct values can be counted without collecting them.
-
-    The commonest genres, normally all there are, each get a bit of ``genres``. A book of any
-    other genre has a second row, which names it as ``rare_genre`` and counts for nothing else.
-    """
-    sizes = books.where("book_genre IS NOT NULL").groupBy("book_genre").count()
-    commonest = sizes.orderBy(F.desc("count"), "book_genre").limit(GENRE_BITS)
-    listed = commonest.agg(F.expr("sort_array(collect_list(book_genre))")).scalar()
-    return books.withColumn("bit", F.array_position(listed, F.col("book_genre"))).selectExpr(
-        "book_key",
-        "if(bit > 0, shiftleft(1L, int(bit)), 0) AS genres",
-        "explode(if(bit = 0, array(NULL, book_genre), array(NULL))) AS rare_genre",
-    )
-
-
-def _books_per_session(session_books: DataFrame, books: DataFrame) -> DataFrame:
-    """Each session's number of bridge rows and its genre bits, and a row for each rare genre."""
-    entries = session_books.where("session_id IS NOT NULL").select("session_id", "book_key")
-    return (
-        lookup(entries, _genre_marks(books), ["book_key"], nulls_match=True)
-        .groupBy("session_id", "rare_genre")
-        .agg(F.expr("count(*) AS books"), F.expr("bit_or(genres) AS genres"))
-    )
-
-
-def _total_visits(
-    visits: DataFrame, logged: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()
-) -> DataFrame:
-    """Total visits, one row per key and session, into metrics and the ``greatest`` of columns."""
-    carried = [F.expr(f"max({name}) AS {name}") for name in greatest]
-    subtotals = (
-        lookup(visits, logged, ["session_id"])
-        .groupBy(*key, "rare_genre")
-        .agg(
-            *carried,
-            F.expr("bit_or(days) AS days"),
-            F.expr("count(session_id) AS sessions"),
-            F.expr("count(books) AS with_books"),
-            F.expr("sum(zeroifnull(books) * copies) AS books"),
-            F.expr("bit_or(zeroifnull(genres)) AS genres"),
-        )
-    )
-    once = "FILTER (WHERE rare_genre IS NULL)"
-    totals = subtotals.groupBy(*key).agg(
-        *carried,
-        F.expr("bigint(bit_count(bit_or(days))) AS visit_days"),
-        F.expr(f"sum(sessions) {once} AS total_sessions"),
-        F.expr(f"sum(with_books) {once} AS sessions_with_books"),
-        F.expr(f"sum(books) {once} AS total_books"),
-        F.expr("bit_count(bit_or(genres)) + count(rare_genre) AS genre_count"),
-    )
-    ratio = F.expr("sessions_with_books / greatest(total_sessions, 1)")
-    return totals.withColumn("completeness_ratio", ratio)
-
-
 def monthly_scores(metrics: DataFrame, rules: ScoringRules = DEFAULT_RULES) -> DataFrame:
     """Score each metrics row for consistency, volume, diversity and completeness."""
     hundredths = metrics.withColumns(dict(zip(COMPONENTS, rules.component_hundredths())))

@@ -8,7 +8,7 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storyhour.operators import anomalies, leaderboard, reports, scoring, staging, star
+from storyhour.operators import anomalies, leaderboard, metrics, reports, scoring, staging, star
 from storyhour.session import run_together
 from storyhour.sources import inputs
 from storyhour.sources.inputs import SourceLocations
@@ -100,7 +100,7 @@ class Relations:
 
     @cached_property
     def monthly_metrics(self) -> DataFrame:
-        return scoring.monthly_metrics(
+        return metrics.monthly_metrics(
             self.stage_checkouts, self.children, self.fact_session_books, self.dim_books
         )
 
@@ -110,9 +110,9 @@ class Relations:
 
     @cached_property
     def monthly_scores_deduped(self) -> DataFrame:
-        sessions = self.sessions("session_id", "child_id", "checked_in_at", *scoring.PROFILE_FIELDS)
+        sessions = self.sessions("session_id", "child_id", "checked_in_at", *metrics.PROFILE_FIELDS)
         return scoring.monthly_scores(
-            scoring.monthly_metrics_deduped(
+            metrics.monthly_metrics_deduped(
                 sessions, self.children, self.fact_session_books, self.dim_books
             )
         )

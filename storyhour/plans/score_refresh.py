@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storyhour.functions.dates import month_start
 from storyhour.operators import scoring, star
+from storyhour.operators.metrics import CHILD_MONTH, SCORE_KEY, monthly_metrics
 from storyhour.operators.relational import lookup, replace_by_key
 from storyhour.operators.staging import stage_checkout_events, stage_checkouts
 from storyhour.plans import merges
@@ -75,11 +76,11 @@ class ScoreKeeper:
         restated = lookup(entries, reclassified, ["book_key"], "left_semi")
         sessions = entries.where(is_new).union(restated).select("session_id").distinct()
         earlier = lookup(checkouts.where(~is_new), sessions, ["session_id"], "left_semi")
-        months = checkouts.where(is_new).union(earlier).select(*scoring.CHILD_MONTH).distinct()
-        return lookup(checkouts, months, scoring.CHILD_MONTH, "left_semi", nulls_match=True)
+        months = checkouts.where(is_new).union(earlier).select(*CHILD_MONTH).distinct()
+        return lookup(checkouts, months, CHILD_MONTH, "left_semi", nulls_match=True)
 
     def _score(self, checkouts: DataFrame, entries: DataFrame) -> DataFrame:
-        metrics = scoring.monthly_metrics(checkouts, self.children, entries, self.books.read())
+        metrics = monthly_metrics(checkouts, self.children, entries, self.books.read())
         return scoring.monthly_scores(metrics)
 
     def _store_changes(self, rescored: DataFrame) -> list[str]:
@@ -90,7 +91,7 @@ class ScoreKeeper:
         self.scores.edit_partitions(
             months,
             lambda rows: replace_by_key(
-                rows, rescored.where(F.expr("string(score_month)").isin(months)), scoring.SCORE_KEY
+                rows, rescored.where(F.expr("string(score_month)").isin(months)), SCORE_KEY
             ),
         )
         return months

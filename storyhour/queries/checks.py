@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storyhour.operators import quality, staging
 from storyhour.operators.leaderboard import CONTEST
+from storyhour.operators.metrics import SCORE_KEY
 from storyhour.operators.relational import tagged, union_all
-from storyhour.operators.scoring import SCORE_KEY
 from storyhour.plans import validation
 from storyhour.queries.season import AS_OF, relations_in
 from storyhour.sources.scratch import materialize

@@ -6,8 +6,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storyhour.operators.metrics import SCORE_KEY
 from storyhour.operators.relational import lookup
-from storyhour.operators.scoring import SCORE_KEY
 from storyhour.operators.star import SESSION_COLUMNS
 from storyhour.plans import merges
 from storyhour.plans.score_refresh import ScoreKeeper

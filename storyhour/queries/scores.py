@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storyhour.operators import anomalies, honorees, leaderboard
-from storyhour.operators.scoring import SCORE_KEY
+from storyhour.operators.metrics import SCORE_KEY
 from storyhour.plans.relations import Relations
 from storyhour.queries.season import relations_in, scratch_warehouse
 from storyhour.session import run_together

@@ -56,6 +56,9 @@ def tables(seed: int = 7) -> dict[str, list]:
             ("renamed", "Côte", "South", None),
             ("renamed", "Hill", None, "West"),
             ("nameless", None, "North", ""),
+            ("nameless", None, None, None),
+            ("quiet", "Hill", None, "West"),
+            ("quiet", "Hill", None, "West"),
             ("branch_id", "branch_name", "parish", "county"),
             (None, "#Nowhere", "North", "East"),
             (None, None, None, None),

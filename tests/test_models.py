@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from storyhour.models import forecast, genres, lapses, minutes
-from storyhour.operators.scoring import COMPONENTS, SCORE_KEY
+from storyhour.operators.metrics import SCORE_KEY
+from storyhour.operators.scoring import COMPONENTS
 from storyhour.queries import estimates
 from storyhour.queries.season import relations_in
 from storyhour.sources.scratch import materialize

@@ -6,8 +6,9 @@ from datetime import datetime
 
 import pytest
 
-from storyhour.operators import leaderboard, scoring
-from tests.support import book, checkout, frame, relations_of, values
+from storyhour.operators import leaderboard, metrics, scoring
+from storyhour.queries.season import relations_in
+from tests.support import assert_same_rows, book, checkout, frame, relations_of, run_sql, values
 
 METRICS = """
     child_id string, parish string, date_of_birth string, score_month timestamp_ntz,
@@ -40,6 +41,20 @@ def test_a_storm_of_redeliveries_is_multiplied_not_paired(spark):
     assert values(relations.monthly_metrics, "total_books") == [10**10]
 
 
+def test_both_routes_through_the_registry_give_the_same_metrics(spark, awkward_dir):
+    season = relations_in(spark, awkward_dir)
+    inputs = (season.stage_checkouts, season.children, season.fact_session_books, season.dim_books)
+    filled_late = metrics.monthly_metrics(*inputs, few_profiles=0)
+    assert_same_rows(filled_late, run_sql(awkward_dir, "monthly_metrics"))
+
+
+def test_a_placeholder_id_is_not_paired_with_all_of_its_profiles(spark):
+    events = [checkout(f"s{number}", child_id="guest", parish=None) for number in range(30_000)]
+    listed = [("guest", f"Parish {number}", None) for number in range(30_000)]
+    by_size = relations_of(spark, events, listed).monthly_metrics.groupBy("total_sessions").count()
+    assert values(by_size) == [(30_000, 30_000)]
+
+
 def test_genres_are_counted_exactly_when_there_are_more_than_fit_into_bits(spark):
     shelf = [book(f"Book {number}", f"Genre {number:03}") for number in range(200)]
     lists = {"a1": shelf[:150], "a2": shelf[50:], "b1": shelf[-1:], "b2": shelf[-2:], "b3": []}
