@@ -53,9 +53,9 @@ def read_event_folder(reader: DataFrameReader | DataStreamReader, path: str) ->
 
 
 def event_lines(files: DataFrame) -> DataFrame:
-    """The non-blank lines of a table of event files."""
-    lines = files.select("file_path", "dt", F.explode(F.split("body", r"\r?\n")).alias("line"))
-    return lines.where(~is_blank("line"))
+    """The non-blank lines of a table of event files. A long file is spread over many tasks."""
+    lines = files.selectExpr("file_path", "dt", r"posexplode(split(body, r'\r?\n')) (place, line)")
+    return lines.where(~is_blank("line")).repartition("file_path", "place").drop("place")
 
 
 def parse_objects(rows: DataFrame, text: str, schema: str) -> DataFrame:

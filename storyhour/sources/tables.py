@@ -33,7 +33,7 @@ def write_table(rows: DataFrame, path: str) -> None:
 
 def write_partitioned(rows: DataFrame, path: str, by: str) -> None:
     """Replace a partitioned Parquet table, including partitions that ``rows`` no longer has."""
-    _overwrite(rows, path, [by], "static")
+    _overwrite(rows, path, by, "static")
 
 
 def publish_views(relations: Mapping[str, DataFrame]) -> None:
@@ -128,7 +128,7 @@ class Table:
         paths.rename(self.spark, f"{folder}/_READY", f"{folder}/_APPLIED")
 
     def _write_partitions(self, rows: DataFrame) -> None:
-        _overwrite(_conform(rows, self.schema), self.path, [self.partition_by], "dynamic")
+        _overwrite(_conform(rows, self.schema), self.path, self.partition_by, "dynamic")
 
     def _empty_unfilled(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Spark replaces only the partitions it has rows for, so write the others empty."""
@@ -155,9 +155,10 @@ class Table:
 
 @dataclass(frozen=True)
 class LoadLog:
-    """An append-only Parquet table in which each load has ``load_id`` folders of its own.
+    """An append-only Parquet table in which each load has a ``load_id`` folder of its own.
 
-    Writing a load again replaces its folders, so a retry adds no rows.
+    Writing a load again replaces that folder whole, so a retry adds no rows, even if it puts
+    them in other partitions than the first attempt did.
     """
 
     spark: SparkSession
@@ -171,10 +172,8 @@ class LoadLog:
 
     def append(self, rows: DataFrame, load_id: str | int) -> None:
         """Add the rows of one load."""
-        load = F.lit(_checked(str(load_id), _LABEL))
-        rows = _conform(rows, self.schema).withColumn("load_id", load)
-        by = [self.partition_by, "load_id"] if self.partition_by else ["load_id"]
-        _overwrite(rows, self.path, by, "dynamic")
+        folder = f"{self.path}/load_id={_checked(str(load_id), _LABEL)}"
+        Table(self.spark, folder, self.schema, self.partition_by).replace(rows)
 
 
 class _Version(NamedTuple):
@@ -232,9 +231,9 @@ class PublishedTable:
         return sorted(versions, reverse=True)
 
 
-def _overwrite(rows: DataFrame, path: str, by: list[str], mode: str) -> None:
+def _overwrite(rows: DataFrame, path: str, by: str, mode: str) -> None:
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    writer = rows.hint("rebalance", *by).write.partitionBy(*by)
+    writer = rows.hint("rebalance", by).write.partitionBy(by)
     writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
 
 

@@ -79,9 +79,11 @@ def test_an_edit_that_died_while_swapping_a_partition_loses_nothing(table, rows,
 def test_writing_a_load_again_adds_no_rows(spark, tmp_path, rows):
     log = LoadLog(spark, str(tmp_path / "log"), SCHEMA, "day")
     assert log.read().isEmpty()
-    for load_id in (0, 1, 1):
-        log.append(rows((1, MON)), load_id)
-    assert values(log.read()) == [(1, MON, "0"), (1, MON, "1")]
+    log.append(rows((1, MON)), "007")
+    log.append(rows(), 8)
+    for day in (TUE, MON):
+        log.append(rows((1, day)), 9)
+    assert values(log.read()) == [(1, MON, "007"), (1, MON, "9")]
 
 
 def test_a_published_table_is_wholly_old_until_it_is_wholly_new(spark, tmp_path, rows):
