@@ -15,6 +15,8 @@ from storyhour.functions.dates import day_text
 from storyhour.sources.scratch import materialize
 
 FLAT_MEAN_DAYS = 28
+# The usual closed-form approximation to the median of a Poisson count with a given mean.
+_POISSON_MEDIAN = "if(mean < ln(2), 0, floor(mean + 1 / 3 - 0.02 / mean))"
 
 
 def branch_session_forecast(
@@ -30,6 +32,8 @@ def branch_session_forecast(
     its own. The forecast is the median of a Poisson count with the expected mean, since that has
     the least absolute error. The real count and the flat 28-day mean are given beside it.
     """
+    if not 0 < weekly_decay < 1:
+        raise ValueError("weekly_decay must lie between 0 and 1")
     origin = f"DATE '{day_text(last_known)}'"
     dated = sessions.where("branch_id IS NOT NULL").selectExpr(
         "branch_id", f"datediff({origin}, date(checked_in_at)) AS days_ago"
@@ -41,23 +45,30 @@ def branch_session_forecast(
         .withColumn("programme", programme.scalar())
         .selectExpr("*", "posexplode(actual) AS (step, actual_sessions)")
     )
-    volume, weekday = _array_sum("by_weekday"), "pmod(-step - 1, 7)"
-    usual_share = f"programme[{weekday}] / {_array_sum('programme')}"
-    share = f"(by_weekday[{weekday}] + {prior_sessions:d} * {usual_share})"
-    share += f" / ({volume} + {prior_sessions:d})"
     # The weeks since the branch's first session, weighted as its sessions are.
-    weeks = f"(1 - pow({weekly_decay!r}, greatest(days_open, 7) / 7)) / {1 - weekly_decay!r}D"
-    return ahead.withColumn("mean", F.expr(f"{volume} / ({weeks}) * {share}")).selectExpr(
+    weeks = f"(1 - pow({weekly_decay!r}, greatest(days_open, 7) / 7)) / (1 - {weekly_decay!r})"
+    expected = ahead.selectExpr(
+        "*",
+        "pmod(-step - 1, 7) AS weekday",
+        f"{_array_sum('by_weekday')} AS volume",
+        f"{prior_sessions:d} * programme[weekday] / {_array_sum('programme')} AS prior",
+        f"(by_weekday[weekday] + prior) / (volume + {prior_sessions:d}) AS share",
+        f"volume / ({weeks}) * share AS mean",
+    )
+    return expected.selectExpr(
         "branch_id",
         f"{origin} + step + 1 AS forecast_date",
         "actual_sessions",
         f"recent / {FLAT_MEAN_DAYS} AS flat_mean",
-        "double(if(mean < ln(2), 0, floor(mean + 1 / 3 - 0.02 / mean))) AS forecast_sessions",
+        f"double({_POISSON_MEDIAN}) AS forecast_sessions",
     )
 
 
 def _branch_history(dated: DataFrame, days_ahead: int, weekly_decay: float) -> DataFrame:
-    """One row per branch: its weighted sessions by weekday, and the counts to compare with."""
+    """One row per branch: its weighted sessions by weekday, and the counts to compare with.
+
+    Weekdays are numbered backwards from that of the last known day.
+    """
     # Weights are summed as decimals, so that a forecast does not depend on the order of rows.
     weight = f"CAST(pow({weekly_decay!r}, days_ago DIV 7) AS decimal(8, 6))"
     by_weekday = [

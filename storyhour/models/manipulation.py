@@ -93,9 +93,8 @@ def manipulation_risk(signals: DataFrame) -> DataFrame:
     steps = ", ".join(
         f"'{name}', {weight!r}D, int(50 * log1p({name}))" for name, weight in SIGNAL_WEIGHTS.items()
     )
-    readings = signals.selectExpr(
-        *CHILD_MONTH, "age_bracket", f"stack({len(SIGNAL_WEIGHTS)}, {steps}) (signal, weight, step)"
-    )
+    one_per_signal = f"stack({len(SIGNAL_WEIGHTS)}, {steps}) AS (signal, weight, step)"
+    readings = signals.selectExpr(*CHILD_MONTH, "age_bracket", one_per_signal)
     key = ["age_bracket", "signal", "step"]
     peers = "PARTITION BY age_bracket, signal"
     rarity = f"sum(count) OVER ({peers}) / sum(count) OVER ({peers} ORDER BY step DESC)"

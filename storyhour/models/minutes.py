@@ -79,6 +79,5 @@ def estimate_minutes(sessions: DataFrame, known: DataFrame) -> DataFrame:
 
 def _explain(cells: DataFrame) -> DataFrame:
     """Take an ``effect`` out of what is still unexplained."""
-    return cells.selectExpr(
-        "* EXCEPT (unexplained, effect)", "unexplained - sessions * zeroifnull(effect) unexplained"
-    )
+    remainder = F.expr("unexplained - sessions * zeroifnull(effect)")
+    return cells.withColumn("unexplained", remainder).drop("effect")

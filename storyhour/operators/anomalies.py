@@ -144,7 +144,7 @@ def detect_spikes_calendar(
     """Flag spikes against recent calendar days only, so that long-past activity is no baseline."""
     day_number = F.expr("unix_date(date(partition_dt))")
     history = Window.partitionBy("branch_id").orderBy(day_number).rangeBetween(-window_days, -1)
-    counts = days.where("branch_id IS NOT NULL").selectExpr(*BRANCH_DAY, "sessions sessions_on_day")
+    counts = days.where("branch_id IS NOT NULL").withColumnRenamed("sessions", "sessions_on_day")
     return _spikes(_with_baseline(counts, history), ratio, min_sessions, min_history).selectExpr(
         *BRANCH_DAY, "sessions_on_day", "days_in_window", "rolling_avg_28d", "spike_ratio"
     )
@@ -161,15 +161,13 @@ def detect_silence(
     active_from, tested_from = day_text(as_of, active_days), day_text(as_of, recent_days)
     tested_days = F.expr(f"collect_set(if(partition_dt >= '{tested_from}', partition_dt, NULL))")
     recent = labelled_days.where(f"partition_dt >= '{min(active_from, tested_from)}'")
+    missed_days = "if(branch_id IS NULL, tested, array_except(tested, open_days))"
     silent = (
         recent.groupBy(*BRANCH)
         .agg(tested_days.alias("open_days"), F.expr("max(partition_dt) AS last_day"))
         .where(f"last_day >= '{active_from}'")
         .withColumn("tested", recent.agg(tested_days).scalar())
-        .selectExpr(
-            *BRANCH,
-            "explode(if(branch_id IS NULL, tested, array_except(tested, open_days))) partition_dt",
-        )
+        .selectExpr(*BRANCH, f"explode({missed_days}) AS partition_dt")
     )
     note = F.format_string(SILENCE_NOTE, "branch_name", "partition_dt", F.lit(active_days))
     return silent.withColumn("notes", F.when(F.isnotnull("branch_name"), note)).selectExpr(

@@ -139,4 +139,5 @@ def score_inflation_audit(published: DataFrame, deduped: DataFrame) -> DataFrame
     )
     agree = "published_books <=> deduped_books AND published_score <=> deduped_score"
     differing = compared.where(f"published_rows > 1 OR (published_rows = 1 AND NOT ({agree}))")
-    return differing.selectExpr("*", "round(published_score - deduped_score, 2) score_difference")
+    difference = F.expr("round(published_score - deduped_score, 2)")
+    return differing.withColumn("score_difference", difference)

@@ -115,8 +115,9 @@ def honoree_backfill(
 
 
 def _best_eligible(judged: DataFrame) -> DataFrame:
+    candidate = "struct(-total_score, child_id, total_score)"
     contests = judged.groupBy(*CONTEST).agg(
-        F.expr("min(if(repeat_eligible, struct(-total_score, child_id, total_score), NULL)) best"),
+        F.expr(f"min({candidate}) FILTER (WHERE repeat_eligible) AS best"),
         F.expr("count_if(NOT repeat_eligible) AS blocked_candidates"),
     )
     return contests.where("best IS NOT NULL").selectExpr(

@@ -81,7 +81,8 @@ def book_summaries(session_books: DataFrame, tracked: int = 3000) -> DataFrame:
 def merge_book_summaries(summaries: DataFrame) -> DataFrame:
     """Combine the ``book_summaries`` of separate loads into one for each month."""
     return summaries.groupBy("month").agg(
-        F.expr("sum(month_entries) AS month_entries"), F.expr("approx_top_k_combine(books) books")
+        F.expr("sum(month_entries) AS month_entries"),
+        F.expr("approx_top_k_combine(books) AS books"),
     )
 
 

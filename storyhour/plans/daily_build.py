@@ -70,6 +70,9 @@ def run_daily_build(
 
 def as_published(relations: Relations, warehouse: Warehouse) -> Relations:
     """The relations over the tables that an earlier run published, without building anything."""
+    missing = [table.path for table in map(warehouse.table, LAYOUTS) if table.label() is None]
+    if missing:
+        raise FileNotFoundError(f"nothing has been published at {', '.join(missing)}")
     return relations.using(**{name: warehouse.read(name) for name in LAYOUTS})
 
 

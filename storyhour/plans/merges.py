@@ -56,9 +56,10 @@ def upsert_sessions(table: Table, sessions: DataFrame, days: list[str]) -> None:
 
 def _winning_versions(table: Table, incoming: DataFrame) -> DataFrame:
     """The incoming sessions that are new or beat the stored version, with its ``earlier_day``."""
-    key, ids = ["session_id"], incoming.select("session_id")
-    # Only the id column of the whole table is read, to find the days worth reading in full.
-    known = lookup(table.read(), ids, key, "left_semi", nulls_match=True)
+    # The whole table is searched by a hash of its ids alone, to find the days to read in full.
+    id_hash = "xxhash64(session_id) AS id_hash"
+    stored_ids = table.read().selectExpr(id_hash, "partition_dt")
+    known = stored_ids.join(incoming.selectExpr(id_hash), "id_hash", "left_semi")
     nearby = table.read(partition_values(known, "partition_dt"))
     stored = nearby.select(
         "session_id",
@@ -66,7 +67,7 @@ def _winning_versions(table: Table, incoming: DataFrame) -> DataFrame:
         F.expr("partition_dt AS earlier_day"),
     )
     beats_stored = F.isnull("earlier_day") | (star.version_strength() > F.col("stored_strength"))
-    compared = lookup(incoming, stored, key, nulls_match=True)
+    compared = lookup(incoming, stored, ["session_id"], nulls_match=True)
     return compared.where(beats_stored).drop("stored_strength")
 
 

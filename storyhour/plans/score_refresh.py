@@ -88,10 +88,6 @@ class ScoreKeeper:
         stored = self.scores.read(partition_values(rescored, "score_month"))
         changed = lookup(rescored, stored, stored.columns, "left_anti", nulls_match=True)
         months = partition_values(changed, "score_month")
-        self.scores.edit_partitions(
-            months,
-            lambda rows: replace_by_key(
-                rows, rescored.where(F.expr("string(score_month)").isin(months)), SCORE_KEY
-            ),
-        )
+        updates = rescored.where(F.expr("string(score_month)").isin(months))
+        self.scores.edit_partitions(months, lambda rows: replace_by_key(rows, updates, SCORE_KEY))
         return months

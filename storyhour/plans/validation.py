@@ -126,9 +126,8 @@ def run_gated_build(
             relations = relations.using(**{outcome.relation: rows})
     results = check_results(warehouse)
     results.publish(warehouse.spark.createDataFrame(list(outcomes.values()), CHECK_RESULTS))
-    return results.read().selectExpr(
-        "* EXCEPT (checks)", "bigint(array_size(array_remove(checks.failed, false))) failed_checks"
-    )
+    failed_checks = "bigint(array_size(filter(checks, result -> result.failed)))"
+    return results.read().selectExpr("* EXCEPT (checks)", f"{failed_checks} AS failed_checks")
 
 
 def _build_and_check(

@@ -54,7 +54,8 @@ def read_event_folder(reader: DataFrameReader | DataStreamReader, path: str) ->
 
 def event_lines(files: DataFrame) -> DataFrame:
     """The non-blank lines of a table of event files. A long file is spread over many tasks."""
-    lines = files.selectExpr("file_path", "dt", r"posexplode(split(body, r'\r?\n')) (place, line)")
+    numbered = F.posexplode(F.split("body", r"\r?\n")).alias("place", "line")
+    lines = files.select("file_path", "dt", numbered)
     return lines.where(~is_blank("line")).repartition("file_path", "place").drop("place")
 
 

@@ -59,3 +59,24 @@ MONTHLY_RANKINGS = """
     consistency_score double, volume_score double, diversity_score double,
     completeness_score double, total_score double,
     parish_rank bigint, repeat_eligible boolean, score_month timestamp_ntz"""
+
+# Tables that only the streams store.
+
+BRONZE_HEALTH_DAILY = """
+    partition_dt string, raw_events bigint, raw_checkout_events bigint, raw_checkin_events bigint,
+    missing_event_id bigint, missing_session_id bigint, missing_branch_id bigint,
+    missing_checked_in_at bigint, missing_checked_out_at bigint, missing_minutes_read bigint"""
+VISITS = """
+    session_id string, status string, checked_in_at timestamp_ntz, checked_out_at timestamp_ntz,
+    checkins bigint, checkouts bigint, first_dt string"""
+BRANCH_DAILY = """
+    partition_dt string, branch_name string, parish string, county string,
+    total_sessions bigint, total_minutes_read bigint, avg_minutes_per_session double,
+    unique_readers bigint, auto_checkout_sessions bigint"""
+BRANCH_DAYS = """
+    partition_dt string, branch_id string, sessions bigint, unique_children bigint,
+    top_child_sessions bigint, top_children array<string>"""
+ANOMALY_FLAGS = """
+    partition_dt string, branch_id string, branch_name string, parish string, flag_type string,
+    sessions_on_day bigint, rolling_avg_28d double, spike_ratio double,
+    top_child_id string, top_child_sessions bigint, top_child_pct double, notes string"""

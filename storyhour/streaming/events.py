@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyhour.operators.reports import WATCHED_FIELDS, raw_event_counts
+from storyhour.operators.relational import union_all
+from storyhour.operators.reports import raw_event_counts
+from storyhour.operators.staging import IS_CHECKOUT
 from storyhour.session import run_together
 from storyhour.sources import json_files, schemas
 from storyhour.sources.tables import LoadLog, PublishedTable
@@ -36,13 +38,13 @@ class EventIngest(StreamJob):
 
     def daily_totals(self) -> DataFrame:
         """What has been stored and what has been rejected for each day."""
-        accepted = self.events.read().selectExpr("dt", "event_type", "envelope.event_id", "true ok")
-        lines = accepted.union(self.quarantine.read().selectExpr("dt", "NULL", "NULL", "false"))
+        accepted = self.events.read().select("dt", "event_type", "envelope.event_id")
+        lines = union_all([accepted, self.quarantine.read().select("dt", "reason")])
         return lines.groupBy("dt").agg(
-            F.expr("count_if(ok) AS accepted_events"),
-            F.expr("count_if(event_type = 'checkout') AS checkout_events"),
+            F.expr("count_if(reason IS NULL) AS accepted_events"),
+            F.expr(f"count_if({IS_CHECKOUT}) AS checkout_events"),
             F.expr("count(DISTINCT event_id) AS distinct_event_ids"),
-            F.expr("count_if(NOT ok) AS rejected_lines"),
+            F.expr("count(reason) AS rejected_lines"),
         )
 
 
@@ -98,10 +100,7 @@ class BronzeHealth(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        counts = ["raw_events", "raw_checkout_events", "raw_checkin_events"]
-        counts += [f"missing_{name}" for name in WATCHED_FIELDS]
-        schema = ", ".join(["partition_dt string", *[f"{name} bigint" for name in counts]])
-        self.report = PublishedTable(spark, f"{folder}/bronze_health_daily", schema)
+        self.report = PublishedTable(spark, f"{folder}/bronze_health", schemas.BRONZE_HEALTH_DAILY)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return raw_event_counts(source)

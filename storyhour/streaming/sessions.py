@@ -14,24 +14,10 @@ from pyspark.sql import functions as F
 
 from storyhour.operators import anomalies, reports, staging, star
 from storyhour.plans.merges import session_table, upsert_sessions
+from storyhour.sources import schemas
 from storyhour.sources.tables import PublishedTable, Table, partition_values
 from storyhour.streaming.job import STATE_ON_DISK, StreamJob
 
-VISITS = """
-    session_id string, status string, checked_in_at timestamp_ntz, checked_out_at timestamp_ntz,
-    checkins bigint, checkouts bigint, first_dt string"""
-BRANCH_DAILY = """
-    partition_dt string, branch_name string, parish string, county string,
-    total_sessions bigint, total_minutes_read bigint, avg_minutes_per_session double,
-    unique_readers bigint, auto_checkout_sessions bigint"""
-BRANCH_DAYS = """
-    partition_dt string, branch_id string, sessions bigint, unique_children bigint,
-    top_child_sessions bigint, top_children array<string>"""
-FLAGS = """
-    partition_dt string, branch_id string, branch_name string, parish string, flag_type string,
-    sessions_on_day bigint, rolling_avg_28d double, spike_ratio double,
-    top_child_id string, top_child_sessions bigint, top_child_pct double, notes string"""
-
 _DAYS_SEEN = "collect_set(partition_dt) AS days_seen"
 
 
@@ -69,7 +55,7 @@ class BranchDaily(FactSessions):
     def __init__(self, spark: SparkSession, folder: str, branches: DataFrame) -> None:
         super().__init__(spark, folder)
         self.branches = branches
-        self.report = Table(spark, f"{folder}/branch_daily", BRANCH_DAILY, "partition_dt")
+        self.report = Table(spark, f"{folder}/branch_daily", schemas.BRANCH_DAILY, "partition_dt")
 
     def days_changed(self, days: list[str], batch_id: int) -> None:
         recounted = reports.branch_daily(self.sessions.read(days), self.branches)
@@ -87,8 +73,8 @@ class AnomalyFlags(FactSessions):
         super().__init__(spark, folder)
         self.branches = branches
         self.as_of = as_of
-        self.summaries = Table(spark, f"{folder}/branch_days", BRANCH_DAYS, "partition_dt")
-        self.flags = PublishedTable(spark, f"{folder}/anomaly_flags", FLAGS)
+        self.summaries = Table(spark, f"{folder}/branch_days", schemas.BRANCH_DAYS, "partition_dt")
+        self.flags = PublishedTable(spark, f"{folder}/anomaly_flags", schemas.ANOMALY_FLAGS)
 
     def days_changed(self, days: list[str], batch_id: int) -> None:
         self.summaries.replace_partitions(days, anomalies.branch_days(self.sessions.read(days)))
@@ -104,7 +90,7 @@ class VisitPairing(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.visits = Table(spark, f"{folder}/visits", VISITS, "first_dt")
+        self.visits = Table(spark, f"{folder}/visits", schemas.VISITS, "first_dt")
 
     def transform(self, source: DataFrame) -> DataFrame:
         checkin, checkout = staging.IS_CHECKIN, staging.IS_VALID_CHECKOUT

@@ -43,6 +43,11 @@ def test_build_then_ask_and_check(spark, tmp_path, layers):
     assert main(["check", *layers], spark) == 1
 
 
+def test_checking_tables_that_were_never_built_is_an_error_not_a_pass(spark, layers):
+    with pytest.raises(FileNotFoundError, match="fact_sessions"):
+        main(["check", *layers], spark)
+
+
 def test_a_failed_gate_and_stale_events_fail_the_command(spark, sources, layers):
     assert main(["gated-build", *layers], spark) == 1
     assert main(["freshness", *sources, "--as-of", "2024-03-02T12:00"], spark) == 0
