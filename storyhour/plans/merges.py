@@ -42,10 +42,13 @@ def merge_sessions(table: Table, events: DataFrame) -> list[str]:
     """
     table.finish_edits()
     checkouts = stage_checkouts(events)
-    with cached(star.fact_sessions(checkouts, checkouts.columns)) as incoming:
-        with cached(_winning_versions(table, incoming)) as winners:
-            days = partition_values(winners, F.expr("explode(array(partition_dt, earlier_day))"))
-            upsert_sessions(table, winners, days)
+    with (
+        cached(star.fact_sessions(checkouts, checkouts.columns)) as incoming,
+        cached(_stored_rivals(table, incoming)) as rivals,
+        cached(_winners(incoming, rivals)) as winners,
+    ):
+        days = partition_values(winners, F.expr("explode(array(partition_dt, rival_day))"))
+        upsert_sessions(table, winners, days)
     return days
 
 
@@ -54,21 +57,22 @@ def upsert_sessions(table: Table, sessions: DataFrame, days: list[str]) -> None:
     table.edit_partitions(days, lambda stored: replace_by_key(stored, sessions, ["session_id"]))
 
 
-def _winning_versions(table: Table, incoming: DataFrame) -> DataFrame:
-    """The incoming sessions that are new or beat the stored version, with its ``earlier_day``."""
+def _stored_rivals(table: Table, incoming: DataFrame) -> DataFrame:
+    """The strength and day of the stored version of each incoming session that has one."""
     # The whole table is searched by a hash of its ids alone, to find the days to read in full.
     id_hash = "xxhash64(session_id) AS id_hash"
     stored_ids = table.read().selectExpr(id_hash, "partition_dt")
     known = stored_ids.join(incoming.selectExpr(id_hash), "id_hash", "left_semi")
     nearby = table.read(partition_values(known, "partition_dt"))
-    stored = nearby.select(
-        "session_id",
-        star.version_strength().alias("stored_strength"),
-        F.expr("partition_dt AS earlier_day"),
-    )
-    beats_stored = F.isnull("earlier_day") | (star.version_strength() > F.col("stored_strength"))
-    compared = lookup(incoming, stored, ["session_id"], nulls_match=True)
-    return compared.where(beats_stored).drop("stored_strength")
+    rivals = lookup(nearby, incoming, ["session_id"], "left_semi", nulls_match=True)
+    strength = star.version_strength().alias("rival_strength")
+    return rivals.select("session_id", strength, F.expr("partition_dt AS rival_day"))
+
+
+def _winners(incoming: DataFrame, rivals: DataFrame) -> DataFrame:
+    """The incoming sessions that have no rival or are stronger than it."""
+    wins = F.isnull("rival_day") | (star.version_strength() > F.col("rival_strength"))
+    return lookup(incoming, rivals, ["session_id"], nulls_match=True).where(wins)
 
 
 def merge_books(table: PublishedTable, events: DataFrame, load_id: str | int | None = None) -> None:

@@ -49,11 +49,15 @@ class ScoreKeeper:
         if not self.scores.partitions():
             self.scores.replace(self._score(checkouts, entries))
             return self.scores.partitions()
-        with cached(self._affected_checkouts(checkouts, entries, load_id)) as affected:
-            sessions = affected.select("session_id").distinct()
-            theirs = lookup(entries, sessions, ["session_id"], "left_semi")
-            with cached(self._score(affected, theirs)) as rescored:
-                return self._store_changes(rescored)
+        # Each step narrows the history by a small cached set of keys from the step before.
+        with (
+            cached(self._reclassified_books()) as books,
+            cached(_touched_sessions(entries, books, load_id)) as sessions,
+            cached(_touched_months(checkouts, sessions, load_id)) as months,
+            cached(_checkouts_in(checkouts, months)) as affected,
+            cached(self._score(affected, _entries_of(entries, affected))) as rescored,
+        ):
+            return self._store_changes(rescored)
 
     def _record(self, events: DataFrame, load_id: str | int) -> None:
         checkouts = stage_checkouts(events).withColumn("score_month", month_start("checked_in_at"))
@@ -65,19 +69,10 @@ class ScoreKeeper:
             lambda: merges.merge_books(self.books, events, load_id),
         )
 
-    def _affected_checkouts(
-        self, checkouts: DataFrame, entries: DataFrame, load_id: str | int
-    ) -> DataFrame:
-        """All checkouts of the children's months whose score the load may have changed."""
-        is_new = F.col("load_id") == str(load_id)
-        reclassified = merges.book_changes(self.books).where(
-            "outcome = 'updated' AND NOT book_genre <=> earlier_genre"
-        )
-        restated = lookup(entries, reclassified, ["book_key"], "left_semi")
-        sessions = entries.where(is_new).union(restated).select("session_id").distinct()
-        earlier = lookup(checkouts.where(~is_new), sessions, ["session_id"], "left_semi")
-        months = checkouts.where(is_new).union(earlier).select(*CHILD_MONTH).distinct()
-        return lookup(checkouts, months, CHILD_MONTH, "left_semi", nulls_match=True)
+    def _reclassified_books(self) -> DataFrame:
+        """The known books whose genre the last load changed."""
+        changed = "outcome = 'updated' AND NOT book_genre <=> earlier_genre"
+        return merges.book_changes(self.books).where(changed).select("book_key")
 
     def _score(self, checkouts: DataFrame, entries: DataFrame) -> DataFrame:
         metrics = monthly_metrics(checkouts, self.children, entries, self.books.read())
@@ -91,3 +86,25 @@ class ScoreKeeper:
         updates = rescored.where(F.expr("string(score_month)").isin(months))
         self.scores.edit_partitions(months, lambda rows: replace_by_key(rows, updates, SCORE_KEY))
         return months
+
+
+def _touched_sessions(entries: DataFrame, books: DataFrame, load_id: str | int) -> DataFrame:
+    """The sessions that got book rows from a load, or that list one of some books."""
+    new = entries.where(F.col("load_id") == str(load_id))
+    listing = lookup(entries, books, ["book_key"], "left_semi")
+    return new.union(listing).select("session_id").distinct()
+
+
+def _touched_months(checkouts: DataFrame, sessions: DataFrame, load_id: str | int) -> DataFrame:
+    """The children's months that got checkouts from a load, or that hold one of some sessions."""
+    new = checkouts.where(F.col("load_id") == str(load_id))
+    holding = lookup(checkouts, sessions, ["session_id"], "left_semi")
+    return new.union(holding).select(*CHILD_MONTH).distinct()
+
+
+def _checkouts_in(checkouts: DataFrame, months: DataFrame) -> DataFrame:
+    return lookup(checkouts, months, CHILD_MONTH, "left_semi", nulls_match=True)
+
+
+def _entries_of(entries: DataFrame, checkouts: DataFrame) -> DataFrame:
+    return lookup(entries, checkouts.select("session_id").distinct(), ["session_id"], "left_semi")

@@ -56,10 +56,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions of one block. Lineage is kept, so a lost block is recomputed."""
+    """Compute and cache rows for the actions of one block.
+
+    Joins in the block are then planned from the real size of the rows, so a small set of keys is
+    broadcast and spares the other side its shuffle. Lineage is kept, for lost executors.
+    """
     with _CACHING, session_settings(rows.sparkSession, _SIZE_CACHED_PARTITIONS):
         rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()
