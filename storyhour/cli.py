@@ -205,5 +205,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-batch-bytes", type=int, help="the most input to take in one batch")
 
     query = command("query", _query, data, output)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="NAME")
+    purposes = {name: run.__doc__.splitlines()[0] for name, run in named_queries().items()}
+    query.add_argument("name", choices=sorted(purposes), metavar="NAME")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {purposes[name]}" for name in sorted(purposes))
     return parser

@@ -42,8 +42,12 @@ def merge_sessions(table: Table, events: DataFrame) -> list[str]:
     """
     table.finish_edits()
     checkouts = stage_checkouts(events)
+    incoming = star.fact_sessions(checkouts, checkouts.columns)
+    if not table.partitions():
+        table.replace(incoming)
+        return table.partitions()
     with (
-        cached(star.fact_sessions(checkouts, checkouts.columns)) as incoming,
+        cached(incoming),
         cached(_stored_rivals(table, incoming)) as rivals,
         cached(_winners(incoming, rivals)) as winners,
     ):
