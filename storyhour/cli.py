@@ -51,7 +51,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         name: function
         for module in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
-        if not name.startswith("_")
+        if function.__module__ == module.name
+        and not name.startswith("_")
         and "data_dir" in function.__annotations__
         and function.__annotations__["return"] == "DataFrame"
     }

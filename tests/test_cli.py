@@ -80,5 +80,6 @@ def test_streams_read_a_landing_folder_of_json_lines(spark, tmp_path, sources):
 def test_a_query_is_run_by_its_name(spark, awkward_dir, capsys):
     assert main(["query", "check_accepted_values", "--data", awkward_dir], spark) == 0
     assert "CHECKOUT" in capsys.readouterr().out
-    with pytest.raises(SystemExit):
-        main(["query", "arrived_before"], spark)
+    for helper in ("arrived_before", "read_event_file_table"):
+        with pytest.raises(SystemExit):
+            main(["query", helper], spark)
