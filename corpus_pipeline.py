@@ -26,7 +26,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in the place of personal data, and recount ``n_chars`` of the changed texts."""
+    """Put surrogates in the place of personal data, and recount ``n_chars`` of changed texts."""
     texts = packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     replaced = pii.replace_personal_data(texts, queries.surrogate_key(spark))
     changes = {"text": F.col("text")}

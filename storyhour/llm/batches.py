@@ -58,7 +58,7 @@ def map_records(
         held, size = [], 0
         for record in process(records(batches)):
             held.append(record)
-            size += sum(len(part) if isinstance(part, str | bytes) else 8 for part in record.values())
+            size += sum(len(v) if isinstance(v, str | bytes) else 8 for v in record.values())
             if size >= CHUNK_BYTES:
                 yield pa.RecordBatch.from_pylist(held, arrow_schema)
                 held, size = [], 0

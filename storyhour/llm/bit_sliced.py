@@ -1,9 +1,10 @@
 """Exact top-k search by integer inner product, over a bit-sliced index.
 
 The method is from Rinfret, O'Neil and O'Neil, "Bit-Sliced Index Arithmetic" (2001). A block of the
-index holds one bitmap over its rows for each bit of each attribute. A query adds shifted slices with
-AND, OR and XOR, 64 rows to an operation, which gives the slices of all scores. The top rows are then
-picked from the most significant slice downward, and rows that tie at the boundary by their ids.
+index holds one bitmap over its rows for each bit of each attribute. A query adds shifted slices
+with AND, OR and XOR, 64 rows to an operation, which gives the slices of all scores. The top rows
+are then picked from the most significant slice downward, and rows that tie at the boundary by their
+ids.
 
 Every block of queries meets every block of the index, and only each meeting's top rows go on.
 """
@@ -61,7 +62,8 @@ def build_index(vectors: DataFrame, block_rows: int = 8192) -> DataFrame:
             above = (matrix - lows).T
             depth = max(int(above.max()).bit_length(), 1)
             slices = np.stack([_bitmaps(above >> bit & 1) for bit in range(depth)])
-            yield {"ids": _longs(block, "vec_id"), "lows": lows.tobytes(), "slices": slices.tobytes()}
+            ids = _longs(block, "vec_id")
+            yield {"ids": ids, "lows": lows.tobytes(), "slices": slices.tobytes()}
 
     return map_records(vectors.select("vec_id", "vector"), _INDEX_BLOCK, slice_blocks)
 
@@ -70,8 +72,8 @@ def search(index: DataFrame, queries: DataFrame, k: int, block_queries: int = 10
     """The ``k`` highest scores of each query, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``index`` is scanned twice, so give a stored one. Queries are rows from ``quantize``, and a
-    repeated one is answered once. Rows with the query's own id are no candidates, and ties go to the
-    smaller id. A shorter vector counts as padded with zeros. Scores beyond a long saturate.
+    repeated one is answered once. Rows with the query's own id are no candidates, and ties go to
+    the smaller id. A shorter vector counts as padded with zeros. Scores beyond a long saturate.
     """
 
     def pack(rows: Iterator[Record]) -> Iterator[Record]:

@@ -53,7 +53,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     added = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     byte_of = _bytes_by_stand_in()
     spelled = {id_: content.encode() for content, id_ in added.items()}
-    spelled |= {id_: bytes(map(byte_of.get, token)) for token, id_ in ids.items() if token not in added}
+    spelled |= {ids[token]: bytes(map(byte_of.get, token)) for token in ids.keys() - added.keys()}
     return Vocabulary(
         byte_ids=np.array([ids[char] for char in sorted(byte_of, key=byte_of.get)], np.int32),
         pair_keys=np.sort(keys),
@@ -67,8 +67,8 @@ def load_vocabulary(path: str) -> Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the token ``ids`` of each whole ``text``. A null or empty text has none.
 
-    No special token is added, but one that is spelled out in the text gets its own id. Rows are kept
-    as they are, repeats included.
+    No special token is added, but one that is spelled out in the text gets its own id. Rows are
+    kept as they are, repeats included.
     """
     return docs.withColumn("ids", _apply(_encode, docs, "text", "array<int>", vocabulary))
 
@@ -162,7 +162,7 @@ def _pair_ranks(left: np.ndarray, right: np.ndarray, vocabulary: Vocabulary) ->
 
 
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
-    """Every second of any run of neighbouring places, as "aaa" merges only its first two letters."""
+    """Every second of any run of neighbouring places, as "aaa" merges only its first two."""
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
     return places[(places - run_starts) % 2 == 0]
 

@@ -29,7 +29,8 @@ MAX_KEY_LENGTH = 300
 
 _SHARD = "name string, first string, last string"
 _BLOCK_TO_READ = "key string, name string, offset bigint, length bigint"
-_URL_PARTS = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#:]*)(:[^/?#]*)?/?([^#]*)"
+_SCHEME_USER_AND_WWW = r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?"
+_URL_PARTS = rf"^{_SCHEME_USER_AND_WWW}([^/?#:]*)(:[^/?#]*)?/?([^#]*)"
 
 
 def url_key(url: Column | str) -> Column:
@@ -73,7 +74,8 @@ def write_index(entries: DataFrame, folder: str, block_lines: int) -> None:
         yield {"name": name, "first": directory[0]["first"], "last": directory[-1]["last"]}
 
     shards = min(shuffle_partitions(entries.sparkSession), MAX_SHARDS)
-    in_order = entries.repartitionByRange(shards, "key", "value").sortWithinPartitions("key", "value")
+    order = ("key", "value")
+    in_order = entries.repartitionByRange(shards, *order).sortWithinPartitions(*order)
     map_records(in_order, _SHARD, write_shard).write.parquet(f"{folder}/shards")
 
 

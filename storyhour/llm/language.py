@@ -81,7 +81,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.65) -> DataFrame:
     """The rows that score at least ``min_score``, unchanged.
 
-    A model without languages has no grounds to doubt a text, and rejects only those without letters.
+    A model without languages has no grounds to doubt a text, and rejects only those without
+    letters.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))

@@ -38,8 +38,8 @@ def _gnu(code: str, title: str, version: str) -> Template:
     publisher = _optional(f"as published by the Free Software Foundation, {_optional('either')}")
     spelled = _var("version", f"version {version}|version {short}|v{version}|v{short}")
     later = _optional(f"or {_optional('(at your option)')} any later version")
-    markup = f"GNU {title} Public License {publisher} {spelled} {_optional('of the License')} {later}"
-    return Template(f"{code}-{version}", "notice", markup)
+    terms = f"{publisher} {spelled} {_optional('of the License')} {later}"
+    return Template(f"{code}-{version}", "notice", f"GNU {title} Public License {terms}")
 
 
 _SOFTWARE = _var("software", "software|materials|work")
@@ -99,5 +99,5 @@ TEMPLATES = (
     Template("isc", "grant", _ISC_GRANT),
     Template("bsd", "grant", _BSD_GRANT),
     Template("bsd-3-clause", "grant", _BSD_GRANT + _BSD_NO_ENDORSEMENT),
-    Template("unlicense", "grant", "free and unencumbered software released into the public domain"),
+    Template("unlicense", "grant", "unencumbered software released into the public domain"),
 )

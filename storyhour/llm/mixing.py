@@ -66,8 +66,9 @@ def plan_mix(
 
     ``weights`` maps sources to weights, 0 if absent, or computes them from the list of all sources
     in code point order. Null is a source, and comes last. No source or document is taken more than
-    ``max_epochs`` times. Null and blank texts have size 0 and are never taken. A repeated row counts
-    as several documents. The plan depends on the rows and the seed, not on their order or layout.
+    ``max_epochs`` times. Null and blank texts have size 0 and are never taken. A repeated row
+    counts as several documents. The plan depends on the rows and the seed, not on their order or
+    layout.
     """
     spark = docs.sparkSession
     size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("bigint")
@@ -81,7 +82,7 @@ def plan_mix(
     least = min(filter(None, targets), default=0)
     block_words = max(min(block_words, least // MIN_BLOCKS_PER_SOURCE), 1)
 
-    columns = [list(sizes), list(range(len(sizes))), list(sizes.values()), list(map(float, targets))]
+    columns = [[*sizes], [*range(len(sizes))], [*sizes.values()], [*map(float, targets)]]
     names = ["source", "number", "source_size", "target"]
     sources = F.broadcast(spark.createDataFrame(pa.table(columns, names), _SOURCES))
     rows = lookup(sized, sources, ["source"], "inner", nulls_match=True)
@@ -108,7 +109,9 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     return unpacked(distinct_documents(docs, "source").join(selected, "key"))
 
 
-def capped_targets(budget: Fraction, weights: Iterable[float], caps: Sequence[int]) -> list[Fraction]:
+def capped_targets(
+    budget: Fraction, weights: Iterable[float], caps: Sequence[int]
+) -> list[Fraction]:
     """Share a budget by weight. What exceeds a cap is shared again, until none is exceeded."""
     shares = [Fraction(weight) for _, weight in zip(caps, weights)]
     if len(shares) < len(caps) or any(share < 0 for share in shares):

@@ -4,8 +4,9 @@ Masks such as "[EMAIL]" teach a model to write masks, and lose who is who. Here
 surrogate in the whole corpus, however it is laid out or capitalised (coreference). No two entities
 share one, and none is a real value that was detected anywhere in the corpus (distinctness).
 
-All of it is built from DataFrame functions. Surrogates are settled on the table of distinct entities,
-and each document then gets a short list of replacements, so texts are shuffled at most once.
+All of it is built from DataFrame functions. Surrogates are settled on the table of distinct
+entities, and each document then gets a short list of replacements, so texts are shuffled at most
+once.
 """
 
 from __future__ import annotations
@@ -27,9 +28,9 @@ _ENTITY = ["kind", "value"]
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Rewrite each whole ``text``, and add its ``replacements``: each ``kind`` and ``surrogate``.
 
-    The kinds are listed in ``pii_kinds``. A name is found after a title or from a listed given name,
-    and is then replaced wherever else it stands in that document. Texts without personal data, null
-    ones too, stay as they are and get an empty list. Rows are kept, repeats included.
+    The kinds are listed in ``pii_kinds``. A name is found after a title or from a listed given
+    name, and is then replaced wherever else it stands in that document. Texts without personal
+    data, null ones too, stay as they are and get an empty list. Rows are kept, repeats included.
 
     The same rows and secret ``key`` give the same result. The key is part of the query plan, so
     guard plans and event logs as you would the key.
@@ -100,8 +101,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """Give each distinct ``kind`` and ``value`` a ``surrogate`` that is no other's, and no value.
 
-    In each pass, every entity that still needs one draws a few. A draw goes to one claimant unless it
-    is already taken, and an entity keeps the first that it wins.
+    In each pass, every entity that still needs one draws a few. A draw goes to one claimant unless
+    it is already taken, and an entity keeps the first that it wins.
     """
     waiting = materialize(entities, "entities")
     taken, settled = [waiting.selectExpr("value AS surrogate", "-1 AS attempt")], []

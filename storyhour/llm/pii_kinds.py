@@ -25,8 +25,8 @@ _LISTED_NAME_ATTEMPTS = 2
 class Kind(NamedTuple):
     """One kind of personal data.
 
-    ``draw`` takes a value, a random seed and the number of the attempt. ``layout`` is "exact" if the
-    body is the value, "cased" if only its case varies, and "grouped" if only its separators do.
+    ``draw`` takes a value, a random seed and the number of the attempt. ``layout`` is "exact" if
+    the body is the value, "cased" if only its case varies, and "grouped" if only its separators do.
     """
 
     name: str
@@ -105,12 +105,10 @@ def _email(value: Column, seed: Column, attempt: Column) -> Column:
 
 
 def _digits(text: Column, seed: Column) -> Column:
-    return _each_character(
-        text,
-        lambda char, place: F.when(char.rlike(r"\d"), _roll(seed, place, 10).cast("string")).otherwise(
-            char
-        ),
-    )
+    def redraw(char: Column, place: Column) -> Column:
+        return F.when(char.rlike(r"\d"), _roll(seed, place, 10).cast("string")).otherwise(char)
+
+    return _each_character(text, redraw)
 
 
 def _number(value: Column, seed: Column, _: Column) -> Column:
@@ -124,7 +122,7 @@ def _card(value: Column, seed: Column, attempt: Column) -> Column:
     weighted = F.transform(
         F.split(F.reverse(payload), ""), lambda digit, place: digit.cast("int") * (2 - place % 2)
     )
-    total = F.aggregate(weighted, F.lit(0), lambda sum_, n: sum_ + F.when(n > 9, n - 9).otherwise(n))
+    total = F.aggregate(weighted, F.lit(0), lambda s, n: s + F.when(n > 9, n - 9).otherwise(n))
     return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
 
@@ -185,14 +183,16 @@ START = r"(?<![\p{L}\p{N}])"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _GROUP = r"\p{XDigit}{1,4}"
+_SECRET_NAME = "(?:pass(?:word|wd)|pwd|secret|token|(?:api|access|secret)[_-]?key)"
 _ASSIGNED = r"""["']?[ \t]{0,3}[=:][ \t]{0,3}["']?"""
 # After any label but "password=", it takes a digit to tell a secret from an ordinary word.
 _SECRET_LABEL = (
     r"""(?i:pass(?:word|wd)["']? ?= ?["']?"""
-    rf"""|(?:(?:pass(?:word|wd)|pwd|secret|token|(?:api|access|secret)[_-]?key){_ASSIGNED}|bearer )"""
+    rf"|(?:{_SECRET_NAME}{_ASSIGNED}|bearer )"
     r"""(?=[^\s"']{0,64}\d))"""
 )
 _VENDOR_MARK = r"(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abpr]-|sk[-_](?:live_|test_)?)"
+_KEY_BODY = r"(?=[\w-]{0,64}[A-Z\d])[\w-]{16,}"
 _PHONE = (
     r"(?:(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
     r"|\+[1-9]\d{0,2}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
@@ -209,18 +209,19 @@ FORMATTED_KINDS = (
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     ),
     Kind("secret", _token, "exact", _SECRET_LABEL + r"""[^\s"']{3,}\p{Alnum}""", _SECRET_LABEL),
-    Kind("api_key", _token, "exact", _VENDOR_MARK + r"(?=[\w-]{0,64}[A-Z\d])[\w-]{16,}", _VENDOR_MARK),
+    Kind("api_key", _token, "exact", _VENDOR_MARK + _KEY_BODY, _VENDOR_MARK),
     Kind(
         "iban",
         _iban,
         "grouped",
         r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2}(?: ?(?=.{0,3}\d)[A-Z\d]{4}){0,4}(?: ?\d{1,3})?\b",
     ),
+    # Neither issuer nor check digit is tested, since a mistyped number still gives most of it away.
     Kind(
         "card",
         _card,
         "grouped",
-        r"(?<!\d\.)[2-6]\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{4,5})(?!\d)",
+        r"(?<!\d\.)(?:\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]?\d{6}[ -]?\d{4,5})(?!\d)",
     ),
     Kind("social_security", _number, "grouped", r"\d{3}-\d\d-\d{4}(?!\d)"),
     Kind("ipv4", _ipv4, "exact", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),

@@ -72,7 +72,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 LICENSE_NAMES_SQL = r"""
     WITH split AS (
         SELECT doc_id, regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            translate(coalesce(text, ''),
+                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
             '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
         FROM documents
     ), named AS (
@@ -97,13 +98,14 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.train_language_model(docs.where("NOT held_out"))
-    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+    identified = language.identify_languages(docs, model)
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    tokenized = bpe.encode_and_decode(read_table(spark, data_dir, "documents"), default_vocabulary())
-    return tokenized.selectExpr(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.encode_and_decode(docs, default_vocabulary()).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ','), 256) AS ids_sha256",
@@ -128,7 +130,7 @@ ARCHIVED_PAGES_SQL = """
     WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
     referring AS (
         SELECT *, CASE WHEN strlen(payload) >= 1000
-                       THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END AS refers_to
+                       THEN nullif(max(page_id) OVER (PARTITION BY payload), page_id) END refers_to
         FROM payloads
     )
     SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,

@@ -99,7 +99,7 @@ def _fitting_rules(trie: dict, host: str, path: str) -> Iterator[tuple]:
             return
         for segment in segments:
             if ending := node.get(None):
-                # Go through the rules that end here or the starts of the segment, whichever are fewer.
+                # Try the rules that end here or the segment's starts, whichever are fewer.
                 starts = (segment[:length] for length in range(len(segment) + 1))
                 for rest in ending if len(ending) <= len(segment) else starts:
                     if rest in ending and segment.startswith(rest):

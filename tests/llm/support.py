@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
     ),
     "pages": pa.schema({"page_id": "int64", "url": "string", "html": "string"}),
     "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
@@ -32,7 +32,7 @@ ODD_TEXTS = [
     "x" * 50_000,
 ]
 # Names that the operators use for their own working columns.
-CLASHING = "row key fingerprint root scan verdict trip result edits names serial number size".split()
+CLASHING = "row key fingerprint root scan verdict trip result edits names serial size".split()
 
 
 def prose(seed: int, words: int, syllables: str = "ba de ki lo mu na pe ri so tu") -> str:

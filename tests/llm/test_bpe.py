@@ -33,14 +33,17 @@ def test_digests_of_the_sample_corpus(spark, sample_dir, library):
     expected = []
     for row in sorted(read_table(sample_dir, "documents"), key=lambda row: row["doc_id"]):
         ids = library.encode(row["text"], add_special_tokens=False).ids
-        expected.append((row["doc_id"], len(ids), sha256(",".join(map(str, ids))), sha256(row["text"])))
+        digests = sha256(",".join(map(str, ids))), sha256(row["text"])
+        expected.append((row["doc_id"], len(ids), *digests))
     assert values(queries.token_digests(spark, sample_dir)) == expected
 
 
 def test_odd_texts_encode_like_the_library_and_come_back(spark, library, vocabulary):
     chance = random.Random(1)
     pieces = [*"ab .=!0é漢😀\n\r\t\x00\x1c\x85\u00a0\u2028", "  ", "'s", "'LL", "<|endoftext|>", "<|"]
-    assigned = [chr(n) for n in range(0x20000) if unicodedata.category(chr(n)) not in ("Cn", "Cs", "Co")]
+    assigned = [
+        chr(n) for n in range(0x20000) if unicodedata.category(chr(n)) not in ("Cn", "Cs", "Co")
+    ]
     texts = [
         *ODD_TEXTS,
         *("".join(chance.choices(pieces, k=30)) for _ in range(300)),

@@ -42,7 +42,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     *unchanged, (_, text, _, _, n_chars) = values(private, *SCHEMAS["documents"].names)
     assert unchanged == CLEAN and ADDRESS not in text and "@" in text and n_chars == len(text)
     assert Counter(values(mixed, "source")) == {"source0": 20, "source1": 17, "source2": 8, None: 2}
-    assert values(tokenized, "doc_id", "round_trips") == [(n, True) for n in values(mixed, "doc_id")]
+    assert values(tokenized, "doc_id", "round_trips") == [
+        (n, True) for n in values(mixed, "doc_id")
+    ]
 
 
 @pytest.mark.parametrize(

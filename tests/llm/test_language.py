@@ -8,31 +8,49 @@ from collections import Counter
 import pytest
 
 from storyhour.llm import language, queries
-from tests.llm.support import ODD_TEXTS, folder_with, frame, in_id_order, numbered, prose, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    folder_with,
+    frame,
+    in_id_order,
+    numbered,
+    prose,
+    with_clashes,
+)
 from tests.support import read_table, values
 
 SYLLABLES = {"aa": "ba de ki lo mu", "bb": "ba de ki zö ñu", "cc": "ba de ki lo ша"}
-LABELLED = [(n, prose(n, 80, SYLLABLES[lang]), lang) for n, lang in enumerate(["aa", *SYLLABLES] * 4)]
+LABELLED = [
+    (n, prose(n, 80, SYLLABLES[lang]), lang) for n, lang in enumerate(["aa", *SYLLABLES] * 4)
+]
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     unusable = [(90, "qqq", None), (91, None, None)]
-    return language.train_language_model(frame(spark, "documents", LABELLED + unusable), hash_bits=20)
+    return language.train_language_model(
+        frame(spark, "documents", LABELLED + unusable), hash_bits=20
+    )
 
 
 def ngrams(text):
     padded = [f" {word} " for word in text.lower().split()]
-    grams = (word[at : at + n] for word in padded for n in (1, 2, 3) for at in range(len(word) - n + 1))
+    grams = (w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
     return Counter(gram for gram in grams if gram != " ")
 
 
+def likelihood(counts, gram):
+    return (counts[gram] + 0.1) / (counts.total() + 0.1 * 2**20)
+
+
 def plain_posteriors(text):
-    counts = {lang: ngrams(" ".join(t for _, t, of in LABELLED if of == lang)) for lang in SYLLABLES}
+    counts = {
+        lang: ngrams(" ".join(t for _, t, of in LABELLED if of == lang)) for lang in SYLLABLES
+    }
     known = {gram: n for gram, n in ngrams(text).items() if any(gram in c for c in counts.values())}
     odds = {
         lang: math.log(sum(of == lang for *_, of in LABELLED))
-        + sum(n * math.log((own[g] + 0.1) / (own.total() + 0.1 * 2**20)) for g, n in known.items()) / 3
+        + sum(n / 3 * math.log(likelihood(own, gram)) for gram, n in known.items())
         for lang, own in counts.items()
     }
     weights = {lang: math.exp(value - max(odds.values())) for lang, value in odds.items()}
@@ -41,11 +59,13 @@ def plain_posteriors(text):
 
 def test_scores_equal_naive_bayes_without_hashing(spark, model):
     texts = [prose(n, 1 + n % 3, syllables) for n in range(12) for syllables in SYLLABLES.values()]
-    texts += [texts[1].upper(), f"{prose(1, 20_000, SYLLABLES['aa'])} {prose(2, 40_000, SYLLABLES['bb'])}"]
+    long_text = f"{prose(1, 20_000, SYLLABLES['aa'])} {prose(2, 40_000, SYLLABLES['bb'])}"
+    texts += [texts[1].upper(), long_text]
     found = language.identify_languages(numbered(spark, texts), model)
     expected = [plain_posteriors(text) for text in texts]
     assert in_id_order(found, "lang_pred") == [max(odds, key=odds.get) for odds in expected]
-    assert in_id_order(found, "score") == pytest.approx([max(o.values()) for o in expected], abs=1e-4)
+    scores = [max(odds.values()) for odds in expected]
+    assert in_id_order(found, "score") == pytest.approx(scores, abs=1e-4)
 
 
 def test_held_out_accuracy(spark, sample_dir):
@@ -60,21 +80,28 @@ def test_held_out_labels_are_never_learned(spark, tmp_path):
     rows = [(n, "zö ñu", "hidden") if held else (n, "ba de", "seen") for n, held in ids.items()]
     found = queries.language_predictions(spark, folder_with(tmp_path, "documents", rows))
     assert any(ids.values())
-    assert values(found, "doc_id", "held_out", "lang_pred") == [(*id_, "seen") for id_ in ids.items()]
+    assert values(found, "doc_id", "held_out", "lang_pred") == [
+        (*id_, "seen") for id_ in ids.items()
+    ]
 
 
 def test_odd_texts_and_unknown_scripts(spark, model):
     docs = with_clashes(numbered(spark, [*ODD_TEXTS, "漢字だけ", prose(5, 30, SYLLABLES["bb"])]))
     found = language.identify_languages(docs, model)
-    assert values(found.where("lang_pred = 'und'"), "doc_id", "score") == [(n, 0) for n in (0, 1, 2, 8)]
+    assert values(found.where("lang_pred = 'und'"), "doc_id", "score") == [
+        (n, 0) for n in (0, 1, 2, 8)
+    ]
     assert in_id_order(found, "score")[-2:] == pytest.approx([0, 1])
     kept = language.keep_identified(docs.union(docs).where("doc_id < 3 OR doc_id > 7"), model)
     assert kept.columns == docs.columns and values(kept, "doc_id") == [11, 11]
 
 
 def test_ties_go_to_the_first_language_and_letterless_ones_are_not_learned(spark):
-    docs = frame(spark, "documents", [(1, "same", "y"), (2, "same", "x"), (3, "123", "a"), (4, None, "a")])
-    found = language.identify_languages(docs.where("doc_id < 3"), language.train_language_model(docs))
+    rows = [(1, "same", "y"), (2, "same", "x"), (3, "123", "a"), (4, None, "a")]
+    docs = frame(spark, "documents", rows)
+    found = language.identify_languages(
+        docs.where("doc_id < 3"), language.train_language_model(docs)
+    )
     assert values(found, "lang_pred", "score") == [("x", 0.5)] * 2
 
 

@@ -10,15 +10,24 @@ from hypothesis import strategies as st
 
 from storyhour.llm import queries
 from storyhour.llm.licenses import Automaton, scan_licenses
-from tests.llm.support import ODD_TEXTS, folder_with, in_id_order, numbered, prose, run_sql, with_clashes
+from tests.llm.support import (
+    ODD_TEXTS,
+    folder_with,
+    in_id_order,
+    numbered,
+    prose,
+    run_sql,
+    with_clashes,
+)
 from tests.support import assert_same_rows
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 # software and associated documentation files (the "Software"), to deal in the Software without
 # restriction, including without limitation the rights to use, copy, modify, merge, publish,
 # distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-# Software is furnished to do so, subject to the following conditions: The above copyright notice and
-# this permission notice shall be included in all copies or substantial portions of the Software."""
+# Software is furnished to do so, subject to the following conditions: The above copyright notice
+# and this permission notice shall be included in all copies or substantial portions of the
+# Software."""
 
 # Each part of a template, beside a regular expression over words of one letter.
 _PARTS = st.recursive(
@@ -50,7 +59,8 @@ def test_an_automaton_accepts_what_its_regular_expression_does(parts, rest):
 
 
 @pytest.mark.parametrize(
-    "markup", ["", "<<beginOptional>>a", "a<<endOptional>>", "<<beginOptional>>a<<endOptional>>", "<<x>>"]
+    "markup",
+    ["", "<<beginOptional>>a", "a<<endOptional>>", "<<beginOptional>>a<<endOptional>>", "<<x>>"],
 )
 def test_malformed_templates_are_refused(markup):
     with pytest.raises(ValueError):
@@ -87,8 +97,10 @@ def test_licence_names_equal_sql(spark, tmp_path):
         "émit license, mit\u00a0license, mit licenseé, permit license, mit 2 license",
         "gnu general gnu general public license apache",
     ]
-    folder = folder_with(tmp_path, "documents", [*enumerate(texts), (None, "cc by"), (None, "cc by")])
+    folder = folder_with(tmp_path, "documents", [*enumerate(texts), *[(None, "cc by")] * 2])
     found = queries.license_findings(spark, folder)
-    assert_same_rows(found.drop("labels", "score"), run_sql(folder, "documents", queries.LICENSE_NAMES_SQL))
+    assert_same_rows(
+        found.drop("labels", "score"), run_sql(folder, "documents", queries.LICENSE_NAMES_SQL)
+    )
     for row in found.where("n_base > 0").collect():
         assert set(row.base_labels.split(",")) <= set(row.labels.split(","))

@@ -43,7 +43,9 @@ def reshared(budget, weights, caps):
     while True:
         rest = budget - sum(caps[n] for n in full)
         total = sum(weight for n, weight in enumerate(weights) if n not in full) or 1
-        targets = [caps[n] if n in full else rest * weight / total for n, weight in enumerate(weights)]
+        targets = [
+            caps[n] if n in full else rest * weight / total for n, weight in enumerate(weights)
+        ]
         if all(target <= cap for target, cap in zip(targets, caps)):
             return targets
         full |= {n for n, cap in enumerate(caps) if targets[n] > cap}
@@ -57,13 +59,15 @@ def default_targets():
 @given(st.lists(st.integers(0, 30), min_size=1, max_size=6).filter(any), st.integers(0, 80))
 def test_seats_go_to_the_highest_quotients(votes, seats):
     expected = Counter(seats_in_turn(votes, seats))
-    assert mixing.sainte_lague(list(map(Fraction, votes)), seats) == [expected[n] for n in range(len(votes))]
+    won = mixing.sainte_lague(list(map(Fraction, votes)), seats)
+    assert won == [expected[party] for party in range(len(votes))]
 
 
 @given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 50)), min_size=1), st.integers(0, 300))
 def test_targets_equal_repeated_resharing(sources, budget):
     weights, caps = zip(*sources)
-    assert mixing.capped_targets(Fraction(budget), weights, caps) == reshared(Fraction(budget), weights, caps)
+    expected = reshared(Fraction(budget), weights, caps)
+    assert mixing.capped_targets(Fraction(budget), weights, caps) == expected
 
 
 def test_each_source_comes_within_a_block_of_its_target(mix):
@@ -113,7 +117,9 @@ def test_mixed_documents_are_whole_and_near_the_targets(spark, mix):
 
 def test_odd_and_repeated_rows(spark):
     rows = [*((None, text, None, "a") for text in ODD_TEXTS), *[(1, "x y", None, "a")] * 3]
-    docs = with_clashes(frame(spark, "documents", [*rows, (2, None, None, "b"), (3, "z", None, "c")]))
+    docs = with_clashes(
+        frame(spark, "documents", [*rows, (2, None, None, "b"), (3, "z", None, "c")])
+    )
     planned = mixing.plan_mix(docs, {"a": 1, "b": 1}, total_share=5)
     sizes = [0, 0, 0, 1, 1, 2, 4, 4, 5, 9]
     expected = [*((None, n, 2 * n) for n in sizes), *[(1, 2, 4)] * 3, (2, 0, 0), (3, 1, 0)]

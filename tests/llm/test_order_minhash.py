@@ -43,7 +43,8 @@ def alike(spark, one, other, **settings):
 
 
 def test_fingerprints_follow_the_definition(spark):
-    texts = ["", "one", "a " * 300, f"{prose(1, 9)} " * 40, *(prose(n, n) for n in (2, 4, 12, 60, 900))]
+    texts = ["", "one", "a " * 300, f"{prose(1, 9)} " * 40]
+    texts += [prose(words, words) for words in (2, 4, 12, 60, 900)]
     tuples = spark.createDataFrame(
         list(enumerate(map(plain_tuples, texts))), "doc_id int, tuples array<array<bigint>>"
     )

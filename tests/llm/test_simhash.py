@@ -7,7 +7,6 @@ import re
 from itertools import combinations
 
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from storyhour.llm import queries, simhash
@@ -57,7 +56,8 @@ def test_groups_equal_those_from_all_pairs(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "radius, tile_size, zone_size", [(4, 2048, 16384), (4, 8, 16384), (4, 2, 20), (3, 4, 0.001), (0, 9, 9)]
+    "radius, tile_size, zone_size",
+    [(4, 2048, 16384), (4, 8, 16384), (4, 2, 20), (3, 4, 0.001), (0, 9, 9)],
 )
 def test_links_do_not_depend_on_tiles_and_zones(spark, radius, tile_size, zone_size):
     prints = {value: value for value in walks(random.Random(1), [1, radius, radius + 1])}
@@ -78,7 +78,7 @@ def test_any_four_flipped_bits_leave_a_zone_unchanged(zone_bits):
 
 def test_tiles_meet_only_within_the_radius_of_population_counts(spark):
     tiles = spark.range(12).selectExpr("0 zone", "id ones", "1 parts", "0 part", "array(id) tile")
-    met = simhash.tile_pairs(tiles, 4).select(F.get("visitor", 0).alias("a"), F.get("tile", 0).alias("b"))
+    met = simhash.tile_pairs(tiles, 4).selectExpr("visitor[0] AS one", "tile[0] AS other")
     assert values(met) == [(a, b) for a in range(12) for b in range(a, min(a + 5, 12))]
 
 

@@ -48,9 +48,12 @@ def test_the_longest_of_many_rules_wins(spark):
         return host, "".join(chance.choices(["/", "/a", "/ab", "/.a"], k=chance.randint(0, 3)))
 
     def plain(host, path):
-        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        fitting = [
+            r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)
+        ]
         fitting.sort(key=lambda r: (len(r.host + r.path), len(r.host), r.verdict == BLOCK))
-        return (fitting[-1].host + fitting[-1].path, fitting[-1].verdict) if fitting else (None, BLOCK)
+        best = fitting[-1] if fitting else Rule(BLOCK, "")
+        return best.host + best.path or None, best.verdict
 
     rules = [Rule(chance.choice([ALLOW, BLOCK]), *place()) for _ in range(80)]
     places = [(host, path or "/") for host, path in (place() for _ in range(1000))]
@@ -62,9 +65,9 @@ def test_the_longest_of_many_rules_wins(spark):
 
 @pytest.mark.parametrize(
     "rule",
-    [Rule("deny", "a"), Rule(BLOCK, ""), Rule(BLOCK, "a/b"), Rule(BLOCK, "a", "b"), Rule(BLOCK, "a" * 2**26)],
+    [("deny", "a"), (BLOCK, ""), (BLOCK, "a/b"), (BLOCK, "a", "b"), (BLOCK, "a" * 2**26)],
     ids=["verdict", "no host", "path in host", "relative path", "too large"],
 )
 def test_unusable_rules_are_refused(rule):
     with pytest.raises(ValueError):
-        url_filter.build_trie([rule])
+        url_filter.build_trie([Rule(*rule)])

@@ -49,7 +49,9 @@ def records_in(path):
     with gzip.open(path) as file:
         while version := file.readline():
             assert version == b"WARC/1.1\r\n"
-            fields = dict(line.decode().rstrip().split(": ", 1) for line in iter(file.readline, b"\r\n"))
+            fields = dict(
+                line.decode().rstrip().split(": ", 1) for line in iter(file.readline, b"\r\n")
+            )
             block = file.read(int(fields["Content-Length"]))
             assert file.read(4) == b"\r\n\r\n"
             yield fields, block.partition(b"\r\n\r\n")[2]
@@ -63,7 +65,7 @@ def test_the_round_trip_equals_sql(spark, tmp_path):
 
 def test_every_url_and_payload_comes_back(spark, archive):
     pages = frame(spark, "pages", PAGES)
-    read = warc.read_captures(pages, archive).selectExpr("page_id", "url", "string(payload) AS html")
+    read = warc.read_captures(pages, archive).selectExpr("page_id", "url", "string(payload) html")
     assert_same_rows(read, pages.fillna({"html": ""}))
 
 
@@ -88,12 +90,16 @@ def test_a_lookup_reads_only_the_blocks_of_its_key(spark, archive):
 
     assert len(blocks("http://site3.example.com/10")) == 1 and blocks("http://zz.zz/") == []
     assert len({block.name for block in blocks(POPULAR)}) > 1
-    found = warc.read_captures(urls(spark, "https://example.net/odd/1", "http://example.net/o"), archive)
+    found = warc.read_captures(
+        urls(spark, "https://example.net/odd/1", "http://example.net/o"), archive
+    )
     assert values(found, "page_id") == [301, 405]
 
 
 def test_keys_reverse_the_host(spark):
-    wanted = urls(spark, "https://me@Blog.Example.com:8080/A b?x=1#top", "http://www.example.com", None)
+    wanted = urls(
+        spark, "https://me@Blog.Example.com:8080/A b?x=1#top", "http://www.example.com", None
+    )
     keys = values(wanted.select(capture_index.url_key("url").alias("key")), "key")
     assert keys == [")/", "com,example)/", "com,example,blog:8080)/a%20b?x=1"]
 
