@@ -1,35 +1,29 @@
 """Each child's visit days, sessions, books and genres in the month of their check-ins.
 
-Both kinds of metrics take the same steps. *Visits* have one row per score key and session.
-They are joined to what each session *logged* and summed into *subtotals*, which are then totalled.
-Distinct days and genres are counted as bits, so every step is a plain sum that combines map-side.
+*Visits* have one row per score key and session. They are joined to what each session *logged*, its
+number of books and its small set of genres, and summed. Distinct days are counted as bits.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyhour.functions.dates import month_start
 from storyhour.operators.relational import lookup
+from storyhour.session import shuffle_partitions
 
 PROFILE_FIELDS = ("parish", "date_of_birth")
 # What identifies a score row. A child whose profile changes within a month has several.
 SCORE_KEY = ("child_id", *PROFILE_FIELDS, "score_month")
 CHILD_MONTH = ("child_id", "score_month")
-GENRE_BITS = 63
 
 _AS_LISTED = {field: f"listed_{field}" for field in PROFILE_FIELDS}
+_ALL_GENRES = "array_distinct(flatten(collect_set(genres))) AS genres"
 
 
 def monthly_metrics(
-    checkouts: DataFrame,
-    children: DataFrame,
-    session_books: DataFrame,
-    books: DataFrame,
-    few_profiles: int = 8,
+    checkouts: DataFrame, children: DataFrame, session_books: DataFrame, books: DataFrame
 ) -> DataFrame:
     """The published metrics, in which the registry fills the profile fields a checkout lacks.
 
@@ -37,17 +31,25 @@ def monthly_metrics(
     with b books that was delivered k times adds k * k * b. The pairings are multiplied from
     counts, never produced.
 
-    The registry is measured first. If an id has more than ``few_profiles`` different profiles,
-    as a shared placeholder id would, the same rows are computed by a longer route that does not
-    pair each of its checkouts with each of its profiles.
+    Visits are summed under their profiles as sent, and only those subtotals are filled. A shared
+    placeholder id therefore never pairs each of its sessions with each of its registry rows.
     """
-    deliveries, logged = _dated(checkouts), _books_per_session(session_books, books)
-    registered = children.where("child_id IS NOT NULL").withColumnsRenamed(_AS_LISTED)
-    profiles = registered.groupBy("child_id", *_AS_LISTED.values()).agg(F.expr("count(*) listings"))
-    if profiles.groupBy("child_id").count().where(f"count > {few_profiles:d}").isEmpty():
-        visits = _visits(_filled(deliveries, profiles, ["child_id"], multiplied="copies"))
-        return _totals(_subtotals(visits, logged, SCORE_KEY), SCORE_KEY)
-    return _totals(_subtotals_filled_late(_visits(deliveries), logged, registered), SCORE_KEY)
+    visits = lookup(_visits(checkouts), _books_per_session(session_books, books), ["session_id"])
+    subtotals = _with_profiles_sent(visits).groupBy(*SCORE_KEY, "lane", "sent_as").agg(*_sums())
+    # Filling may bring several profiles of the same sessions together, and they then count once.
+    once = "collect_set(struct(lane, sent_as, sessions, with_books))"
+    totals = (
+        _filled(subtotals, children)
+        .groupBy(*SCORE_KEY)
+        .agg(
+            F.expr("bit_or(days) AS days"),
+            F.expr(f"aggregate({once}, 0L, (n, part) -> n + part.sessions) AS sessions"),
+            F.expr(f"aggregate({once}, 0L, (n, part) -> n + part.with_books) AS with_books"),
+            F.expr("sum(books * coalesce(listings, 1)) AS books"),
+            F.expr(_ALL_GENRES),
+        )
+    )
+    return _as_metrics(totals)
 
 
 def monthly_metrics_deduped(
@@ -59,19 +61,19 @@ def monthly_metrics_deduped(
     comes from the month's last session that has it, and otherwise from the registry.
     """
     # The greatest of these values belongs to the last session that has the field.
-    timed_fields = {
-        field: F.expr(f"if({field} IS NULL, NULL, struct(checked_in_at, session_id, {field}))")
-        for field in PROFILE_FIELDS
-    }
-    visits = _dated(sessions.dropna(subset=["session_id", "child_id"])).withColumns(timed_fields)
+    last_fields = [
+        F.expr(f"max(if({name} IS NULL, NULL, struct(checked_in_at, session_id, {name}))) {name}")
+        for name in PROFILE_FIELDS
+    ]
+    visits = _dated(sessions.dropna(subset=["session_id", "child_id"]))
     logged = _books_per_session(session_books.select("session_id", "book_key").distinct(), books)
-    subtotals = _subtotals(visits, logged, CHILD_MONTH, greatest=PROFILE_FIELDS)
-    metrics = _totals(subtotals, CHILD_MONTH, greatest=PROFILE_FIELDS)
+    with_books = lookup(visits, logged, ["session_id"])
+    totals = with_books.groupBy(*CHILD_MONTH).agg(*last_fields, *_sums())
     registry = children.groupBy("child_id").agg(
         *[F.max(field).alias(listed) for field, listed in _AS_LISTED.items()]
     )
     profile = {name: F.coalesce(f"{name}.{name}", listed) for name, listed in _AS_LISTED.items()}
-    return lookup(metrics, registry, ["child_id"]).withColumns(profile).selectExpr(*metrics.columns)
+    return _as_metrics(lookup(totals, registry, ["child_id"]).withColumns(profile))
 
 
 def _dated(checkouts: DataFrame) -> DataFrame:
@@ -82,97 +84,71 @@ def _dated(checkouts: DataFrame) -> DataFrame:
     )
 
 
-def _filled(rows: DataFrame, profiles: DataFrame, keys: list[str], multiplied: str) -> DataFrame:
-    """Fill null profile fields from listed profiles, and multiply a count by their listings."""
-    columns = {field: F.coalesce(field, listed) for field, listed in _AS_LISTED.items()}
-    columns[multiplied] = F.expr(f"{multiplied} * coalesce(listings, 1)")
-    return lookup(rows, profiles, keys).withColumns(columns)
-
-
-def _visits(deliveries: DataFrame) -> DataFrame:
-    return deliveries.groupBy(*SCORE_KEY, "session_id").agg(
-        F.expr("bit_or(days) AS days"), F.expr("sum(copies) AS copies")
-    )
+def _visits(checkouts: DataFrame) -> DataFrame:
+    deliveries = _dated(checkouts).groupBy(*SCORE_KEY, "session_id")
+    return deliveries.agg(F.expr("bit_or(days) AS days"), F.expr("sum(copies) AS copies"))
 
 
-def _genre_marks(books: DataFrame) -> DataFrame:
-    """Each book's genre in a form whose distinct values can be counted without collecting them.
+def _with_profiles_sent(visits: DataFrame) -> DataFrame:
+    """Add ``sent_as``, a hash of all the profiles with which a visit's session was sent.
 
-    The commonest genres, normally all there are, each get a bit of ``genres``. A book of any
-    other genre has a second row, which names it as ``rare_genre`` and counts for nothing else.
+    The sessions of a child's month are dealt into a ``lane`` for each task, so that a placeholder
+    id is spread over the cluster, and can then be summed by lane without another shuffle.
     """
-    sizes = books.where("book_genre IS NOT NULL").groupBy("book_genre").count()
-    commonest = sizes.orderBy(F.desc("count"), "book_genre").limit(GENRE_BITS)
-    listed = commonest.agg(F.expr("sort_array(collect_list(book_genre))")).scalar()
-    return books.withColumn("bit", F.array_position(listed, F.col("book_genre"))).selectExpr(
-        "book_key",
-        "if(bit > 0, shiftleft(1L, int(bit)), 0) AS genres",
-        "explode(if(bit = 0, array(NULL, book_genre), array(NULL))) AS rare_genre",
-    )
+    profile = "xxhash64(parish IS NULL, parish, date_of_birth)"
+    spread = F.expr(f"if(session_id IS NULL, {profile}, xxhash64(session_id))")
+    dealt = visits.withColumn("lane", F.pmod(spread, shuffle_partitions(visits.sparkSession)))
+    session = "PARTITION BY child_id, score_month, lane, session_id"
+    sent_as = f"bit_xor({profile}) OVER ({session}) AS sent_as"
+    return dealt.repartition(*CHILD_MONTH, "lane").selectExpr("*", sent_as)
 
 
 def _books_per_session(session_books: DataFrame, books: DataFrame) -> DataFrame:
-    """Each session's number of bridge rows and its genre bits, and a row for each rare genre."""
     entries = session_books.where("session_id IS NOT NULL").select("session_id", "book_key")
     return (
-        lookup(entries, _genre_marks(books), ["book_key"], nulls_match=True)
-        .groupBy("session_id", "rare_genre")
-        .agg(F.expr("count(*) AS books"), F.expr("bit_or(genres) AS genres"))
+        lookup(entries, books.select("book_key", "book_genre"), ["book_key"], nulls_match=True)
+        .groupBy("session_id")
+        .agg(F.expr("count(*) AS books"), F.expr("sort_array(collect_set(book_genre)) AS genres"))
     )
 
 
-def _subtotals(
-    visits: DataFrame, logged: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()
-) -> DataFrame:
-    with_books = lookup(visits, logged, ["session_id"])
-    return with_books.groupBy(*key, "rare_genre").agg(
-        *[F.expr(f"max({name}) AS {name}") for name in greatest],
+def _sums() -> list[Column]:
+    return [
         F.expr("bit_or(days) AS days"),
         F.expr("count(session_id) AS sessions"),
         F.expr("count(books) AS with_books"),
         F.expr("sum(zeroifnull(books) * copies) AS books"),
-        F.expr("bit_or(zeroifnull(genres)) AS genres"),
-    )
+        F.expr(_ALL_GENRES),
+    ]
 
 
-def _subtotals_filled_late(visits: DataFrame, logged: DataFrame, registry: DataFrame) -> DataFrame:
-    """Sum visits under their profiles as sent, and only then fill the gaps in those.
-
-    A subtotal meets just the distinct values of the fields that it lacks, so every pair feeds a
-    different score row. A session that was sent with several profiles is summed apart, because
-    filling may bring them together and it must then count once.
-    """
-    profiles_sent = "count(*) OVER (PARTITION BY child_id, score_month, session_id)"
-    marked = visits.selectExpr("*", f"if({profiles_sent} > 1, session_id, NULL) AS apart")
-    subtotals = _subtotals(marked, logged, [*SCORE_KEY, "apart"]).selectExpr(
-        "*", "parish IS NULL AS no_parish", "date_of_birth IS NULL AS no_birth"
-    )
+def _filled(subtotals: DataFrame, children: DataFrame) -> DataFrame:
+    """Each subtotal with each listed value of the fields that it lacks, and its ``listings``."""
     parish, birth = _AS_LISTED.values()
     gaps = [["child_id", *fields] for fields in ([], [parish], [birth], [parish, birth])]
-    fillings = registry.groupingSets(gaps, "child_id", parish, birth).agg(
-        F.expr(f"grouping({parish}) = 0 AS no_parish"),
-        F.expr(f"grouping({birth}) = 0 AS no_birth"),
-        F.expr("count(*) AS listings"),
+    fillings = (
+        children.withColumnsRenamed(_AS_LISTED)
+        .groupingSets(gaps, "child_id", parish, birth)
+        .agg(
+            F.expr(f"grouping({parish}) = 0 AS no_parish"),
+            F.expr(f"grouping({birth}) = 0 AS no_birth"),
+            F.expr("count(*) AS listings"),
+        )
     )
-    filled = _filled(subtotals, fillings, ["child_id", "no_parish", "no_birth"], multiplied="books")
-    return filled.groupBy(*SCORE_KEY, "rare_genre", "apart").agg(
-        F.expr("bit_or(days) AS days"),
-        F.expr("if(apart IS NULL, sum(sessions), max(sessions)) AS sessions"),
-        F.expr("if(apart IS NULL, sum(with_books), max(with_books)) AS with_books"),
-        F.expr("sum(books) AS books"),
-        F.expr("bit_or(genres) AS genres"),
+    lacking = subtotals.withColumns(
+        {"no_parish": F.isnull("parish"), "no_birth": F.isnull("date_of_birth")}
     )
-
-
-def _totals(subtotals: DataFrame, key: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
-    once = "FILTER (WHERE rare_genre IS NULL)"
-    totals = subtotals.groupBy(*key).agg(
-        *[F.expr(f"max({name}) AS {name}") for name in greatest],
-        F.expr("bigint(bit_count(bit_or(days))) AS visit_days"),
-        F.expr(f"sum(sessions) {once} AS total_sessions"),
-        F.expr(f"sum(with_books) {once} AS sessions_with_books"),
-        F.expr(f"sum(books) {once} AS total_books"),
-        F.expr("bit_count(bit_or(genres)) + count(rare_genre) AS genre_count"),
+    profile = {field: F.coalesce(field, listed) for field, listed in _AS_LISTED.items()}
+    return lookup(lacking, fillings, ["child_id", "no_parish", "no_birth"]).withColumns(profile)
+
+
+def _as_metrics(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr(
+        *SCORE_KEY,
+        "bigint(bit_count(days)) AS visit_days",
+        "sessions AS total_sessions",
+        "with_books AS sessions_with_books",
+        "books AS total_books",
+        "bigint(size(genres)) AS genre_count",
+        "with_books / greatest(sessions, 1) AS completeness_ratio",
     )
-    ratio = F.expr("sessions_with_books / greatest(total_sessions, 1)")
-    return totals.withColumn("completeness_ratio", ratio)

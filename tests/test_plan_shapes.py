@@ -33,7 +33,7 @@ def test_no_python_cross_join_forced_broadcast_or_global_window(plan_of, name):
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["dim_books", "monthly_rankings", "silver_health_daily"])
+@pytest.mark.parametrize("name", ["dim_books", "monthly_scores", "silver_health_daily"])
 def test_long_notes_are_read_only_for_the_bridge(plan_of, name):
     assert "notes:string" in plan_of("fact_session_books")
     assert "notes:string" not in plan_of(name)
@@ -48,3 +48,7 @@ def test_sessions_take_one_shuffle_of_a_filtered_scan_and_parse_each_time_once(p
 
 def test_flags_read_only_the_columns_that_can_decide_them(plan_of):
     assert not re.search("librarian_id|minutes_read|client_id", plan_of("anomaly_report"))
+
+
+def test_metrics_take_thirteen_shuffles_even_when_nothing_can_be_broadcast(plan_of):
+    assert plan_of("monthly_metrics").count("Exchange") <= 13

@@ -6,9 +6,8 @@ from datetime import datetime
 
 import pytest
 
-from storyhour.operators import leaderboard, metrics, scoring
-from storyhour.queries.season import relations_in
-from tests.support import assert_same_rows, book, checkout, frame, relations_of, run_sql, values
+from storyhour.operators import leaderboard, scoring
+from tests.support import book, checkout, frame, relations_of, values
 
 METRICS = """
     child_id string, parish string, date_of_birth string, score_month timestamp_ntz,
@@ -41,11 +40,19 @@ def test_a_storm_of_redeliveries_is_multiplied_not_paired(spark):
     assert values(relations.monthly_metrics, "total_books") == [10**10]
 
 
-def test_both_routes_through_the_registry_give_the_same_metrics(spark, awkward_dir):
-    season = relations_in(spark, awkward_dir)
-    inputs = (season.stage_checkouts, season.children, season.fact_session_books, season.dim_books)
-    filled_late = metrics.monthly_metrics(*inputs, few_profiles=0)
-    assert_same_rows(filled_late, run_sql(awkward_dir, "monthly_metrics"))
+def test_a_session_whose_profiles_fill_to_the_same_one_counts_once(spark):
+    gaps = [{}, {"parish": None}, {"date_of_birth": None}, {"parish": None, "date_of_birth": None}]
+    sent = {"all": gaps, "all too": gaps, "crossed": gaps[1:3], "plain": gaps[:1], None: gaps}
+    events = [checkout(session, **gap) for session, profiles in sent.items() for gap in profiles]
+    listed = [("c1", "North", "2015-06-01"), ("c1", "South", "2015-06-01")]
+    found = relations_of(spark, events, listed).monthly_metrics
+    assert values(found, "parish", "total_sessions") == [("North", 4), ("South", 3)]
+
+
+def test_composing_the_metrics_starts_no_job(spark):
+    relations = relations_of(spark, [checkout("s")], [("c1", "North", None)])
+    unreadable = relations.children.repartition(2).where("boolean(raise_error('it was read'))")
+    assert "genre_count" in relations.using(children=unreadable).monthly_metrics.columns
 
 
 def test_a_placeholder_id_is_not_paired_with_all_of_its_profiles(spark):
@@ -55,7 +62,7 @@ def test_a_placeholder_id_is_not_paired_with_all_of_its_profiles(spark):
     assert values(by_size) == [(30_000, 30_000)]
 
 
-def test_genres_are_counted_exactly_when_there_are_more_than_fit_into_bits(spark):
+def test_genres_are_counted_exactly_however_many_there_are(spark):
     shelf = [book(f"Book {number}", f"Genre {number:03}") for number in range(200)]
     lists = {"a1": shelf[:150], "a2": shelf[50:], "b1": shelf[-1:], "b2": shelf[-2:], "b3": []}
     events = [checkout(name, child_id=name[0], books=books) for name, books in lists.items()]
