@@ -1,6 +1,6 @@
 """Rank children's months by how unlike ordinary reading they look, for review before approval.
 
-Nobody labels manipulation, so the model learns only what is ordinary. For each signal it counts
+Few months are ever reviewed, so the model learns only what is ordinary. For each signal it counts
 how many months in the same age bracket are at least as extreme, and a month's risk is the sum of
 its surprises, as in Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative
 Distribution Functions" (2022). A high risk is a reason to look at the sessions, not a finding.
@@ -108,10 +108,5 @@ def manipulation_risk(signals: DataFrame) -> DataFrame:
             F.expr("max(if(points > 0, struct(points, signal), NULL)).signal AS main_signal"),
         )
     )
-    return number_rows(
-        materialize(signals.join(risks, list(CHILD_MONTH)), "risks"),
-        ["score_month"],
-        [F.expr("-bigint(round(risk_score * 100))"), F.expr("left(child_id, 2)")],
-        [F.asc("child_id")],
-        "risk_rank",
-    )
+    order = [F.desc("risk_score"), F.asc("child_id")]
+    return number_rows(signals.join(risks, list(CHILD_MONTH)), ["score_month"], order, "risk_rank")

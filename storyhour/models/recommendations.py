@@ -53,13 +53,8 @@ def _shelves(history: DataFrame) -> DataFrame:
     """Each book's ``place`` by readers on its two shelves, with its share of those readers."""
     readers = history.groupBy("genre", "book_key").agg(F.expr("count(*) AS readers"))
     genre_totals = history.groupBy("genre").agg(F.expr("count(*) AS genre_readers"))
-    ranked = number_rows(
-        _on_shelves(readers),
-        ["shelf"],
-        [F.expr("-readers"), F.expr("left(book_key, 2)")],
-        [F.asc("book_key")],
-        "place",
-    )
+    order = [F.desc("readers"), F.asc("book_key")]
+    ranked = number_rows(_on_shelves(readers), ["shelf"], order, "place")
     return lookup(ranked, genre_totals, ["genre"]).select(
         "shelf",
         "place",

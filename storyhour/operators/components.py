@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storyhour.operators.relational import lookup
-from storyhour.sources.scratch import materialize
+from storyhour.sources.scratch import ScratchTable
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A root is the least node of its component, and has no row of its own.
     """
-    graph = materialize(_downward(links), "links")
-    while not _is_stars(graph):
-        graph = materialize(_small_star(_large_star(graph)), "links")
-    return graph.toDF("node", "root")
+    graph = ScratchTable(_downward(links), "links")
+    while not _is_stars(graph.rows):
+        earlier, graph = graph, ScratchTable(_small_star(_large_star(graph.rows)), "links")
+        earlier.free()
+    return graph.rows.toDF("node", "root")
 
 
 def _downward(links: DataFrame) -> DataFrame:

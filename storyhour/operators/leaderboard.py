@@ -112,17 +112,18 @@ def monthly_rankings(
     rank. ``monthly_rankings_per_month`` ranks every score row once.
     """
     field, awards = contestants(scores), award_history(honorees)
-    ranked = _rank(_with_places(field, awards), "places")
-    judged = _with_eligibility(ranked, field, blocked_months(awards, months))
-    places = expand_ranges(judged, "parish_rank", "places", "parish_rank")
-    return places.selectExpr(*RANKING_COLUMNS)
+    judged = _with_eligibility(_with_places(field, awards), field, blocked_months(awards, months))
+    places = expand_ranges(judged, "1", "places", "place")
+    ranked = number_rows(places, CONTEST, [*rank_order(), F.asc("place")], "parish_rank")
+    return ranked.selectExpr(*RANKING_COLUMNS)
 
 
 def monthly_rankings_per_month(
     scores: DataFrame, honorees: DataFrame, months: int = COOLDOWN_MONTHS
 ) -> DataFrame:
     """A leaderboard in which awards add no rows and the cooldown is judged month by month."""
-    judged = with_monthly_eligibility(_rank(contestants(scores)), award_history(honorees), months)
+    ranked = number_rows(contestants(scores), CONTEST, rank_order(), "parish_rank")
+    judged = with_monthly_eligibility(ranked, award_history(honorees), months)
     return judged.selectExpr(*RANKING_COLUMNS)
 
 
@@ -138,25 +139,48 @@ def leaderboard_top(
     scores: DataFrame, honorees: DataFrame, size: int = 10, months: int = COOLDOWN_MONTHS
 ) -> DataFrame:
     """The first ``size`` ranks of ``monthly_rankings``, without ranking everybody else."""
-    field, awards = contestants(scores), award_history(honorees)
-    leaders = _with_places(top_per_group(field, CONTEST, rank_order(), size, "position"), awards)
+    return judge_places(top_places(scores, honorees, size), scores, honorees, months)
+
+
+def top_places(scores: DataFrame, honorees: DataFrame, size: int) -> DataFrame:
+    """The first ``size`` published ranks of each contest, which need only that month's scores."""
+    best = top_per_group(contestants(scores), CONTEST, rank_order(), size, "position")
+    leaders = _with_places(best, award_history(honorees))
     places = leaders.selectExpr("*", f"explode(sequence(1L, least(places, {size:d}))) AS place")
     ranked = top_per_group(places, CONTEST, rank_order(), size, "position")
-    judged = _with_eligibility(ranked, field, blocked_months(awards, months))
-    return judged.withColumn("parish_rank", F.expr("bigint(position)")).selectExpr(*RANKING_COLUMNS)
+    columns = [name for name in RANKING_COLUMNS if name != "repeat_eligible"]
+    return ranked.withColumn("parish_rank", F.expr("bigint(position)")).selectExpr(*columns)
+
+
+def judge_places(
+    places: DataFrame, scores: DataFrame, honorees: DataFrame, months: int = COOLDOWN_MONTHS
+) -> DataFrame:
+    """Add the published eligibility to ``top_places``, from the scores of all months."""
+    blocked = blocked_months(award_history(honorees), months)
+    return _with_eligibility(places, contestants(scores), blocked).selectExpr(*RANKING_COLUMNS)
+
+
+def first_eligible(
+    scores: DataFrame, honorees: DataFrame, months: int = COOLDOWN_MONTHS
+) -> DataFrame:
+    """Each contest's best row of a known, eligible child, with its published ``parish_rank``.
+
+    The places ahead of it are counted, so nobody else has to be ranked.
+    """
+    field, awards = contestants(scores), award_history(honorees)
+    judged = _with_eligibility(field, field, blocked_months(awards, months))
+    eligible = judged.where("repeat_eligible AND child_id IS NOT NULL")
+    # Ascending in this value is ``rank_order``.
+    standing = """struct(-total_score AS deficit, child_id IS NULL AS no_child, child_id,
+                         date_of_birth IS NULL AS no_birth, date_of_birth)"""
+    best = eligible.groupBy(*CONTEST).agg(F.expr(f"min({standing}) AS best"))
+    return (
+        lookup(_with_places(field, awards), best, CONTEST, "inner", nulls_match=True)
+        .groupBy(*CONTEST, "best.child_id", F.expr("0 - best.deficit AS total_score"))
+        .agg(F.expr(f"1 + sum(if({standing} < best, places, 0)) AS parish_rank"))
+    )
 
 
 def rank_order() -> list[Column]:
     """The order within a contest. Ties are broken so that a rebuild gives the same ranks."""
     return [F.desc("total_score"), F.asc_nulls_last("child_id"), F.asc_nulls_last("date_of_birth")]
-
-
-def _rank(field: DataFrame, places: str = "1") -> DataFrame:
-    # There are only a few hundred contests however large the programme grows, so each is cut
-    # into slices by score and, because many children tie, by the leading characters of the id.
-    slices = [
-        F.expr("-bigint(round(total_score * 100))"),
-        F.isnull("child_id"),
-        F.expr("left(child_id, 2)"),
-    ]
-    return number_rows(field, CONTEST, slices, rank_order(), "parish_rank", weight=places)

@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storyhour.sources.scratch import materialize
+
 # How many numbers of a range one row is expanded to in one step.
 RANGE_CHUNK = 10_000
 
@@ -58,35 +60,25 @@ def best_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column
 
 
 def number_rows(
-    rows: DataFrame,
-    group: Sequence[str],
-    coarse_order: Sequence[Column],
-    fine_order: Sequence[Column],
-    name: str,
-    weight: str = "1",
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:
-    """Number the rows of each group from 1, without sorting any group in one task.
+    """Number the rows of each group from 1 in an order, without sorting any group in one task.
 
-    ``coarse_order`` cuts a group into slices that follow each other in ascending order, and
-    ``fine_order`` sorts within a slice. A row's number is its place in its slice plus the sizes
-    of the slices before it, so only those sizes ever meet in one task. A row with a ``weight``
-    of n takes n numbers and is given the first. ``rows`` is scanned twice.
+    The rows are sorted into slices whose bounds come from the data, and stored with their places.
+    A row's number is its place in its slice plus the sizes of the group's earlier slices, so only
+    those sizes ever meet in one task.
     """
-    steps = [step.alias(f"_step_{depth}") for depth, step in enumerate(coarse_order)]
-    sliced = rows.withColumns({"_slice": F.struct(*group, *steps), "_weight": F.expr(weight)})
-    in_slice = Window.partitionBy("_slice").orderBy(*fine_order)
-    in_group = Window.partitionBy(*[f"_slice.{key}" for key in group]).orderBy("_slice")
-    earlier = (Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy("_slice")
-        .agg(F.expr("sum(_weight) AS _size"))
-        .select("_slice", F.sum("_size").over(in_group.rowsBetween(*earlier)).alias("_offset"))
-    )
-    return (
-        sliced.withColumn("_before", F.sum("_weight").over(in_slice.rowsBetween(*earlier)))
-        .join(offsets, "_slice")
-        .selectExpr(*rows.columns, f"zeroifnull(_offset) + zeroifnull(_before) + 1 AS {name}")
+    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(in_order.withColumns(places), "sorted")
+    so_far = F.sum("_size").over(Window.partitionBy(*group).orderBy("_slice"))
+    shifts = (
+        placed.groupBy(*group, "_slice")
+        .agg(F.expr("count(*) AS _size"), F.expr("max(_place) AS _last"))
+        .select(*group, "_slice", (so_far - F.col("_last")).alias("_shift"))
     )
+    shifted = lookup(placed, shifts, [*group, "_slice"], "inner", nulls_match=True)
+    return shifted.selectExpr(*rows.columns, f"_place + _shift AS {name}")
 
 
 def expand_ranges(rows: DataFrame, first: str, length: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from storyhour.sources.paths import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHORT_LIVED: ContextVar[str | None] = ContextVar("short-lived scratch folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder. Only a single machine may do without one."""
@@ -40,13 +43,37 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         folder.remove()
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within a block, when the block ends."""
+    with temporary_folder(spark, "short-lived") as folder:
+        earlier = _SHORT_LIVED.set(folder)
+        try:
+            yield
+        finally:
+            _SHORT_LIVED.reset(earlier)
+
+
+class ScratchTable:
+    """Rows computed once into the shared folder, kept until freed or the application ends."""
+
+    def __init__(self, rows: DataFrame, purpose: str) -> None:
+        spark = rows.sparkSession
+        parent = _SHORT_LIVED.get() or shared_folder(spark)
+        self._folder = OwnFolder(spark, parent, f"storyhour-{purpose}")
+        self._folder.remove_at_exit()
+        rows.write.parquet(f"{self._folder.path}/rows")
+        self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder.path}/rows")
+
+    def free(self) -> None:
+        """Remove the table, once nothing will read it again."""
+        self._folder.remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once, into a scratch table, and return a scan of that table.
 
     This cuts lineage without tying the rows to an executor. Later steps also prune its
     columns and choose their joins from its real size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return ScratchTable(rows, purpose).rows

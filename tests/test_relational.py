@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storyhour.operators import relational
 from storyhour.operators.components import connected_components
 from storyhour.session import session_settings
+from storyhour.sources import paths, scratch
 from tests.support import assert_same_rows, final_plan, values
 
 # Settings under which a few thousand rows behave as a large table does.
@@ -50,13 +51,25 @@ def test_top_per_group_is_limited_before_the_shuffle(skewed):
 
 def test_sliced_numbering_equals_a_window_over_the_whole_group(spark):
     rows = spark.range(3000).selectExpr(
-        "id", "nullif(id % 3, 0) AS contest", "pmod(hash(id), 7) AS score", "1 + id % 4 AS places"
+        "id", "nullif(id % 3, 0) contest", "pmod(hash(id), 7) score"
     )
-    whole = Window.partitionBy("contest").orderBy(F.desc("score"), "id")
-    expected = rows.withColumn("rank", F.sum("places").over(whole) - F.col("places") + 1)
-    slices = [F.expr("-score"), F.expr("id DIV 500")]
-    numbered = relational.number_rows(rows, ["contest"], slices, [F.asc("id")], "rank", "places")
-    assert_same_rows(numbered, expected)
+    order = [F.desc("score"), F.asc("id")]
+    whole = Window.partitionBy("contest").orderBy(order)
+    expected = rows.withColumn("rank", F.row_number().over(whole))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(relational.number_rows(rows, ["contest"], order, "rank"), expected)
+
+
+def test_a_tie_of_ids_with_one_prefix_is_numbered_across_many_tasks(spark):
+    tied = spark.range(200_000).selectExpr("1 AS contest", "50 AS score", "'ch-' || id AS child")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        ranked = relational.number_rows(
+            tied, ["contest"], [F.desc("score"), F.asc("child")], "rank"
+        )
+    slices = [spark.read.parquet(file).count() for file in ranked.inputFiles()]
+    assert len(slices) == 8 and max(slices) < 50_000
+    in_order = sorted(f"ch-{number}" for number in range(200_000))
+    assert values(ranked, "rank", "child") == list(enumerate(in_order, 1))
 
 
 def test_ranges_are_expanded_whole_across_chunks(spark):
@@ -77,6 +90,8 @@ def test_replace_by_key_replaces_repeats_and_the_null_key(spark):
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain = random.Random(1).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *[(2000, spoke) for spoke in range(1000, 1100)], (7000, 7000)]
+    earlier = paths.matching(spark, graphs := f"{scratch.shared_folder(spark)}/storyhour-links-*")
     roots = dict(connected_components(spark.createDataFrame(links, "a int, b int")).collect())
     around_hub = dict.fromkeys([*range(1001, 1100), 2000], 1000)
     assert roots == dict.fromkeys(range(1, 300), 0) | around_hub
+    assert len(paths.matching(spark, graphs)) == len(earlier) + 1
