@@ -8,6 +8,7 @@ window over a branch.
 from __future__ import annotations
 
 from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,30 +41,63 @@ SILENCE_NOTE = "No sessions recorded at %s on %s despite activity in the past %s
 CONCENTRATION_NOTE = "Child %s accounts for %s of %s sessions (%s%%)"
 
 
-def branch_days(sessions: DataFrame) -> DataFrame:
-    """Each branch's active days, with their sessions, readers and most frequent children.
+def child_days(sessions: DataFrame) -> DataFrame:
+    """Each child's ``visits`` to each branch on each day. Null ids count as one child."""
+    return sessions.groupBy(*SESSION_FIELDS).agg(F.expr("count(*) AS visits"))
 
-    ``top_children`` are those with ``top_child_sessions`` sessions, provided that this is at
-    least half of the day's, so there are at most two. Sessions without a child count as one.
-    """
-    per_child = sessions.groupBy(*SESSION_FIELDS).agg(F.expr("count(*) AS visits"))
-    days = per_child.groupBy(*BRANCH_DAY).agg(
+
+def branch_days(visits: DataFrame) -> DataFrame:
+    """Each branch's days in ``child_days``, with their sessions, readers and top child's count."""
+    return visits.groupBy(*BRANCH_DAY).agg(
         F.expr("sum(visits) AS sessions"),
         F.expr("count(child_id) AS unique_children"),
-        F.expr("max(struct(visits, child_id)) AS last_leader"),
-        F.expr("min(struct(-visits, child_id)) AS first_leader"),
+        F.expr("max(visits) AS top_child_sessions"),
     )
-    return days.selectExpr(
+
+
+def top_children(visits: DataFrame, share: float = 0.5, min_sessions: int = 4) -> DataFrame:
+    """The ``child_days`` with the most sessions at each known branch and day, with all ties.
+
+    They are ``flagged`` if they have at least ``share`` of a day of ``min_sessions`` or more.
+    """
+    known = visits.where("branch_id IS NOT NULL")
+    days = (
+        known.groupBy(*BRANCH_DAY, "visits")
+        .count()
+        .groupBy(*BRANCH_DAY)
+        .agg(
+            F.expr("max(visits) AS top_child_sessions"),
+            F.expr("sum(visits * count) AS sessions_on_day"),
+            F.expr("max_by(count, visits) AS tied_children"),
+        )
+    )
+    return _with_top_children(days, known).select(
         *BRANCH_DAY,
-        "sessions",
-        "unique_children",
-        "last_leader.visits AS top_child_sessions",
-        """if(last_leader.visits * 2 >= sessions,
-              array_distinct(array(first_leader.child_id, last_leader.child_id)),
-              array()) AS top_children""",
+        "top_child_id",
+        "top_child_sessions",
+        "sessions_on_day",
+        "tied_children",
+        "top_child_pct",
+        _is_dominated(share, min_sessions).alias("flagged"),
     )
 
 
+def _is_dominated(share: float, min_sessions: int) -> Column:
+    if not 0 <= share <= 1:
+        raise ValueError("a share lies between 0 and 1")
+    # As a decimal, a share such as 0.3 is compared exactly.
+    needed = F.lit(Decimal(str(share))) * F.col("sessions_on_day")
+    return (F.col("sessions_on_day") >= min_sessions) & (F.col("top_child_sessions") >= needed)
+
+
+def _with_top_children(days: DataFrame, visits: DataFrame) -> DataFrame:
+    """Each day once for every child who has its ``top_child_sessions``."""
+    named = visits.withColumnsRenamed({"child_id": "top_child_id", "visits": "top_child_sessions"})
+    leaders = lookup(named, days, [*BRANCH_DAY, "top_child_sessions"], "inner", nulls_match=True)
+    percentage = rounded_quotient("top_child_sessions * 100", "sessions_on_day", 1)
+    return leaders.withColumn("top_child_pct", percentage)
+
+
 def label_days(days: DataFrame, branches: DataFrame) -> DataFrame:
     """Branch days under each name and parish that the branch list gives their branch.
 
@@ -196,21 +230,15 @@ def detect_silence_calendar(
 
 
 def detect_concentration(
-    labelled_days: DataFrame, share: float = 0.5, min_sessions: int = 4
+    labelled_days: DataFrame, visits: DataFrame, share: float = 0.5, min_sessions: int = 4
 ) -> DataFrame:
-    """Flag branch days on which one child has at least ``share`` (a half or more) of the sessions.
+    """Flag each top child of a branch day, if they have at least ``share`` of its sessions.
 
-    That may be a child, or a helper, logging visits to climb the leaderboard.
+    That may be a child, or a helper, logging visits to climb the leaderboard. ``visits`` are the
+    ``child_days`` of the same sessions.
     """
-    if share < 0.5:
-        raise ValueError("a child who dominates a day has a share of at least 0.5")
-    dominated = labelled_days.where(
-        f"branch_id IS NOT NULL AND sessions_on_day >= {min_sessions:d}"
-        f" AND top_child_sessions >= {share:f} * sessions_on_day"
-    )
-    flags = dominated.withColumn("top_child_id", F.explode("top_children")).withColumn(
-        "top_child_pct", rounded_quotient("top_child_sessions * 100", "sessions_on_day", 1)
-    )
+    dominated = labelled_days.where(F.isnotnull("branch_id") & _is_dominated(share, min_sessions))
+    flags = _with_top_children(dominated, visits)
     note = F.format_string(
         CONCENTRATION_NOTE, "top_child_id", "top_child_sessions", "sessions_on_day", "top_child_pct"
     )
@@ -226,21 +254,21 @@ def detect_concentration(
     )
 
 
-def anomaly_flags(labelled_days: DataFrame, as_of: date) -> DataFrame:
+def anomaly_flags(labelled_days: DataFrame, visits: DataFrame, as_of: date) -> DataFrame:
     """The flags of all three kinds, with nulls in the columns that a kind does not use."""
     kinds = [
         detect_spikes(rolling_baseline(labelled_days)),
         detect_silence(labelled_days, as_of),
-        detect_concentration(labelled_days),
+        detect_concentration(labelled_days, visits),
     ]
     return union_all(kinds).selectExpr(*FLAG_COLUMNS)
 
 
-def anomaly_report(labelled_days: DataFrame, as_of: datetime) -> DataFrame:
+def anomaly_report(labelled_days: DataFrame, visits: DataFrame, as_of: datetime) -> DataFrame:
     """The daily report: every flag, stamped with ``as_of``, newest day first."""
     stamp = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S"))
     return (
-        anomaly_flags(labelled_days, as_of)
+        anomaly_flags(labelled_days, visits, as_of)
         .withColumn("flagged_at", stamp)
         .orderBy(F.desc("partition_dt"), "flag_type", F.asc_nulls_last("branch_name"))
     )

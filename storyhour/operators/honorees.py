@@ -14,6 +14,7 @@ from storyhour.operators.leaderboard import (
     COOLDOWN_MONTHS,
     award_history,
     contestants,
+    first_eligible,
     with_monthly_eligibility,
 )
 from storyhour.operators.metrics import CHILD_MONTH
@@ -30,14 +31,9 @@ SCHEMES = {
 }
 
 
-def honoree_selection(rankings: DataFrame) -> DataFrame:
+def honoree_selection(scores: DataFrame, honorees: DataFrame) -> DataFrame:
     """Propose the best-ranked eligible child of each contest that has a known parish."""
-    best = (
-        rankings.where("repeat_eligible AND child_id IS NOT NULL AND parish IS NOT NULL")
-        .groupBy(*CONTEST)
-        .agg(F.expr("min(struct(parish_rank, child_id, total_score)) AS best"))
-    )
-    return best.selectExpr(*CONTEST, "best.child_id", "best.total_score", "best.parish_rank")
+    return first_eligible(scores, honorees).where("parish IS NOT NULL")
 
 
 def approval_review(

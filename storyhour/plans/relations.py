@@ -72,7 +72,8 @@ class Relations:
 
     @cached_property
     def dim_branches(self) -> DataFrame:
-        return inputs.read_branches(self.spark, *self.sources.branches)
+        branches = self.sources.branches
+        return inputs.read_branches(self.spark, branches.path, branches.format)
 
     # Staging and the star schema.
 
@@ -136,9 +137,13 @@ class Relations:
         sessions = self.sessions("session_id", "partition_dt")
         return reports.silver_health_daily(self.events, sessions, self.fact_session_books)
 
+    @cached_property
+    def child_days(self) -> DataFrame:
+        return anomalies.child_days(self.sessions(*anomalies.SESSION_FIELDS))
+
     @cached_property
     def branch_days(self) -> DataFrame:
-        return anomalies.branch_days(self.sessions(*anomalies.SESSION_FIELDS))
+        return anomalies.branch_days(self.child_days)
 
     @cached_property
     def labelled_days(self) -> DataFrame:
@@ -146,4 +151,4 @@ class Relations:
 
     @cached_property
     def anomaly_report(self) -> DataFrame:
-        return anomalies.anomaly_report(self.labelled_days, self.as_of)
+        return anomalies.anomaly_report(self.labelled_days, self.child_days, self.as_of)

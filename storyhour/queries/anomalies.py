@@ -12,7 +12,7 @@ from storyhour.queries.season import AS_OF, relations_in
 
 def anomaly_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The coordinators' daily report of spikes, silent branches and dominated days."""
-    return relations_in(spark, data_dir, as_of).computing_once("labelled_days").anomaly_report
+    return relations_in(spark, data_dir, as_of).computing_once("child_days").anomaly_report
 
 
 def rolling_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,14 @@ def detect_silence_calendar(spark: SparkSession, data_dir: str, as_of: date = AS
 
 def detect_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch days on which one child has at least half of the sessions."""
-    return anomalies.detect_concentration(relations_in(spark, data_dir).labelled_days)
+    relations = relations_in(spark, data_dir).computing_once("child_days")
+    return anomalies.detect_concentration(relations.labelled_days, relations.child_days)
+
+
+def branch_day_top_children(spark: SparkSession, data_dir: str, share: float = 0.3) -> DataFrame:
+    """The children with the most sessions at each branch and day, flagged from a chosen share."""
+    visits = relations_in(spark, data_dir).computing_once("child_days").child_days
+    return anomalies.top_children(visits, share)
 
 
 def branch_outage_runs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

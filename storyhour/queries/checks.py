@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from storyhour.operators import quality, staging
-from storyhour.operators.leaderboard import CONTEST
+from storyhour.operators.leaderboard import CONTEST, top_places
 from storyhour.operators.metrics import SCORE_KEY
 from storyhour.operators.relational import tagged, union_all
 from storyhour.plans import validation
@@ -31,6 +31,10 @@ FRESHNESS_TIMES = (
 def quality_suite(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Build the six checked relations and count the failures of all 34 checks."""
     relations = relations_in(spark, data_dir, as_of)
+    # No check reads the notes, which are most of the bridge's bytes.
+    entries = relations.fact_session_books.select("session_id", "book_key")
+    sessions = relations.sessions(*REQUIRED_IN_SESSIONS, "branch_id", "partition_dt")
+    relations = relations.using(fact_sessions=sessions, fact_session_books=entries)
     for stage in validation.STAGES:
         relations = relations.computing_once(*stage)
     return validation.quality_suite(relations)
@@ -102,8 +106,8 @@ def check_not_blank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_single_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups with several first places: per contest, where none may, and per parish."""
-    rankings = relations_in(spark, data_dir).computing_once("monthly_scores").monthly_rankings
-    winners = materialize(rankings.where("parish_rank = 1"), "first-places")
+    relations = relations_in(spark, data_dir)
+    winners = materialize(top_places(relations.monthly_scores, relations.honorees, 1), "winners")
     groupings = {"parish_bracket_month": CONTEST, "parish_month": ("parish", "score_month")}
     return union_all(
         tagged(quality.check_single_winner(winners, group, "parish_rank"), grouped_by=name)

@@ -54,7 +54,8 @@ def monthly_rankings_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def honoree_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-ranked eligible child of each parish, age bracket and month."""
-    return honorees.honoree_selection(_scored(spark, data_dir).monthly_rankings)
+    scored = _scored(spark, data_dir)
+    return honorees.honoree_selection(scored.monthly_scores, scored.honorees)
 
 
 def honoree_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,11 +73,11 @@ def approval_review(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(honoree_selection(spark, data_dir), "proposals"),
         lambda: materialize(visits, "sessions"),
     )
-    days = anomalies.label_days(anomalies.branch_days(sessions), relations.dim_branches)
+    by_child = anomalies.child_days(sessions)
+    days = anomalies.label_days(anomalies.branch_days(by_child), relations.dim_branches)
     spikes = anomalies.detect_spikes(anomalies.rolling_baseline(days))
-    return honorees.approval_review(
-        proposals, sessions, spikes, anomalies.detect_concentration(days)
-    )
+    concentrations = anomalies.detect_concentration(days, by_child)
+    return honorees.approval_review(proposals, sessions, spikes, concentrations)
 
 
 def rescore_with_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,15 @@ would turn day folders into dates and month folders into zoned timestamps.
 
 # Inputs. Devices send numbers and flags in many spellings, so every value arrives as text.
 
-EVENT_BODY = """
+EVENT_HEAD = """
     event_type string,
-    envelope struct<event_id: string, source_system: string, schema_version: string>,
-    payload struct<
-        session_id: string, child_id: string, branch_id: string, librarian_id: string,
-        checked_in_at: string, checked_out_at: string,
-        minutes_read: string, auto_checkout: string,
-        client_id: string, parish: string, date_of_birth: string,
-        books: array<struct<book_title: string, book_genre: string, notes: string>>
-    >"""
+    envelope struct<event_id: string, source_system: string, schema_version: string>"""
+PAYLOAD_FIELDS = """
+    session_id string, child_id string, branch_id string, librarian_id string,
+    checked_in_at string, checked_out_at string, minutes_read string, auto_checkout string,
+    client_id string, parish string, date_of_birth string"""
+BOOK_LIST = "array<struct<book_title: string, book_genre: string, notes: string>>"
+EVENT_BODY = f"{EVENT_HEAD}, payload struct<{PAYLOAD_FIELDS}, books {BOOK_LIST}>"
 EVENTS = f"{EVENT_BODY}, dt string"
 CHILDREN = "child_id string, parish string, date_of_birth string"
 HONOREES = "child_id string, score_month string"
@@ -60,6 +59,10 @@ MONTHLY_RANKINGS = """
     completeness_score double, total_score double,
     parish_rank bigint, repeat_eligible boolean, score_month timestamp_ntz"""
 
+PARISH_PERIODS = """
+    child_id string, version int, parish string, valid_from timestamp_ntz, valid_to timestamp_ntz,
+    is_current boolean, sessions bigint"""
+
 # Tables that only the streams store.
 
 BRONZE_HEALTH_DAILY = """
@@ -75,7 +78,8 @@ BRANCH_DAILY = """
     unique_readers bigint, auto_checkout_sessions bigint"""
 BRANCH_DAYS = """
     partition_dt string, branch_id string, sessions bigint, unique_children bigint,
-    top_child_sessions bigint, top_children array<string>"""
+    top_child_sessions bigint"""
+CHILD_DAYS = "partition_dt string, branch_id string, child_id string, visits bigint"
 ANOMALY_FLAGS = """
     partition_dt string, branch_id string, branch_name string, parish string, flag_type string,
     sessions_on_day bigint, rolling_avg_28d double, spike_ratio double,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -111,16 +112,25 @@ def test_concentration_flags_a_half_and_both_sides_of_an_even_split(spark):
         for branch, children in days.items()
         for number, child in enumerate(children)
     ]
-    labelled = relations_of(spark, events).labelled_days
-    assert values(anomalies.detect_concentration(labelled), "branch_id", "notes") == [
+    relations = relations_of(spark, events)
+    flags = partial(anomalies.detect_concentration, relations.labelled_days, relations.child_days)
+    assert values(flags(), "branch_id", "notes") == [
         ("even", "Child a accounts for 2 of 4 sessions (50.0%)"),
         ("even", "Child b accounts for 2 of 4 sessions (50.0%)"),
         ("half", "Child a accounts for 2 of 4 sessions (50.0%)"),
         ("most", "Child a accounts for 4 of 6 sessions (66.7%)"),
     ]
-    assert values(anomalies.detect_concentration(labelled, share=0.6), "branch_id") == ["most"]
+    assert values(flags(share=0.6), "branch_id") == ["most"]
     with pytest.raises(ValueError):
-        anomalies.detect_concentration(labelled, share=0.4)
+        flags(share=1.1)
+
+
+def test_a_low_share_flags_every_child_of_a_tie_and_nobody_behind_them(spark):
+    events = [checkout(f"s{number}", child_id=child) for number, child in enumerate("aaabbbcccd")]
+    relations = relations_of(spark, events)
+    for share, expected in ((0.05, "abc"), (0.3, "abc"), (0.3000001, "")):
+        flags = anomalies.detect_concentration(relations.labelled_days, relations.child_days, share)
+        assert values(flags, "top_child_id") == list(expected)
 
 
 def test_late_sessions_tell_an_offline_branch_from_a_closed_one(spark):
