@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,27 +39,41 @@ class ScoreKeeper:
         self.entries = LoadLog(spark, f"{folder}/book_entries", _ENTRIES)
         self.books = merges.book_table(spark, f"{folder}/dim_books")
 
-    def take_in(self, events: DataFrame, load_id: str | int) -> list[str]:
+    def take_in(
+        self,
+        events: DataFrame,
+        load_id: str | int,
+        then: Callable[[list[str]], None] | None = None,
+    ) -> list[str]:
         """Take in a load of raw events, and return the months that were written.
 
         Taking in the same ``load_id`` again changes nothing. If a call fails, repeat it before
-        going on to the next load.
+        going on to the next load. ``then`` is given every month that the load bears on, on a repeat
+        too, so that it can refresh what builds on the scores.
         """
         self._record(events, load_id)
         self.scores.finish_edits()
+        if self.scores.partitions():
+            restated, written = self._restate(load_id)
+        else:
+            self.scores.replace(self._score(self.checkouts.read(), self.entries.read()))
+            restated = written = self.scores.partitions()
+        if then:
+            then(restated)
+        return written
+
+    def _restate(self, load_id: str | int) -> tuple[list[str], list[str]]:
         checkouts, entries = self.checkouts.read(), self.entries.read()
-        if not self.scores.partitions():
-            self.scores.replace(self._score(checkouts, entries))
-            return self.scores.partitions()
         # Each step narrows the history by a small cached set of keys from the step before.
         with (
             cached(self._reclassified_books()) as books,
             cached(_touched_sessions(entries, books, load_id)) as sessions,
             cached(_touched_months(checkouts, sessions, load_id)) as months,
-            cached(_checkouts_in(checkouts, months)) as affected,
+            cached(checkouts_in(checkouts, months)) as affected,
             cached(self._score(affected, _entries_of(entries, affected))) as rescored,
         ):
-            return self._store_changes(rescored)
+            restated = partition_values(months, "score_month")
+            return restated, self._store_changes(rescored, restated)
 
     def _record(self, events: DataFrame, load_id: str | int) -> None:
         checkouts = stage_checkouts(events).withColumn("score_month", month_start("checked_in_at"))
@@ -78,9 +94,9 @@ class ScoreKeeper:
         metrics = monthly_metrics(checkouts, self.children, entries, self.books.read())
         return scoring.monthly_scores(metrics)
 
-    def _store_changes(self, rescored: DataFrame) -> list[str]:
+    def _store_changes(self, rescored: DataFrame, restated: list[str]) -> list[str]:
         """Rewrite the months in which a row differs. More events never remove a score row."""
-        stored = self.scores.read(partition_values(rescored, "score_month"))
+        stored = self.scores.read(restated)
         changed = lookup(rescored, stored, stored.columns, "left_anti", nulls_match=True)
         months = partition_values(changed, "score_month")
         updates = rescored.where(F.expr("string(score_month)").isin(months))
@@ -90,9 +106,10 @@ class ScoreKeeper:
 
 def _touched_sessions(entries: DataFrame, books: DataFrame, load_id: str | int) -> DataFrame:
     """The sessions that got book rows from a load, or that list one of some books."""
-    new = entries.where(F.col("load_id") == str(load_id))
-    listing = lookup(entries, books, ["book_key"], "left_semi")
-    return new.union(listing).select("session_id").distinct()
+    touched = entries.where(F.col("load_id") == str(load_id))
+    if not books.isEmpty():
+        touched = touched.union(lookup(entries, books, ["book_key"], "left_semi"))
+    return touched.select("session_id").distinct()
 
 
 def _touched_months(checkouts: DataFrame, sessions: DataFrame, load_id: str | int) -> DataFrame:
@@ -102,8 +119,11 @@ def _touched_months(checkouts: DataFrame, sessions: DataFrame, load_id: str | in
     return new.union(holding).select(*CHILD_MONTH).distinct()
 
 
-def _checkouts_in(checkouts: DataFrame, months: DataFrame) -> DataFrame:
-    return lookup(checkouts, months, CHILD_MONTH, "left_semi", nulls_match=True)
+def checkouts_in(checkouts: DataFrame, child_months: DataFrame) -> DataFrame:
+    """The checkouts of some children's months, read from the folders of those months alone."""
+    months = partition_values(child_months, "score_month")
+    nearby = checkouts.where(F.expr("string(score_month)").isin(months))
+    return lookup(nearby, child_months, CHILD_MONTH, "left_semi", nulls_match=True)
 
 
 def _entries_of(entries: DataFrame, checkouts: DataFrame) -> DataFrame:

@@ -24,21 +24,26 @@ STATE_ON_DISK = {
 def read_event_stream(
     spark: SparkSession, path: str, format: str = "parquet", max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """Raw events as a stream of the files that land in a folder, with the declared schema."""
+    """Raw events as a stream of the files that land in a folder, with the declared schema.
+
+    A line of JSON that cannot be read stops the stream. ``events.follow`` can quarantine it
+    instead.
+    """
     if format == "json":
-        lines = read_line_stream(spark, path, max_batch_bytes)
-        return json_files.accepted_events(json_files.parse_event_lines(lines))
-    return _reader(spark, max_batch_bytes).schema(schemas.EVENTS).format(format).load(path)
+        parsed = json_files.parse_event_lines(read_line_stream(spark, path, max_batch_bytes))
+        return json_files.accepted_events(json_files.fail_on_rejected(parsed))
+    return stream_reader(spark, max_batch_bytes).schema(schemas.EVENTS).format(format).load(path)
 
 
 def read_line_stream(
     spark: SparkSession, path: str, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """The unparsed lines of the JSON Lines files that land in ``dt=`` folders."""
-    return json_files.read_event_folder(_reader(spark, max_batch_bytes), path)
+    return json_files.read_event_folder(stream_reader(spark, max_batch_bytes), path)
 
 
-def _reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+def stream_reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+    """A reader of file streams, with a limit to the size of a batch if one is given."""
     limit = {"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {}
     return spark.readStream.options(**limit)
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from storyhour.operators.leaderboard import leaderboard_top
+from storyhour.operators.leaderboard import judge_places, top_places
 from storyhour.operators.staging import IS_CHECKOUT
 from storyhour.plans.score_refresh import ScoreKeeper
 from storyhour.sources import schemas
@@ -15,8 +16,8 @@ from storyhour.streaming.job import StreamJob
 class LiveLeaderboard(StreamJob):
     """Restate the scores that each batch bears on, then publish the first ``size`` ranks.
 
-    The leaders of all months are picked again, because a newly scored month can change whether
-    a child may win in the others.
+    Only the restated months are ranked again. The leaders of all months are judged again, because
+    a newly scored month can change whether a child may win in the others.
     """
 
     def __init__(
@@ -37,6 +38,11 @@ class LiveLeaderboard(StreamJob):
         return source.where(IS_CHECKOUT)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.keeper.take_in(batch, batch_id)
-        top = leaderboard_top(self.keeper.scores.read(), self.honorees, self.size)
-        self.leaderboard.publish(top, batch_id)
+        self.keeper.take_in(batch, batch_id, lambda months: self._publish(months, batch_id))
+
+    def _publish(self, months: list[str], batch_id: int) -> None:
+        standing = self.leaderboard.read().where(~F.expr("string(score_month)").isin(months))
+        fresh = top_places(self.keeper.scores.read(months), self.honorees, self.size)
+        places = fresh.unionByName(standing.drop("repeat_eligible"))
+        judged = judge_places(places, self.keeper.scores.read(), self.honorees)
+        self.leaderboard.publish(judged, batch_id)

@@ -1,44 +1,47 @@
-"""Catch a streaming job up on stored history, a span of days at a time."""
+"""Catch a streaming job up on a stored table of history, a span of days at a time."""
 
 from __future__ import annotations
 
-from functools import partial
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storyhour.session import run_together
 from storyhour.sources import paths
 from storyhour.sources.scratch import temporary_folder
 from storyhour.sources.tables import partition_values
-from storyhour.streaming.job import StreamJob
+from storyhour.streaming.job import StreamJob, stream_reader
 
 BYTES_PER_STATE_PARTITION = 256 * 2**20
+# Even a short history is cut up, so that a replay always exercises the saved progress.
+MIN_SPANS = 3
 
 
-def replay(job: StreamJob, history: DataFrame, batches: int = 3) -> None:
+def replay(
+    job: StreamJob, history: DataFrame, span_days: int = 61, max_batch_bytes: int = 64 * 2**30
+) -> None:
     """Stream stored rows through a new job in order of their day of arrival, ``dt``.
 
-    Each span of days lands as files and makes one batch. The job stops after every batch and
-    resumes from its saved progress, as it would under a daily schedule.
+    Up to ``span_days`` land as files, are taken in batches of up to ``max_batch_bytes`` and are
+    removed again, so neither a batch nor the copy grows with the history. The job stops after every
+    span and resumes from its saved progress, as it would under a schedule. History that already
+    lies in a landing folder needs no replay: start the job on that folder.
     """
     spark = job.spark
-    spans = _spans(partition_values(history, "dt"), batches)
-    with temporary_folder(spark, "replay") as folder:
-        writes = [
-            partial(history.where(F.col("dt").between(*span)).write.parquet, f"{folder}/due-{n}")
-            for n, span in enumerate(spans)
-        ]
-        run_together(spark, *writes)
-        by_size = paths.size(spark, folder) // BYTES_PER_STATE_PARTITION
-        partitions = max(by_size, spark.sparkContext.defaultParallelism)
-        for n in range(len(spans)):
-            paths.rename(spark, f"{folder}/due-{n}", f"{folder}/landed-{n}")
-            landed = spark.readStream.schema(history.schema).parquet(f"{folder}/landed-*")
-            job.start(landed, partitions=partitions).awaitTermination()
-
-
-def _spans(days: list[str], count: int) -> list[tuple[str, str]]:
-    """Cut ascending days into at most ``count`` spans of about equal length."""
+    spans = _spans(partition_values(history, "dt"), span_days)
+    with temporary_folder(spark, "replay") as landing:
+        for span in spans:
+            landed = paths.OwnFolder(spark, landing, "span")
+            history.where(F.col("dt").between(*span)).write.parquet(f"{landed.path}/rows")
+            by_size = paths.size(spark, landed.path) * len(spans) // BYTES_PER_STATE_PARTITION
+            partitions = max(by_size, spark.sparkContext.defaultParallelism)
+            reader = stream_reader(spark, max_batch_bytes).schema(history.schema)
+            job.start(reader.parquet(f"{landing}/*/rows"), partitions=partitions).awaitTermination()
+            landed.remove()
+
+
+def _spans(days: list[str], span_days: int) -> list[tuple[str, str]]:
+    """Cut ascending days into spans of about equal length, with at most ``span_days`` in each."""
+    count = max(math.ceil(len(days) / span_days), MIN_SPANS)
     cuts = sorted({len(days) * part // count for part in range(count + 1)})
     return [(days[start], days[end - 1]) for start, end in zip(cuts, cuts[1:])]

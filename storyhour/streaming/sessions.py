@@ -1,8 +1,7 @@
 """Streams that keep a row of state for each session, and the reports that follow from it.
 
 The state also remembers every day on which the session was seen. A batch therefore knows which
-days of a stored table it may change without searching that table, and a repeated batch arrives
-at the same days even if its first attempt had already written some of them.
+days of a stored table to compare itself with, and it writes only those on which a row differs.
 """
 
 from __future__ import annotations
@@ -13,16 +12,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyhour.operators import anomalies, reports, staging, star
+from storyhour.operators.relational import lookup
 from storyhour.plans.merges import session_table, upsert_sessions
-from storyhour.sources import schemas
+from storyhour.session import run_together
+from storyhour.sources import paths, schemas
 from storyhour.sources.tables import PublishedTable, Table, partition_values
 from storyhour.streaming.job import STATE_ON_DISK, StreamJob
 
 _DAYS_SEEN = "collect_set(partition_dt) AS days_seen"
 
 
-def _days_seen(updated: DataFrame) -> list[str]:
-    return partition_values(updated, F.explode("days_seen"))
+def _store_changes(table: Table, batch: DataFrame, journal: str) -> list[str]:
+    """Upsert a batch of sessions into a table by day, and return the days that it changes.
+
+    The days are noted in a ``journal`` first. A repeated batch finds less to change, or nothing,
+    but must still refresh whatever builds on the days that its first attempt wrote.
+    """
+    table.finish_edits()
+    day = table.partition_by
+    noted = Table(table.spark, journal, f"{day} string")
+    if not paths.exists(table.spark, f"{journal}/_NOTED"):
+        nearby = table.read(partition_values(batch, F.explode("days_seen")))
+        stored = lookup(nearby, batch, ["session_id"], "left_semi", nulls_match=True)
+        versions = batch.select(*stored.columns).union(stored).groupBy(*stored.columns).count()
+        noted.replace(versions.where("count = 1").select(day).distinct())
+        paths.touch(table.spark, f"{journal}/_NOTED")
+    days = partition_values(noted.read(), day)
+    upsert_sessions(table, batch.where(F.col(day).isin(days)), days)
+    return days
 
 
 class FactSessions(StreamJob):
@@ -41,8 +58,7 @@ class FactSessions(StreamJob):
         return star.version_columns(winners, "winner")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        days = _days_seen(batch)
-        upsert_sessions(self.sessions, batch, days)
+        days = _store_changes(self.sessions, batch, f"{self.folder}/changed_days/{batch_id}")
         self.days_changed(days, batch_id)
 
     def days_changed(self, days: list[str], batch_id: int) -> None:
@@ -74,12 +90,24 @@ class AnomalyFlags(FactSessions):
         self.branches = branches
         self.as_of = as_of
         self.summaries = Table(spark, f"{folder}/branch_days", schemas.BRANCH_DAYS, "partition_dt")
+        self.leaders = Table(spark, f"{folder}/top_children", schemas.CHILD_DAYS, "partition_dt")
         self.flags = PublishedTable(spark, f"{folder}/anomaly_flags", schemas.ANOMALY_FLAGS)
 
     def days_changed(self, days: list[str], batch_id: int) -> None:
-        self.summaries.replace_partitions(days, anomalies.branch_days(self.sessions.read(days)))
+        visits = anomalies.child_days(self.sessions.read(days))
+        leaders = (
+            anomalies.top_children(visits)
+            .where("flagged")
+            .withColumnsRenamed({"top_child_id": "child_id", "top_child_sessions": "visits"})
+        )
+        run_together(
+            self.spark,
+            lambda: self.summaries.replace_partitions(days, anomalies.branch_days(visits)),
+            lambda: self.leaders.replace_partitions(days, leaders),
+        )
         labelled = anomalies.label_days(self.summaries.read(), self.branches)
-        self.flags.publish(anomalies.anomaly_flags(labelled, self.as_of), batch_id)
+        flags = anomalies.anomaly_flags(labelled, self.leaders.read(), self.as_of)
+        self.flags.publish(flags, batch_id)
 
 
 class VisitPairing(StreamJob):
@@ -114,4 +142,4 @@ class VisitPairing(StreamJob):
         return visits.selectExpr("*", status, "array_min(days_seen) AS first_dt")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_sessions(self.visits, batch, _days_seen(batch))
+        _store_changes(self.visits, batch, f"{self.folder}/changed_days/{batch_id}")
