@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from storyhour.sources import json_files, schemas
+from storyhour.sources.tables import write_table
 
 # RFC 4180 quoting, with every space kept, so that a branch name comes back as it was typed.
 _CSV_DIALECT = {
@@ -20,10 +21,15 @@ _CSV_DIALECT = {
 
 
 class Location(NamedTuple):
-    """Where a source lies, and in which of Spark's file formats."""
+    """Where a source lies, and in which of Spark's file formats.
+
+    JSON that cannot be read stops a job, unless the source has a ``quarantine``: a table of its own
+    that receives the rejected text.
+    """
 
     path: str
     format: str = "parquet"
+    quarantine: str | None = None
 
 
 @dataclass(frozen=True)
@@ -68,8 +74,10 @@ class WaitingFiles(NamedTuple):
         cls, spark: SparkSession, events: str, children: str, honorees: str
     ) -> WaitingFiles:
         """Files that lie in three folder trees."""
+        uploads = spark.read.schema("value string, dt string").text(events, wholetext=True)
+        files = uploads.selectExpr("_metadata.file_path", "dt", "value AS body")
         return cls(
-            json_files.read_event_folder(spark.read, events),
+            json_files.event_lines(files),
             json_files.read_record_folder(spark, children),
             json_files.read_record_folder(spark, honorees),
         )
@@ -80,34 +88,44 @@ def read_event_file_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.EVENT_FILES).parquet(f"{data_dir}/event_files.parquet")
 
 
-def read_events(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
-    """Raw events, whose day of arrival ``dt`` is a column or a ``dt=`` folder.
-
-    JSON Lines files must lie in day folders. Their unreadable lines are passed over; the
-    intake jobs keep those in a quarantine.
-    """
+def read_events(
+    spark: SparkSession, path: str, format: str = "json", quarantine: str | None = None
+) -> DataFrame:
+    """Raw events, whose day of arrival ``dt`` is a column or, for JSON Lines, a ``dt=`` folder."""
     if format == "json":
-        lines = json_files.read_event_folder(spark.read, path)
-        return json_files.accepted_events(json_files.parse_event_lines(lines))
+        parsed = json_files.parse_event_lines(json_files.read_event_folder(spark.read, path))
+        return json_files.accepted_events(_quarantine_or_fail(parsed, quarantine))
     return spark.read.schema(schemas.EVENTS).format(format).load(path)
 
 
-def read_children(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
+def read_children(
+    spark: SparkSession, path: str, format: str = "json", quarantine: str | None = None
+) -> DataFrame:
     """The child registry, from one JSON file per child or from a table."""
     if format == "json":
-        files = json_files.read_record_folder(spark, path, with_empty=False)
-        return json_files.accepted_children(json_files.parse_child_files(files))
+        parsed = json_files.parse_child_files(json_files.read_record_folder(spark, path))
+        return json_files.accepted_children(_quarantine_or_fail(parsed, quarantine))
     return spark.read.schema(schemas.CHILDREN).format(format).load(path)
 
 
-def read_honorees(spark: SparkSession, path: str, format: str = "json") -> DataFrame:
+def read_honorees(
+    spark: SparkSession, path: str, format: str = "json", quarantine: str | None = None
+) -> DataFrame:
     """The award history, from one JSON file per honoree and month or from a table."""
     if format == "json":
-        files = json_files.read_record_folder(spark, path, with_empty=False)
-        return json_files.accepted_honorees(json_files.parse_honoree_files(files))
+        parsed = json_files.parse_honoree_files(json_files.read_record_folder(spark, path))
+        return json_files.accepted_honorees(_quarantine_or_fail(parsed, quarantine))
     return spark.read.schema(schemas.HONOREES).format(format).load(path)
 
 
+def _quarantine_or_fail(parsed: DataFrame, quarantine: str | None) -> DataFrame:
+    """Make sure that no rejected text goes unseen. The quarantine is replaced at once."""
+    if quarantine is None:
+        return json_files.fail_on_rejected(parsed)
+    write_table(json_files.rejected(parsed), quarantine)
+    return parsed
+
+
 def read_branches(spark: SparkSession, path: str, format: str = "csv") -> DataFrame:
     """The branch list, from CSV with a header or from a table.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from storyhour.functions.parsing import read_day
 from storyhour.functions.text import is_blank
@@ -23,13 +24,15 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+# Everything up to the next number that is not inside a string, and that number.
+_NEXT_NUMBER = r'''\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d.eE+-]++)'''
 
 
-def read_record_folder(spark: SparkSession, path: str, with_empty: bool = True) -> DataFrame:
+def read_record_folder(spark: SparkSession, path: str) -> DataFrame:
     """A folder tree of one-record files, as one row per file. ``written_at`` is in UTC.
 
-    Spark never opens a file of length zero. ``with_empty`` adds those from the listing, without
-    a time, so that they are rejected rather than overlooked.
+    Spark never opens a file of length zero. Those are added from the listing, without a time, so
+    that they are rejected rather than overlooked.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     files = scan.selectExpr(
@@ -38,9 +41,10 @@ def read_record_folder(spark: SparkSession, path: str, with_empty: bool = True)
         " + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS written_at",
         "string(content) AS body",
     )
-    if not with_empty:
+    if not (empty := paths.empty_files(scan)):
         return files
-    return paths.listed_files(scan).join(files, "file_path", "full").fillna({"body": ""})
+    unopened = [(name.replace(":///", ":/"), None, "") for name in empty]
+    return files.union(spark.createDataFrame(unopened, schemas.RECORD_FILES))
 
 
 def read_event_folder(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -53,10 +57,13 @@ def read_event_folder(reader: DataFrameReader | DataStreamReader, path: str) ->
 
 
 def event_lines(files: DataFrame) -> DataFrame:
-    """The non-blank lines of a table of event files. A long file is spread over many tasks."""
-    numbered = F.posexplode(F.split("body", r"\r?\n")).alias("place", "line")
-    lines = files.select("file_path", "dt", numbered)
-    return lines.where(~is_blank("line")).repartition("file_path", "place").drop("place")
+    """The non-blank lines of a table of event files, numbered from 1 among all lines of their file.
+
+    A long file is spread over many tasks.
+    """
+    numbered = F.posexplode(F.split("body", r"\r?\n")).alias("line_number", "line")
+    lines = files.select("file_path", "dt", numbered).where(~is_blank("line"))
+    return lines.withColumn("line_number", F.expr("line_number + 1")).hint("rebalance")
 
 
 def parse_objects(rows: DataFrame, text: str, schema: str) -> DataFrame:
@@ -66,37 +73,87 @@ def parse_objects(rows: DataFrame, text: str, schema: str) -> DataFrame:
     Text is rejected as ``unreadable`` if it is not one object, or if a nested record or list
     has another shape, since reading that as null would lose its content unnoticed.
     """
-    # Spark stops reading at the end of the first value. Inside a wrapper, anything after the
-    # object is an error, a second item, or keeps the parser from reaching the closing seal.
-    seal = F.xxhash64(text)
+    # Spark stops reading at the end of the first value. So the text is put in a list between two
+    # seals that it cannot foresee. Anything but one value breaks the list or displaces a seal.
+    seal = F.concat(F.lit('{"_seal":'), F.xxhash64(text).cast("string"), F.lit("}"))
     wrapper = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")),
-        f"items array<struct<{schema}>>, seal bigint, unreadable string",
+        F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}")),
+        f"items array<struct<{schema}, _seal string>>, unreadable string",
         _STRICT_JSON,
     )
-    is_one_object = f"""
-        wrapper.unreadable IS NULL AND wrapper.seal = xxhash64({text})
-        AND size(wrapper.items) = 1 AND get(wrapper.items, 0) IS NOT NULL"""
-    return with_columns_once(rows, wrapper=wrapper).selectExpr(
+    is_one_object = F.expr(f"""
+        wrapper.unreadable IS NULL AND size(wrapper.items) = 3 AND get(wrapper.items, 1) IS NOT NULL
+        AND get(wrapper.items, 0)._seal = string(xxhash64({text}))
+        AND get(wrapper.items, 2)._seal = get(wrapper.items, 0)._seal""")
+    return with_columns_once(rows, wrapper=wrapper).select(
         *rows.columns,
-        "get(wrapper.items, 0) AS record",
-        f"if({is_one_object}, NULL, 'unreadable') AS reason",
+        F.get("wrapper.items", 1).dropFields("_seal").alias("record"),
+        F.when(is_one_object, None).otherwise("unreadable").alias("reason"),
     )
 
 
+def _parse_flat_files(files: DataFrame, schema: str) -> DataFrame:
+    """Parse files of text fields, keeping a number as it was written: 1.50 and not 1.5.
+
+    Spark prints numbers anew, so they are taken from a second reading in which they are quoted.
+    """
+    quoted = F.from_json(F.regexp_replace("body", _NEXT_NUMBER, '$1"$2"'), schema)
+    fields = [
+        f"if(left(record.{name}, 1) IN ('[', '{{'), record.{name}, quoted.{name}) AS {name}"
+        for name in StructType.fromDDL(schema).names
+    ]
+    parsed = with_columns_once(parse_objects(files, "body", schema), quoted=quoted)
+    return parsed.withColumn("record", F.struct(*map(F.expr, fields))).drop("quoted")
+
+
 def parse_event_lines(lines: DataFrame) -> DataFrame:
     """Parse each line of the event files."""
     return parse_objects(lines, "line", schemas.EVENT_BODY)
 
 
+def parse_misshapen_lines(lines: DataFrame) -> DataFrame:
+    """Parse event lines with two repairs, for devices that encode a part of an event twice.
+
+    A payload that is text holding one JSON object is read as that object, and books that are not a
+    list are read as null. A list with misshapen entries is still rejected.
+    """
+    # Read as text, an object and a string that holds one come out alike.
+    outer = parse_objects(lines, "line", f"{schemas.EVENT_HEAD}, payload string")
+    rows = outer.withColumnsRenamed({"record": "head", "reason": "head_problem"})
+    rows = rows.withColumn("payload_text", F.col("head.payload"))
+    readings = {
+        "fields": schemas.PAYLOAD_FIELDS,
+        "any_list": "books array<string>",
+        "book_list": f"books {schemas.BOOK_LIST}",
+    }
+    for name, schema in readings.items():
+        read = F.expr(f"if(reason IS NULL, record, NULL) AS {name}")
+        rows = parse_objects(rows, "payload_text", schema).select(*rows.columns, read)
+    payload = F.col("fields").withField("books", F.col("book_list.books")).alias("payload")
+    is_sound = """
+        payload_text IS NULL
+        OR fields IS NOT NULL AND (any_list IS NULL OR book_list IS NOT NULL)"""
+    return rows.select(
+        *lines.columns,
+        F.struct("head.event_type", "head.envelope", payload).alias("record"),
+        F.expr(f"if({is_sound}, head_problem, 'unreadable') AS reason"),
+    )
+
+
 def parse_child_files(files: DataFrame) -> DataFrame:
     """Parse each registration file."""
-    return parse_objects(files, "body", schemas.CHILDREN)
+    return _parse_flat_files(files, schemas.CHILDREN)
 
 
 def parse_honoree_files(files: DataFrame) -> DataFrame:
     """Parse each approval file."""
-    return parse_objects(files, "body", schemas.HONOREES)
+    return _parse_flat_files(files, schemas.HONOREES)
+
+
+def fail_on_rejected(parsed: DataFrame) -> DataFrame:
+    """The same rows, except that reading a rejected one stops the job and names its file."""
+    problem = "concat('unreadable JSON in ', file_path, '; give a quarantine to set it aside')"
+    return parsed.where(f"if(reason IS NULL, true, raise_error({problem}))")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -36,16 +36,24 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The listing that Spark holds for a file scan, spelled as ``_metadata.file_path`` is.
+def empty_files(scan: DataFrame) -> list[str]:
+    """The files of length zero in the listing that Spark holds for a file scan.
 
-    The names stay in the JVM; fetching them into Python would cost a call for each file.
+    They are picked out inside the JVM, since asking from Python would cost calls for every file.
     """
-    spark = scan.sparkSession
-    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    listing = DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
-    return listing.selectExpr("replace(value, ':///', ':/') AS file_path")
+    jvm = scan.sparkSession._jvm
+    commons = jvm.org.apache.commons.collections4
+    listing = scan._jdf.queryExecution().analyzed().relation().location().allFiles()
+    is_zero = commons.PredicateUtils.transformedPredicate(
+        commons.TransformerUtils.stringValueTransformer(),
+        commons.PredicateUtils.equalPredicate("0"),
+    )
+    is_empty = commons.PredicateUtils.transformedPredicate(
+        commons.TransformerUtils.invokerTransformer("getLen"), is_zero
+    )
+    files = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(listing)
+    empty = commons.CollectionUtils.select(files, is_empty)
+    return [file.getPath().toUri().toString() for file in empty]
 
 
 def touch(spark: SparkSession, path: str) -> None:

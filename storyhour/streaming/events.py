@@ -10,8 +10,50 @@ from storyhour.operators.reports import raw_event_counts
 from storyhour.operators.staging import IS_CHECKOUT
 from storyhour.session import run_together
 from storyhour.sources import json_files, schemas
+from storyhour.sources.inputs import Location
 from storyhour.sources.tables import LoadLog, PublishedTable
-from storyhour.streaming.job import STATE_ON_DISK, StreamJob
+from storyhour.streaming.job import STATE_ON_DISK, StreamJob, read_event_stream, read_line_stream
+
+DEDUP_LANES = 256
+
+
+def follow(
+    job: StreamJob, landing: Location, every: str | None = None, max_batch_bytes: int | None = None
+) -> None:
+    """Run a job on the event files of a landing folder, ``every`` interval or until caught up.
+
+    If a folder of JSON has a quarantine, a second stream keeps the rejected lines there. Should
+    either stream fail, the other is stopped.
+    """
+    spark = job.spark
+    if isinstance(job, EventIngest):
+        sources = {job: read_line_stream(spark, landing.path, max_batch_bytes)}
+    elif landing.format == "json" and landing.quarantine:
+        lines = read_line_stream(spark, landing.path, max_batch_bytes)
+        parsed = json_files.parse_event_lines(lines)
+        keeper = RejectedLines(spark, landing.quarantine)
+        sources = {keeper: json_files.rejected(parsed), job: json_files.accepted_events(parsed)}
+    else:
+        sources = {job: read_event_stream(spark, landing.path, landing.format, max_batch_bytes)}
+    running = []
+    try:
+        running.extend(stream.start(source, every) for stream, source in sources.items())
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
+class RejectedLines(StreamJob):
+    """Keep a stream of rejected event lines, with their text."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.lines = LoadLog(spark, f"{folder}/lines", json_files.REJECTED_LINES, "dt")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.lines.append(batch, batch_id)
 
 
 class EventIngest(StreamJob):
@@ -65,8 +107,11 @@ class EventDedup(StreamJob):
     def transform(self, source: DataFrame) -> DataFrame:
         identity = ["event_id", "event_type", "session_id"]
         keyed = source.selectExpr("*", "envelope.event_id", "payload.session_id")
-        identified = keyed.where("event_id IS NOT NULL")
-        once = _thin_copies(identified, identity).dropDuplicates(identity)
+        # Deduplication in a stream has no map-side step. A first pass within lanes keeps a storm
+        # of redeliveries of one event from all going to the task that holds its state.
+        lane = F.spark_partition_id() % DEDUP_LANES
+        identified = keyed.where("event_id IS NOT NULL").withColumn("lane", lane)
+        once = identified.dropDuplicates([*identity, "lane"]).dropDuplicates(identity)
         return once.select(*source.columns).union(source.where("envelope.event_id IS NULL"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -77,20 +122,6 @@ class EventDedup(StreamJob):
         )
 
 
-def _thin_copies(rows: DataFrame, identity: list[str]) -> DataFrame:
-    """Drop the copies that lie close together, before any shuffle.
-
-    Deduplication in a stream has no map-side step, so a storm of redeliveries of one event would
-    otherwise all go to the task that holds its state.
-    """
-
-    def first_copies(batches):
-        for batch in batches:
-            yield batch.filter(~batch.select(identity).to_pandas().duplicated().to_numpy())
-
-    return rows.mapInArrow(first_copies, rows.schema)
-
-
 class BronzeHealth(StreamJob):
     """Publish the running counts of raw events and missing fields. The state is a row per day."""
 

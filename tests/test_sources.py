@@ -7,6 +7,7 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from storyhour.sources import inputs, json_files
 from tests.support import assert_same_rows, book, checkout, frame, raw, values
@@ -38,7 +39,7 @@ def test_fields_are_read_as_text_by_their_exact_names(spark):
     ]
 
 
-def test_every_file_of_a_folder_is_accepted_or_rejected(spark, tmp_path):
+def test_every_file_of_a_folder_is_accepted_or_rejected(spark, tmp_path, tmp_path_factory):
     (tmp_path / "june").mkdir()
     good = tmp_path / "june" / "a child.json"
     good.write_text('{\n"child_id": "c", "parish": "Côte", "score_month": "2024-05-01"\n}', "utf-8")
@@ -48,8 +49,53 @@ def test_every_file_of_a_folder_is_accepted_or_rejected(spark, tmp_path):
     parsed = json_files.parse_child_files(json_files.read_record_folder(spark, str(tmp_path)))
     assert values(json_files.accepted(parsed), "written_at") == [datetime(1970, 1, 2)]
     assert values(json_files.rejected(parsed), "body") == ["", '{"child_id"']
-    assert values(inputs.read_children(spark, str(tmp_path))) == [("c", "Côte", None)]
-    assert values(inputs.read_honorees(spark, str(tmp_path))) == [("c", "2024-05-01")]
+    readers = {inputs.read_children: ("Côte", None), inputs.read_honorees: ("2024-05-01",)}
+    for read, row in readers.items():
+        quarantine = str(tmp_path_factory.mktemp("quarantine"))
+        assert values(read(spark, str(tmp_path), quarantine=quarantine)) == [("c", *row)]
+        assert values(spark.read.parquet(quarantine), "file_path", "body") == [
+            (f"file:{tmp_path}/cut.json", '{"child_id"'),
+            (f"file:{tmp_path}/empty.json", ""),
+        ]
+        with pytest.raises(PySparkException, match="give a quarantine"):
+            read(spark, str(tmp_path)).count()
+
+
+def test_rejected_event_lines_are_quarantined_or_stop_the_job(spark, tmp_path):
+    (tmp_path / "events/dt=2024-03-01").mkdir(parents=True)
+    bad = ["cut short", '{"payload": {"books": "none"}}']
+    (tmp_path / "events/dt=2024-03-01/a.json").write_text(
+        "\n".join([json.dumps(checkout("s")), *bad])
+    )
+    with pytest.raises(PySparkException, match="a.json"):
+        inputs.read_events(spark, f"{tmp_path}/events").where("event_type = 'checkout'").count()
+    assert inputs.read_events(spark, f"{tmp_path}/events", "json", f"{tmp_path}/bad").count() == 1
+    assert values(spark.read.parquet(f"{tmp_path}/bad"), "line") == bad
+
+
+def test_text_cannot_break_out_of_the_wrapper_that_it_is_parsed_in(spark):
+    bodies = [
+        '{"child_id":"c1"}],"x":[1',
+        '{"child_id":"a"}],"items":[{"child_id":"b"}',
+        '{}],"items":[{},{"child_id":"b"}',
+        '{"child_id":"a"},{"_seal":1}],"x":[1',
+    ]
+    files = frame(spark, "child_files", [("a.json", WRITTEN, body) for body in bodies])
+    for parsed in (
+        json_files.parse_child_files(files),
+        json_files.parse_honoree_files(files),
+        json_files.parse_event_lines(files.withColumnRenamed("body", "line")),
+    ):
+        assert values(parsed, "reason") == ["unreadable"] * len(bodies)
+
+
+def test_numbers_keep_the_text_that_they_were_written_in(spark):
+    numbers = ["-0", "0.12345678901234567890123", "1.50", "1E+3", "1e3", "1e999"]
+    bodies = [f'{{"parish": "a \\"1.0\\" b\\\\", "x": [true], "child_id": {n}}}' for n in numbers]
+    parsed = parsed_children(spark, [*bodies, "{1: 2}", '{"child_id": 01}'])
+    assert values(json_files.accepted_children(parsed)) == [
+        (n, 'a "1.0" b\\', None) for n in numbers
+    ]
 
 
 def test_event_lines_read_the_same_from_a_folder_and_from_a_table(spark, tmp_path):

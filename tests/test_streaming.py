@@ -17,13 +17,15 @@ from storyhour.streaming.books import BookTables
 from storyhour.streaming.events import BronzeHealth, EventDedup
 from storyhour.streaming.job import read_event_stream
 from storyhour.streaming.leaderboard import LiveLeaderboard
-from storyhour.streaming.sessions import AnomalyFlags, BranchDaily, VisitPairing
+from storyhour.streaming.replay import replay
+from storyhour.streaming.sessions import AnomalyFlags, BranchDaily, FactSessions, VisitPairing
 from tests.support import (
     arrow_table,
     assert_same_rows,
     book,
     checkin,
     checkout,
+    data_files,
     frame,
     interrupt,
     raw,
@@ -93,6 +95,30 @@ def test_a_storm_of_copies_is_thinned_before_it_reaches_the_state(spark, store,
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
 
 
+def test_ids_that_differ_only_after_a_nul_are_different_events(spark, store, deliver):
+    job, ids = EventDedup(spark, store), ["a", "a\0b", "a\0c"]
+    deliver(job, *(checkout("s", event_id=event_id) for event_id in ids))
+    assert values(job.events.read(), "envelope.event_id") == ids
+
+
+def test_a_batch_writes_only_the_days_whose_sessions_change(spark, store, deliver):
+    job = FactSessions(spark, store)
+    deliver(job, checkout("a"), checkout("stays"), checkout("b", SECOND), checkout("a", dt=SECOND))
+    before = data_files(job.sessions.path)
+    deliver(job, checkout("a", dt=LATE), checkout("b", SECOND, dt=LATE))
+    assert data_files(job.sessions.path) == before
+    deliver(job, checkout("a", end="11:00", dt=LATE))
+    after = data_files(job.sessions.path)
+    assert {day for day in after if after[day] != before.get(day)} == {FIRST, LATE}
+
+
+def test_a_longer_history_makes_more_batches_and_not_larger_ones(spark, store):
+    days = [f"2024-03-{day:02}" for day in range(1, 9)]
+    job = BookTables(spark, store)
+    replay(job, raw(spark, [checkout(day, day, books=[book("Owl")]) for day in days]), span_days=2)
+    assert values(job.bridge.read().groupBy("load_id").count(), "count") == [2] * 4
+
+
 def test_a_late_row_counts_towards_its_own_day(spark, store, deliver):
     job = BronzeHealth(spark, store)
     deliver(job, checkout("a"), checkout("b", LATE))
