@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
@@ -17,11 +18,10 @@ from storyhour.operators.quality import source_freshness
 from storyhour.plans import daily_build, validation
 from storyhour.plans.intake import Intake, files_to_leaderboard
 from storyhour.plans.relations import Relations
-from storyhour.plans.warehouse import Warehouse
+from storyhour.plans.warehouse import Databases, Warehouse
 from storyhour.session import create_session
 from storyhour.sources.inputs import Location, SourceLocations, WaitingFiles
 from storyhour.streaming import books, events, leaderboard, sessions
-from storyhour.streaming.job import read_event_stream, read_line_stream
 
 # Each streaming job, with the attributes of ``Relations`` that it takes as fixed inputs.
 STREAMS = {
@@ -41,6 +41,8 @@ SHOWN_ROWS = 40
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, and return 1 if a check or gate that it ran did not pass."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("storyhour").setLevel(logging.INFO)
     passed = options.run(spark or create_session(f"storyhour-{options.command}"), options)
     return 0 if passed else 1
 
@@ -61,7 +63,8 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _build(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Build and publish the silver and gold tables."""
     locations = (_sources(options), options.silver, options.gold)
-    _show(daily_build.run_daily_build(spark, *locations, options.as_of, options.run_id))
+    settings = (options.as_of, options.run_id, _warehouse(spark, options).databases)
+    _show(daily_build.run_daily_build(spark, *locations, *settings))
     return True
 
 
@@ -108,12 +111,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> bool:
     kind, fixed = STREAMS[options.job]
     relations = _relations(spark, options)
     landing = relations.sources.events
-    if kind is events.EventIngest:
-        source = read_line_stream(spark, landing.path, options.max_batch_bytes)
-    else:
-        source = read_event_stream(spark, *landing, options.max_batch_bytes)
+    if landing.quarantine:
+        landing = landing._replace(quarantine=f"{options.quarantine}/{options.job}-stream")
     job = kind(spark, options.store, *[getattr(relations, name) for name in fixed])
-    job.start(source, options.every).awaitTermination()
+    events.follow(job, landing, options.every, options.max_batch_bytes)
     return True
 
 
@@ -125,7 +126,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _sources(options: argparse.Namespace) -> SourceLocations:
     given = {source.name: getattr(options, source.name) for source in fields(SourceLocations)}
-    elsewhere = {name: Location(*place) for name, place in given.items() if place}
+    elsewhere = {
+        name: Location(*place, options.quarantine and f"{options.quarantine}/rejected_{name}")
+        for name, place in given.items()
+        if place
+    }
     return replace(SourceLocations.in_folder(options.data), **elsewhere)
 
 
@@ -134,7 +139,8 @@ def _relations(spark: SparkSession, options: argparse.Namespace) -> Relations:
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.silver, options.gold)
+    databases = options.databases and Databases(*options.databases)
+    return Warehouse(spark, options.silver, options.gold, databases)
 
 
 def _show(rows: DataFrame) -> None:
@@ -166,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
             metavar=("PATH", "FORMAT"),
             help=f"read the {source.name} from here instead",
         )
+    sources.add_argument("--quarantine", help="a folder for unreadable JSON (default: stop at it)")
     sources.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
@@ -175,6 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     layers = argparse.ArgumentParser(add_help=False, parents=[sources])
     layers.add_argument("--silver", required=True, help="the location of the star schema")
     layers.add_argument("--gold", required=True, help="the location of scores and rankings")
+    layers.add_argument(
+        "--databases",
+        nargs=2,
+        metavar=("SILVER", "GOLD"),
+        help="list the published tables in these databases of Spark's catalog",
+    )
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import logging
 from datetime import datetime
 from uuid import uuid4
 
@@ -10,8 +12,9 @@ from pyspark.sql import functions as F
 
 from storyhour.operators.relational import union_all
 from storyhour.plans.relations import Relations
-from storyhour.plans.warehouse import LAYOUTS, STAR_TABLES, Warehouse, publish_layers
+from storyhour.plans.warehouse import LAYOUTS, STAR_TABLES, Databases, Warehouse, publish_layers
 from storyhour.sources.inputs import SourceLocations
+from storyhour.sources.scratch import short_lived_scratch
 from storyhour.sources.tables import publish_views
 
 REPORTS = ("branch_daily", "bronze_health_daily", "silver_health_daily", "anomaly_report")
@@ -23,7 +26,7 @@ class DailyBuild:
 
     Each table goes live whole and carries the id of the run that made it. A build with the same
     ``run_id`` keeps the tables that carry it and makes the rest, so reuse an id only for the same
-    inputs. Without an id, everything is rebuilt.
+    inputs. Without an id, everything is rebuilt under a new one, which is logged.
     """
 
     def __init__(
@@ -32,12 +35,17 @@ class DailyBuild:
         self.relations = relations
         self.warehouse = warehouse
         self.run_id = run_id or uuid4().hex
+        logging.getLogger(__name__).info("Building as run %s; give this id to resume", self.run_id)
 
     def run(self) -> Relations:
         """Build both layers, make every table and view queryable by name, and return them."""
         self.build_silver()
         self.build_gold()
         publish_names(self.relations)
+        if databases := self.warehouse.databases:
+            for name in VIEWS:
+                shared_name = databases.name_of(name).partition(".")[2]
+                self.relations[name].createOrReplaceGlobalTempView(shared_name)
         return self.relations
 
     def build_silver(self) -> None:
@@ -51,8 +59,13 @@ class DailyBuild:
 
     def publish(self, *names: str) -> None:
         """Publish tables that don't depend on each other. Later steps read what was stored."""
-        tables = {name: self.relations[name] for name in names}
-        self.relations = self.relations.using(**publish_layers(tables, self.warehouse, self.run_id))
+        finished = [name for name in names if self.warehouse.table(name).label() == self.run_id]
+        stored = {name: self.warehouse.retire_earlier(name) for name in finished}
+        with short_lived_scratch(self.warehouse.spark):
+            composing = self.relations.using()
+            tables = {name: composing[name] for name in names if name not in finished}
+            stored |= publish_layers(tables, self.warehouse, self.run_id)
+        self.relations = self.relations.using(**stored)
 
 
 def run_daily_build(
@@ -62,9 +75,11 @@ def run_daily_build(
     gold: str,
     as_of: datetime,
     run_id: str | None = None,
+    databases: Databases | None = None,
 ) -> DataFrame:
     """Build and publish everything, and return the ``inventory`` of what is then queryable."""
-    DailyBuild(Relations(spark, sources, as_of), Warehouse(spark, silver, gold), run_id).run()
+    warehouse = Warehouse(spark, silver, gold, databases)
+    DailyBuild(Relations(spark, sources, as_of), warehouse, run_id).run()
     return inventory(spark)
 
 
@@ -95,3 +110,34 @@ def inventory(spark: SparkSession) -> DataFrame:
         )
         for name, layer, kind, by in tables + views
     )
+
+
+def catalog_inventory(spark: SparkSession, databases: Databases) -> DataFrame:
+    """What a session that knows only the names finds under each of them.
+
+    ``stored_rows`` counts all Parquet files under a table's registered location, as another tool
+    would read them.
+    """
+
+    def described(relation: str) -> DataFrame:
+        name = databases.name_of(relation)
+        rows = spark.table(name)
+        layer, kind, partitioned_by, stored_rows = "silver", "view", None, F.lit(None)
+        if relation in LAYOUTS:
+            layer, kind = LAYOUTS[relation].layer, "table"
+            entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+            [partitioned_by] = entry.get("partition_columns", [None])
+            reader = spark.read.schema(rows.schema).option("recursiveFileLookup", "true")
+            files = reader.parquet(entry["location"])
+            stored_rows = files.agg(F.count("*")).scalar()
+        return rows.agg(F.expr("count(*) AS row_count")).select(
+            F.lit(relation).alias("relation"),
+            F.lit(layer).alias("layer"),
+            F.lit(kind).alias("kind"),
+            F.lit(rows.columns).alias("column_names"),
+            "row_count",
+            F.lit(partitioned_by).cast("string").alias("partitioned_by"),
+            stored_rows.cast("bigint").alias("stored_rows"),
+        )
+
+    return union_all(map(described, (*LAYOUTS, *VIEWS)))

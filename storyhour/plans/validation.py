@@ -106,8 +106,9 @@ def run_gated_build(
 ) -> DataFrame:
     """Build and check stage by stage, and skip whatever depends on a relation that did not pass.
 
-    A check fails when its failures exceed ``allowed_pct`` percent of the relation's rows. Nothing
-    is written for a skipped table, so its last version stays live. Returns each relation's status.
+    A check fails when its failures exceed ``allowed_pct`` percent of the relation's rows. A table
+    goes live only if it passes: a failed one stays in its standby copy, to be looked into, and
+    nothing is written for a skipped one. Returns each relation's status.
     """
     outcomes: dict[str, _Outcome] = {}
     for stage in STAGES:
@@ -134,7 +135,7 @@ def _build_and_check(
     name: str, rows: DataFrame, warehouse: Warehouse, allowed_pct: float
 ) -> tuple[DataFrame, _Outcome]:
     if name in LAYOUTS:
-        rows = warehouse.publish(name, rows)
+        rows = warehouse.table(name).stage(rows).read()
     # A check that every row fails counts the rows in the same scan.
     every_row = quality.RowCheck("rows", "*", F.lit(True))
     counts = quality.count_failures(rows, [every_row, *expectations(name)]).collect()
@@ -145,4 +146,7 @@ def _build_and_check(
         for (check, column), count in failures.items()
     ]
     status = "failed" if any(failed for *_, failed in checks) else "passed"
+    if name in LAYOUTS and status == "passed":
+        warehouse.table(name).go_live()
+        rows = warehouse.retire_earlier(name)
     return rows, _Outcome(name, status, row_count, checks)

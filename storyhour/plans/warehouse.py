@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storyhour.session import run_together
 from storyhour.sources import schemas
+from storyhour.sources.catalog import register_table
 from storyhour.sources.tables import PublishedTable
 
 
@@ -33,13 +34,27 @@ LAYOUTS = {
 STAR_TABLES = ("fact_sessions", "dim_books", "fact_session_books")
 
 
+class Databases(NamedTuple):
+    """The catalog databases in which other sessions find the two layers."""
+
+    silver: str
+    gold: str
+
+    def name_of(self, relation: str) -> str:
+        """The full name of a table, or of a view that all sessions of the application share."""
+        if relation in LAYOUTS:
+            return f"{getattr(self, LAYOUTS[relation].layer)}.{relation}"
+        return f"global_temp.{self.silver}_{relation}"
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """The two locations that hold the published tables."""
+    """The two locations that hold the published tables, and any databases that list them."""
 
     spark: SparkSession
     silver: str
     gold: str
+    databases: Databases | None = None
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Warehouse:
@@ -57,10 +72,16 @@ class Warehouse:
         return self.table(name).read()
 
     def publish(self, name: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
-        """Replace a table, unless the run ``run_id`` already has, and return the stored rows."""
+        """Replace a table with a version labelled ``run_id``, and return the stored rows."""
+        self.table(name).publish(rows, run_id)
+        return self.retire_earlier(name)
+
+    def retire_earlier(self, name: str) -> DataFrame:
+        """Point the catalog at a table's live version, clear the one before, and read it."""
         table = self.table(name)
-        if run_id is None or table.label() != run_id:
-            table.publish(rows, run_id)
+        if self.databases:
+            register_table(table, *self.databases.name_of(name).split("."))
+        table.clear_standby()
         return table.read()
 
 

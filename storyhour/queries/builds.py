@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from functools import partial
 
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storyhour.operators.relational import tagged, union_all
 from storyhour.plans import intake
-from storyhour.plans.daily_build import DailyBuild, run_daily_build
+from storyhour.plans.daily_build import DailyBuild, catalog_inventory, run_daily_build
 from storyhour.plans.validation import run_gated_build
+from storyhour.plans.warehouse import Databases
 from storyhour.queries.season import (
     AS_OF,
     LAST_MONTH,
@@ -47,6 +49,26 @@ def daily_build_restart(
     return DailyBuild(today, warehouse, run_id="today").run().monthly_rankings
 
 
+def catalog_publish(
+    spark: SparkSession,
+    data_dir: str,
+    silver_database: str = "storyhour_silver",
+    gold_database: str = "storyhour_gold",
+    earlier_run: date = LAST_MONTH,
+) -> DataFrame:
+    """Publish two builds under the same catalog names, and list what a new session finds."""
+    databases = Databases(silver_database, gold_database)
+    warehouse = replace(scratch_warehouse(spark), databases=databases)
+    today = relations_in(spark, data_dir)
+    earlier = today.using(events=arrived_before(today.events, earlier_run))
+    findings = scratch_folder(spark, "catalog")
+    for build, relations in enumerate((earlier, today), start=1):
+        DailyBuild(relations, warehouse).run()
+        seen = tagged(catalog_inventory(spark.newSession(), databases), build=build)
+        seen.write.mode("append").parquet(findings)
+    return spark.read.parquet(findings)
+
+
 def gated_build(
     spark: SparkSession, data_dir: str, allowed_pcts: Sequence[int] = (0, 20)
 ) -> DataFrame:

@@ -123,6 +123,12 @@ class Table:
             folder = marker.rpartition("/")[0]
             self._apply_edit(folder, Table(self.spark, f"{folder}/rows", self.schema).read())
 
+    def clear_staged(self) -> None:
+        """Finish interrupted edits, and empty the copies of rows that they left behind."""
+        self.finish_edits()
+        for folder in paths.matching(self.spark, f"{self.path}/_staged/*/rows"):
+            write_table(self.read([]), folder)
+
     def _apply_edit(self, folder: str, staged: DataFrame) -> None:
         self._write_partitions(staged)
         paths.rename(self.spark, f"{folder}/_READY", f"{folder}/_APPLIED")
@@ -187,8 +193,8 @@ class PublishedTable:
     """A table kept in a blue and a green copy, so that it is always wholly old or wholly new.
 
     A new version is written over the copy that is not in use and goes live when its marker
-    file appears. It may therefore be computed from the live version, and queries that are
-    still running on that version can finish.
+    file appears. It may therefore be computed from the live version, and checked before anybody
+    sees it. The version that it replaces stays in the standby copy until that is cleared.
     """
 
     spark: SparkSession
@@ -215,11 +221,29 @@ class PublishedTable:
 
     def publish(self, rows: DataFrame, label: str | int | None = None) -> None:
         """Make ``rows`` the live version."""
+        self.stage(rows)
+        self.go_live(label)
+
+    def stage(self, rows: DataFrame) -> Table:
+        """Store ``rows`` in the standby copy, where readers don't look, and return that copy."""
+        standby = Table(self.spark, self._standby(), self.schema, self.partition_by)
+        standby.replace(rows)
+        return standby
+
+    def go_live(self, label: str | int | None = None) -> None:
+        """Make the rows that were just staged the live version."""
         label = _checked(uuid4().hex if label is None else str(label), _LABEL)
-        live = next(iter(self._versions()), _Version(0, "", "green"))
-        folder = f"{self.path}/{'blue' if live.copy == 'green' else 'green'}"
-        Table(self.spark, folder, self.schema, self.partition_by).replace(rows)
-        paths.touch(self.spark, f"{folder}/_PUBLISHED.{live.number + 1}.{label}")
+        number = max((version.number for version in self._versions()), default=0) + 1
+        paths.touch(self.spark, f"{self._standby()}/_PUBLISHED.{number}.{label}")
+
+    def clear_standby(self) -> None:
+        """Replace the standby copy with an empty table, so that no earlier row survives."""
+        if paths.exists(self.spark, standby := self._standby()):
+            write_table(_no_rows(self.spark, self.schema), standby)
+
+    def _standby(self) -> str:
+        live = next((version.copy for version in self._versions()), "green")
+        return f"{self.path}/{'blue' if live == 'green' else 'green'}"
 
     def _versions(self) -> list[_Version]:
         """The complete versions, newest first."""

@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from storyhour.cli import main
 from storyhour.plans.warehouse import Warehouse
-from storyhour.streaming.events import EventIngest
+from storyhour.streaming.events import EventIngest, RejectedLines
 from storyhour.streaming.sessions import BranchDaily
 from tests.support import book, checkout, values
 
@@ -27,6 +28,7 @@ def sources(tmp_path) -> list[str]:
     (tmp_path / "branches").write_text("branch_id,branch_name,parish,county\nb1,Hill,North,East\n")
     formats = {"events": "json", "children": "json", "honorees": "json", "branches": "csv"}
     options = [(f"--{name}", f"{tmp_path}/{name}", kind) for name, kind in formats.items()]
+    options.append(("--quarantine", f"{tmp_path}/quarantine"))
     return [word for option in options for word in option]
 
 
@@ -35,8 +37,10 @@ def layers(tmp_path, sources) -> list[str]:
     return [*sources, "--silver", f"{tmp_path}/silver", "--gold", f"{tmp_path}/gold"]
 
 
-def test_build_then_ask_and_check(spark, tmp_path, layers):
+def test_build_then_ask_and_check(spark, tmp_path, layers, caplog):
     assert main(["build", *layers], spark) == 0
+    assert Warehouse.in_folder(spark, str(tmp_path)).table("dim_books").label() in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/quarantine/rejected_events").count() == 1
     question = "SELECT parish, total_score FROM monthly_rankings"
     assert main(["sql", question, *layers, "--output", f"{tmp_path}/answer"], spark) == 0
     assert values(spark.read.parquet(f"{tmp_path}/answer")) == [("South", 14.0)]
@@ -75,6 +79,10 @@ def test_streams_read_a_landing_folder_of_json_lines(spark, tmp_path, sources):
     assert values(totals) == [("2024-03-01", 1, 1, 1, 1)]
     report = BranchDaily(spark, f"{tmp_path}/branch-daily", branches=None).report.read()
     assert values(report, "branch_name", "total_sessions") == [("Hill", 1)]
+    rejected = RejectedLines(spark, f"{tmp_path}/quarantine/branch-daily-stream").lines.read()
+    assert values(rejected, "line") == ['"not an event"']
+    with pytest.raises(StreamingQueryException, match="give a quarantine"):
+        main(["stream", "bronze-health", *sources[:-2], "--store", f"{tmp_path}/strict"], spark)
 
 
 def test_a_query_is_run_by_its_name(spark, awkward_dir, capsys):

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from storyhour.plans.daily_build import VIEWS, DailyBuild
-from storyhour.plans.warehouse import LAYOUTS, Warehouse
+from storyhour.plans.warehouse import LAYOUTS, Databases, Warehouse
+from storyhour.queries import builds
 from storyhour.queries.season import relations_in
 from storyhour.sources import paths
 from tests.support import (
@@ -54,3 +55,31 @@ def test_a_run_killed_inside_the_gold_layer_resumes_where_it_was(spark, tmp_path
     assert children() == [["b"]] * 4
     assert values(spark.table("dim_books"), "book_title") == ["B"]
     assert warehouse.read("fact_sessions").inputFiles() == finished
+    for name in with_children:
+        every_file = spark.read.schema("child_id string").option("recursiveFileLookup", "true")
+        assert values(every_file.parquet(warehouse.table(name).path), "child_id") == ["b"]
+
+
+def test_a_new_session_finds_each_build_under_the_same_names(spark, awkward_dir):
+    found = builds.catalog_publish(spark, awkward_dir, "test_silver", "test_gold")
+    expected = run_sql(awkward_dir, "build_inventory").drop_columns("partition_count")
+    assert_same_rows(found.where("build = 2").select(*expected.column_names), expected)
+    rows = {(row.build, row.relation): row for row in found.collect()}
+    assert len(rows) == 26
+    assert rows[1, "fact_sessions"].row_count < rows[2, "fact_sessions"].row_count
+    for (_, name), row in rows.items():
+        stored = (LAYOUTS[name].partition_by, row.row_count) if name in LAYOUTS else (None, None)
+        assert (row.partitioned_by, row.stored_rows) == stored
+    rankings = spark.newSession().table("test_gold.monthly_rankings")
+    assert_same_rows(rankings, run_sql(awkward_dir, "monthly_rankings"))
+    assert rows[2, "monthly_rankings"].column_names == rankings.columns
+
+
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE test_taken LOCATION '{tmp_path}/theirs'")
+    spark.range(3).write.saveAsTable("test_taken.dim_books")
+    databases = Databases("test_taken", "test_taken")
+    warehouse = Warehouse(spark, f"{tmp_path}/silver", f"{tmp_path}/gold", databases)
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.publish("dim_books", relations_of(spark).dim_books)
+    assert spark.table("test_taken.dim_books").count() == 3

@@ -85,3 +85,12 @@ def test_a_failed_table_holds_back_only_its_dependants(spark, tmp_path):
     assert not (tmp_path / "gold").exists()
     kept = validation.check_results(warehouse).read().selectExpr("inline(checks)")
     assert values(kept.where("failures > 0")) == [("not_null", "book_genre", 1, True)]
+
+
+def test_a_table_that_fails_its_checks_does_not_replace_the_last_good_one(spark, tmp_path):
+    warehouse = Warehouse.in_folder(spark, str(tmp_path))
+    warehouse.publish("fact_sessions", relations_of(spark, [checkout("good")]).fact_sessions)
+    bad = checkout("bad", minutes_read="-500", books=[book("No Genre")])
+    statuses = validation.run_gated_build(relations_of(spark, [bad]), warehouse)
+    assert ("fact_sessions", "failed") in values(statuses, "relation", "status")
+    assert values(warehouse.read("fact_sessions"), "session_id", "minutes_read") == [("good", 30)]
