@@ -80,7 +80,8 @@ def _branch_history(dated: DataFrame, days_ahead: int, weekly_decay: float) -> D
         F.array(*by_weekday).alias("by_weekday"),
         F.array(*actual).alias("actual"),
         F.expr(f"count_if(days_ago >= 0 AND days_ago < {FLAT_MEAN_DAYS}) AS recent"),
-        F.expr("max(days_ago) + 1 AS days_open"),
+        # A session too old to have any weight, as from a reset clock, does not age the branch.
+        F.expr(f"max(if(days_ago >= 0 AND {weight} > 0, days_ago, 0)) + 1 AS days_open"),
     )
 
 

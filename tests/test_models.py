@@ -15,7 +15,15 @@ from storyhour.operators.scoring import COMPONENTS
 from storyhour.queries import estimates
 from storyhour.queries.season import relations_in
 from storyhour.sources.scratch import materialize
-from tests.support import assert_same_rows, book, checkout, run_sql, values, write_tables
+from tests.support import (
+    assert_same_rows,
+    book,
+    checkout,
+    relations_of,
+    run_sql,
+    values,
+    write_tables,
+)
 
 MAY = date(2024, 5, 1)
 
@@ -105,6 +113,24 @@ def test_forecast_beats_the_flat_mean_without_seeing_the_week(spark, sample_dir,
     assert_same_rows(blind.drop("actual_sessions"), forecasts.drop("actual_sessions"))
 
 
+def test_a_session_from_a_reset_clock_does_not_shrink_a_new_branchs_forecast(spark):
+    week = [checkout(f"{day}-{n}", f"2024-05-{day}") for day in range(18, 25) for n in range(9)]
+    visits = relations_of(spark, [*week, checkout("reset", "2001-01-01")]).fact_sessions
+    forecasts = forecast.branch_session_forecast(visits, date(2024, 5, 24))
+    assert values(forecasts, "forecast_sessions") == [9] * 7
+
+
+def test_manipulation_risk_agrees_with_verdicts_that_it_never_saw(spark, large_sample_dir):
+    reviews = spark.read.parquet(f"{large_sample_dir}/manipulation_reviews.parquet")
+    risks = estimates.manipulation_risk(spark, large_sample_dir)
+    by_month = risks.selectExpr("child_id", "string(date(score_month)) score_month", "risk_score")
+    judged = as_pandas(by_month.join(reviews, ["child_id", "score_month"]))
+    bad = judged.risk_score[judged.verdict == "manipulated"].to_numpy()
+    good = judged.risk_score[judged.verdict == "genuine"].to_numpy()
+    print("AUC", (bad[:, None] > good).mean())
+    assert (bad[:, None] > good).mean() >= 0.7
+
+
 def test_segments_are_nearest_centres_that_explain_most_of_the_spread(spark, sample_dir):
     scores = run_sql(sample_dir, "monthly_scores").to_pandas()
     rows = as_pandas(estimates.reader_segments(spark, sample_dir)).merge(scores, on=list(SCORE_KEY))
