@@ -9,26 +9,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyhour.operators.relational import best_per_group, lookup, replace_by_key
+from storyhour.operators.relational import best_per_group, lookup, replace_by_key, union_all
 from storyhour.plans.daily_build import DailyBuild
 from storyhour.plans.relations import Relations
 from storyhour.plans.warehouse import STAR_TABLES, Warehouse
 from storyhour.session import cached, run_together
 from storyhour.sources import json_files, schemas
 from storyhour.sources.inputs import WaitingFiles
+from storyhour.sources.scratch import materialize, short_lived_scratch
 from storyhour.sources.tables import PublishedTable, Table, partition_values
 
+LINE_KEY = ("file_path", "line_number")
+_STORED_EVENTS = f"file_path string, line_number int, is_recovered boolean, {schemas.EVENTS}"
+_STORED_REJECTS = f"line_number int, {json_files.REJECTED_LINES}"
+
 
 class Intake:
     """The tables, in one folder, that waiting files are taken into."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.events = Table(spark, f"{folder}/events", f"file_path string, {schemas.EVENTS}", "dt")
+        self.events = Table(spark, f"{folder}/events", _STORED_EVENTS, "dt")
         self.children = PublishedTable(spark, f"{folder}/children", schemas.CHILDREN)
         self.honorees = PublishedTable(spark, f"{folder}/honorees", schemas.HONOREES)
         self.rejected_lines = Table(
-            spark, f"{folder}/quarantine/event_lines", json_files.REJECTED_LINES, "dt"
+            spark, f"{folder}/quarantine/event_lines", _STORED_REJECTS, "dt"
         )
         self.rejected_children = PublishedTable(
             spark, f"{folder}/quarantine/child_files", json_files.REJECTED_FILES
@@ -51,16 +56,53 @@ class Intake:
         with cached(json_files.parse_event_lines(lines)) as parsed:
             days = partition_values(parsed, "dt")
             files = parsed.select("file_path").distinct()
+            events = json_files.accepted(parsed).selectExpr("* EXCEPT (line)", "false is_recovered")
 
             def store(table: Table, rows: DataFrame) -> None:
                 table.edit_partitions(days, lambda stored: _replace_files(stored, files, rows))
 
             run_together(
                 self.spark,
-                lambda: store(self.events, json_files.accepted(parsed).drop("line")),
+                lambda: store(self.events, events),
                 lambda: store(self.rejected_lines, json_files.rejected(parsed)),
             )
 
+    def raw_events(self) -> DataFrame:
+        """The stored events, without the columns that say where each came from."""
+        return self.events.read().drop(*LINE_KEY, "is_recovered")
+
+    def replay_quarantine(self) -> None:
+        """Move the quarantined lines that were only misshapen into the raw table, once each.
+
+        A line enters the raw table under its file and number before it leaves the quarantine, so a
+        repeated or interrupted replay neither loses nor doubles it.
+        """
+        self.rejected_lines.finish_edits()
+        parsed = json_files.parse_misshapen_lines(self.rejected_lines.read().drop("reason"))
+        with short_lived_scratch(self.spark):
+            mended = json_files.accepted(parsed).selectExpr("* EXCEPT (line)", "true is_recovered")
+            events = materialize(mended, "recovered")
+            days = partition_values(events, "dt")
+            self.events.edit_partitions(days, lambda rows: replace_by_key(rows, events, LINE_KEY))
+            self.rejected_lines.edit_partitions(
+                days, lambda rows: rows.join(events, list(LINE_KEY), "left_anti")
+            )
+
+    def replay_outcomes(self) -> DataFrame:
+        """Every line that was ever quarantined, and whether it was recovered or is still kept."""
+        recovered = self.events.read().where("is_recovered")
+        described = recovered.selectExpr(
+            *LINE_KEY,
+            "dt",
+            "'recovered' AS outcome",
+            "event_type",
+            "envelope.event_id",
+            "payload.session_id",
+            "zeroifnull(array_size(payload.books)) AS book_entries",
+        )
+        kept = self.rejected_lines.read().selectExpr(*LINE_KEY, "dt", "'kept' AS outcome")
+        return union_all([described, kept])
+
     def upsert_children(self, files: DataFrame) -> None:
         """Let each child's newest registration file replace all of their registry rows."""
         with cached(json_files.require_child(json_files.parse_child_files(files))) as parsed:
@@ -136,7 +178,7 @@ def files_to_leaderboard(
     )
     intake.take_in(waiting)
     current = history.using(
-        events=history.events.unionByName(intake.events.read().drop("file_path")),
+        events=history.events.unionByName(intake.raw_events()),
         children=intake.children.read(),
         honorees=intake.honorees.read(),
     )

@@ -22,7 +22,16 @@ def read_event_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw events in the waiting JSON Lines files. Rejected lines go to a quarantine."""
     intake = _new_intake(spark)
     intake.add_events(WaitingFiles.from_tables(spark, data_dir).event_lines)
-    return intake.events.read().drop("file_path")
+    return intake.raw_events()
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarantined event line, and whether a replay and a retry of it recovered the line."""
+    intake = _new_intake(spark)
+    intake.add_events(WaitingFiles.from_tables(spark, data_dir).event_lines)
+    for _attempt in range(2):
+        intake.replay_quarantine()
+    return intake.replay_outcomes()
 
 
 def read_child_files(spark: SparkSession, data_dir: str) -> DataFrame:

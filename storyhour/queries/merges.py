@@ -5,18 +5,23 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storyhour.operators.metrics import SCORE_KEY
-from storyhour.operators.relational import lookup
+from storyhour.operators.relational import lookup, union_all
 from storyhour.operators.star import SESSION_COLUMNS
 from storyhour.plans import merges
+from storyhour.plans.erasure import Records, departed_children
+from storyhour.plans.parish_history import ParishHistory
 from storyhour.plans.score_refresh import ScoreKeeper
 from storyhour.queries.season import (
+    DEPARTED_BEFORE,
     LAST_MONTH,
     PREVIOUS_MONTH,
     arrived_before,
     arrived_from,
     relations_in,
+    scratch_warehouse,
 )
 from storyhour.sources.scratch import materialize, scratch_folder
 
@@ -72,3 +77,32 @@ def monthly_scores_refresh(
     published = materialize(published, "published-scores")
     keeper.take_in(arrived_from(relations.events, second_load), "second")
     return lookup(keeper.scores.read(), published, SCORE_KEY, nulls_match=True)
+
+
+def child_parish_history(
+    spark: SparkSession, data_dir: str, second_load: date = LAST_MONTH
+) -> DataFrame:
+    """The stored periods of each child's parish, after two loads."""
+    events = relations_in(spark, data_dir).events
+    history = ParishHistory(spark, scratch_folder(spark, "history"))
+    history.take_in(arrived_before(events, second_load), "first")
+    history.take_in(arrived_from(events, second_load), "second")
+    return history.periods.read()
+
+
+def child_erasure(
+    spark: SparkSession, data_dir: str, silent_since: date = DEPARTED_BEFORE
+) -> DataFrame:
+    """Erase departed children from stored sources and tables, and count rows before and after."""
+    records = Records(spark, scratch_folder(spark, "records"), scratch_warehouse(spark))
+    records.store(relations_in(spark, data_dir))
+    before = materialize(records.row_counts().withColumnRenamed("row_count", "earlier"), "counts")
+    records.erase(departed_children(records.events.read(), silent_since))
+    return (
+        union_all([before, records.row_counts()])
+        .groupBy("relation", "partition_value")
+        .agg(
+            F.expr("zeroifnull(max(earlier)) AS rows_before"),
+            F.expr("zeroifnull(max(row_count)) AS rows_after"),
+        )
+    )

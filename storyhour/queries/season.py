@@ -17,6 +17,8 @@ AS_OF = datetime(2024, 5, 31, 23, 0, 0)
 # The season's last two months. Merges treat them as new loads, and models hold the last one out.
 PREVIOUS_MONTH = date(2024, 4, 1)
 LAST_MONTH = date(2024, 5, 1)
+# A child of whom nothing has arrived since this day has left the programme.
+DEPARTED_BEFORE = date(2024, 3, 1)
 
 
 def relations_in(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Relations:

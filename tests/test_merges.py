@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from storyhour.operators.star import SESSION_COLUMNS
 from storyhour.plans import merges
+from storyhour.plans.erasure import Records, departed_children
 from storyhour.plans.intake import Intake, seed
-from storyhour.plans.score_refresh import ScoreKeeper
+from storyhour.plans.parish_history import ParishHistory
+from storyhour.plans.score_refresh import ScoreKeeper, checkouts_in
+from storyhour.plans.warehouse import Warehouse
 from storyhour.queries.season import relations_in
 from storyhour.sources import json_files
 from storyhour.sources.inputs import WaitingFiles
@@ -21,9 +26,11 @@ from tests.support import (
     book,
     checkout,
     data_files,
+    final_plan,
     frame,
     interrupt,
     raw,
+    relations_of,
     values,
 )
 
@@ -131,3 +138,70 @@ def test_a_mended_file_leaves_the_quarantine(spark, tmp_path):
     upload(("a.json", MAR, line))
     assert values(intake.events.read(), "file_path") == ["a.json", "b.json"]
     assert intake.rejected_lines.read().isEmpty()
+
+
+def test_a_refresh_reads_the_checkouts_of_the_touched_months_only(spark, tmp_path):
+    keeper = ScoreKeeper(spark, str(tmp_path), frame(spark, "children_dim", []))
+    keeper.take_in(raw(spark, [checkout(day, day) for day in (JAN, FEB, MAR)]), "first")
+    touched = keeper.scores.read([f"{FEB} 00:00:00"])
+    plan = final_plan(checkouts_in(keeper.checkouts.read(), touched))
+    assert re.search(r"checked_in_at.*PartitionFilters: \[[^\]]*score_month[^\]]*2024-02-01", plan)
+
+
+def test_a_replay_recovers_misshapen_lines_once_even_if_interrupted(spark, tmp_path, monkeypatch):
+    event = checkout("s", books=[book("Owl"), None])
+    payload = event["payload"]
+    # These damaged payloads are made up for the test. Each is listed with the books it should give.
+    payloads = [
+        (json.dumps(payload), 2),
+        ({**payload, "books": json.dumps(payload["books"])}, 0),
+        (json.dumps({**payload, "books": {"book_title": "Owl"}}), 0),
+        ({**payload, "books": ["Owl"]}, None),
+        (json.dumps(payload) + "{}", None),
+        (json.dumps(json.dumps(payload)), None),
+        ("null", None),
+    ]
+    lines = [json.dumps({**event, "payload": damaged}) for damaged, _ in payloads]
+    body = "\n".join(
+        [json.dumps(event), "", *lines, lines[0][:-1], '{"envelope": 1, "payload": "{}"}']
+    )
+    intake = Intake(spark, str(tmp_path))
+    intake.add_events(json_files.event_lines(frame(spark, "event_files", [("a.json", MAR, body)])))
+    interrupt(monkeypatch, Table, "edit_partitions", after_calls=1)
+    with pytest.raises(Interruption):
+        intake.replay_quarantine()
+    intake.replay_quarantine()
+    assert values(intake.replay_outcomes(), "line_number", "outcome", "book_entries") == [
+        (number, "kept" if books is None else "recovered", books)
+        for number, books in enumerate([*(books for _, books in payloads), None, None], 3)
+    ]
+    assert_same_rows(intake.raw_events(), raw(spark, [event, event, checkout("s"), checkout("s")]))
+
+
+def test_late_and_corrected_sessions_split_and_remove_periods(spark, tmp_path):
+    history = ParishHistory(spark, str(tmp_path))
+    first = [checkout("jan", JAN), checkout("mar", MAR), checkout("feb", FEB, child_id="wrong")]
+    history.take_in(raw(spark, first), "first")
+    history.take_in(raw(spark, [checkout("feb", FEB, end="11:00", parish="South")]), "second")
+    assert values(history.periods.read(), "child_id", "version", "parish", "valid_to") == [
+        ("c1", 1, "North", datetime(2024, 2, 1, 10)),
+        ("c1", 2, "South", datetime(2024, 3, 1, 10)),
+        ("c1", 3, "North", None),
+    ]
+
+
+def test_no_file_keeps_an_erased_child_even_after_an_interruption(spark, tmp_path, monkeypatch):
+    events = [
+        checkout("gone-session", JAN, child_id="gone", books=[book("gone book")]),
+        checkout("gone-session", JAN, child_id=None, dt=FEB),
+        checkout("stays", FEB),
+    ]
+    records = Records(spark, str(tmp_path), Warehouse.in_folder(spark, str(tmp_path)))
+    records.store(relations_of(spark, events, [("gone", "North", None)], [("gone", JAN)]))
+    departed = departed_children(raw(spark, events), date(2024, 2, 1))
+    interrupt(monkeypatch, Table, "_apply_edit")
+    with pytest.raises(Interruption):
+        records.erase(departed)
+    records.erase(departed)
+    stored = str([pq.ParquetFile(file).read().to_pylist() for file in tmp_path.rglob("*.parquet")])
+    assert "stays" in stored and "gone" not in stored
