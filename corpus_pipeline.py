@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storyhour.llm import bpe, language, mixing, pii, queries, simhash
 from storyhour.llm.documents import packed, unpacked
-from storyhour.sources.scratch import materialize
+from storyhour.sources.scratch import scratch_folder, short_lived_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,6 +64,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder, and return the last one's table."""
     docs = queries.read_table(spark, sf_dir, "documents")
+    folder = scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs

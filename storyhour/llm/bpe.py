@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyhour.llm.batches import map_chunks
@@ -70,7 +70,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special token is added, but one that is spelled out in the text gets its own id. Rows are
     kept as they are, repeats included.
     """
-    return docs.withColumn("ids", _apply(_encode, docs, "text", "array<int>", vocabulary))
+    step = _with_vocabulary(_encode, docs.sparkSession, vocabulary)
+    return docs.withColumn("ids", map_chunks(F.make_valid_utf8("text"), "array<int>", step))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -78,24 +79,22 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null and unknown ids spell nothing, and bytes that are not UTF-8 become U+FFFD.
     """
-    return rows.withColumn("decoded", _apply(_decode, rows, "ids", "string", vocabulary))
+    step = _with_vocabulary(_decode, rows.sparkSession, vocabulary)
+    return rows.withColumn("decoded", map_chunks(F.col("ids"), "string", step))
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``encode`` and then ``decode``, without sending the ids to Python a second time."""
-    both = _apply(_round_trip, docs, "text", "ids array<int>, decoded string", vocabulary)
+    step = _with_vocabulary(_round_trip, docs.sparkSession, vocabulary)
+    both = map_chunks(F.make_valid_utf8("text"), "ids array<int>, decoded string", step)
     return unpacked(packed(docs, trip=both), ids=F.col("trip.ids"), decoded=F.col("trip.decoded"))
 
 
-def _apply(
-    step: Callable[[pa.Array, Vocabulary], pa.Array],
-    rows: DataFrame,
-    column: str,
-    result: str,
-    vocabulary: Vocabulary,
-) -> Column:
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-    return map_chunks(F.col(column), result, lambda chunk: step(chunk, Vocabulary(*shared.value)))
+def _with_vocabulary(
+    step: Callable[[pa.Array, Vocabulary], pa.Array], spark: SparkSession, vocabulary: Vocabulary
+) -> Callable[[pa.Array], pa.Array]:
+    shared = spark.sparkContext.broadcast(tuple(vocabulary))
+    return lambda chunk: step(chunk, Vocabulary(*shared.value))
 
 
 def _round_trip(texts: pa.Array, vocabulary: Vocabulary) -> pa.StructArray:

@@ -2,7 +2,8 @@
 
 A table needs a ``doc_id`` and a ``text``. Either may be null, and ids and whole rows may repeat.
 Other columns may have any name: operators work beside the packed row rather than among its
-columns, and a result column replaces an input column of the same name.
+columns, and a result column replaces an input column of the same name. Where an operator needs
+characters, it reads bytes that are not UTF-8 as U+FFFD.
 """
 
 from __future__ import annotations

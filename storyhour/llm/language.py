@@ -49,7 +49,7 @@ def train_language_model(
     Repeated rows count as often as they occur. A language none of whose texts has a letter is not
     learned, so a table without any gives a model without languages.
     """
-    labelled = docs.where("lang IS NOT NULL").select("lang", "text")
+    labelled = docs.where("lang IS NOT NULL").select("lang", F.make_valid_utf8("text"))
     most = MAX_MATRIX_CELLS >> hash_bits
     sizes = dict(labelled.groupBy("lang").count().take(most + 1))
     if len(sizes) > most:
@@ -117,7 +117,7 @@ def _count_ngrams(
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     shared = spark.sparkContext.broadcast(tuple(model))
     return map_chunks(
-        F.col("text"),
+        F.make_valid_utf8("text"),
         "lang_pred string, score double",
         lambda texts: _predict(texts.fill_null("").to_pylist(), LanguageModel(*shared.value)),
     )

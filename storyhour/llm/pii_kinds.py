@@ -92,9 +92,12 @@ def _redrawn(text: Column, seed: Column) -> Column:
     return F.when(text.rlike(r"^[\p{XDigit}:-]{12,}$"), as_hex).otherwise(as_any)
 
 
+def _with_room(value: Column, attempt: Column) -> Column:
+    return F.concat(value, F.repeat(F.lit("0"), (attempt / STRICT_ATTEMPTS).cast("int")))
+
+
 def _token(value: Column, seed: Column, attempt: Column) -> Column:
-    room = F.repeat(F.lit("x"), (attempt / STRICT_ATTEMPTS).cast("int"))
-    return _redrawn(F.concat(room, value), seed)
+    return _redrawn(_with_room(value, attempt), seed)
 
 
 def _email(value: Column, seed: Column, attempt: Column) -> Column:
@@ -111,9 +114,10 @@ def _digits(text: Column, seed: Column) -> Column:
     return _each_character(text, redraw)
 
 
-def _number(value: Column, seed: Column, _: Column) -> Column:
+def _number(value: Column, seed: Column, attempt: Column) -> Column:
     """The first digit stays, because it marks a trunk prefix or a card network."""
-    return F.concat(F.left(value, F.lit(1)), _digits(F.substr(value, F.lit(2)), seed))
+    rest = _with_room(F.substr(value, F.lit(2)), attempt)
+    return F.concat(F.left(value, F.lit(1)), _digits(rest, seed))
 
 
 def _card(value: Column, seed: Column, attempt: Column) -> Column:
@@ -140,11 +144,15 @@ def _iban(value: Column, seed: Column, _: Column) -> Column:
 
 
 def _ipv4(value: Column, seed: Column, attempt: Column) -> Column:
-    """Octets of as many digits as before, below the multicast range."""
+    """Octets of as many digits as before, below the multicast range.
+
+    If those are taken, any valid octets will do, and in the end any of three digits.
+    """
 
     def octet(old: Column, place: Column) -> Column:
-        digits = F.when(attempt < STRICT_ATTEMPTS, F.length(old)).otherwise(0)
-        least, beyond = F.lit([1, 1, 10, 100])[digits], F.lit([224, 10, 100, 224])[digits]
+        loose = F.when(attempt < 4 * STRICT_ATTEMPTS, 0).otherwise(4)
+        form = F.when(attempt < STRICT_ATTEMPTS, F.length(old)).otherwise(loose)
+        least, beyond = F.lit([1, 1, 10, 100, 100])[form], F.lit([224, 10, 100, 224, 1000])[form]
         return (least + _roll(seed, place, beyond - least)).cast("string")
 
     return F.array_join(F.transform(F.split(value, r"\."), octet), ".")
@@ -227,7 +235,7 @@ FORMATTED_KINDS = (
     Kind("ipv4", _ipv4, "exact", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"),
     Kind(
         "ipv6",
-        lambda value, seed, _: _redrawn(value, seed),
+        _token,
         "cased",
         rf"(?=[\p{{XDigit}}:]{{12}})(?:{_GROUP}(?::{_GROUP}){{7}}"
         rf"|{_GROUP}(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}})\b",

@@ -94,7 +94,10 @@ LICENSE_NAMES_SQL = r"""
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, from a model that has not seen the held-out fifth of them."""
+    """Each document's language, from a model that has not seen the held-out fifth of them.
+
+    A row without an id is in neither part: it is predicted, but not learned from.
+    """
     held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = language.train_language_model(docs.where("NOT held_out"))

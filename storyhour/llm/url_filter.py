@@ -77,8 +77,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) ->
         return host, path, rule, verdict or default
 
     names = ("host", "path", "rule", "verdict")
-    result = map_values(F.col("url"), ", ".join(f"{name} string" for name in names), judge)
-    judged = packed(pages, result=result)
+    schema = ", ".join(f"{name} string" for name in names)
+    judged = packed(pages, result=map_values(F.make_valid_utf8("url"), schema, judge))
     return unpacked(judged, **{name: F.col(f"result.{name}") for name in names})
 
 
