@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyhour.llm.documents import packed, unpacked
+from storyhour.operators.relational import with_columns_once
 
 # Thai, Lao, kana and the common ideographs, which are written without spaces.
 _UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
@@ -57,7 +58,8 @@ def with_fingerprint(
         transform(transform(array({origins}), origin -> {count_below("ring", "origin")}),
                   start -> hash(transform(sort_array(array({least})),
                                           place -> kmers[int(place)] & {_HASH})))"""
-    # Each array is used several times by the next step, which keeps Catalyst from inlining it.
+    # An array that Catalyst inlined into a lambda would be rebuilt for every item. Projections
+    # stay apart because each array is used several times, and filters stop at the last step.
     steps = (
         packed(rows, text=F.coalesce(text, F.lit("")))
         .selectExpr("row", f"{tokens} AS tokens")
@@ -65,7 +67,8 @@ def with_fingerprint(
         .selectExpr("row", "kmers", "sort_array(kmers) AS grouped")
         .selectExpr("row", "kmers", f"{ring} AS ring")
     )
-    return unpacked(steps, **{name: F.expr(signature)})
+    signed = with_columns_once(steps, signature=F.expr(signature))
+    return unpacked(signed, **{name: F.col("signature")})
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

@@ -85,3 +85,8 @@ def test_odd_and_repeated_rows_keep_their_columns(spark):
 def test_text_is_split_once_in_the_jvm_without_a_shuffle(spark):
     plan = plan_of(with_fingerprint(spark.range(3).selectExpr("string(id) AS text")))
     assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan and "Python" not in plan
+
+
+def test_a_filter_on_the_fingerprint_does_not_repeat_the_work(spark):
+    printed = with_fingerprint(spark.range(3).selectExpr("string(id) AS text"))
+    assert plan_of(printed.where("fingerprint[0] > 0")).count("regexp_extract_all") == 1
