@@ -127,8 +127,7 @@ def test_manipulation_risk_agrees_with_verdicts_that_it_never_saw(spark, large_s
     judged = as_pandas(by_month.join(reviews, ["child_id", "score_month"]))
     bad = judged.risk_score[judged.verdict == "manipulated"].to_numpy()
     good = judged.risk_score[judged.verdict == "genuine"].to_numpy()
-    print("AUC", (bad[:, None] > good).mean())
-    assert (bad[:, None] > good).mean() >= 0.7
+    assert (bad[:, None] > good).mean() >= 0.9
 
 
 def test_segments_are_nearest_centres_that_explain_most_of_the_spread(spark, sample_dir):
