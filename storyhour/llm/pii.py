@@ -5,8 +5,7 @@ surrogate in the whole corpus, however it is laid out or capitalised (coreferenc
 share one, and none is a real value that was detected anywhere in the corpus (distinctness).
 
 All of it is built from DataFrame functions. Surrogates are settled on the table of distinct
-entities, and each document then gets a short list of replacements, so texts are shuffled at most
-once.
+entities, and each document then gets a short list of replacements, so texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -47,7 +46,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             F.expr("sort_array(collect_set(struct(place, kind, surrogate))) AS edits"),
         )
     )
-    edited = lookup(packed(docs, key=document_key()), materialize(edits, "edits"), ["key"])
+    # The edits grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
+    edited = lookup(packed(docs, key=document_key()), edits.hint("shuffle_hash"), ["key"])
     between = F.split("row.text", _mention_pattern(F.col("names")))
     spliced = F.zip_with(between, "edits.surrogate", lambda text, new: F.concat_ws("", text, new))
     listed = F.transform("edits", lambda edit: edit.dropFields("place"))
