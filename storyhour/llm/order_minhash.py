@@ -18,7 +18,7 @@ from storyhour.llm.documents import packed, unpacked
 from storyhour.operators.relational import with_columns_once
 
 # Thai, Lao, kana and the common ideographs, which are written without spaces.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}"
 _TOKEN = rf"[^\s{_UNSPACED}]+|\S"
 # A hash and a place in the text share one long, which sorts many times faster than a struct.
 _HASH, _PLACE = f"{-(1 << 32)}L", f"{(1 << 32) - 1}L"
