@@ -61,11 +61,12 @@ class DailyBuild:
         """Publish tables that don't depend on each other. Later steps read what was stored."""
         finished = [name for name in names if self.warehouse.table(name).label() == self.run_id]
         stored = {name: self.warehouse.retire_earlier(name) for name in finished}
+        # Composed on a copy, so that the caller keeps no relation that reads a removed table.
+        composing = self.relations.using()
         with short_lived_scratch(self.warehouse.spark):
-            composing = self.relations.using()
             tables = {name: composing[name] for name in names if name not in finished}
             stored |= publish_layers(tables, self.warehouse, self.run_id)
-        self.relations = self.relations.using(**stored)
+        self.relations = composing.using(**stored)
 
 
 def run_daily_build(

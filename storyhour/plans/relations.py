@@ -14,6 +14,8 @@ from storyhour.sources import inputs
 from storyhour.sources.inputs import SourceLocations
 from storyhour.sources.scratch import materialize
 
+_SOURCES = ("events", "children", "honorees", "dim_branches")
+
 
 class Relations:
     """Every relation of the programme, as a DataFrame that is composed when first asked for.
@@ -42,8 +44,9 @@ class Relations:
         return getattr(self, name)
 
     def using(self, **given: DataFrame) -> Relations:
-        """The same relations with some more of them given."""
-        return Relations(self.spark, self.sources, self.as_of, **{**self._given, **given})
+        """The same relations with some more of them given. No source is opened a second time."""
+        opened = {name: rows for name, rows in vars(self).items() if name in _SOURCES}
+        return Relations(self.spark, self.sources, self.as_of, **{**opened, **self._given, **given})
 
     def computing_once(self, *names: str) -> Relations:
         """Compute some relations now, side by side, for steps that would each do so again."""

@@ -45,7 +45,10 @@ def profile_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_inflation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where redeliveries or split profiles make a published score differ from the clean one."""
     relations = relations_in(spark, data_dir)
-    return audits.score_inflation_audit(relations.monthly_scores, relations.monthly_scores_deduped)
+    entries = relations.fact_session_books.select("session_id", "book_key")
+    narrow = relations.using(fact_session_books=entries)
+    shared = narrow.computing_once("fact_session_books", "dim_books")
+    return audits.score_inflation_audit(shared.monthly_scores, shared.monthly_scores_deduped)
 
 
 def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

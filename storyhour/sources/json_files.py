@@ -57,13 +57,10 @@ def read_event_folder(reader: DataFrameReader | DataStreamReader, path: str) ->
 
 
 def event_lines(files: DataFrame) -> DataFrame:
-    """The non-blank lines of a table of event files, numbered from 1 among all lines of their file.
-
-    A long file is spread over many tasks.
-    """
+    """The non-blank lines of a table of event files, numbered from 1 among all of their file's."""
     numbered = F.posexplode(F.split("body", r"\r?\n")).alias("line_number", "line")
     lines = files.select("file_path", "dt", numbered).where(~is_blank("line"))
-    return lines.withColumn("line_number", F.expr("line_number + 1")).hint("rebalance")
+    return lines.withColumn("line_number", F.expr("line_number + 1"))
 
 
 def parse_objects(rows: DataFrame, text: str, schema: str) -> DataFrame:
