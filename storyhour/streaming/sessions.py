@@ -95,8 +95,9 @@ class AnomalyFlags(FactSessions):
 
     def days_changed(self, days: list[str], batch_id: int) -> None:
         visits = anomalies.child_days(self.sessions.read(days))
+        # Small days are kept too, because a branch that is listed twice counts them twice.
         leaders = (
-            anomalies.top_children(visits)
+            anomalies.top_children(visits, min_sessions=1)
             .where("flagged")
             .withColumnsRenamed({"top_child_id": "child_id", "top_child_sessions": "visits"})
         )
