@@ -32,8 +32,9 @@ MAX_MAGNITUDE = 2**61
 _INDEX_BLOCK = "ids binary, lows binary, slices binary"
 _QUERY_BLOCK = "query_ids binary, versions binary, weights binary"
 _HIT = "query_id bigint, version bigint, vec_id bigint, score bigint"
-# Queries that are added up at once; more would not fit in the CPU's cache.
-_QUERIES_AT_ONCE = 8
+_QUERIES_AT_ONCE = 48
+# The words of each bitmap, over all queries, that are added at once. More overflow the CPU's cache.
+_WORDS_AT_ONCE = 512
 _LONG = np.iinfo(np.int64)
 
 
@@ -122,10 +123,12 @@ def _hits(meeting: Record, k: int) -> Iterator[pa.RecordBatch]:
     slices = slices.reshape(-1, len(lows), math.ceil(len(ids) / 64))[:, :shared]
     lows = lows[:shared].astype(object)
     operands = np.concatenate([slices, ~slices, np.zeros_like(slices[:, :1])], axis=1)
+    step = max(_WORDS_AT_ONCE // slices.shape[2], 1)
     for start in range(0, len(query_ids), _QUERIES_AT_ONCE):
         now = slice(start, start + _QUERIES_AT_ONCE)
         weights = all_weights[now]
-        sums = _weighted_sum(operands, weights)
+        few = np.split(weights, range(step, len(weights), step))
+        sums = _side_by_side([_weighted_sum(operands, _terms(part)) for part in few])
         query, row = _top_rows(sums, _bitmaps(ids != query_ids[now, None]), k)
         # Slices count up from an attribute's least value, and their complements down from its top.
         base = (np.where(weights > 0, lows, lows + (2 ** len(slices) - 1)) * weights).sum(axis=1)
@@ -141,11 +144,11 @@ def _hits(meeting: Record, k: int) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _weighted_sum(operands: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The slices of each query's sum, least significant first, by slice, query and word.
+def _terms(weights: np.ndarray) -> list[np.ndarray]:
+    """For each shift, the operands that each query adds: those whose weight has that bit set.
 
-    ``operands`` holds the slices of the attributes, then of their complements, which stand in under
-    negative weights, and last of zero. Each set bit of a weight adds its operand shifted that far.
+    Operands are the attributes, then their complements, which stand in under negative weights, and
+    last a zero that pads the shorter lists.
     """
     magnitudes = np.abs(weights)
     attributes = weights.shape[1]
@@ -155,32 +158,52 @@ def _weighted_sum(operands: np.ndarray, weights: np.ndarray) -> np.ndarray:
         added = (magnitudes >> shift & 1).astype(bool)
         padded = np.sort(np.where(added, operand, 2 * attributes), axis=1)
         terms.append(padded[:, : max(added.sum(axis=1).max(), 1)].T)
-    sums, carries = [], []
-    while column := carries + [
-        operands[len(sums) - shift][picked]
-        for shift, picked in enumerate(terms)
-        if 0 <= len(sums) - shift < len(operands)
-    ]:
-        total, carries = _add_bitmaps(np.concatenate(column))
-        sums.append(total)
-    return np.stack(sums)
-
-
-def _add_bitmaps(bitmaps: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Add bitmaps of one significance with carry-save adders: their sum bit and their carries."""
-    carries = []
+    return terms
+
+
+def _weighted_sum(operands: np.ndarray, terms: list[np.ndarray]) -> np.ndarray:
+    """The slices of each query's sum of terms, least significant first, by slice, query and word.
+
+    The bitmaps of one significance are gathered behind the carries from the one before. Two buffers
+    take turns at this, because allocating arrays costs more than the operations on them.
+    """
+    room = 2 * sum(map(len, terms))
+    column, carries = np.empty((2, room, terms[0].shape[1], operands.shape[2]), np.uint64)
+    sums, height = [], 0
+    while True:
+        for shift, picked in enumerate(terms):
+            if 0 <= len(sums) - shift < len(operands):
+                free = column[height : height + len(picked)]
+                operands[len(sums) - shift].take(picked, axis=0, out=free, mode="clip")
+                height += len(picked)
+        if not height:
+            return np.stack(sums)
+        sums.append(_add_bitmaps(column[:height], carries))
+        column, carries, height = carries, column, height // 2
+
+
+def _add_bitmaps(bitmaps: np.ndarray, carries: np.ndarray) -> np.ndarray:
+    """Use up n bitmaps in carry-save adders: return their sum bit, and write n // 2 ``carries``."""
     while third := len(bitmaps) // 3:
         a, b, c = bitmaps[:third], bitmaps[third : 2 * third], bitmaps[2 * third : 3 * third]
-        either = a ^ b
-        carries.append(a & b | either & c)
-        c ^= either
-        bitmaps = bitmaps[2 * third :]
+        carry = np.bitwise_and(a, b, out=carries[:third])
+        a ^= b
+        carry |= np.bitwise_and(a, c, out=b)
+        c ^= a
+        bitmaps, carries = bitmaps[2 * third :], carries[third:]
     if len(bitmaps) == 2:
-        return bitmaps[0] ^ bitmaps[1], [*carries, bitmaps[:1] & bitmaps[1:]]
-    return bitmaps[0], carries
+        np.bitwise_and(*bitmaps, out=carries[0])
+    return np.bitwise_xor.reduce(bitmaps)
 
 
-def _top_rows(sums: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _side_by_side(sums: list[np.ndarray]) -> np.ndarray:
+    """The sums of several sets of queries as one, with leading zeros for those of fewer slices."""
+    depth = max(map(len, sums))
+    zeros = (np.zeros((depth - len(part), *part.shape[1:]), np.uint64) for part in sums)
+    return np.hstack([np.vstack(padded) for padded in zip(sums, zeros)])
+
+
+def _top_rows(sums: np.ndarray, candidates: np.ndarray, k: int) -> np.ndarray:
     """The query and row numbers of each query's ``k`` greatest sums."""
     sure, tied = np.zeros_like(candidates), candidates
     for ones in sums[::-1]:
@@ -188,9 +211,15 @@ def _top_rows(sums: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndar
         fits = np.bitwise_count(ahead).sum(axis=1, keepdims=True) <= k
         sure, tied = np.where(fits, ahead, sure), tied & np.where(fits, ~ones, ones)
     # Rows still tied agree on every slice. A block is sorted by id, so the first of them win.
-    sure, tied = (np.unpackbits(rows.view(np.uint8), 1, bitorder="little") for rows in (sure, tied))
-    place = tied.cumsum(axis=1) + sure.sum(axis=1, keepdims=True)
-    return np.nonzero(sure | tied & (place <= k))
+    query, row = _set_bits(tied)
+    open_places = k - np.bitwise_count(sure).sum(axis=1, dtype=int)
+    wins = np.arange(len(query)) - np.searchsorted(query, query) < open_places[query]
+    return np.hstack([_set_bits(sure), (query[wins], row[wins])])
+
+
+def _set_bits(bitmaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    flags = np.unpackbits(bitmaps.view(np.uint8), axis=1, bitorder="little")
+    return np.divmod(np.flatnonzero(flags.view(bool)), flags.shape[1])
 
 
 def _bitmaps(flags: np.ndarray) -> np.ndarray:
