@@ -4,6 +4,9 @@ The distinct words of a batch of texts are laid end to end in one array of symbo
 new neighbours are looked up by binary search in the sorted pair keys, and every word merges its
 lowest-ranked pair. A word leaves the array once it has no pair left. Nothing is shuffled, and only
 the vocabulary is broadcast.
+
+A word needs a round for each distinct merge in it. Words are therefore cut wherever no merge joins
+two neighbouring bytes, and the pieces merge side by side, which gives the same ids in fewer rounds.
 """
 
 from __future__ import annotations
@@ -30,9 +33,13 @@ _NO_MERGE, _NOT_LOOKED_UP = np.iinfo(np.int32).max, -1
 
 
 class Vocabulary(NamedTuple):
-    """A tokenizer as arrays. The last pair key and the last spelling stand for unknown ones."""
+    """A tokenizer as arrays. The last pair key and the last spelling stand for unknown ones.
+
+    ``joinable`` says for any two bytes whether some merge puts the second right after the first.
+    """
 
     byte_ids: np.ndarray
+    joinable: np.ndarray
     pair_keys: np.ndarray
     pair_ranks: np.ndarray
     merged_ids: np.ndarray
@@ -54,8 +61,12 @@ def load_vocabulary(path: str) -> Vocabulary:
     byte_of = _bytes_by_stand_in()
     spelled = {id_: content.encode() for content, id_ in added.items()}
     spelled |= {ids[token]: bytes(map(byte_of.get, token)) for token in ids.keys() - added.keys()}
+    joinable = np.zeros((256, 256), bool)
+    for left, right in pairs:
+        joinable[byte_of[left[-1]], byte_of[right[0]]] = True
     return Vocabulary(
         byte_ids=np.array([ids[char] for char in sorted(byte_of, key=byte_of.get)], np.int32),
+        joinable=joinable,
         pair_keys=np.sort(keys),
         pair_ranks=np.argsort(keys).astype(np.int32),
         merged_ids=np.array([ids[left + right] for left, right in pairs], np.int32),
@@ -129,8 +140,19 @@ def _split(texts: Sequence[str], added: list[str]) -> tuple[list[str], list[int]
 def _merge(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each word."""
     content = np.frombuffer("".join(words.to_pylist()).encode(), np.uint8)
-    symbols = vocabulary.byte_ids[content]
-    owners = np.repeat(np.arange(len(words), dtype=np.int32), pc.binary_length(words))
+    word_numbers = np.repeat(np.arange(len(words), dtype=np.int32), pc.binary_length(words))
+    opens_piece = np.diff(word_numbers, prepend=-1) > 0
+    opens_piece[1:] |= ~vocabulary.joinable[content[:-1], content[1:]]
+    pieces = opens_piece.cumsum(dtype=np.int32) - 1
+    ids, pieces = _merge_rounds(vocabulary.byte_ids[content], pieces, vocabulary)
+    lengths = np.bincount(word_numbers[opens_piece][pieces], minlength=len(words))
+    return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), ids)
+
+
+def _merge_rounds(
+    symbols: np.ndarray, owners: np.ndarray, vocabulary: Vocabulary
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge within each run of equal ``owners``; return the symbols left, and their owners."""
     ranks = np.full(len(symbols), _NOT_LOOKED_UP, np.int32)
     done_symbols, done_owners = [symbols[:0]], [owners[:0]]
     while len(symbols):
@@ -149,9 +171,8 @@ def _merge(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
         stays[places + 1] = False
         symbols, owners, ranks = symbols[stays], owners[stays], ranks[stays]
     owners = np.concatenate(done_owners)
-    offsets = np.append(0, np.bincount(owners, minlength=len(words)).cumsum())
-    ids = np.concatenate(done_symbols)[np.argsort(owners, kind="stable")]
-    return pa.ListArray.from_arrays(offsets, ids)
+    in_order = np.argsort(owners, kind="stable")
+    return np.concatenate(done_symbols)[in_order], owners[in_order]
 
 
 def _pair_ranks(left: np.ndarray, right: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import string
 import unicodedata
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -60,6 +63,14 @@ def test_odd_texts_encode_like_the_library_and_come_back(spark, library, vocabul
         assert row["decoded"] == (text or "")
 
 
+def test_a_long_unbroken_word_takes_few_rounds(library, vocabulary):
+    word = "".join(random.Random(3).choices(string.ascii_letters, k=200_000))
+    with mock.patch.object(bpe, "_pair_ranks", wraps=bpe._pair_ranks) as lookups:
+        ids = bpe._encode(pa.array([word]), vocabulary).to_pylist()
+    assert ids == [library.encode(word, add_special_tokens=False).ids]
+    assert lookups.call_count < 50
+
+
 def test_encoding_and_decoding_apart_keep_repeated_rows(spark, vocabulary):
     docs = numbered(spark, [None, "", "Hello <|endoftext|>"])
     decoded = bpe.decode(bpe.encode(docs.union(docs), vocabulary), vocabulary)
