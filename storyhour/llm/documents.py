@@ -41,4 +41,8 @@ def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
 def distinct_documents(docs: DataFrame, *labels: str) -> DataFrame:
     """One packed ``row`` for each document ``key``; always the same one, if the rows differ."""
     rest = F.to_json(F.col("row").dropFields("text"))
-    return best_per_group(packed(docs, key=document_key(*labels)), ["key"], [rest])
+    keyed = packed(docs, key=document_key(*labels))
+    # The fields of a stored key are nullable. Unless these are too, a join of the two casts this
+    # key, which loses its partitioning and shuffles the texts a second time.
+    as_stored = F.col("key").cast(keyed.schema["key"].dataType.simpleString())
+    return best_per_group(keyed.withColumn("key", as_stored), ["key"], [rest])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from storyhour.llm.batches import Record, map_records
 from storyhour.llm.documents import distinct_documents, document_key, unpacked
-from storyhour.operators.relational import lookup
+from storyhour.operators.relational import RANGE_CHUNK, expand_ranges, lookup
 from storyhour.session import shuffle_partitions
 from storyhour.sources.scratch import materialize
 
@@ -105,8 +105,13 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     Texts are never cut. A source's last block may end inside a document, which is then in if at
     least half of it was taken. Rows that agree on id, text and source count as copies.
     """
-    selected = mix.selection.where("2 * taken >= size").select("key")
-    return unpacked(distinct_documents(docs, "source").join(selected, "key"))
+    copies = mix.selection.where("2 * taken >= size").groupBy("key").count()
+    chosen = distinct_documents(docs, "source").join(materialize(copies, "copies"), "key")
+    # Copies are made where their text lies. Those beyond one chunk are spread over other tasks.
+    nearby = chosen.selectExpr("row", f"explode(sequence(1, least(count, {RANGE_CHUNK})))")
+    excess = f"count - {RANGE_CHUNK}"
+    spread = expand_ranges(chosen.where(f"{excess} > 0"), "1", excess, "copy")
+    return unpacked(nearby.select("row").union(spread.select("row")))
 
 
 def capped_targets(

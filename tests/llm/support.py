@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storyhour.session import session_settings
+
 SCHEMAS = {
     "documents": pa.schema(
         dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
@@ -81,6 +83,20 @@ def run_sql(data_dir: str, name: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def whole_row_shuffles(rows: DataFrame) -> int:
+    """How many distinct shuffles by key move packed rows, when nothing is broadcast."""
+
+    def count(node) -> int:
+        children = node.children()
+        below = sum(count(children.apply(place)) for place in range(children.size()))
+        by_key = node.simpleString(1).startswith("Exchange hashpartitioning")
+        return below + (by_key and "row" in node.schema().fieldNames())
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(rows.sparkSession, settings):
+        return count(rows.select("*")._jdf.queryExecution().executedPlan())
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, without running it."""
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from storyhour.llm import mixing, queries
 from storyhour.session import session_settings
-from tests.llm.support import ODD_TEXTS, frame, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, frame, prose, whole_row_shuffles, with_clashes
 from tests.support import assert_same_rows, values
 
 SOURCES = ["B", "a", "hot", "é", None]
@@ -115,6 +115,20 @@ def test_mixed_documents_are_whole_and_near_the_targets(spark, mix):
         assert abs(words[source] - target) <= 60 + mix.block_words
 
 
+def test_writing_the_mix_shuffles_the_texts_once(spark, mix):
+    assert whole_row_shuffles(mixing.mixed_documents(frame(spark, "documents", ROWS), mix)) == 1
+
+
+def test_the_copies_of_a_much_repeated_row_are_made_by_several_tasks(spark):
+    docs = frame(spark, "documents", [(1, "x y", None, "a")] * 30_000 + [(2, "z z", None, "a")])
+    planned = mixing.plan_mix(docs, {"a": 1}, total_share=2, block_words=2)
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = mixing.mixed_documents(docs, planned)
+        made = Counter(mixed.selectExpr("doc_id", "spark_partition_id()").collect())
+    assert Counter(doc_id for doc_id, _ in made.elements()) == {1: 60_000, 2: 2}
+    assert max(made.values()) <= 20_000
+
+
 def test_odd_and_repeated_rows(spark):
     rows = [*((None, text, None, "a") for text in ODD_TEXTS), *[(1, "x y", None, "a")] * 3]
     docs = with_clashes(

@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from storyhour.llm import queries, simhash
-from tests.llm.support import ODD_TEXTS, folder_with, frame, prose, with_clashes
+from tests.llm.support import ODD_TEXTS, folder_with, frame, prose, whole_row_shuffles, with_clashes
 from tests.support import values
 
 WORD_MASK = 2**64 - 1
@@ -98,3 +98,8 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert values(kept, "doc_id", "text", "key") == [(*row, "mine") for row in expected]
     labels = values(simhash.near_duplicate_groups(docs), "doc_id", "component_id")
     assert labels == [(None, None), (None, 3), (3, 3), (3, 3), (7, 3), (7, 7), (8, 8), (9, 8)]
+
+
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark):
+    docs = frame(spark, "documents", enumerate(ODD_TEXTS))
+    assert whole_row_shuffles(simhash.drop_near_duplicates(docs)) == 1
