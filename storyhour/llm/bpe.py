@@ -12,23 +12,20 @@ two neighbouring bytes, and the pieces merge side by side, which gives the same
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyhour.llm.batches import map_chunks
+from storyhour.llm.bpe_words import split_words
 from storyhour.llm.documents import packed, unpacked
 
-# How byte-level tokenizers cut text into words.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
 _NO_MERGE, _NOT_LOOKED_UP = np.iinfo(np.int32).max, -1
 
 
@@ -115,26 +112,13 @@ def _round_trip(texts: pa.Array, vocabulary: Vocabulary) -> pa.StructArray:
 
 def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     added = vocabulary.added_ids
-    words, bounds = _split(texts.fill_null("").to_pylist(), list(added))
+    words = split_words(texts.fill_null("").to_pylist(), added)
     # Listing the added tokens first puts them at the head of the dictionary.
-    coded = pa.array([*added, *words], pa.string()).dictionary_encode()
+    coded = pa.concat_arrays([pa.array(list(added), pa.string()), words.values]).dictionary_encode()
     unmerged = pa.array([[id_] for id_ in added.values()], pa.list_(pa.int32()))
     by_word = pa.concat_arrays([unmerged, _merge(coded.dictionary[len(added) :], vocabulary)])
     in_order = by_word.take(coded.indices[len(added) :])
-    return pa.ListArray.from_arrays(in_order.offsets.take(bounds), in_order.values)
-
-
-def _split(texts: Sequence[str], added: list[str]) -> tuple[list[str], list[int]]:
-    """The words and added tokens of all texts, and where each text starts and ends among them."""
-    word = regex.compile(WORD_PATTERN)
-    longest_first = "|".join(map(regex.escape, sorted(added, key=len, reverse=True)))
-    added_token = regex.compile(f"({longest_first or '(?!)'})")
-    words, bounds = [], [0]
-    for text in texts:
-        for place, part in enumerate(added_token.split(text)):
-            words += [part] if place % 2 else word.findall(part)
-        bounds.append(len(words))
-    return words, bounds
+    return pa.ListArray.from_arrays(in_order.offsets.take(words.offsets), in_order.values)
 
 
 def _merge(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:

@@ -71,6 +71,12 @@ def test_a_long_unbroken_word_takes_few_rounds(library, vocabulary):
     assert lookups.call_count < 50
 
 
+def test_letters_newer_than_the_library_do_not_start_contractions(library, vocabulary):
+    text = "\u088f's \U000323b0'll \U00011de0'd"
+    ids = bpe._encode(pa.array([text]), vocabulary).to_pylist()
+    assert ids == [library.encode(text, add_special_tokens=False).ids]
+
+
 def test_encoding_and_decoding_apart_keep_repeated_rows(spark, vocabulary):
     docs = numbered(spark, [None, "", "Hello <|endoftext|>"])
     decoded = bpe.decode(bpe.encode(docs.union(docs), vocabulary), vocabulary)
