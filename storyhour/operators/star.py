@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storyhour.functions.text import book_key, is_blank
 from storyhour.operators.relational import best_per_group, lookup, union_all, with_columns_once
+from storyhour.operators.sieve import KeySieve
 
 SESSION_COLUMNS = (
     "session_id",
@@ -75,16 +76,27 @@ def version_columns(rows: DataFrame, strength: str) -> DataFrame:
     return rows.selectExpr(f"* EXCEPT ({strength})", f"{strength}.* EXCEPT (earliness)", day)
 
 
-def fact_sessions(checkouts: DataFrame, columns: Sequence[str] = SESSION_COLUMNS) -> DataFrame:
+def fact_sessions(
+    checkouts: DataFrame, columns: Sequence[str] = SESSION_COLUMNS, in_place: bool = False
+) -> DataFrame:
     """The winning version of each session, across all days. Null ids form one session.
 
     Ask only for the ``columns`` you need. Tie-breaks after the last of them cannot change the
     result, so they are neither read nor shuffled.
+
+    ``in_place`` scans the checkouts three times, to shuffle only the sessions that may have several
+    versions. If the checkouts lie grouped by day, so does the result.
     """
     precedence = list(VERSION_PRECEDENCE)
     while len(precedence) > 1 and precedence[-1] not in columns:
         precedence.pop()
-    return best_per_group(checkouts, ["session_id"], winner_first(precedence)).selectExpr(*columns)
+    order = winner_first(precedence)
+    if not in_place:
+        return best_per_group(checkouts, ["session_id"], order).selectExpr(*columns)
+    repeats = KeySieve.of_repeats(checkouts, ["session_id"])
+    winners = best_per_group(repeats.caught(checkouts), ["session_id"], order)
+    by_day = winners.hint("rebalance", "partition_dt")
+    return repeats.passed(checkouts).union(by_day).selectExpr(*columns)
 
 
 def dim_books(checkout_events: DataFrame) -> DataFrame:

@@ -64,8 +64,9 @@ class DailyBuild:
         # Composed on a copy, so that the caller keeps no relation that reads a removed table.
         composing = self.relations.using()
         with short_lived_scratch(self.warehouse.spark):
-            tables = {name: composing[name] for name in names if name not in finished}
-            stored |= publish_layers(tables, self.warehouse, self.run_id)
+            tables = {name: composing.to_store(name) for name in names if name not in finished}
+            grouped = [name for name in tables if composing.is_grouped(name)]
+            stored |= publish_layers(tables, self.warehouse, self.run_id, grouped)
         self.relations = composing.using(**stored)
 
 

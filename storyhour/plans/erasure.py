@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from storyhour.functions.dates import day_text
 from storyhour.operators.relational import lookup, tagged, union_all
+from storyhour.operators.sieve import KeySieve
 from storyhour.plans.daily_build import DailyBuild
 from storyhour.plans.relations import Relations
 from storyhour.plans.warehouse import STAR_TABLES, Warehouse
-from storyhour.session import run_together
+from storyhour.session import run_together, small_splits
 from storyhour.sources import schemas
-from storyhour.sources.scratch import ScratchTable
-from storyhour.sources.tables import PublishedTable, Table, partition_values
+from storyhour.sources.scratch import materialize, short_lived_scratch
+from storyhour.sources.tables import PublishedTable, Table, lies_grouped, partition_values
 
 BUILT_TABLES = (*STAR_TABLES, "monthly_scores", "monthly_rankings")
+# The label of the noted sessions while the built tables are in step with the stored sources.
+_SETTLED = "settled"
 
 
 def departed_children(events: DataFrame, silent_since: date) -> DataFrame:
@@ -40,30 +43,36 @@ class Records:
 
     def store(self, sources: Relations) -> None:
         """Copy the three sources, and build the tables from the copies."""
-        run_together(
-            self.spark,
-            lambda: self.events.replace(sources.events),
-            lambda: _replace(self.children, sources.children),
-            lambda: _replace(self.honorees, sources.honorees),
-        )
-        self._build()
+        _replace(self._erasing, self._erasing.read())
+        with small_splits(self.spark):
+            run_together(
+                self.spark,
+                lambda: self.events.replace(sources.events, lies_grouped(sources.events, "dt")),
+                lambda: _replace(self.children, sources.children),
+                lambda: _replace(self.honorees, sources.honorees),
+            )
+        self._build_star().build_gold()
+        self._settle()
 
     def erase(self, children: DataFrame) -> None:
         """Remove every row of some ``child_id`` values, and childless events of their sessions.
 
         Ranks close up, and books that only they logged vanish. Only days that hold their events are
-        rewritten in the raw table. An interrupted call is repaired by calling again with the same
-        ids.
+        rewritten in the raw table, and only children whom that bears on are scored again. An
+        interrupted call is repaired by calling again with the same ids, which scores everybody.
         """
         self.events.finish_edits()
-        listed = ScratchTable(children.select("child_id").dropna().distinct(), "erased")
-        lists = [
-            partial(_replace, table, lookup(table.read(), listed.rows, ["child_id"], "left_anti"))
-            for table in (self.children, self.honorees)
-        ]
-        run_together(self.spark, lambda: self._erase_events(listed.rows), *lists)
-        listed.free()
-        self._build()
+        was_settled = self._erasing.label() == _SETTLED
+        with short_lived_scratch(self.spark):
+            listed = materialize(children.select("child_id").dropna().distinct(), "erased")
+            self._erase_sources(listed)
+            genres = materialize(self.warehouse.read("dim_books").drop("book_title"), "genres")
+            build = self._build_star()
+            if was_settled:
+                scores = self._restated_scores(build.relations, listed, genres)
+                build.relations = build.relations.using(monthly_scores=scores)
+            build.build_gold()
+        self._settle()
 
     def row_counts(self) -> DataFrame:
         """The stored ``row_count`` of each ``relation`` and ``partition_value``, if it has any."""
@@ -83,34 +92,75 @@ class Records:
         counts = rows.groupBy("relation", "part").count()
         return counts.toDF("relation", "partition_value", "row_count")
 
-    def _erase_events(self, children: DataFrame) -> None:
+    def _erase_sources(self, children: DataFrame) -> None:
         # Their sessions are noted first; nothing ties those to them once their rows are gone.
-        named = lookup(_with_ids(self.events.read()), children, ["child_id"], "left_semi")
+        nearly = KeySieve.of(children, ["child_id"]).caught(_with_ids(self.events.read()))
+        named = lookup(nearly, children, ["child_id"], "left_semi")
         _replace(self._erasing, self._erasing.read().union(named.select("session_id")).distinct())
+        lists = [
+            partial(_replace, table, lookup(table.read(), children, ["child_id"], "left_anti"))
+            for table in (self.children, self.honorees)
+        ]
+        with small_splits(self.spark):
+            run_together(self.spark, lambda: self._erase_events(children), *lists)
+
+    def _erase_events(self, children: DataFrame) -> None:
+        sessions = self._erasing.read()
+        child_sieve = KeySieve.of(children, ["child_id"])
+        session_sieve = KeySieve.of(sessions, ["session_id"])
+
+        def sifted(events: DataFrame) -> DataFrame:
+            rows = session_sieve.mark(child_sieve.mark(_with_ids(events), "by_child"), "by_session")
+            return rows.selectExpr("*", "if(child_id IS NULL, by_session, by_child) AS suspect")
 
         def marked(events: DataFrame) -> DataFrame:
             by_child = children.selectExpr("child_id", "true AS is_named")
-            by_session = self._erasing.read().selectExpr("session_id", "true AS in_session")
-            rows = lookup(_with_ids(events), by_child, ["child_id"])
+            by_session = sessions.selectExpr("session_id", "true AS in_session")
+            rows = lookup(sifted(events).where("suspect"), by_child, ["child_id"])
             erased = "if(child_id IS NULL, in_session, is_named) IS TRUE AS erased"
             return lookup(rows, by_session, ["session_id"]).selectExpr("*", erased)
 
+        def remaining(events: DataFrame) -> DataFrame:
+            cleared = marked(events).where("NOT erased").select(*events.columns)
+            others = sifted(events).where("NOT suspect").select(*events.columns)
+            return others.union(cleared.hint("rebalance", "dt"))
+
         days = partition_values(marked(self.events.read()).where("erased"), "dt")
-        self.events.edit_partitions(days, lambda stored: marked(stored).where("NOT erased"))
+        self.events.edit_partitions(days, remaining)
         self.events.clear_staged()
-        _replace(self._erasing, self._erasing.read().limit(0))
 
-    def _build(self) -> None:
+    def _build_star(self) -> DailyBuild:
         sources = {name: getattr(self, name).read() for name in ("events", "children", "honorees")}
         build = DailyBuild(Relations(self.spark, **sources), self.warehouse)
         build.publish(*STAR_TABLES)
-        build.build_gold()
+        return build
+
+    def _restated_scores(self, now: Relations, erased: DataFrame, genres: DataFrame) -> DataFrame:
+        """The stored scores, with those computed anew that an erasure can have changed.
+
+        They belong to the erased, to the null child, and to children who share a session with the
+        erased or logged a book whose genre is no longer that in ``genres``.
+        """
+        changed = lookup(now.dim_books, genres, genres.columns, "left_anti", nulls_match=True)
+        logged = KeySieve.of(changed, ["book_key"]).caught(now.fact_session_books)
+        sessions = logged.select("session_id").union(self._erasing.read()).dropna()
+        readers = KeySieve.of(sessions, ["session_id"]).caught(now.stage_checkouts)
+        nameless = self.spark.sql("SELECT string(NULL) AS child_id")
+        children = union_all([erased, nameless, readers.select("child_id")]).distinct()
+        touched = KeySieve.of(materialize(children, "touched"), ["child_id"])
+        checkouts = touched.caught(now.stage_checkouts)
+        entries = KeySieve.of(checkouts, ["session_id"]).caught(now.fact_session_books)
+        rescored = now.using(stage_checkouts=checkouts, fact_session_books=entries).monthly_scores
+        return touched.passed(self.warehouse.read("monthly_scores")).unionByName(rescored)
+
+    def _settle(self) -> None:
+        _replace(self._erasing, self._erasing.read().limit(0), _SETTLED)
 
 
 def _with_ids(events: DataFrame) -> DataFrame:
     return events.select("*", "payload.child_id", "payload.session_id")
 
 
-def _replace(table: PublishedTable, rows: DataFrame) -> None:
-    table.publish(rows)
+def _replace(table: PublishedTable, rows: DataFrame, label: str | None = None) -> None:
+    table.publish(rows, label)
     table.clear_standby()

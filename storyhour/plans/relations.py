@@ -13,8 +13,10 @@ from storyhour.session import run_together
 from storyhour.sources import inputs
 from storyhour.sources.inputs import SourceLocations
 from storyhour.sources.scratch import materialize
+from storyhour.sources.tables import lies_grouped
 
 _SOURCES = ("events", "children", "honorees", "dim_branches")
+_FACTS = ("fact_sessions", "fact_session_books")
 
 
 class Relations:
@@ -53,11 +55,28 @@ class Relations:
         writes = [partial(materialize, self[name], name) for name in names]
         return self.using(**dict(zip(names, run_together(self.spark, *writes))))
 
-    def sessions(self, *columns: str) -> DataFrame:
+    def sessions(self, *columns: str, in_place: bool = False) -> DataFrame:
         """Some columns of the winning session versions, at no cost for the others."""
         if "fact_sessions" in self._given and set(columns) <= set(star.SESSION_COLUMNS):
             return self.fact_sessions.selectExpr(*columns)
-        return star.fact_sessions(self.stage_checkouts, columns)
+        return star.fact_sessions(self.stage_checkouts, columns, in_place)
+
+    def to_store(self, name: str) -> DataFrame:
+        """A relation composed for being written once, which favours scans over shuffles."""
+        if name == "fact_sessions":
+            return self.sessions(*star.SESSION_COLUMNS, in_place=True)
+        return self[name]
+
+    def is_grouped(self, name: str) -> bool:
+        """Whether the rows of ``to_store`` can be written to their partitions without a shuffle."""
+        # Months are few enough for every task to write a file in each.
+        if name in ("monthly_scores", "monthly_rankings"):
+            return True
+        return name in _FACTS and name not in self._given and self._events_lie_by_day
+
+    @cached_property
+    def _events_lie_by_day(self) -> bool:
+        return lies_grouped(self.events, "dt")
 
     # The sources.
 

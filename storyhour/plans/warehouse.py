@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -71,9 +71,11 @@ class Warehouse:
         """The live version of a table."""
         return self.table(name).read()
 
-    def publish(self, name: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
+    def publish(
+        self, name: str, rows: DataFrame, run_id: str | None = None, grouped: bool = False
+    ) -> DataFrame:
         """Replace a table with a version labelled ``run_id``, and return the stored rows."""
-        self.table(name).publish(rows, run_id)
+        self.table(name).publish(rows, run_id, grouped)
         return self.retire_earlier(name)
 
     def retire_earlier(self, name: str) -> DataFrame:
@@ -86,8 +88,17 @@ class Warehouse:
 
 
 def publish_layers(
-    relations: Mapping[str, DataFrame], warehouse: Warehouse, run_id: str | None = None
+    relations: Mapping[str, DataFrame],
+    warehouse: Warehouse,
+    run_id: str | None = None,
+    grouped: Collection[str] = (),
 ) -> dict[str, DataFrame]:
-    """Publish independent tables side by side, each in its layer, and return the stored rows."""
-    writes = [partial(warehouse.publish, name, rows, run_id) for name, rows in relations.items()]
+    """Publish independent tables side by side, each in its layer, and return the stored rows.
+
+    ``grouped`` names those whose rows already lie grouped by their partitions.
+    """
+    writes = [
+        partial(warehouse.publish, name, rows, run_id, name in grouped)
+        for name, rows in relations.items()
+    ]
     return dict(zip(relations, run_together(warehouse.spark, *writes)))

@@ -27,6 +27,8 @@ RECOMMENDED_SETTINGS = {
 # Without this, a cached result keeps one partition per shuffle partition, whatever its size.
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _CACHING = Lock()
+# Compressed raw events take about ten times their size in a task's memory.
+_SORTABLE_SPLIT_BYTES = 32 * 2**20
 
 
 def create_session(
@@ -62,6 +64,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Scan files in pieces whose whole rows a task can sort by day without spilling."""
+    usual = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    size = min(usual, _SORTABLE_SPLIT_BYTES)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": str(size)}):
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute and cache rows for the actions of one block.

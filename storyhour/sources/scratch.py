@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from storyhour.sources.paths import OwnFolder
+from storyhour.sources.tables import CODEC
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -62,7 +63,7 @@ class ScratchTable:
         parent = _SHORT_LIVED.get() or shared_folder(spark)
         self._folder = OwnFolder(spark, parent, f"storyhour-{purpose}")
         self._folder.remove_at_exit()
-        rows.write.parquet(f"{self._folder.path}/rows")
+        rows.write.parquet(f"{self._folder.path}/rows", compression=CODEC)
         self.rows = spark.read.schema(rows.schema).parquet(f"{self._folder.path}/rows")
 
     def free(self) -> None:

@@ -25,15 +25,35 @@ from storyhour.sources import paths
 _DAY_OR_MONTH = re.compile(r"\d{4}-\d\d-\d\d( 00:00:00)?")
 _LABEL = re.compile(r"[A-Za-z0-9_-]+")
 
+# Most stored bytes are the hex digits of ids, which Snappy leaves at full size.
+CODEC = "zstd"
+# Rows are shuffled for a write if their files would otherwise hold fewer than this on average.
+MIN_FILE_ROWS = 5_000
+
 
 def write_table(rows: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(path, compression=CODEC)
+
+
+def write_partitioned(rows: DataFrame, path: str, by: str, grouped: bool = False) -> None:
+    """Replace a partitioned Parquet table, including partitions that ``rows`` no longer has.
+
+    Rows that are already ``grouped`` by partition are written from where they lie, unshuffled.
+    """
+    _overwrite(rows, path, by, "static", grouped)
+
 
+def lies_grouped(rows: DataFrame, by: Column | str) -> bool:
+    """Whether the tasks that hold some rows can write them by day or month without tiny files.
 
-def write_partitioned(rows: DataFrame, path: str, by: str) -> None:
-    """Replace a partitioned Parquet table, including partitions that ``rows`` no longer has."""
-    _overwrite(rows, path, by, "static")
+    This runs the plan for that one column, so ask it of a scan or of cached rows.
+    """
+    placed = rows.select(by).toDF("value").withColumn("task", F.spark_partition_id())
+    files = placed.groupBy("task", "value").count()
+    fewest = "count(DISTINCT task) + count(DISTINCT value)"
+    allowed = f"greatest(2 * ({fewest}), sum(count) DIV {MIN_FILE_ROWS})"
+    return files.selectExpr(f"count(*) <= {allowed}").first()[0]
 
 
 def publish_views(relations: Mapping[str, DataFrame]) -> None:
@@ -72,11 +92,11 @@ class Table:
         folders = paths.matching(self.spark, f"{self.path}/{self.partition_by}=*")
         return sorted(unquote(folder.rpartition("=")[2]) for folder in folders)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, grouped: bool = False) -> None:
         """Replace the whole table with rows that are not read from it."""
         rows = _conform(rows, self.schema)
         if self.partition_by:
-            write_partitioned(rows, self.path, self.partition_by)
+            write_partitioned(rows, self.path, self.partition_by, grouped)
         else:
             write_table(rows, self.path)
 
@@ -94,19 +114,22 @@ class Table:
         self._write_partitions(rows)
 
     def edit_partitions(
-        self, partitions: Collection[str], edit: Callable[[DataFrame], DataFrame]
+        self,
+        partitions: Collection[str],
+        edit: Callable[[DataFrame], DataFrame],
+        grouped: bool = False,
     ) -> None:
         """Replace the named partitions with an edit of their own rows.
 
         The result is staged before the table is touched, because the rows that the edit keeps
         exist nowhere else. An interrupted call is repaired by calling again, so an edit must
-        give the same rows when it is applied twice.
+        give the same rows when it is applied twice. Say so if it gives them ``grouped``.
         """
         self.finish_edits()
         if not partitions:
             return
         if not paths.exists(self.spark, self._folders(partitions)):
-            self._write_partitions(self._confined(edit(self.read([])), partitions))
+            self._write_partitions(self._confined(edit(self.read([])), partitions), grouped)
             return
         folder = paths.OwnFolder(self.spark, f"{self.path}/_staged", "edit")
         staging = Table(self.spark, f"{folder.path}/rows", self.schema)
@@ -130,11 +153,11 @@ class Table:
             write_table(self.read([]), folder)
 
     def _apply_edit(self, folder: str, staged: DataFrame) -> None:
-        self._write_partitions(staged)
+        self._write_partitions(staged, lies_grouped(staged, self.partition_by))
         paths.rename(self.spark, f"{folder}/_READY", f"{folder}/_APPLIED")
 
-    def _write_partitions(self, rows: DataFrame) -> None:
-        _overwrite(_conform(rows, self.schema), self.path, self.partition_by, "dynamic")
+    def _write_partitions(self, rows: DataFrame, grouped: bool = False) -> None:
+        _overwrite(_conform(rows, self.schema), self.path, self.partition_by, "dynamic", grouped)
 
     def _empty_unfilled(self, partitions: Collection[str], rows: DataFrame) -> None:
         """Spark replaces only the partitions it has rows for, so write the others empty."""
@@ -176,10 +199,10 @@ class LoadLog:
         """All rows, with the ``load_id`` that brought them."""
         return _scan(self.spark, f"{self.schema}, load_id string", self.path, self.path)
 
-    def append(self, rows: DataFrame, load_id: str | int) -> None:
+    def append(self, rows: DataFrame, load_id: str | int, grouped: bool = False) -> None:
         """Add the rows of one load."""
         folder = f"{self.path}/load_id={_checked(str(load_id), _LABEL)}"
-        Table(self.spark, folder, self.schema, self.partition_by).replace(rows)
+        Table(self.spark, folder, self.schema, self.partition_by).replace(rows, grouped)
 
 
 class _Version(NamedTuple):
@@ -219,15 +242,17 @@ class PublishedTable:
         versions = self._versions()
         return versions[0].label if versions else None
 
-    def publish(self, rows: DataFrame, label: str | int | None = None) -> None:
+    def publish(
+        self, rows: DataFrame, label: str | int | None = None, grouped: bool = False
+    ) -> None:
         """Make ``rows`` the live version."""
-        self.stage(rows)
+        self.stage(rows, grouped)
         self.go_live(label)
 
-    def stage(self, rows: DataFrame) -> Table:
+    def stage(self, rows: DataFrame, grouped: bool = False) -> Table:
         """Store ``rows`` in the standby copy, where readers don't look, and return that copy."""
         standby = Table(self.spark, self._standby(), self.schema, self.partition_by)
-        standby.replace(rows)
+        standby.replace(rows, grouped)
         return standby
 
     def go_live(self, label: str | int | None = None) -> None:
@@ -255,10 +280,10 @@ class PublishedTable:
         return sorted(versions, reverse=True)
 
 
-def _overwrite(rows: DataFrame, path: str, by: str, mode: str) -> None:
+def _overwrite(rows: DataFrame, path: str, by: str, mode: str, grouped: bool) -> None:
     # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-    writer = rows.hint("rebalance", by).write.partitionBy(by)
-    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
+    writer = (rows if grouped else rows.hint("rebalance", by)).write.partitionBy(by)
+    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path, compression=CODEC)
 
 
 def _scan(spark: SparkSession, schema: str, root: str, pattern: str) -> DataFrame:
