@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storyhour.functions.dates import day_text, days_from
+from storyhour.functions.packing import packed_id, unpacked_id
 from storyhour.functions.rounding import rounded_quotient
-from storyhour.operators.relational import lookup, union_all
+from storyhour.operators.relational import lookup, union_all, with_columns_once
 
 FLAG_TYPES = ("SPIKE", "SILENCE", "CHILD_CONCENTRATION")
 # The session columns that all flags are computed from.
@@ -43,16 +44,23 @@ CONCENTRATION_NOTE = "Child %s accounts for %s of %s sessions (%s%%)"
 
 def child_days(sessions: DataFrame) -> DataFrame:
     """Each child's ``visits`` to each branch on each day. Null ids count as one child."""
-    return sessions.groupBy(*SESSION_FIELDS).agg(F.expr("count(*) AS visits"))
+    ids = [packed_id("branch_id").alias("branch"), packed_id("child_id").alias("child")]
+    counts = sessions.groupBy("partition_dt", *ids).agg(F.expr("count(*) AS visits"))
+    # Filters on the ids stop here, so all steps of a plan that read the counts share one shuffle.
+    texts = {"branch_id": unpacked_id("branch"), "child_id": unpacked_id("child")}
+    return with_columns_once(counts, **texts).select(*SESSION_FIELDS, "visits")
 
 
 def branch_days(visits: DataFrame) -> DataFrame:
     """Each branch's days in ``child_days``, with their sessions, readers and top child's count."""
-    return visits.groupBy(*BRANCH_DAY).agg(
+    days = visits.groupBy("partition_dt", packed_id("branch_id").alias("branch")).agg(
         F.expr("sum(visits) AS sessions"),
         F.expr("count(child_id) AS unique_children"),
         F.expr("max(visits) AS top_child_sessions"),
     )
+    # Taken together, the figures are shuffled once, whichever of them each detector reads.
+    figures = F.struct(unpacked_id("branch").alias("branch_id"), *days.columns[2:])
+    return days.select("partition_dt", F.inline(F.array(figures)))
 
 
 def top_children(visits: DataFrame, share: float = 0.5, min_sessions: int = 4) -> DataFrame:

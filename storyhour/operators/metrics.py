@@ -1,7 +1,7 @@
 """Each child's visit days, sessions, books and genres in the month of their check-ins.
 
-*Visits* have one row per score key and session. They are joined to what each session *logged*, its
-number of books and its small set of genres, and summed. Distinct days are counted as bits.
+Each delivery of a checkout is joined to what its session *logged*, its number of books and its
+small set of genres, and summed. Distinct days are counted as bits.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storyhour.functions.dates import month_start
-from storyhour.operators.relational import lookup
-from storyhour.session import shuffle_partitions
+from storyhour.functions.packing import packed_book_key, packed_id, unpacked_id
+from storyhour.operators.relational import lookup, union_all
 
 PROFILE_FIELDS = ("parish", "date_of_birth")
 # What identifies a score row. A child whose profile changes within a month has several.
@@ -19,6 +19,7 @@ SCORE_KEY = ("child_id", *PROFILE_FIELDS, "score_month")
 CHILD_MONTH = ("child_id", "score_month")
 
 _AS_LISTED = {field: f"listed_{field}" for field in PROFILE_FIELDS}
+_GENRES = "sort_array(collect_set(book_genre)) AS genres"
 _ALL_GENRES = "array_distinct(flatten(collect_set(genres))) AS genres"
 
 
@@ -34,12 +35,14 @@ def monthly_metrics(
     Visits are summed under their profiles as sent, and only those subtotals are filled. A shared
     placeholder id therefore never pairs each of its sessions with each of its registry rows.
     """
-    visits = lookup(_visits(checkouts), _books_per_session(session_books, books), ["session_id"])
-    subtotals = _with_profiles_sent(visits).groupBy(*SCORE_KEY, "lane", "sent_as").agg(*_sums())
+    packed = {name: packed_id(name) for name in ("session_id", "child_id")}
+    deliveries = checkouts.withColumns({**packed, "checked_in_at": F.expr("date(checked_in_at)")})
+    entries = _with_genres(session_books.withColumn("session_id", packed["session_id"]), books)
+    visits = _visits(lookup(deliveries, _sessions(deliveries, entries), ["session_id"]))
     # Filling may bring several profiles of the same sessions together, and they then count once.
-    once = "collect_set(struct(lane, sent_as, sessions, with_books))"
+    once = "array_distinct(flatten(collect_list(parts)))"
     totals = (
-        _filled(subtotals, children)
+        _filled(_subtotals(visits), children.withColumn("child_id", packed["child_id"]))
         .groupBy(*SCORE_KEY)
         .agg(
             F.expr("bit_or(days) AS days"),
@@ -49,7 +52,7 @@ def monthly_metrics(
             F.expr(_ALL_GENRES),
         )
     )
-    return _as_metrics(totals)
+    return _as_metrics(totals.withColumn("child_id", unpacked_id("child_id")))
 
 
 def monthly_metrics_deduped(
@@ -84,34 +87,66 @@ def _dated(checkouts: DataFrame) -> DataFrame:
     )
 
 
-def _visits(checkouts: DataFrame) -> DataFrame:
-    deliveries = _dated(checkouts).groupBy(*SCORE_KEY, "session_id")
-    return deliveries.agg(F.expr("bit_or(days) AS days"), F.expr("sum(copies) AS copies"))
+def _sessions(deliveries: DataFrame, entries: DataFrame) -> DataFrame:
+    """What each session logged, and its number of ``deliveries`` if they share one score key."""
+    key = "xxhash64(child_id IS NULL, child_id, parish IS NULL, parish, date_of_birth, score_month)"
+    sent = _dated(deliveries).selectExpr("session_id", f"{key} AS sent_under")
+    return (
+        union_all([sent, entries])
+        .groupBy("session_id")
+        .agg(
+            F.expr("nullif(count_if(sent_under IS NULL), 0) AS books"),
+            F.expr(_GENRES),
+            F.expr("if(min(sent_under) = max(sent_under), count(sent_under), NULL) AS deliveries"),
+        )
+    )
 
 
-def _with_profiles_sent(visits: DataFrame) -> DataFrame:
-    """Add ``sent_as``, a hash of all the profiles with which a visit's session was sent.
+def _visits(deliveries: DataFrame) -> DataFrame:
+    """Sum deliveries by score key. Only a ``split_session``, sent under several, stays apart.
 
-    The sessions of a child's month are dealt into a ``lane`` for each task, so that a placeholder
-    id is spread over the cluster, and can then be summed by lane without another shuffle.
+    Sessions that were delivered equally often are summed together, so a division counts each once.
     """
-    profile = "xxhash64(parish IS NULL, parish, date_of_birth)"
-    spread = F.expr(f"if(session_id IS NULL, {profile}, xxhash64(session_id))")
-    dealt = visits.withColumn("lane", F.pmod(spread, shuffle_partitions(visits.sparkSession)))
-    session = "PARTITION BY child_id, score_month, lane, session_id"
-    sent_as = f"bit_xor({profile}) OVER ({session}) AS sent_as"
-    return dealt.repartition(*CHILD_MONTH, "lane").selectExpr("*", sent_as)
+    split_session = F.expr("if(deliveries IS NULL, session_id, NULL) AS split_session")
+    sums = _dated(deliveries).groupBy(*SCORE_KEY, "deliveries", split_session).agg(*_sums())
+    each = "coalesce(deliveries, greatest(sessions, 1))"
+    counts = {name: F.expr(f"{name} DIV {each}") for name in ("sessions", "with_books")}
+    return sums.withColumns(counts)
 
 
-def _books_per_session(session_books: DataFrame, books: DataFrame) -> DataFrame:
-    entries = session_books.where("session_id IS NOT NULL").select("session_id", "book_key")
+def _subtotals(visits: DataFrame) -> DataFrame:
+    """One row per score key as sent, with its sessions counted in ``parts``.
+
+    The sessions of a part share ``sent_as``, a hash of all the profiles with which each was sent.
+    """
+    profile = "xxhash64(parish IS NULL, parish, date_of_birth)"
+    # Visits are already summed by profile, so even a placeholder id has few. Partitioning by child
+    # alone lets the filling and all further sums share this shuffle.
+    same_sessions = f"""
+        PARTITION BY child_id
+        ORDER BY score_month, split_session, deliveries, if(split_session IS NULL, {profile}, NULL)
+        RANGE BETWEEN CURRENT ROW AND CURRENT ROW"""
+    logged = [F.expr("bit_or(days) AS days"), F.expr("sum(books) AS books"), F.expr(_ALL_GENRES)]
     return (
-        lookup(entries, books.select("book_key", "book_genre"), ["book_key"], nulls_match=True)
-        .groupBy("session_id")
-        .agg(F.expr("count(*) AS books"), F.expr("sort_array(collect_set(book_genre)) AS genres"))
+        visits.selectExpr("*", f"bit_xor({profile}) OVER ({same_sessions}) AS sent_as")
+        .groupBy(*SCORE_KEY, "sent_as")
+        .agg(*logged, F.expr("sum(sessions) AS sessions"), F.expr("sum(with_books) AS with_books"))
+        .groupBy(*SCORE_KEY)
+        .agg(*logged, F.expr("collect_list(struct(sent_as, sessions, with_books)) AS parts"))
     )
 
 
+def _with_genres(session_books: DataFrame, books: DataFrame) -> DataFrame:
+    key = packed_book_key("book_key").alias("book_key")
+    entries = session_books.where("session_id IS NOT NULL").select("session_id", key)
+    return lookup(entries, books.select(key, "book_genre"), ["book_key"], nulls_match=True)
+
+
+def _books_per_session(session_books: DataFrame, books: DataFrame) -> DataFrame:
+    entries = _with_genres(session_books, books)
+    return entries.groupBy("session_id").agg(F.expr("count(*) AS books"), F.expr(_GENRES))
+
+
 def _sums() -> list[Column]:
     return [
         F.expr("bit_or(days) AS days"),
@@ -126,20 +161,24 @@ def _filled(subtotals: DataFrame, children: DataFrame) -> DataFrame:
     """Each subtotal with each listed value of the fields that it lacks, and its ``listings``."""
     parish, birth = _AS_LISTED.values()
     gaps = [["child_id", *fields] for fields in ([], [parish], [birth], [parish, birth])]
+    # A gap is numbered by its place in that list.
+    filling = f"struct({parish}, {birth}, listings)"
+    by_gap = ", ".join(f"collect_list(if(gap = {gap}, {filling}, NULL))" for gap in range(4))
     fillings = (
         children.withColumnsRenamed(_AS_LISTED)
         .groupingSets(gaps, "child_id", parish, birth)
         .agg(
-            F.expr(f"grouping({parish}) = 0 AS no_parish"),
-            F.expr(f"grouping({birth}) = 0 AS no_birth"),
+            F.expr(f"3 - grouping({parish}) - 2 * grouping({birth}) AS gap"),
             F.expr("count(*) AS listings"),
         )
+        .groupBy("child_id")
+        .agg(F.expr(f"array({by_gap}) AS fillings"))
     )
-    lacking = subtotals.withColumns(
-        {"no_parish": F.isnull("parish"), "no_birth": F.isnull("date_of_birth")}
-    )
+    gap = "int(parish IS NULL) + 2 * int(date_of_birth IS NULL)"
+    joined = subtotals.join(fillings, "child_id", "left")
+    fitting = joined.selectExpr(*subtotals.columns, f"explode_outer(fillings[{gap}]) AS filling")
     profile = {field: F.coalesce(field, listed) for field, listed in _AS_LISTED.items()}
-    return lookup(lacking, fillings, ["child_id", "no_parish", "no_birth"]).withColumns(profile)
+    return fitting.select(*subtotals.columns, "filling.*").withColumns(profile)
 
 
 def _as_metrics(totals: DataFrame) -> DataFrame:

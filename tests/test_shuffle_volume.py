@@ -10,6 +10,7 @@ from tests.volume import times_shuffled
 # A query, the field that is made long, and how often the query may shuffle that field's bytes.
 BUDGETS = [
     ("child_erasure", "client_id", 0.5),
+    ("catalog_publish", "client_id", 0.5),
 ]
 
 
