@@ -11,16 +11,20 @@ from storyhour.functions.dates import month_start
 from storyhour.operators import scoring, star
 from storyhour.operators.metrics import CHILD_MONTH, SCORE_KEY, monthly_metrics
 from storyhour.operators.relational import lookup, replace_by_key
+from storyhour.operators.sieve import KeySieve
 from storyhour.operators.staging import stage_checkout_events, stage_checkouts
 from storyhour.plans import merges
 from storyhour.session import cached, run_together
 from storyhour.sources import schemas
-from storyhour.sources.tables import LoadLog, Table, partition_values
+from storyhour.sources.scratch import materialize, short_lived_scratch
+from storyhour.sources.tables import LoadLog, Table, lies_grouped, partition_values
 
 _CHECKOUTS = """
     session_id string, child_id string, parish string, date_of_birth string,
     checked_in_at timestamp_ntz, score_month timestamp_ntz"""
 _ENTRIES = "session_id string, book_key string"
+# Should two sessions share a hash, one more month is scored again, with the same result.
+_SESSION_HASH = "xxhash64(session_id) AS session_hash"
 
 
 class ScoreKeeper:
@@ -70,17 +74,19 @@ class ScoreKeeper:
             cached(_touched_sessions(entries, books, load_id)) as sessions,
             cached(_touched_months(checkouts, sessions, load_id)) as months,
             cached(checkouts_in(checkouts, months)) as affected,
-            cached(self._score(affected, _entries_of(entries, affected))) as rescored,
+            short_lived_scratch(self.spark),
         ):
+            rescored = materialize(self._score(affected, _entries_of(entries, affected)), "scores")
             restated = partition_values(months, "score_month")
             return restated, self._store_changes(rescored, restated)
 
     def _record(self, events: DataFrame, load_id: str | int) -> None:
         checkouts = stage_checkouts(events).withColumn("score_month", month_start("checked_in_at"))
         entries = star.fact_session_books(stage_checkout_events(events))
+        grouped = lies_grouped(checkouts, "score_month")
         run_together(
             self.spark,
-            lambda: self.checkouts.append(checkouts, load_id),
+            lambda: self.checkouts.append(checkouts, load_id, grouped),
             lambda: self.entries.append(entries.where("session_id IS NOT NULL"), load_id),
             lambda: merges.merge_books(self.books, events, load_id),
         )
@@ -105,26 +111,32 @@ class ScoreKeeper:
 
 
 def _touched_sessions(entries: DataFrame, books: DataFrame, load_id: str | int) -> DataFrame:
-    """The sessions that got book rows from a load, or that list one of some books."""
+    """The hashed sessions that got book rows from a load, or that list one of some books."""
     touched = entries.where(F.col("load_id") == str(load_id))
     if not books.isEmpty():
         touched = touched.union(lookup(entries, books, ["book_key"], "left_semi"))
-    return touched.select("session_id").distinct()
+    return touched.selectExpr(_SESSION_HASH).distinct()
 
 
 def _touched_months(checkouts: DataFrame, sessions: DataFrame, load_id: str | int) -> DataFrame:
     """The children's months that got checkouts from a load, or that hold one of some sessions."""
     new = checkouts.where(F.col("load_id") == str(load_id))
-    holding = lookup(checkouts, sessions, ["session_id"], "left_semi")
-    return new.union(holding).select(*CHILD_MONTH).distinct()
+    earlier = checkouts.where(F.col("load_id") != str(load_id)).selectExpr("*", _SESSION_HASH)
+    nearly = KeySieve.of(sessions, ["session_hash"]).caught(earlier)
+    holding = lookup(nearly, sessions, ["session_hash"], "left_semi")
+    return new.select(*CHILD_MONTH).union(holding.select(*CHILD_MONTH)).distinct()
 
 
 def checkouts_in(checkouts: DataFrame, child_months: DataFrame) -> DataFrame:
-    """The checkouts of some children's months, read from the folders of those months alone."""
+    """The checkouts of some children's months, read from the folders of those months alone.
+
+    No checkout is shuffled. A few other children's months may come along, each of them whole.
+    """
     months = partition_values(child_months, "score_month")
     nearby = checkouts.where(F.expr("string(score_month)").isin(months))
-    return lookup(nearby, child_months, CHILD_MONTH, "left_semi", nulls_match=True)
+    return KeySieve.of(child_months, CHILD_MONTH).caught(nearby)
 
 
 def _entries_of(entries: DataFrame, checkouts: DataFrame) -> DataFrame:
-    return lookup(entries, checkouts.select("session_id").distinct(), ["session_id"], "left_semi")
+    """The entries of some checkouts' sessions, and a few more that scoring will not match."""
+    return KeySieve.of(checkouts, ["session_id"]).caught(entries)

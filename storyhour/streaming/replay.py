@@ -7,9 +7,10 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyhour.session import small_splits
 from storyhour.sources import paths
 from storyhour.sources.scratch import temporary_folder
-from storyhour.sources.tables import partition_values
+from storyhour.sources.tables import partition_values, write_table
 from storyhour.streaming.job import StreamJob, stream_reader
 
 BYTES_PER_STATE_PARTITION = 256 * 2**20
@@ -29,10 +30,10 @@ def replay(
     """
     spark = job.spark
     spans = _spans(partition_values(history, "dt"), span_days)
-    with temporary_folder(spark, "replay") as landing:
+    with temporary_folder(spark, "replay") as landing, small_splits(spark):
         for span in spans:
             landed = paths.OwnFolder(spark, landing, "span")
-            history.where(F.col("dt").between(*span)).write.parquet(f"{landed.path}/rows")
+            write_table(history.where(F.col("dt").between(*span)), f"{landed.path}/rows")
             by_size = paths.size(spark, landed.path) * len(spans) // BYTES_PER_STATE_PARTITION
             partitions = max(by_size, spark.sparkContext.defaultParallelism)
             reader = stream_reader(spark, max_batch_bytes).schema(history.schema)

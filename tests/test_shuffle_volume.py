@@ -11,6 +11,7 @@ from tests.volume import times_shuffled
 BUDGETS = [
     ("child_erasure", "client_id", 0.5),
     ("catalog_publish", "client_id", 0.5),
+    ("stream_leaderboard", "session_id", 7),
 ]
 
 
