@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from storyhour.functions.dates import day_text
 from storyhour.operators import star
-from storyhour.operators.relational import lookup, replace_by_key
+from storyhour.operators.relational import lookup, regrouped, replace_by_key
+from storyhour.operators.sieve import KeySieve
 from storyhour.operators.staging import stage_checkout_events, stage_checkouts
 from storyhour.session import cached
 from storyhour.sources import schemas
-from storyhour.sources.tables import PublishedTable, Table, partition_values
+from storyhour.sources.tables import PublishedTable, Table, lies_grouped, partition_values
 
 
 def session_table(spark: SparkSession, path: str) -> Table:
@@ -42,9 +43,9 @@ def merge_sessions(table: Table, events: DataFrame) -> list[str]:
     """
     table.finish_edits()
     checkouts = stage_checkouts(events)
-    incoming = star.fact_sessions(checkouts, checkouts.columns)
+    incoming = star.fact_sessions(checkouts, checkouts.columns, in_place=True)
     if not table.partitions():
-        table.replace(incoming)
+        table.replace(incoming, lies_grouped(events, "dt"))
         return table.partitions()
     with (
         cached(incoming),
@@ -58,7 +59,19 @@ def merge_sessions(table: Table, events: DataFrame) -> list[str]:
 
 def upsert_sessions(table: Table, sessions: DataFrame, days: list[str]) -> None:
     """Replace the rows of some sessions, whose stored and new rows all lie in ``days``."""
-    table.edit_partitions(days, lambda stored: replace_by_key(stored, sessions, ["session_id"]))
+    sieve = KeySieve.of(sessions, ["session_id"])
+
+    def upserted(stored: DataFrame) -> DataFrame:
+        merged = replace_by_key(sieve.caught(stored), sessions, ["session_id"])
+        return sieve.passed(stored).union(regrouped(merged, table.partition_by))
+
+    table.edit_partitions(days, upserted, grouped=True)
+
+
+def stored_versions(stored: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The stored rows of some sessions, found without shuffling the others."""
+    nearly = KeySieve.of(sessions, ["session_id"]).caught(stored)
+    return lookup(nearly, sessions, ["session_id"], "left_semi", nulls_match=True)
 
 
 def _stored_rivals(table: Table, incoming: DataFrame) -> DataFrame:
@@ -68,7 +81,7 @@ def _stored_rivals(table: Table, incoming: DataFrame) -> DataFrame:
     stored_ids = table.read().selectExpr(id_hash, "partition_dt")
     known = stored_ids.join(incoming.selectExpr(id_hash), "id_hash", "left_semi")
     nearby = table.read(partition_values(known, "partition_dt"))
-    rivals = lookup(nearby, incoming, ["session_id"], "left_semi", nulls_match=True)
+    rivals = stored_versions(nearby, incoming)
     strength = star.version_strength().alias("rival_strength")
     return rivals.select("session_id", strength, F.expr("partition_dt AS rival_day"))
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyhour.operators import anomalies, reports, staging, star
-from storyhour.operators.relational import lookup
-from storyhour.plans.merges import session_table, upsert_sessions
-from storyhour.session import run_together
+from storyhour.operators.sieve import KeySieve
+from storyhour.plans.merges import session_table, stored_versions, upsert_sessions
+from storyhour.session import cached, run_together
 from storyhour.sources import paths, schemas
+from storyhour.sources.scratch import materialize, short_lived_scratch
 from storyhour.sources.tables import PublishedTable, Table, partition_values
 from storyhour.streaming.job import STATE_ON_DISK, StreamJob
 
@@ -31,17 +32,26 @@ def _store_changes(table: Table, batch: DataFrame, journal: str) -> list[str]:
     table.finish_edits()
     day = table.partition_by
     noted = Table(table.spark, journal, f"{day} string")
-    if not paths.exists(table.spark, f"{journal}/_NOTED"):
-        nearby = table.read(partition_values(batch, F.explode("days_seen")))
-        stored = lookup(nearby, batch, ["session_id"], "left_semi", nulls_match=True)
-        versions = batch.select(*stored.columns).union(stored).groupBy(*stored.columns).count()
-        noted.replace(versions.where("count = 1").select(day).distinct())
-        paths.touch(table.spark, f"{journal}/_NOTED")
-    days = partition_values(noted.read(), day)
-    upsert_sessions(table, batch.where(F.col(day).isin(days)), days)
+    with short_lived_scratch(table.spark):
+        # A plan that reads an aggregated batch twice misses its cache and updates the state again.
+        sessions = materialize(batch, "batch")
+        if not paths.exists(table.spark, f"{journal}/_NOTED"):
+            nearby = table.read(partition_values(sessions, F.explode("days_seen")))
+            with cached(stored_versions(nearby, sessions)) as stored:
+                noted.replace(_differences(stored, sessions).select(day).distinct())
+            paths.touch(table.spark, f"{journal}/_NOTED")
+        days = partition_values(noted.read(), day)
+        upsert_sessions(table, sessions.where(F.col(day).isin(days)), days)
     return days
 
 
+def _differences(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows that only one side has. Sessions that were never stored need no comparing."""
+    known, sent = KeySieve.of(stored, ["session_id"]), batch.select(*stored.columns)
+    versions = known.caught(sent).union(stored).groupBy(*stored.columns).count()
+    return versions.where("count = 1").drop("count").union(known.passed(sent))
+
+
 class FactSessions(StreamJob):
     """Keep the winning version of each session in a table by day."""
 
@@ -94,7 +104,13 @@ class AnomalyFlags(FactSessions):
         self.flags = PublishedTable(spark, f"{folder}/anomaly_flags", schemas.ANOMALY_FLAGS)
 
     def days_changed(self, days: list[str], batch_id: int) -> None:
-        visits = anomalies.child_days(self.sessions.read(days))
+        with cached(anomalies.child_days(self.sessions.read(days))) as visits:
+            self._summarise(days, visits)
+        labelled = anomalies.label_days(self.summaries.read(), self.branches)
+        flags = anomalies.anomaly_flags(labelled, self.leaders.read(), self.as_of)
+        self.flags.publish(flags, batch_id)
+
+    def _summarise(self, days: list[str], visits: DataFrame) -> None:
         # Small days are kept too, because a branch that is listed twice counts them twice.
         leaders = (
             anomalies.top_children(visits, min_sessions=1)
@@ -106,9 +122,6 @@ class AnomalyFlags(FactSessions):
             lambda: self.summaries.replace_partitions(days, anomalies.branch_days(visits)),
             lambda: self.leaders.replace_partitions(days, leaders),
         )
-        labelled = anomalies.label_days(self.summaries.read(), self.branches)
-        flags = anomalies.anomaly_flags(labelled, self.leaders.read(), self.as_of)
-        self.flags.publish(flags, batch_id)
 
 
 class VisitPairing(StreamJob):

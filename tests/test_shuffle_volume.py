@@ -12,6 +12,7 @@ BUDGETS = [
     ("child_erasure", "client_id", 0.5),
     ("catalog_publish", "client_id", 0.5),
     ("stream_leaderboard", "session_id", 7),
+    ("stream_anomaly_flags", "child_id", 6),
 ]
 
 
