@@ -85,8 +85,10 @@ def _with_places(rows: DataFrame, awards: DataFrame) -> DataFrame:
 
 def _with_eligibility(rows: DataFrame, field: DataFrame, blocked: DataFrame) -> DataFrame:
     """Add the published ``repeat_eligible``: no month of the child in ``field`` is blocked."""
-    cooling = lookup(field, blocked, CHILD_MONTH, "left_semi")
-    barred = cooling.selectExpr("child_id", "false AS repeat_eligible").distinct()
+    cooling = lookup(field, blocked, CHILD_MONTH, "left_semi").select("child_id").distinct()
+    # Picked from the honorees, the barred are known to be few before any row is shuffled for them.
+    honoured = blocked.selectExpr("child_id", "false AS repeat_eligible").distinct()
+    barred = honoured.join(cooling, "child_id", "left_semi")
     return lookup(rows, barred, ["child_id"]).fillna({"repeat_eligible": True})
 
 

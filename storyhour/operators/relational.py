@@ -13,6 +13,8 @@ from storyhour.sources.scratch import materialize
 
 # How many numbers of a range one row is expanded to in one step.
 RANGE_CHUNK = 10_000
+# A range of up to this many numbers is expanded where its row lies.
+SHORT_RANGE = 16
 
 
 def lookup(
@@ -101,7 +103,9 @@ def expand_ranges(rows: DataFrame, first: str, length: str, name: str) -> DataFr
         f"explode(sequence(bigint({first}), bigint({last}), {RANGE_CHUNK}L)) AS _first",
     )
     numbers = F.expr(f"explode(sequence(_first, least(_first + {RANGE_CHUNK - 1}, _last)))")
-    return chunks.hint("rebalance").withColumn(name, numbers).drop("_first", "_last")
+    is_short = F.expr(f"({length}) <= {SHORT_RANGE}")
+    spread = chunks.where(is_short).union(chunks.where(~is_short).hint("rebalance"))
+    return spread.withColumn(name, numbers).drop("_first", "_last")
 
 
 def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -13,6 +13,7 @@ BUDGETS = [
     ("catalog_publish", "client_id", 0.5),
     ("stream_leaderboard", "session_id", 7),
     ("stream_anomaly_flags", "child_id", 6),
+    ("daily_build_restart", "client_id", 0.5),
 ]
 
 
