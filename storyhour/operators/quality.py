@@ -16,6 +16,7 @@ from storyhour.functions.dates import wall_clock
 from storyhour.functions.parsing import read_day
 from storyhour.functions.text import is_blank
 from storyhour.operators.relational import tagged, union_all
+from storyhour.operators.sieve import KeySieve
 
 
 @dataclass(frozen=True, eq=False)
@@ -46,6 +47,12 @@ class GroupCheck:
         sizes = rows.where(self.counted).groupBy(*self.group).agg(F.expr("count(*) AS n_records"))
         return sizes.where(f"n_records > {self.allowed:d}")
 
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        """Fewer rows with the same violations, found by a scan that shuffles only hashes."""
+        if not self.allowed:
+            return rows
+        return KeySieve.of_repeats(rows.where(self.counted), self.group).caught(rows)
+
 
 Check = RowCheck | GroupCheck
 
@@ -163,11 +170,11 @@ def failing_rows(
 def count_failures(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check, with its ``failures``: the number of its violations.
 
-    All row checks share one scan, and each group check has one of its own columns.
+    All row checks share one scan, and each group check scans only its own columns.
     """
     parts = [
         tagged(
-            check.violations(rows).agg(F.expr("count(*) AS failures")),
+            check.violations(check.suspects(rows)).agg(F.expr("count(*) AS failures")),
             check_name=check.name,
             column_name=check.column,
         )

@@ -16,6 +16,7 @@ from storyhour.operators.relational import tagged, union_all
 from storyhour.plans.relations import Relations
 from storyhour.plans.warehouse import LAYOUTS, STAR_TABLES, Warehouse
 from storyhour.session import run_together
+from storyhour.sources.scratch import materialize
 from storyhour.sources.tables import PublishedTable
 
 # The checked relations in build order. Those of one stage don't depend on each other.
@@ -118,10 +119,9 @@ def run_gated_build(
             for name in stage
             if all(outcomes[need].status == "passed" for need in DEPENDS_ON.get(name, ()))
         ]
-        builds = [
-            partial(_build_and_check, name, relations[name], warehouse, allowed_pct)
-            for name in cleared
-        ]
+        # Composed before the threads start, because opening a source may write its quarantine.
+        planned = [(name, relations.to_store(name), relations.is_grouped(name)) for name in cleared]
+        builds = [partial(_build_and_check, *plan, warehouse, allowed_pct) for plan in planned]
         for rows, outcome in run_together(warehouse.spark, *builds):
             outcomes[outcome.relation] = outcome
             relations = relations.using(**{outcome.relation: rows})
@@ -132,10 +132,12 @@ def run_gated_build(
 
 
 def _build_and_check(
-    name: str, rows: DataFrame, warehouse: Warehouse, allowed_pct: float
+    name: str, rows: DataFrame, grouped: bool, warehouse: Warehouse, allowed_pct: float
 ) -> tuple[DataFrame, _Outcome]:
     if name in LAYOUTS:
-        rows = warehouse.table(name).stage(rows).read()
+        rows = warehouse.table(name).stage(rows, grouped).read()
+    else:
+        rows = materialize(rows, name)
     # A check that every row fails counts the rows in the same scan.
     every_row = quality.RowCheck("rows", "*", F.lit(True))
     counts = quality.count_failures(rows, [every_row, *expectations(name)]).collect()

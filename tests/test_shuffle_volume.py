@@ -14,6 +14,7 @@ BUDGETS = [
     ("stream_leaderboard", "session_id", 7),
     ("stream_anomaly_flags", "child_id", 6),
     ("daily_build_restart", "client_id", 0.5),
+    ("gated_build", "client_id", 0.5),
 ]
 
 
