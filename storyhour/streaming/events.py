@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storyhour.operators.relational import union_all
+from storyhour.operators.relational import best_per_group, lookup, union_all
 from storyhour.operators.reports import raw_event_counts
+from storyhour.operators.sieve import KeySieve
 from storyhour.operators.staging import IS_CHECKOUT
 from storyhour.session import run_together
 from storyhour.sources import json_files, schemas
 from storyhour.sources.inputs import Location
-from storyhour.sources.tables import LoadLog, PublishedTable
+from storyhour.sources.tables import LoadLog, PublishedTable, lies_grouped
 from storyhour.streaming.job import STATE_ON_DISK, StreamJob, read_event_stream, read_line_stream
 
 DEDUP_LANES = 256
+_IDENTITY = ("event_id", "event_type", "session_id")
 
 
 def follow(
@@ -94,7 +96,8 @@ class EventDedup(StreamJob):
     """Store each event once, however late it is redelivered.
 
     Rows without an event id cannot be recognised again and are stored apart. The state holds
-    only the identity of each event.
+    only the identity of each event, and only identities are shuffled to it. A batch has those that
+    are new, beside all of its deliveries.
     """
 
     settings = STATE_ON_DISK
@@ -105,21 +108,34 @@ class EventDedup(StreamJob):
         self.unidentified = LoadLog(spark, f"{folder}/unidentified", schemas.EVENTS)
 
     def transform(self, source: DataFrame) -> DataFrame:
-        identity = ["event_id", "event_type", "session_id"]
         keyed = source.selectExpr("*", "envelope.event_id", "payload.session_id")
         # Deduplication in a stream has no map-side step. A first pass within lanes keeps a storm
         # of redeliveries of one event from all going to the task that holds its state.
         lane = F.spark_partition_id() % DEDUP_LANES
-        identified = keyed.where("event_id IS NOT NULL").withColumn("lane", lane)
-        once = identified.dropDuplicates([*identity, "lane"]).dropDuplicates(identity)
-        return once.select(*source.columns).union(source.where("envelope.event_id IS NULL"))
+        identities = keyed.where("event_id IS NOT NULL").select(*_IDENTITY, lane.alias("lane"))
+        new = identities.dropDuplicates([*_IDENTITY, "lane"]).dropDuplicates([*_IDENTITY])
+        return union_all([source, new.drop("lane")])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        run_together(
-            self.spark,
-            lambda: self.events.append(batch.where("envelope.event_id IS NOT NULL"), batch_id),
-            lambda: self.unidentified.append(batch.where("envelope.event_id IS NULL"), batch_id),
-        )
+        new = batch.where("event_id IS NOT NULL").select(*_IDENTITY)
+        deliveries = batch.where("event_id IS NULL").drop("event_id", "session_id")
+        nameless = F.isnull("envelope.event_id")
+        keyed = deliveries.where(~nameless).select("*", "envelope.event_id", "payload.session_id")
+        balance = keyed.selectExpr(*_IDENTITY, "1 AS surplus").union(new.selectExpr("*", "-1"))
+        with KeySieve.of_groups(balance, _IDENTITY, "sum(surplus) > 0").built_once() as repeats:
+            once = _one_delivery_each(new, keyed, repeats)
+            run_together(
+                self.spark,
+                lambda: self.events.append(once, batch_id, lies_grouped(deliveries, "dt")),
+                lambda: self.unidentified.append(deliveries.where(nameless), batch_id),
+            )
+
+
+def _one_delivery_each(new: DataFrame, keyed: DataFrame, repeats: KeySieve) -> DataFrame:
+    """One of the keyed deliveries for each new identity. Only ``repeats`` are shuffled."""
+    earliest = best_per_group(repeats.caught(keyed), _IDENTITY, [F.asc("dt")])
+    chosen = lookup(earliest, repeats.caught(new), _IDENTITY, "left_semi", nulls_match=True)
+    return repeats.passed(keyed).union(chosen.hint("rebalance", "dt"))
 
 
 class BronzeHealth(StreamJob):

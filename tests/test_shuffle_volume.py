@@ -15,6 +15,7 @@ BUDGETS = [
     ("stream_anomaly_flags", "child_id", 6),
     ("daily_build_restart", "client_id", 0.5),
     ("gated_build", "client_id", 0.5),
+    ("stream_event_dedup", "notes", 0.5),
 ]
 
 
