@@ -16,6 +16,7 @@ BUDGETS = [
     ("daily_build_restart", "client_id", 0.5),
     ("gated_build", "client_id", 0.5),
     ("stream_event_dedup", "notes", 0.5),
+    ("stream_fact_sessions", "client_id", 2.5),
 ]
 
 
