@@ -17,6 +17,7 @@ BUDGETS = [
     ("gated_build", "client_id", 0.5),
     ("stream_event_dedup", "notes", 0.5),
     ("stream_fact_sessions", "client_id", 2.5),
+    ("stream_branch_daily", "client_id", 2.5),
 ]
 
 
