@@ -18,6 +18,7 @@ BUDGETS = [
     ("stream_event_dedup", "notes", 0.5),
     ("stream_fact_sessions", "client_id", 2.5),
     ("stream_branch_daily", "client_id", 2.5),
+    ("daily_build", "notes", 0.5),
 ]
 
 
