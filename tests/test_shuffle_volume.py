@@ -19,6 +19,7 @@ BUDGETS = [
     ("stream_fact_sessions", "client_id", 2.5),
     ("stream_branch_daily", "client_id", 2.5),
     ("daily_build", "notes", 0.5),
+    ("sessions_incremental_merge", "client_id", 2),
 ]
 
 
