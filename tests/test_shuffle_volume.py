@@ -20,6 +20,7 @@ BUDGETS = [
     ("stream_branch_daily", "client_id", 2.5),
     ("daily_build", "notes", 0.5),
     ("sessions_incremental_merge", "client_id", 2),
+    ("monthly_scores_refresh", "session_id", 7),
 ]
 
 
