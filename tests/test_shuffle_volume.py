@@ -21,6 +21,7 @@ BUDGETS = [
     ("daily_build", "notes", 0.5),
     ("sessions_incremental_merge", "client_id", 2),
     ("monthly_scores_refresh", "session_id", 7),
+    ("files_to_leaderboard", "client_id", 0.5),
 ]
 
 
