@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storyhour.operators.metrics import CHILD_MONTH, PROFILE_FIELDS
 from storyhour.operators.relational import best_per_group, lookup
+from storyhour.operators.sieve import KeySieve
 from storyhour.operators.staging import (
     IS_CHECKIN,
     IS_CHECKOUT,
@@ -43,15 +44,14 @@ def checkout_quarantine(events: DataFrame) -> DataFrame:
 
 
 def _doubtful_checkouts(events: DataFrame) -> DataFrame:
-    """The few raw checkouts that are invalid or not alone in their session.
+    """The few raw checkouts that are invalid or may not be alone in their session.
 
     Each is stored with a ``delivery`` number, so that one of several identical copies can be
     the one that was kept.
     """
     checkouts = flat_events(events.where(IS_CHECKOUT), *_RAW_PARTS)
-    contested = materialize(checkouts.groupBy("session_id").count().where("count > 1"), "contested")
-    counted = lookup(checkouts, contested, ["session_id"], nulls_match=True)
-    doubtful = with_read_times(counted).where(f"count > 1 OR ({IS_VALID_CHECKOUT}) IS NOT TRUE")
+    marked = KeySieve.of_repeats(checkouts, ["session_id"]).mark(checkouts, "contested")
+    doubtful = with_read_times(marked).where(f"contested OR ({IS_VALID_CHECKOUT}) IS NOT TRUE")
     number = F.monotonically_increasing_id().alias("delivery")
     return materialize(doubtful.select("event_type", *_RAW_PARTS, number), "doubtful-checkouts")
 

@@ -22,6 +22,7 @@ BUDGETS = [
     ("sessions_incremental_merge", "client_id", 2),
     ("monthly_scores_refresh", "session_id", 7),
     ("files_to_leaderboard", "client_id", 0.5),
+    ("checkout_quarantine", "notes", 0.5),
 ]
 
 
