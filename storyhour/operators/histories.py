@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyhour.functions.packing import packed_id, unpacked_id
 from storyhour.operators.relational import lookup, number_rows
 
 
@@ -16,7 +17,8 @@ def parish_periods(sessions: DataFrame) -> DataFrame:
     """
     known = sessions.select("child_id", "parish", "checked_in_at", "session_id").dropna()
     in_time = [F.asc("checked_in_at"), F.asc("session_id")]
-    placed = number_rows(known, ["child_id"], in_time, "place")
+    packed = known.withColumn("child_id", packed_id("child_id"))
+    placed = number_rows(packed, ["child_id"], in_time, "place")
     continued = placed.selectExpr("child_id", "parish", "place + 1 AS place")
     openers = placed.join(continued, continued.columns, "left_anti")
     periods = number_rows(openers, ["child_id"], [F.asc("place")], "version")
@@ -25,7 +27,7 @@ def parish_periods(sessions: DataFrame) -> DataFrame:
     )
     ends = placed.groupBy("child_id").agg(F.expr("max(place) + 1 AS end_place"))
     bounded = lookup(periods.join(following, ["child_id", "version"], "left"), ends, ["child_id"])
-    return bounded.selectExpr(
+    return bounded.withColumn("child_id", unpacked_id("child_id")).selectExpr(
         "child_id",
         "int(version) AS version",
         "parish",

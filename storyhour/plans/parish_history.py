@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storyhour.operators.histories import parish_periods
 from storyhour.operators.relational import lookup
+from storyhour.operators.sieve import KeySieve
 from storyhour.operators.staging import stage_checkouts
 from storyhour.plans.merges import merge_sessions, session_table
 from storyhour.sources import schemas
@@ -28,7 +29,8 @@ class ParishHistory:
         # A correction can take a session from a child, so the children are noted before the merge.
         if self._touched.label() != str(load_id):
             incoming = stage_checkouts(events).select("session_id", "child_id")
-            stored = lookup(self.sessions.read(), incoming, ["session_id"], "left_semi")
+            nearly = KeySieve.of(incoming, ["session_id"]).caught(self.sessions.read())
+            stored = lookup(nearly, incoming, ["session_id"], "left_semi")
             named = incoming.select("child_id").union(stored.select("child_id"))
             self._touched.publish(named.distinct(), load_id)
         merge_sessions(self.sessions, events)

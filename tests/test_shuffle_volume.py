@@ -23,6 +23,7 @@ BUDGETS = [
     ("monthly_scores_refresh", "session_id", 7),
     ("files_to_leaderboard", "client_id", 0.5),
     ("checkout_quarantine", "notes", 0.5),
+    ("child_parish_history", "client_id", 1),
 ]
 
 
