@@ -33,7 +33,7 @@ def quality_suite(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
     relations = relations_in(spark, data_dir, as_of)
     # No check reads the notes, which are most of the bridge's bytes.
     entries = relations.fact_session_books.select("session_id", "book_key")
-    sessions = relations.sessions(*REQUIRED_IN_SESSIONS, "branch_id", "partition_dt")
+    sessions = relations.sessions(*REQUIRED_IN_SESSIONS, "branch_id", "partition_dt", in_place=True)
     relations = relations.using(fact_sessions=sessions, fact_session_books=entries)
     for stage in validation.STAGES:
         relations = relations.computing_once(*stage)

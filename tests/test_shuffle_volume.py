@@ -24,6 +24,7 @@ BUDGETS = [
     ("files_to_leaderboard", "client_id", 0.5),
     ("checkout_quarantine", "notes", 0.5),
     ("child_parish_history", "client_id", 1),
+    ("quality_suite", "event_id", 0.5),
 ]
 
 
