@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UUID = r"\A[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
 _DIGEST = r"\A[0-9A-F]{32}\z"
+# As much of a text as could be the start of a UUID.
+_UUID_START = (
+    r"\A(?:[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{0,12}"
+    r"|[0-9a-f]{8}-(?:[0-9a-f]{4}-){0,2}[0-9a-f]{0,4}|[0-9a-f]{0,8})"
+)
+_FIRST_UUID = "00000000-0000-0000-0000-000000000000"
+_LAST_UUID = "ffffffff-ffff-ffff-ffff-ffffffffffff"
 
 
 def packed_id(name: str) -> Column:
@@ -32,9 +39,52 @@ def _packed(name: str, pattern: str) -> Column:
 
 def unpacked_id(name: str) -> Column:
     """The text that a column of ``packed_id`` values stands for."""
-    groups = "(.{8})(.{4})(.{4})(.{4})"
     return F.expr(f"""
         CASE WHEN length({name}) < 16 THEN string({name})
              WHEN length({name}) > 16 THEN string(substring({name}, 1, length({name}) - 1))
-             ELSE regexp_replace(lower(hex({name})), '{groups}', '$1-$2-$3-$4-')
+             ELSE {_uuid_text(name)}
         END""")
+
+
+def with_sortable_ids(rows: DataFrame) -> DataFrame:
+    """Pack the ``_id`` texts into bytes that keep their order too. A UUID takes 17."""
+    return rows.withColumns({name: _sortable(name) for name in id_columns(rows, "string")})
+
+
+def with_text_ids(rows: DataFrame) -> DataFrame:
+    """Undo ``with_sortable_ids``."""
+    return rows.withColumns({name: _from_sortable(name) for name in id_columns(rows, "binary")})
+
+
+def id_columns(rows: DataFrame, kind: str) -> list[str]:
+    """The names of the ``_id`` columns of one type."""
+    return [name for name, found in rows.dtypes if name.endswith("_id") and found == kind]
+
+
+def _sortable(name: str) -> Column:
+    """A UUID and a 1. Other text follows a neighbouring UUID and a 0 if below it, or else a 2."""
+    start = f"regexp_extract({name}, r'{_UUID_START}', 0)"
+    first, last = (f"overlay('{end}' PLACING {start} FROM 1)" for end in (_FIRST_UUID, _LAST_UUID))
+    # Text between those two goes on with a character that sorts between 9 and a.
+    last_with_nine = f"overlay('{_LAST_UUID}' PLACING {start} || '9' FROM 1)"
+    neighbour = f"""
+        CASE WHEN {name} < {first} THEN {first} || '00'
+             WHEN {name} > {last} THEN {last} || '02'
+             ELSE {last_with_nine} || '02'
+        END"""
+    return F.expr(f"""
+        CASE WHEN {name} RLIKE r'{_UUID}' THEN unhex(replace({name} || '01', '-', ''))
+             ELSE concat(unhex(replace({neighbour}, '-', '')), binary({name}))
+        END""")
+
+
+def _from_sortable(name: str) -> Column:
+    uuid = _uuid_text(f"substring({name}, 1, 16)")
+    return F.expr(f"if(substring({name}, 17, 1) = x'01', {uuid}, string(substring({name}, 18)))")
+
+
+def _uuid_text(sixteen_bytes: str) -> str:
+    text = f"lower(hex({sixteen_bytes}))"
+    for place in (9, 14, 19, 24):
+        text = f"overlay({text} PLACING '-' FROM {place} FOR 0)"
+    return text

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storyhour.functions.packing import packed_id, unpacked_id
+from storyhour.functions.packing import id_columns, packed_id, unpacked_id
 from storyhour.sources.scratch import materialize
 
 # How many numbers of a range one row is expanded to in one step.
@@ -47,7 +47,7 @@ def replace_by_key(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -
 
 def regrouped(rows: DataFrame, by: str) -> DataFrame:
     """Bring the rows of each day or month together, with their ``_id`` texts packed on the way."""
-    ids = [name for name, kind in rows.dtypes if name.endswith("_id") and kind == "string"]
+    ids = id_columns(rows, "string")
     moved = rows.withColumns({name: packed_id(name) for name in ids}).hint("rebalance", by)
     return moved.withColumns({name: unpacked_id(name) for name in ids})
 

@@ -17,6 +17,7 @@ from storyhour.operators.sieve import KeySieve
 from storyhour.operators.staging import stage_checkout_events, stage_checkouts
 from storyhour.session import cached
 from storyhour.sources import schemas
+from storyhour.sources.scratch import materialize, short_lived_scratch
 from storyhour.sources.tables import PublishedTable, Table, lies_grouped, partition_values
 
 
@@ -50,22 +51,43 @@ def merge_sessions(table: Table, events: DataFrame) -> list[str]:
     with (
         cached(incoming),
         cached(_stored_rivals(table, incoming)) as rivals,
-        cached(_winners(incoming, rivals)) as winners,
+        short_lived_scratch(table.spark),
     ):
-        days = partition_values(winners, F.expr("explode(array(partition_dt, rival_day))"))
+        winners = materialize(_winners(incoming, rivals), "winners")
+        days = partition_values(winners, F.explode("days_seen"))
         upsert_sessions(table, winners, days)
     return days
 
 
 def upsert_sessions(table: Table, sessions: DataFrame, days: list[str]) -> None:
-    """Replace the rows of some sessions, whose stored and new rows all lie in ``days``."""
-    sieve = KeySieve.of(sessions, ["session_id"])
+    """Replace the rows of some sessions, whose stored and new rows all lie in ``days``.
+
+    The sessions are not read from the table, and list the days of both rows in ``days_seen``. A day
+    that the table does not have yet has no rows to lose, so it is written without being staged. An
+    interrupted call is repaired by calling again.
+    """
+    day = table.partition_by
+    new_days = sorted(set(days) - set(table.partitions()))
+    stored_days = sorted(set(days) - set(new_days))
+    on_new_day = F.col(day).isin(new_days)
+    returning = seen_on(sessions, stored_days)
 
     def upserted(stored: DataFrame) -> DataFrame:
-        merged = replace_by_key(sieve.caught(stored), sessions, ["session_id"])
-        return sieve.passed(stored).union(regrouped(merged, table.partition_by))
+        sieve = KeySieve.of(returning, ["session_id"])
+        merged = replace_by_key(sieve.caught(stored), returning, ["session_id"])
+        return sieve.passed(stored).union(regrouped(merged.where(~on_new_day), day))
+
+    def inserted(no_rows: DataFrame) -> DataFrame:
+        return regrouped(sessions.where(on_new_day).select(*no_rows.columns), day)
+
+    # A session leaves its old day first, so that an interruption never leaves it stored twice.
+    table.edit_partitions(stored_days, upserted, grouped=True)
+    table.edit_partitions(new_days, inserted, grouped=True)
+
 
-    table.edit_partitions(days, upserted, grouped=True)
+def seen_on(sessions: DataFrame, days: list[str]) -> DataFrame:
+    """The sessions that have one of ``days`` among their ``days_seen``."""
+    return sessions.where(F.arrays_overlap("days_seen", F.lit(days).cast("array<string>")))
 
 
 def stored_versions(stored: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -89,7 +111,8 @@ def _stored_rivals(table: Table, incoming: DataFrame) -> DataFrame:
 def _winners(incoming: DataFrame, rivals: DataFrame) -> DataFrame:
     """The incoming sessions that have no rival or are stronger than it."""
     wins = F.isnull("rival_day") | (star.version_strength() > F.col("rival_strength"))
-    return lookup(incoming, rivals, ["session_id"], nulls_match=True).where(wins)
+    winners = lookup(incoming, rivals, ["session_id"], nulls_match=True).where(wins)
+    return winners.withColumn("days_seen", F.array("partition_dt", "rival_day"))
 
 
 def merge_books(table: PublishedTable, events: DataFrame, load_id: str | int | None = None) -> None:

@@ -11,9 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storyhour.functions.packing import with_sortable_ids, with_text_ids
 from storyhour.operators import anomalies, reports, staging, star
 from storyhour.operators.sieve import KeySieve
-from storyhour.plans.merges import session_table, stored_versions, upsert_sessions
+from storyhour.plans.merges import seen_on, session_table, stored_versions, upsert_sessions
 from storyhour.session import cached, run_together
 from storyhour.sources import paths, schemas
 from storyhour.sources.scratch import materialize, short_lived_scratch
@@ -37,7 +38,8 @@ def _store_changes(table: Table, batch: DataFrame, journal: str) -> list[str]:
         sessions = materialize(batch, "batch")
         if not paths.exists(table.spark, f"{journal}/_NOTED"):
             nearby = table.read(partition_values(sessions, F.explode("days_seen")))
-            with cached(stored_versions(nearby, sessions)) as stored:
+            returning = seen_on(sessions, table.partitions())
+            with cached(stored_versions(nearby, returning)) as stored:
                 noted.replace(_differences(stored, sessions).select(day).distinct())
             paths.touch(table.spark, f"{journal}/_NOTED")
         days = partition_values(noted.read(), day)
@@ -63,9 +65,9 @@ class FactSessions(StreamJob):
         self.sessions = session_table(spark, f"{folder}/fact_sessions")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        versions = staging.stage_checkouts(source).groupBy("session_id")
+        versions = with_sortable_ids(staging.stage_checkouts(source)).groupBy("session_id")
         winners = versions.agg(F.max(star.version_strength()).alias("winner"), F.expr(_DAYS_SEEN))
-        return star.version_columns(winners, "winner")
+        return with_text_ids(star.version_columns(winners, "winner"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         days = _store_changes(self.sessions, batch, f"{self.folder}/changed_days/{batch_id}")

@@ -55,6 +55,31 @@ def test_a_correction_moves_its_session_and_no_other_day_is_written(spark, tmp_p
     assert data_files(tmp_path) == after
 
 
+def test_a_merge_that_dies_between_old_and_new_days_can_be_repeated(spark, tmp_path, monkeypatch):
+    table = merges.session_table(spark, str(tmp_path))
+    merges.merge_sessions(table, raw(spark, [checkout(None, JAN), checkout("stays", JAN)]))
+    load = raw(spark, [checkout(None, JAN, "11:00", dt=FEB), checkout("new", FEB)])
+    interrupt(monkeypatch, Table, "edit_partitions", after_calls=1)
+    with pytest.raises(Interruption):
+        merges.merge_sessions(table, load)
+    merges.merge_sessions(table, load)
+    stored = values(table.read(), "session_id", "partition_dt")
+    assert stored == [(None, FEB), ("new", FEB), ("stays", JAN)]
+
+
+def test_the_winners_of_a_merge_need_no_file_that_it_replaces(spark, tmp_path, monkeypatch):
+    table, needed = merges.session_table(spark, str(tmp_path)), []
+    merges.merge_sessions(table, raw(spark, [checkout("moves", JAN)]))
+
+    def note_files(_table, winners, _days):
+        spark.catalog.clearCache()
+        needed.append(winners.select("*").inputFiles())
+
+    monkeypatch.setattr(merges, "upsert_sessions", note_files)
+    merges.merge_sessions(table, raw(spark, [checkout("moves", JAN, "11:00", dt=FEB)]))
+    assert needed and table.path not in str(needed)
+
+
 def test_sessions_do_not_depend_on_how_events_are_split_into_loads(spark, tmp_path, awkward_dir):
     relations, table = relations_in(spark, awkward_dir), merges.session_table(spark, str(tmp_path))
     for load in scattered_loads(relations.events):

@@ -5,7 +5,11 @@ from __future__ import annotations
 import pytest
 
 from storyhour.cli import named_queries
-from tests.volume import times_shuffled
+from storyhour.streaming.replay import replay
+from storyhour.streaming.sessions import FactSessions
+from tests import volume
+from tests.support import checkout, raw
+from tests.volume import DAYS, SESSIONS, times_shuffled
 
 # A query, the field that is made long, and how often the query may shuffle that field's bytes.
 BUDGETS = [
@@ -31,3 +35,13 @@ BUDGETS = [
 @pytest.mark.parametrize(("name", "field", "budget"), BUDGETS)
 def test_a_long_field_is_seldom_shuffled(spark, tmp_path, name, field, budget):
     assert times_shuffled(spark, tmp_path, named_queries()[name], field) < budget
+
+
+def test_a_stream_does_not_stage_the_sessions_of_a_new_day(spark, tmp_path):
+    moved = [checkout("moves", DAYS[0]), checkout("moves", DAYS[0], "11:00", dt=DAYS[1])]
+    events = raw(spark, [*moved, *(checkout(f"s{n}", DAYS[1]) for n in range(SESSIONS))])
+    job = FactSessions(spark, str(tmp_path / "store"))
+    written = volume.written_rows(spark, tmp_path / "log", lambda: replay(job, events))
+    # Once as a landed event, once in its batch and once in the table.
+    assert written < 3.5 * SESSIONS
+    assert job.sessions.read().count() == job.sessions.read([DAYS[1]]).count() == SESSIONS + 1

@@ -1,4 +1,4 @@
-"""Measure how much a query shuffles, from Spark's event log."""
+"""Measure how much a query shuffles and writes, from Spark's event log."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable
 from pathlib import Path
 from random import Random
+from uuid import UUID
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,11 @@ SESSIONS = 300
 FIELD_BYTES = 8_000
 
 
+def made_up_id(seed: object) -> str:
+    """A UUID that is made up for the tests, and the same for the same seed."""
+    return str(UUID(bytes=Random(str(seed)).randbytes(16)))
+
+
 def season_with_long(field: str) -> list[dict]:
     """Sessions with one long field of made-up hex digits, a leaver and two late corrections."""
 
@@ -42,6 +48,23 @@ def times_shuffled(
 
 def shuffled_bytes(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
     """The bytes that an action's tasks write to shuffles, logged in a new folder."""
+    tasks = _task_metrics(spark, folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+
+
+def shuffled_rows(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The same for rows."""
+    tasks = _task_metrics(spark, folder, action)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def written_rows(spark: SparkSession, folder: Path, action: Callable[[], object]) -> int:
+    """The rows that an action's tasks write to tables, logged in a new folder."""
+    tasks = _task_metrics(spark, folder, action)
+    return sum(task["Output Metrics"]["Records Written"] for task in tasks)
+
+
+def _task_metrics(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     folder.mkdir()
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -63,5 +86,4 @@ def shuffled_bytes(spark: SparkSession, folder: Path, action: Callable[[], objec
         log.stop()
     with (folder / "tasks").open(encoding="utf-8") as lines:
         ends = [json.loads(line) for line in lines if '"SparkListenerTaskEnd"' in line]
-    metrics = [end["Task Metrics"] for end in ends if "Task Metrics" in end]
-    return sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in metrics)
+    return [end["Task Metrics"] for end in ends if "Task Metrics" in end]
