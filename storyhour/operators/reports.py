@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storyhour.functions.packing import packed_id
 from storyhour.functions.rounding import rounded_quotient
 from storyhour.operators.relational import lookup
 from storyhour.operators.staging import IS_CHECKIN, IS_CHECKOUT, flat_events
@@ -29,7 +30,9 @@ def branch_daily(sessions: DataFrame, branches: DataFrame) -> DataFrame:
     A branch is known by its name, parish and county, so unlisted branches share one row of
     nulls. A branch that is listed twice has its sessions counted twice.
     """
-    listings = _listings(branches)
+    packed = {name: packed_id(name) for name in ("branch_id", "child_id")}
+    visits = sessions.select(*BRANCH_REPORT_FIELDS).withColumns(packed)
+    listings = _listings(branches.withColumn("branch_id", packed["branch_id"]))
     # Sessions are counted under a label only if several branches share it. Otherwise they are
     # counted once under their branch, and the totals are copied to each of its labels.
     counted_under = listings.selectExpr(
@@ -42,7 +45,7 @@ def branch_daily(sessions: DataFrame, branches: DataFrame) -> DataFrame:
         "branch_id AS owner", f"struct({', '.join(_BRANCH_LABEL)}) AS own", "listings"
     )
     totals = (
-        lookup(sessions.select(*BRANCH_REPORT_FIELDS), counted_under, ["branch_id"])
+        lookup(visits, counted_under, ["branch_id"])
         .fillna({"weight": 1})
         .groupBy("partition_dt", "owner", *_BRANCH_LABEL)
         .agg(

@@ -100,7 +100,9 @@ class Table:
         else:
             write_table(rows, self.path)
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, grouped: bool = False
+    ) -> None:
         """Make the named partitions hold exactly ``rows``, which are not read from the table.
 
         A named partition that gets no row is left empty, and other partitions are not written.
@@ -111,7 +113,7 @@ class Table:
         rows = self._confined(rows, partitions)
         if paths.exists(self.spark, self._folders(partitions)):
             self._empty_unfilled(partitions, rows)
-        self._write_partitions(rows)
+        self._write_partitions(rows, grouped)
 
     def edit_partitions(
         self,

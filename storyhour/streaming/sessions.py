@@ -87,7 +87,9 @@ class BranchDaily(FactSessions):
 
     def days_changed(self, days: list[str], batch_id: int) -> None:
         recounted = reports.branch_daily(self.sessions.read(days), self.branches)
-        self.report.replace_partitions(days, recounted)
+        # This shuffle takes the place of the report's sort, which a stored table would not keep.
+        with cached(recounted.hint("rebalance", "partition_dt")) as by_day:
+            self.report.replace_partitions(days, by_day, grouped=True)
 
 
 class AnomalyFlags(FactSessions):

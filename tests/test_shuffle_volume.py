@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from storyhour.cli import named_queries
+from storyhour.plans import merges
 from storyhour.streaming.replay import replay
-from storyhour.streaming.sessions import FactSessions
+from storyhour.streaming.sessions import BranchDaily, FactSessions
 from tests import volume
-from tests.support import checkout, raw
-from tests.volume import DAYS, SESSIONS, times_shuffled
+from tests.support import checkout, frame, raw, values
+from tests.volume import DAYS, SESSIONS, made_up_id, times_shuffled
 
 # A query, the field that is made long, and how often the query may shuffle that field's bytes.
 BUDGETS = [
@@ -45,3 +46,14 @@ def test_a_stream_does_not_stage_the_sessions_of_a_new_day(spark, tmp_path):
     # Once as a landed event, once in its batch and once in the table.
     assert written < 3.5 * SESSIONS
     assert job.sessions.read().count() == job.sessions.read([DAYS[1]]).count() == SESSIONS + 1
+
+
+def test_a_recount_shuffles_less_than_the_text_of_its_readers_ids(spark, tmp_path):
+    readers = [made_up_id(number) for number in range(10_000)]
+    branches = frame(spark, "dim_branches", [("b1", "Hill", "North", "East")])
+    job = BranchDaily(spark, str(tmp_path / "store"), branches)
+    events = [checkout(child, DAYS[0], child_id=child) for child in readers]
+    merges.merge_sessions(job.sessions, raw(spark, events))
+    moved = volume.shuffled_bytes(spark, tmp_path / "log", lambda: job.days_changed([DAYS[0]], 0))
+    assert moved < sum(map(len, readers))
+    assert values(job.report.read(), "branch_name", "unique_readers") == [("Hill", len(readers))]
