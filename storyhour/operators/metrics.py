@@ -160,17 +160,18 @@ def _sums() -> list[Column]:
 def _filled(subtotals: DataFrame, children: DataFrame) -> DataFrame:
     """Each subtotal with each listed value of the fields that it lacks, and its ``listings``."""
     parish, birth = _AS_LISTED.values()
-    gaps = [["child_id", *fields] for fields in ([], [parish], [birth], [parish, birth])]
-    # A gap is numbered by its place in that list.
+    # A gap has one bit for each field that is lacking.
+    lacking = {parish: F.expr("gap & 1 = 1"), birth: F.expr("gap & 2 = 2")}
     filling = f"struct({parish}, {birth}, listings)"
     by_gap = ", ".join(f"collect_list(if(gap = {gap}, {filling}, NULL))" for gap in range(4))
+    # Profiles are copied for the four gaps only after their last shuffle.
+    profiles = children.withColumnsRenamed(_AS_LISTED).groupBy("child_id", parish, birth).count()
     fillings = (
-        children.withColumnsRenamed(_AS_LISTED)
-        .groupingSets(gaps, "child_id", parish, birth)
-        .agg(
-            F.expr(f"3 - grouping({parish}) - 2 * grouping({birth}) AS gap"),
-            F.expr("count(*) AS listings"),
-        )
+        profiles.repartition("child_id")
+        .withColumn("gap", F.expr("explode(sequence(0, 3))"))
+        .withColumns({name: F.when(lacks, F.col(name)) for name, lacks in lacking.items()})
+        .groupBy("child_id", "gap", parish, birth)
+        .agg(F.expr("sum(count) AS listings"))
         .groupBy("child_id")
         .agg(F.expr(f"array({by_gap}) AS fillings"))
     )

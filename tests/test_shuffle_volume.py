@@ -9,7 +9,7 @@ from storyhour.plans import merges
 from storyhour.streaming.replay import replay
 from storyhour.streaming.sessions import BranchDaily, FactSessions
 from tests import volume
-from tests.support import checkout, frame, raw, values
+from tests.support import checkout, frame, raw, relations_of, values
 from tests.volume import DAYS, SESSIONS, made_up_id, times_shuffled
 
 # A query, the field that is made long, and how often the query may shuffle that field's bytes.
@@ -57,3 +57,10 @@ def test_a_recount_shuffles_less_than_the_text_of_its_readers_ids(spark, tmp_pat
     moved = volume.shuffled_bytes(spark, tmp_path / "log", lambda: job.days_changed([DAYS[0]], 0))
     assert moved < sum(map(len, readers))
     assert values(job.report.read(), "branch_name", "unique_readers") == [("Hill", len(readers))]
+
+
+def test_scoring_shuffles_a_registry_row_twice_at_most(spark, tmp_path):
+    children = [(f"c{number}", "South", "2015-06-01") for number in range(SESSIONS)]
+    scores = relations_of(spark, [checkout("s", parish=None)], children).monthly_scores
+    assert volume.shuffled_rows(spark, tmp_path / "log", scores.collect) < 2.5 * len(children)
+    assert values(scores, "child_id", "parish") == [("c1", "South")]
