@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storyhour.functions.dates import day_text
+from storyhour.functions.packing import with_sortable_ids, with_text_ids
 from storyhour.operators import star
-from storyhour.operators.relational import lookup, regrouped, replace_by_key
+from storyhour.operators.relational import lookup, regrouped, replace_by_key, union_all
 from storyhour.operators.sieve import KeySieve
 from storyhour.operators.staging import stage_checkout_events, stage_checkouts
 from storyhour.session import cached
@@ -48,12 +49,8 @@ def merge_sessions(table: Table, events: DataFrame) -> list[str]:
     if not table.partitions():
         table.replace(incoming, lies_grouped(events, "dt"))
         return table.partitions()
-    with (
-        cached(incoming),
-        cached(_stored_rivals(table, incoming)) as rivals,
-        short_lived_scratch(table.spark),
-    ):
-        winners = materialize(_winners(incoming, rivals), "winners")
+    with cached(incoming), short_lived_scratch(table.spark):
+        winners = _winners(table, incoming)
         days = partition_values(winners, F.explode("days_seen"))
         upsert_sessions(table, winners, days)
     return days
@@ -96,22 +93,29 @@ def stored_versions(stored: DataFrame, sessions: DataFrame) -> DataFrame:
     return lookup(nearly, sessions, ["session_id"], "left_semi", nulls_match=True)
 
 
-def _stored_rivals(table: Table, incoming: DataFrame) -> DataFrame:
-    """The strength and day of the stored version of each incoming session that has one."""
-    # The whole table is searched by a hash of its ids alone, to find the days to read in full.
-    id_hash = "xxhash64(session_id) AS id_hash"
-    stored_ids = table.read().selectExpr(id_hash, "partition_dt")
-    known = stored_ids.join(incoming.selectExpr(id_hash), "id_hash", "left_semi")
-    nearby = table.read(partition_values(known, "partition_dt"))
-    rivals = stored_versions(nearby, incoming)
-    strength = star.version_strength().alias("rival_strength")
-    return rivals.select("session_id", strength, F.expr("partition_dt AS rival_day"))
+def _known_ids(table: Table, incoming: DataFrame) -> DataFrame:
+    """The ``hash`` and stored day of each incoming id that the table has. Only ids are read."""
+    id_hash = "xxhash64(session_id) AS hash"
+    nearly = KeySieve.of(incoming, ["session_id"]).caught(table.read())
+    stored_ids = nearly.selectExpr(id_hash, "partition_dt")
+    return stored_ids.join(incoming.selectExpr(id_hash), "hash", "left_semi")
+
 
+def _winners(table: Table, incoming: DataFrame) -> DataFrame:
+    """The incoming sessions that have no stored rival or are stronger than it.
 
-def _winners(incoming: DataFrame, rivals: DataFrame) -> DataFrame:
-    """The incoming sessions that have no rival or are stronger than it."""
+    What is learned from the table is stored, since a cache would be lost once the table is written.
+    """
+    known = materialize(_known_ids(table, incoming), "known")
+    sieve = KeySieve(incoming.select("session_id"), known)
+    nearby = table.read(partition_values(known, "partition_dt"))
+    stored, contested = (with_sortable_ids(sieve.caught(rows)) for rows in (nearby, incoming))
+    strength = star.version_strength().alias("rival_strength")
+    rivals = stored.select("session_id", strength, F.expr("partition_dt AS rival_day"))
     wins = F.isnull("rival_day") | (star.version_strength() > F.col("rival_strength"))
-    winners = lookup(incoming, rivals, ["session_id"], nulls_match=True).where(wins)
+    stronger = lookup(contested, rivals, ["session_id"], nulls_match=True).where(wins)
+    corrections = materialize(with_text_ids(stronger.drop("rival_strength")), "corrections")
+    winners = union_all([sieve.passed(incoming), corrections])
     return winners.withColumn("days_seen", F.array("partition_dt", "rival_day"))
 
 

@@ -6,11 +6,12 @@ import pytest
 
 from storyhour.cli import named_queries
 from storyhour.plans import merges
+from storyhour.session import session_settings
 from storyhour.streaming.replay import replay
 from storyhour.streaming.sessions import BranchDaily, FactSessions
 from tests import volume
 from tests.support import checkout, frame, raw, relations_of, values
-from tests.volume import DAYS, SESSIONS, made_up_id, times_shuffled
+from tests.volume import DAYS, FIELD_BYTES, SESSIONS, made_up_id, times_shuffled
 
 # A query, the field that is made long, and how often the query may shuffle that field's bytes.
 BUDGETS = [
@@ -64,3 +65,15 @@ def test_scoring_shuffles_a_registry_row_twice_at_most(spark, tmp_path):
     scores = relations_of(spark, [checkout("s", parish=None)], children).monthly_scores
     assert volume.shuffled_rows(spark, tmp_path / "log", scores.collect) < 2.5 * len(children)
     assert values(scores, "child_id", "parish") == [("c1", "South")]
+
+
+def test_one_correction_does_not_send_a_whole_load_through_a_join(spark, tmp_path):
+    table = merges.session_table(spark, str(tmp_path / "table"))
+    merges.merge_sessions(table, raw(spark, [checkout("s0", "2023-12-01")]))
+    load = raw(spark, volume.season_with_long("client_id"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = volume.shuffled_bytes(
+            spark, tmp_path / "log", lambda: merges.merge_sessions(table, load)
+        )
+    assert moved < 1.5 * SESSIONS * FIELD_BYTES
+    assert table.read().count() == table.read(DAYS).count() == SESSIONS + 1
