@@ -60,7 +60,9 @@ class ScoreKeeper:
         if self.scores.partitions():
             restated, written = self._restate(load_id)
         else:
-            self.scores.replace(self._score(self.checkouts.read(), self.entries.read()))
+            scores = self._score(self.checkouts.read(), self.entries.read())
+            # Months are few enough for every task to write a file in each.
+            self.scores.replace(scores, grouped=True)
             restated = written = self.scores.partitions()
         if then:
             then(restated)
@@ -102,11 +104,16 @@ class ScoreKeeper:
 
     def _store_changes(self, rescored: DataFrame, restated: list[str]) -> list[str]:
         """Rewrite the months in which a row differs. More events never remove a score row."""
-        stored = self.scores.read(restated)
+        sieve = KeySieve.of(rescored, CHILD_MONTH)
+        stored = sieve.caught(self.scores.read(restated))
         changed = lookup(rescored, stored, stored.columns, "left_anti", nulls_match=True)
         months = partition_values(changed, "score_month")
         updates = rescored.where(F.expr("string(score_month)").isin(months))
-        self.scores.edit_partitions(months, lambda rows: replace_by_key(rows, updates, SCORE_KEY))
+
+        def updated(rows: DataFrame) -> DataFrame:
+            return sieve.passed(rows).union(replace_by_key(sieve.caught(rows), updates, SCORE_KEY))
+
+        self.scores.edit_partitions(months, updated, grouped=True)
         return months
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from storyhour.cli import named_queries
 from storyhour.plans import merges
+from storyhour.plans.score_refresh import ScoreKeeper
 from storyhour.session import session_settings
 from storyhour.streaming.replay import replay
 from storyhour.streaming.sessions import BranchDaily, FactSessions
@@ -77,3 +78,13 @@ def test_one_correction_does_not_send_a_whole_load_through_a_join(spark, tmp_pat
         )
     assert moved < 1.5 * SESSIONS * FIELD_BYTES
     assert table.read().count() == table.read(DAYS).count() == SESSIONS + 1
+
+
+def test_a_refresh_does_not_shuffle_the_scores_of_other_children(spark, tmp_path):
+    keeper = ScoreKeeper(spark, str(tmp_path / "store"), frame(spark, "children_dim", []))
+    keeper.take_in(raw(spark, [checkout(f"s{n}", child_id=f"c{n}") for n in range(SESSIONS)]), 1)
+    late = raw(spark, [checkout("late")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        moved = volume.shuffled_rows(spark, tmp_path / "log", lambda: keeper.take_in(late, 2))
+    assert moved < SESSIONS / 2
+    assert values(keeper.scores.read(), "total_sessions") == [1] * (SESSIONS - 1) + [2]
