@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storyhour.session import small_splits
 from storyhour.sources import json_files, schemas
-from storyhour.sources.tables import write_table
+from storyhour.sources.tables import lies_grouped, write_table
 
 # RFC 4180 quoting, with every space kept, so that a branch name comes back as it was typed.
 _CSV_DIALECT = {
@@ -98,6 +99,18 @@ def read_events(
     return spark.read.schema(schemas.EVENTS).format(format).load(path)
 
 
+def write_events_json(events: DataFrame, path: str) -> None:
+    """Export stored events to a new folder, as gzipped JSON Lines that ``read_events`` reads back.
+
+    Gzip finds repeats only within 32 KB. Events that share ids are therefore written side by side,
+    or each would take more bytes the busier its day is.
+    """
+    with small_splits(events.sparkSession):
+        by_day = events if lies_grouped(events, "dt") else events.hint("rebalance", "dt")
+        in_order = by_day.sortWithinPartitions("dt", "payload.branch_id", "payload.session_id")
+        in_order.write.partitionBy("dt").json(path, compression="gzip")
+
+
 def read_children(
     spark: SparkSession, path: str, format: str = "json", quarantine: str | None = None
 ) -> DataFrame:
