@@ -17,7 +17,7 @@ from storyhour.session import cached, run_together
 from storyhour.sources import json_files, schemas
 from storyhour.sources.inputs import WaitingFiles
 from storyhour.sources.scratch import materialize, short_lived_scratch
-from storyhour.sources.tables import PublishedTable, Table, partition_values
+from storyhour.sources.tables import PublishedTable, Table, lies_grouped, partition_values
 
 LINE_KEY = ("file_path", "line_number")
 _STORED_EVENTS = f"file_path string, line_number int, is_recovered boolean, {schemas.EVENTS}"
@@ -54,12 +54,12 @@ class Intake:
     def add_events(self, lines: DataFrame) -> None:
         """Store each file's events and rejected lines in place of any earlier ones of that file."""
         with cached(json_files.parse_event_lines(lines)) as parsed:
-            days = partition_values(parsed, "dt")
+            days, grouped = partition_values(parsed, "dt"), lies_grouped(parsed, "dt")
             files = parsed.select("file_path").distinct()
             events = json_files.accepted(parsed).selectExpr("* EXCEPT (line)", "false is_recovered")
 
             def store(table: Table, rows: DataFrame) -> None:
-                table.edit_partitions(days, lambda stored: _replace_files(stored, files, rows))
+                table.edit_partitions(days, lambda old: _replace_files(old, files, rows), grouped)
 
             run_together(
                 self.spark,

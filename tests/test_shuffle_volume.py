@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from storyhour.cli import named_queries
 from storyhour.plans import merges
+from storyhour.plans.intake import Intake
 from storyhour.plans.score_refresh import ScoreKeeper
 from storyhour.session import session_settings
+from storyhour.sources.json_files import event_lines
 from storyhour.streaming.replay import replay
 from storyhour.streaming.sessions import BranchDaily, FactSessions
 from tests import volume
@@ -88,3 +92,13 @@ def test_a_refresh_does_not_shuffle_the_scores_of_other_children(spark, tmp_path
         moved = volume.shuffled_rows(spark, tmp_path / "log", lambda: keeper.take_in(late, 2))
     assert moved < SESSIONS / 2
     assert values(keeper.scores.read(), "total_sessions") == [1] * (SESSIONS - 1) + [2]
+
+
+def test_event_files_that_lie_by_day_are_taken_in_without_a_shuffle(spark, tmp_path):
+    events = sorted(volume.season_with_long("notes"), key=lambda event: event["dt"])
+    files = [(f"{n}.json", event["dt"], json.dumps(event)) for n, event in enumerate(events)]
+    intake = Intake(spark, str(tmp_path / "store"))
+    lines = event_lines(frame(spark, "event_files", files))
+    moved = volume.shuffled_bytes(spark, tmp_path / "log", lambda: intake.add_events(lines))
+    assert moved < 0.5 * SESSIONS * FIELD_BYTES
+    assert intake.raw_events().count() == len(events)
